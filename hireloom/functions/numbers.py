@@ -41,13 +41,14 @@ def mean_salary(salary: str, places: int | None = None) -> Column:
     return mean_lpa(F.sum(hundredths(salary)), F.count(salary), places)
 
 
-def decimal_mean(value: str, places: int) -> Column:
-    """Aggregate: the rounded mean of doubles that were parsed from decimal text, taken as those decimals.
+def decimal_mean(value: Column, count: Column, places: int) -> Column:
+    """Aggregate: the rounded mean of doubles that each occur ``count`` times, taken as the decimals they were read from.
 
-    It is exact for values with up to 18 digits before the point and 9 after it. A group that holds a larger value
+    It is exact for values with up to 12 digits before the point and 9 after it. A group that holds a larger value
     gets the floating-point mean.
     """
-    exact = F.col(value).try_cast("decimal(27,9)")
-    billionths = F.sum((exact * 10**9).cast("decimal(27,0)"))
-    mean = rounded_ratio(billionths, F.count(value).cast("decimal(20,0)") * 10**9, places)
-    return F.when(F.count(exact) == F.count(value), mean).otherwise(F.round(F.avg(value), places))
+    billionths = (value.try_cast("decimal(21,9)") * 10**9).cast("decimal(21,0)")
+    values = F.sum(F.when(value.isNotNull(), count))
+    exact = rounded_ratio(F.sum(billionths * count), values.cast("decimal(20,0)") * 10**9, places)
+    too_large = F.bool_or(value.isNotNull() & billionths.isNull())
+    return F.when(too_large, F.round(F.try_divide(F.sum(value * count), values), places)).otherwise(exact)

@@ -1,5 +1,8 @@
 """Unicode-aware text helpers."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _DIGEST_LENGTH = 64
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array. It is passed to Spark in one piece, where ``lit`` would make several calls per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -13,9 +13,9 @@ Equal sets in a city are handled once: postings as an *offer*, profiles as a *wa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.operators.skill_bits import SkillBits, with_subsets
+from hireloom.operators.skill_bits import SkillBits
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import read_table
+from hireloom.sources.tables import read_table, spread
 from hireloom.warehouse import Warehouse
 
 # How many skills a core may leave out. A long set leaves out one, which bounds its cores; step 2 covers the rest.
@@ -82,14 +82,15 @@ def _merged(some: DataFrame, others: DataFrame, k: int) -> DataFrame:
 
 
 def _close_matches(wants: DataFrame, offers: DataFrame, coding: SkillBits, k: int) -> DataFrame:
-    def with_cores(sets: DataFrame, size: str, most: int) -> DataFrame:
-        trimmed = with_subsets(sets, "left_out", most, _slack(size, most))
-        return trimmed.withColumn("core", F.array_except("bits", "left_out")).drop("bits", "left_out")
+    def with_cores(sets: DataFrame, mask: str, size: str, most: int) -> DataFrame:
+        trimmed = coding.with_subsets(spread(sets), "left_out", most, _slack(size, most))
+        return trimmed.withColumn("core", coding.without(mask, "left_out")).drop("bits", "left_out")
 
-    smallest = _first(with_cores(offers, "size", OFFER_SLACK), ["city", "core"], ["size", "offer"], k)
-    pairs = with_cores(wants, "held_size", WANT_SLACK).join(smallest, ["city", "core"])
+    smallest = _first(with_cores(offers, "asked", "size", OFFER_SLACK), ["core", "city"], ["size", "offer"], k)
+    # Spark takes exploded rows to be as few as their source, so it must be told not to broadcast them.
+    pairs = with_cores(wants, "held", "held_size", WANT_SLACK).hint("merge").join(smallest, ["core", "city"])
     # An offer that is kept for a core is also kept for the full intersection, so counting it only there loses none.
-    return _best_postings(pairs.where(coding.shared("held", "asked") == F.size("core")), coding, k)
+    return _best_postings(pairs.where(coding.shared("held", "asked") == coding.shared("held", "core")), coding, k)
 
 
 def _broad_matches(wants: DataFrame, offers: DataFrame, coding: SkillBits, k: int) -> DataFrame:
@@ -120,7 +121,7 @@ def _distant_matches(wants: DataFrame, offers: DataFrame, close: DataFrame, codi
     filed = offers.withColumn("bit", F.explode("bits")).drop("bits")
     # A pair counts under its rarest shared skill only.
     better = (coding.shared("rarer", "asked") == 0) & (coding.shared("held", "asked") >= needed)
-    return _best_postings(lookups.join(filed, ["city", "size", "bit"]).where(better), coding, k)
+    return _best_postings(lookups.join(filed.hint("merge"), ["city", "size", "bit"]).where(better), coding, k)
 
 
 def run_profile_job_matches(spark: SparkSession, data_dir: str) -> DataFrame:

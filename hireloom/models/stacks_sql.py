@@ -1,7 +1,7 @@
 """Frequent skill stacks in DuckDB's SQL."""
 
 FREQUENT_SKILL_SETS = """
-WITH RECURSIVE named AS (SELECT posting_id, skill_name FROM posting_skills JOIN skills USING (skill_id)),
+WITH RECURSIVE named AS (SELECT DISTINCT posting_id, skill_name FROM posting_skills JOIN skills USING (skill_id)),
 stacks AS (
     SELECT posting_id, skill_name AS skill_set, skill_name AS last_name, 1::BIGINT AS set_size FROM named
     UNION ALL

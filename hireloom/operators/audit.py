@@ -4,37 +4,38 @@ Blanks are counted after duplicates are removed and before anything is parsed, s
 salary, and a row without id or title still counts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import is_blank
 from hireloom.sources.tables import read_table
 
+# The flags that the counters are taken from, each with the field whose blankness it records.
+BLANK_FLAGS = {"no_salary": "salary_range", "no_description": "description"}
 
-def _counters(no_salary: Column, no_description: Column) -> list[Column]:
+
+def with_blank_flags(rows: DataFrame) -> DataFrame:
+    """Add the flags, so that counting need not read or shuffle the text."""
+    return rows.withColumns({flag: is_blank(field) for flag, field in BLANK_FLAGS.items()})
+
+
+def audit_kept(kept: DataFrame, *by: str) -> DataFrame:
+    """The counters, from deduplicated rows that carry ``copies`` and the flags; one row without ``by``."""
     rows_in_raw = F.coalesce(F.sum("copies"), F.lit(0))
-    return [
+    return kept.groupBy(*by).agg(
         rows_in_raw.alias("rows_in_raw"),
         F.count("*").alias("rows_after_dedup"),
         (rows_in_raw - F.count("*")).alias("duplicates_removed"),
-        F.count_if(no_salary).alias("rows_missing_salary"),
-        F.count_if(no_description).alias("rows_missing_description"),
-    ]
-
-
-def audit_kept(kept: DataFrame, *by: str) -> DataFrame:
-    """The counters, from rows that are deduplicated already and carry ``copies``; one row without ``by``."""
-    return kept.groupBy(*by).agg(*_counters(is_blank("salary_range"), is_blank("description")))
+        F.count_if("no_salary").alias("rows_missing_salary"),
+        F.count_if("no_description").alias("rows_missing_description"),
+    )
 
 
 def audit_batches(raw: DataFrame) -> DataFrame:
-    """The counters of each batch of a raw feed. Two flags per posting are shuffled in place of its text."""
-    kept = raw.groupBy("batch_id", "posting_id").agg(
-        F.count("*").alias("copies"),
-        F.min_by(is_blank("salary_range"), "ingest_seq").alias("no_salary"),
-        F.min_by(is_blank("description"), "ingest_seq").alias("no_description"),
-    )
-    return kept.groupBy("batch_id").agg(*_counters(F.col("no_salary"), F.col("no_description")))
+    """The counters of each batch of a raw feed."""
+    first_flags = (F.min_by(flag, "ingest_seq").alias(flag) for flag in BLANK_FLAGS)
+    kept = with_blank_flags(raw).groupBy("batch_id", "posting_id").agg(F.count("*").alias("copies"), *first_flags)
+    return audit_kept(kept, "batch_id")
 
 
 def run_audit_batches(spark: SparkSession, data_dir: str) -> DataFrame:

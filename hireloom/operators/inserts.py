@@ -7,16 +7,17 @@ Every result names the batch that it comes from as ``added_batch``.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import wall_clock
 from hireloom.functions.salaries import storable_band
 from hireloom.operators.dedup import dedup_keep_first
 from hireloom.operators.ordering import Keep, with_position
-from hireloom.operators.tagging import categorize_skills
+from hireloom.operators.skill_sets import with_skill_name
+from hireloom.operators.tagging import categorize_skills, mentions
 from hireloom.operators.validation import first_broken, required_fields
-from hireloom.schemas import FEED_COLUMNS
+from hireloom.schemas import COUNTERS, FEED_COLUMNS, WAREHOUSE
 from hireloom.sources.scratch import materialize
 
 # The order in which rows count as having arrived. ``file_id`` is null unless they come from files.
@@ -42,69 +43,86 @@ def unloadable(kept: DataFrame) -> DataFrame:
     return kept.withColumn("reason", first_broken(required_fields())).dropna(subset=["reason"])
 
 
-def mentions(rows: DataFrame) -> DataFrame:
-    """One row per tagged row and skill found in it."""
-    return rows.select("posting_id", "batch_id", F.explode("skills_found").alias("skill_name"))
+def _touched(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key the feed holds. If the feed is small enough to broadcast, the table is not shuffled."""
+    return stored.join(rows.select(key), key, "left_semi")
 
 
-def _with_serial_ids(ordered: DataFrame, stored: DataFrame, id_column: str, keep: Keep) -> DataFrame:
-    highest = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    numbered = with_position(ordered, id_column, keep).withColumn(id_column, F.col(id_column) + highest)
-    return numbered.withColumnRenamed("batch_id", "added_batch")
+def _highest(stored: DataFrame, id_column: str) -> Column:
+    return stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
 
 
 def new_companies(stored: DataFrame, rows: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """The unseen company names of loadable rows, numbered on from the stored ids in order of first appearance."""
+    """The unseen company names of loadable rows, numbered on from the stored ids in order of first appearance.
+
+    Their number grows with the feed, so they are numbered in parallel; skills and log rows are few enough for a window.
+    """
     named = rows.select(F.col("company").alias("company_name"), *ARRIVAL).dropna(subset=["company_name"])
-    unseen = dedup_keep_first(named, ["company_name"], ARRIVAL).join(stored, "company_name", "left_anti")
-    numbered = _with_serial_ids(unseen.orderBy(*ARRIVAL), stored, "company_id", keep)
-    return numbered.select("company_id", "company_name", "added_batch")
+    firsts = dedup_keep_first(named, ["company_name"], ARRIVAL)
+    unseen = firsts.join(stored.select("company_name"), "company_name", "left_anti")
+    company_id = F.col("position") + _highest(stored, "company_id")
+    numbered = with_position(unseen.orderBy(*ARRIVAL), keep=keep)
+    return numbered.select(company_id.alias("company_id"), "company_name", F.col("batch_id").alias("added_batch"))
 
 
-def new_skills(stored: DataFrame, found: DataFrame, catalog: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """The unseen skills among ``mentions``, with categories, numbered on from the stored ids by batch and name."""
-    firsts = found.groupBy("skill_name").agg(F.min("batch_id").alias("batch_id"))
-    unseen = categorize_skills(firsts.join(stored, "skill_name", "left_anti"), catalog)
-    numbered = _with_serial_ids(unseen.orderBy("batch_id", "skill_name"), stored, "skill_id", keep)
-    return numbered.select("skill_id", "skill_name", "skill_category", "added_batch")
+def new_skills(stored: DataFrame, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The unseen skills of tagged rows, with categories, numbered on from the stored ids by batch and name."""
+    firsts = mentions(rows, "batch_id").groupBy("skill_name").agg(F.min("batch_id").alias("added_batch"))
+    unseen = categorize_skills(firsts.join(stored.select("skill_name"), "skill_name", "left_anti"), catalog)
+    skill_id = F.row_number().over(Window.orderBy("added_batch", "skill_name")) + _highest(stored, "skill_id")
+    return unseen.select(skill_id.alias("skill_id"), "skill_name", "skill_category", "added_batch")
 
 
 def new_postings(stored: DataFrame, rows: DataFrame, companies: DataFrame, run_time: datetime) -> DataFrame:
     """The unseen postings of cleaned, loadable rows. ``companies`` must include the new ones."""
-    firsts = dedup_keep_first(rows.drop("copies", "skills_found"), ["posting_id"], ["batch_id"])
-    company_ids = companies.select(F.col("company_name").alias("company"), "company_id")
+    shaped = rows.withColumns(storable_band()).select(
+        "posting_id",
+        "title",
+        F.col("company").alias("company_name"),
+        F.col("location").alias("location_raw"),
+        "location_clean",
+        F.col("posted_date_parsed").alias("posted_date"),
+        "salary_min_lpa",
+        "salary_max_lpa",
+        "source",
+        "description",
+        F.col("batch_id").alias("added_batch"),
+    )
     return (
-        firsts.join(stored.select("posting_id"), "posting_id", "left_anti")
-        .join(company_ids, "company", "left")
-        .withColumns(storable_band())
-        .select(
-            "posting_id",
-            "title",
-            "company_id",
-            F.col("location").alias("location_raw"),
-            "location_clean",
-            F.col("posted_date_parsed").alias("posted_date"),
-            "salary_min_lpa",
-            "salary_max_lpa",
-            "source",
-            "description",
-            wall_clock(run_time).alias("loaded_at"),
-            F.col("batch_id").alias("added_batch"),
-        )
+        dedup_keep_first(shaped, ["posting_id"], ["added_batch"])
+        .join(_touched(stored.select("posting_id"), rows, "posting_id"), "posting_id", "left_anti")
+        .join(companies.select("company_name", "company_id"), "company_name", "left")
+        .withColumn("loaded_at", wall_clock(run_time))
+        .select(*WAREHOUSE["postings"].names, "added_batch")
     )
 
 
-def new_links(stored: DataFrame, found: DataFrame, skills: DataFrame) -> DataFrame:
-    """The unseen links among ``mentions``, also of known postings. ``skills`` must include the new ones."""
+def new_links(stored: DataFrame, rows: DataFrame, skills: DataFrame) -> DataFrame:
+    """The unseen links of tagged rows, also of known postings. ``skills`` must include the new ones.
+
+    Rows are shuffled with their lists of skills, which is several times less than a row per link.
+    """
+    known = with_skill_name(_touched(stored, rows, "posting_id"), skills)
+    linked = known.groupBy("posting_id").agg(F.collect_set("skill_name").alias("linked"))
+    unlinked = F.array_except("skills_found", F.coalesce("linked", F.array()))
     return (
-        found.join(skills.select("skill_name", "skill_id"), "skill_name")
-        .groupBy("posting_id", "skill_id")
+        rows.select("posting_id", "batch_id", "skills_found")
+        .repartition("posting_id")
+        .join(linked, "posting_id", "left")
+        .withColumn("skill_name", F.explode(unlinked))
+        .groupBy("posting_id", "skill_name")
         .agg(F.min("batch_id").alias("added_batch"))
-        .join(stored.select("posting_id", "skill_id"), ["posting_id", "skill_id"], "left_anti")
+        .join(skills.select("skill_name", "skill_id"), "skill_name")
+        .select("posting_id", "skill_id", "added_batch")
     )
 
 
-def new_log_rows(stored: DataFrame, counters: DataFrame, run_time: datetime, keep: Keep = materialize) -> DataFrame:
+def new_log_rows(stored: DataFrame, counters: DataFrame, run_time: datetime) -> DataFrame:
     """One log row per batch in ``counters``, numbered on from the stored ids."""
-    numbered = _with_serial_ids(counters.orderBy("batch_id"), stored, "load_id", keep)
-    return numbered.withColumns({"run_timestamp": wall_clock(run_time), "notes": F.lit(LOAD_NOTE)})
+    return counters.select(
+        (F.row_number().over(Window.orderBy("batch_id")) + _highest(stored, "load_id")).alias("load_id"),
+        wall_clock(run_time).alias("run_timestamp"),
+        *COUNTERS,
+        F.lit(LOAD_NOTE).alias("notes"),
+        F.col("batch_id").alias("added_batch"),
+    )

@@ -1,4 +1,4 @@
-"""Skill sets in a form that joins can compare fast: sorted bit numbers to make keys from, and masks to verify with."""
+"""Skill sets in a form that joins can compare fast: bit masks that serve as keys and as filters."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -14,10 +14,12 @@ from hireloom.warehouse import Warehouse
 
 _WORD = 64
 
+Mask = Column | str
+
 
 @dataclass(frozen=True)
 class SkillBits:
-    """The stored ``skills``, each with a ``bit`` from 0 for the rarest. A mask is an array of ``words`` longs."""
+    """The stored ``skills``, each with a ``bit`` from 0 for the rarest. A mask is a long, or an array of ``words`` longs."""
 
     skills: DataFrame
     words: int
@@ -38,41 +40,49 @@ class SkillBits:
         entries = profiles.select("profile_id", "city", F.explode_outer("held_skills").alias("skill_name"))
         return entries.join(self.skills, "skill_name", "left").groupBy("profile_id", "city").agg(_sorted_bits())
 
+    def single(self, bit: Column) -> Column:
+        """The mask of one skill; the empty mask for null."""
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % _WORD)
+        return self._packed([F.when(bit.between(n * _WORD, (n + 1) * _WORD - 1), one).otherwise(0) for n in range(self.words)])
+
     def mask(self, bits: Column | str) -> Column:
         """The mask of an array of distinct bit numbers."""
+        return F.aggregate(bits, self.empty(), lambda mask, bit: self.toggled(mask, self.single(bit)))
 
-        def word(number: int) -> Column:
-            def with_bit(ones: Column, bit: Column) -> Column:
-                one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % _WORD)
-                return F.when(F.floor(bit / _WORD) == number, ones.bitwiseOR(one)).otherwise(ones)
+    def empty(self) -> Column:
+        """The mask of no skills."""
+        return self._packed([F.lit(0).cast("long")] * self.words)
 
-            return F.aggregate(bits, F.lit(0).cast("long"), with_bit)
+    def toggled(self, mask: Mask, skills: Mask) -> Column:
+        """The mask with those of ``skills`` that it lacks added and those that it holds removed."""
+        return self._packed([one.bitwiseXOR(other) for one, other in self._paired(mask, skills)])
 
-        return F.array(*map(word, range(self.words)))
+    def without(self, mask: Mask, skills: Mask) -> Column:
+        """The mask less ``skills``."""
+        return self._packed([one.bitwiseAND(F.bitwise_not(other)) for one, other in self._paired(mask, skills)])
 
-    def shared(self, left: str, right: str) -> Column:
+    def shared(self, left: Mask, right: Mask) -> Column:
         """The number of skills in both masks."""
-        return reduce(add, (F.bit_count(F.col(left)[n].bitwiseAND(F.col(right)[n])) for n in range(self.words)))
+        return reduce(add, (F.bit_count(one.bitwiseAND(other)) for one, other in self._paired(left, right)))
 
-    def without(self, left: str, right: str) -> Column:
-        """The mask of the skills in ``left`` that ``right`` lacks."""
-        return F.array(*(F.col(left)[n].bitwiseAND(F.bitwise_not(F.col(right)[n])) for n in range(self.words)))
+    def with_subsets(self, rows: DataFrame, name: str, most: int, limit: Column) -> DataFrame:
+        """One row per subset of ``bits``, the empty one too, as a mask. It has up to ``limit`` skills, ``most`` at most."""
+        size = F.size("bits")
+        grown = rows.withColumns({name: self.empty(), "_at": F.lit(-1)})
+        for members in range(most):
+            # Each step takes a later skill than the last, or the place past the end to take no more.
+            earliest = F.when(limit > members, F.least(F.col("_at") + 1, size)).otherwise(size)
+            grown = grown.withColumn("_at", F.explode(F.sequence(earliest, size)))
+            grown = grown.withColumn(name, self.toggled(name, self.single(F.get("bits", "_at"))))
+        return grown.drop("_at")
 
+    def _packed(self, words: list[Column]) -> Column:
+        return words[0] if self.words == 1 else F.array(*words)
 
-def _sorted_bits() -> Column:
-    return F.sort_array(F.collect_set("bit")).alias("bits")
+    def _paired(self, *masks: Mask) -> list[list[Column]]:
+        columns = [F.col(mask) if isinstance(mask, str) else mask for mask in masks]
+        return [columns] if self.words == 1 else [[mask[n] for mask in columns] for n in range(self.words)]
 
 
-def with_subsets(rows: DataFrame, name: str, most: int, limit: Column | None = None) -> DataFrame:
-    """One row per subset of ``bits`` with at most ``most`` members, the empty one too; ``limit`` lowers that per row."""
-    stop = F.array(F.lit(None).cast("int"))
-    grown = rows.withColumns({name: F.array().cast("array<int>"), "_rest": F.col("bits")})
-    for size in range(most):
-        choices = F.concat("_rest", stop)
-        if limit is not None:
-            choices = F.when(limit > size, choices).otherwise(stop)
-        subset = F.when(F.col("_next").isNull(), F.col(name)).otherwise(F.concat(name, F.array("_next")))
-        rest = F.slice("_rest", F.col("_at") + 2, F.size("_rest"))
-        chosen = grown.select("*", F.posexplode(choices).alias("_at", "_next"))
-        grown = chosen.select(*rows.columns, subset.alias(name), rest.alias("_rest"))
-    return grown.drop("_rest")
+def _sorted_bits() -> Column:
+    return F.sort_array(F.collect_set("bit")).alias("bits")

@@ -29,7 +29,7 @@ def with_skill_name(rows: DataFrame, skills: DataFrame, id_column: str = "skill_
 
 def posting_skill_sets(links: DataFrame) -> DataFrame:
     """Each linked posting with its sorted ``skill_ids``."""
-    return links.groupBy("posting_id").agg(F.sort_array(F.collect_list("skill_id")).alias("skill_ids"))
+    return links.groupBy("posting_id").agg(F.sort_array(F.collect_set("skill_id")).alias("skill_ids"))
 
 
 def distinct_skill_sets(links: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ may not touch an ASCII letter or digit, the longest term wins at each place, and
 import re
 from collections.abc import Collection, Mapping
 from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.dictionaries import Dictionaries
-from hireloom.functions.text import fingerprint, pipe_joined
+from hireloom.functions.text import fingerprint, pipe_joined, text_array
 from hireloom.sources.tables import read_table, spread
 
 # A dictionary of up to this many terms is compiled into one pattern; a larger one is joined with the text.
@@ -43,6 +44,14 @@ def tag_skills(
     return _tag_by_join(rows, skill_terms(dictionaries), column)
 
 
+def mentions(tagged: DataFrame, *columns: str) -> DataFrame:
+    """The given columns once for each ``skill_name`` found.
+
+    A plain ``explode`` makes the optimizer add a test for empty lists, which would scan the text two more times.
+    """
+    return tagged.select(*columns, F.explode_outer("skills_found").alias("skill_name")).dropna(subset=["skill_name"])
+
+
 def categorize_skills(rows: DataFrame, catalog: DataFrame, column: str = "skill_name") -> DataFrame:
     """Add ``skill_category``: the catalog's for exactly that name, else ``Other``."""
     categories = catalog.select(F.col("skill_name").alias(column), "skill_category")
@@ -58,22 +67,29 @@ def _all_terms(dictionaries: Dictionaries) -> DataFrame:
 def _pattern(terms: Collection[str]) -> str:
     """A pattern whose first group is the longest term at a boundary, for text that begins with a space.
 
-    Terms are grouped by their first character so that most are ruled out with one test. Consuming the boundary is
-    twice as fast as looking behind for it, and equivalent unless a term such as ``.net`` begins with a symbol.
+    Consuming the boundary is twice as fast as looking behind for it, and equivalent unless a term such as ``.net``
+    begins with a symbol.
     """
-    branches = []
-    for first, group in groupby(sorted(terms), key=lambda term: term[0]):
-        rests = (re.escape(term[1:]) for term in sorted(group, key=len, reverse=True))
-        branches.append(f"{re.escape(first)}(?:{'|'.join(rests)})")
-    boundary = "[^a-z0-9]" if all(re.match("[a-z0-9]", term) for term in terms) else r"(?<=[^a-z0-9])"
-    return f"{boundary}({'|'.join(branches)})(?![a-z0-9])"
+    initials = "".join(sorted({term[0] for term in terms}))
+    boundary = "[^a-z0-9]" if re.fullmatch("[a-z0-9]+", initials) else "(?<=[^a-z0-9])"
+    return f"{boundary}(?=[{re.escape(initials)}])({_alternatives(sorted(terms))})(?![a-z0-9])"
+
+
+def _alternatives(terms: list[str]) -> str:
+    """Any of the sorted terms, longer ones first, with shared beginnings written once so that each is tested once."""
+    if len(terms) == 1:
+        return re.escape(terms[0])
+    shared = commonprefix(terms)
+    rests = (term[len(shared) :] for term in terms)
+    branches = [_alternatives(list(group)) for _, group in groupby(rests, key=lambda rest: rest[:1])]
+    return f"{re.escape(shared)}(?:{'|'.join(reversed(branches))})"
 
 
 def _scan(text: Column, names: Mapping[str, str]) -> Column:
     if not names:
         return F.array().cast("array<string>")
     matches = F.regexp_extract_all(F.concat_ws("", F.lit(" "), F.lower(text)), F.lit(_pattern(names)), 1)
-    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    name_of = F.map_from_arrays(text_array(names), text_array(names.values()))
     return F.sort_array(F.array_distinct(F.transform(matches, lambda term: name_of[term])))
 
 

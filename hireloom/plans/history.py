@@ -14,7 +14,7 @@ from hireloom.operators.ordering import quantile_cuts
 from hireloom.schemas import LONG, TEXT, schema
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import TableStore
-from hireloom.sources.tables import read_table
+from hireloom.sources.tables import read_table, shuffle_partitions
 
 TRACKED = ("title", "salary_range", "description")
 
@@ -67,7 +67,7 @@ def continue_versions(current: DataFrame, raw: DataFrame, scratch: Scratch) -> D
 
 def _with_slice(sightings: DataFrame) -> DataFrame:
     """Cut the feed into ranges of similar size, so that no window sees all sightings of a much-repeated ad."""
-    pieces = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shuffle_partitions(sightings.sparkSession)
     cuts = sorted({float(cut) for cut in quantile_cuts(sightings, "from_seq", pieces)}) or [0.0]
     return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="from_seq", outputCol="slice").transform(sightings)
 

@@ -14,7 +14,7 @@ from hireloom.concurrency import run_together
 from hireloom.dictionaries import Dictionaries
 from hireloom.functions.text import pipe_joined
 from hireloom.operators import inserts
-from hireloom.operators.audit import audit_batches, audit_kept
+from hireloom.operators.audit import audit_batches, audit_kept, with_blank_flags
 from hireloom.operators.cleaning import clean_fields
 from hireloom.operators.dedup import dedup_keep_first
 from hireloom.operators.tagging import tag_skills
@@ -56,7 +56,7 @@ def first_per_batch(feed: DataFrame) -> DataFrame:
 
 def stage_feed(raw: DataFrame, dictionaries: Dictionaries, scratch: Scratch) -> DataFrame:
     """Deduplicate and clean the feed once, for all the tables that are filled from it."""
-    return scratch.keep(clean_fields(first_per_batch(inserts.as_feed(raw)), dictionaries))
+    return scratch.keep(with_blank_flags(clean_fields(first_per_batch(inserts.as_feed(raw)), dictionaries)))
 
 
 def merge_feed(
@@ -81,23 +81,23 @@ def merge_feed(
         counters = audit_kept(kept, "batch_id")
         if batches is not None:
             counters = batches.join(counters, "batch_id", "left").fillna(0, list(COUNTERS))
-        change.append("load_log", inserts.new_log_rows(change.read("load_log"), counters, run_time, scratch.keep))
+        change.append("load_log", inserts.new_log_rows(change.read("load_log"), counters, run_time))
 
     run_together(
         kept.sparkSession,
         [
             add_companies_and_postings,
-            lambda: merge_mentions(change, inserts.mentions(rows), dictionaries, scratch),
+            lambda: merge_skills(change, rows, dictionaries),
             add_log_rows,
             lambda: change.append("quarantined_rows", inserts.unloadable(kept)),
         ],
     )
 
 
-def merge_mentions(change: Change, found: DataFrame, dictionaries: Dictionaries, scratch: Scratch) -> None:
-    """Add the unseen skills and links among ``found`` to an open change."""
-    change.append("skills", inserts.new_skills(change.read("skills"), found, dictionaries.skill_catalog, scratch.keep))
-    change.append("posting_skills", inserts.new_links(change.read("posting_skills"), found, change.read("skills")))
+def merge_skills(change: Change, tagged: DataFrame, dictionaries: Dictionaries) -> None:
+    """Add the unseen skills and links of tagged rows to an open change."""
+    change.append("skills", inserts.new_skills(change.read("skills"), tagged, dictionaries.skill_catalog))
+    change.append("posting_skills", inserts.new_links(change.read("posting_skills"), tagged, change.read("skills")))
 
 
 def stored_postings(snapshot: Snapshot) -> DataFrame:
@@ -107,7 +107,7 @@ def stored_postings(snapshot: Snapshot) -> DataFrame:
         snapshot.read("posting_skills")
         .join(names, "skill_id")
         .groupBy("posting_id")
-        .agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+        .agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
     )
     return (
         snapshot.read("postings")
@@ -168,10 +168,8 @@ def run_load_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add only the feed's skills and return the whole skill table."""
     change = fork_warehouse(spark, data_dir).begin()
     dictionaries = Dictionaries.read(spark, data_dir)
-    found = inserts.mentions(tag_skills(_loadable_rows(spark, data_dir, "description"), dictionaries))
-    with Scratch(spark) as scratch:
-        added = inserts.new_skills(change.read("skills"), found, dictionaries.skill_catalog, scratch.keep)
-        change.append("skills", added)
+    tagged = tag_skills(_loadable_rows(spark, data_dir, "description"), dictionaries)
+    change.append("skills", inserts.new_skills(change.read("skills"), tagged, dictionaries.skill_catalog))
     return change.commit().read("skills")
 
 
@@ -179,7 +177,5 @@ def run_append_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only log the feed's batches and return the whole log, less the run time."""
     change = fork_warehouse(spark, data_dir).begin()
     counters = audit_batches(read_table(spark, data_dir, "raw_postings"))
-    with Scratch(spark) as scratch:
-        added = inserts.new_log_rows(change.read("load_log"), counters, datetime.now(UTC), scratch.keep)
-        change.append("load_log", added)
+    change.append("load_log", inserts.new_log_rows(change.read("load_log"), counters, datetime.now(UTC)))
     return change.commit().read("load_log").select("load_id", *COUNTERS, "notes")

@@ -12,6 +12,7 @@ ONE_BATCH = "(SELECT * REPLACE (1::BIGINT AS batch_id) FROM raw_postings)"
 def after_load(feed: str, fresh: bool = False) -> str:
     """A WITH clause that defines ``kept`` and the five ``final_`` tables, after loading on top of the stored ones."""
     stored = "WHERE false" if fresh else ""
+    batches = "SELECT 1 AS batch_id" if feed == ONE_BATCH else "SELECT DISTINCT batch_id FROM kept"
     return f"""
     WITH kept AS MATERIALIZED {tagged(parsed(first_rows(feed, "batch_id, posting_id")))},
     loadable AS (FROM kept WHERE posting_id IS NOT NULL AND title IS NOT NULL),
@@ -52,7 +53,7 @@ def after_load(feed: str, fresh: bool = False) -> str:
         UNION ALL
         SELECT (SELECT coalesce(max(load_id), 0) FROM load_log {stored}) + row_number() OVER (ORDER BY batch_id),
                NULL, {COUNTER_COLUMNS}, 'Automated ETL run'
-        FROM kept GROUP BY batch_id
+        FROM ({batches}) LEFT JOIN kept USING (batch_id) GROUP BY batch_id
     )
     """
 
@@ -63,7 +64,7 @@ NAMED_POSTINGS = f"""(
     FROM final_postings p
     LEFT JOIN final_companies USING (company_id)
     LEFT JOIN (
-        SELECT posting_id, list(skill_name ORDER BY skill_name) AS names
+        SELECT posting_id, list(DISTINCT skill_name ORDER BY skill_name) AS names
         FROM final_posting_skills JOIN final_skills USING (skill_id) GROUP BY posting_id
     ) USING (posting_id)
 )"""

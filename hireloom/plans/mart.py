@@ -1,59 +1,86 @@
 """The short route: from a raw feed, taken as one batch, to cleaned rows, a flat mart or headline reports."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hireloom.concurrency import run_together
 from hireloom.dictionaries import STARTER_SKILLS, Dictionaries
 from hireloom.functions.numbers import decimal_mean
 from hireloom.functions.text import pipe_joined
-from hireloom.operators.audit import audit_kept
+from hireloom.operators.audit import BLANK_FLAGS, audit_kept, with_blank_flags
 from hireloom.operators.cleaning import clean_postings
 from hireloom.operators.ordering import with_position
-from hireloom.operators.tagging import categorize_skills
+from hireloom.operators.tagging import categorize_skills, mentions
 from hireloom.reports.demand import SHORT_GAP, gap_status
 from hireloom.schemas import FEED_COLUMNS
 from hireloom.sources.scratch import materialize, new_folder
 from hireloom.sources.store import Snapshot, TableStore
 from hireloom.sources.tables import read_table
 
+FLAT_COLUMNS = (
+    "posting_id",
+    "title",
+    "company",
+    "location_clean",
+    "posted_date",
+    "salary_min_lpa",
+    "salary_max_lpa",
+    "source",
+)
+
 
 @dataclass(frozen=True)
 class Mart:
-    """Postings and their skills with names in place of ids, and the counters of the batch they come from."""
+    """Postings and their skills with names in place of ids, the totals per skill, and the counters of their batch."""
 
     postings: DataFrame
     skills: DataFrame
+    skill_totals: DataFrame
     counters: DataFrame
 
     @classmethod
-    def from_feed(cls, raw: DataFrame, dictionaries: Dictionaries) -> Self:
-        """Clean a feed once and derive the mart from it. Rows without a title stay; rows without an id do not."""
-        cleaned = materialize(clean_postings(raw.select(*FEED_COLUMNS, "ingest_seq"), dictionaries))
+    def from_feed(cls, raw: DataFrame, dictionaries: Dictionaries, reused: bool = True) -> Self:
+        """The mart of a feed. Rows without a title stay; the row without an id does not.
+
+        A ``reused`` mart is cleaned once, here. Otherwise each read cleans just the fields that it needs.
+        """
+        cleaned = with_blank_flags(clean_postings(raw, dictionaries))
+        cleaned = cleaned.withColumn("posted_date", F.col("posted_date_parsed"))
+        cleaned = cleaned.select(*FLAT_COLUMNS, "skills_found", "copies", *BLANK_FLAGS)
+        cleaned = materialize(cleaned) if reused else cleaned
         identified = cleaned.where(F.col("posting_id").isNotNull())
-        postings = identified.select(
-            "posting_id",
-            "title",
-            "company",
-            "location_clean",
-            F.col("posted_date_parsed").alias("posted_date"),
-            "salary_min_lpa",
-            "salary_max_lpa",
-            "source",
-        )
-        found = identified.select("posting_id", F.explode("skills_found").alias("skill_name"))
-        skills = categorize_skills(found, dictionaries.skill_catalog)
-        return cls(postings, skills.select("posting_id", "skill_name", "skill_category"), audit_kept(cleaned))
+        found = mentions(identified, "posting_id", "salary_max_lpa")
+        skills = categorize_skills(found, dictionaries.skill_catalog).select("posting_id", "skill_name", "skill_category")
+        return cls(identified.select(*FLAT_COLUMNS), skills, _skill_totals(found), audit_kept(cleaned))
+
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> Self:
+        """The mart as one version of a store holds it."""
+        postings, skills = snapshot.read("flat_postings"), snapshot.read("flat_skills")
+        return cls(postings, skills, _skill_totals(skills.join(postings, "posting_id")), snapshot.read("counters"))
+
+
+def _skill_totals(found: DataFrame) -> DataFrame:
+    """Exact decimal arithmetic is slow, so it is done once per skill and distinct salary."""
+    salary, postings = F.col("salary_max_lpa"), F.col("count")
+    histogram = found.groupBy("skill_name", salary).count()
+    return histogram.groupBy("skill_name").agg(
+        F.sum(postings).alias("n"),
+        F.sum(F.when(salary.isNotNull(), postings).otherwise(0)).alias("postings_with_salary"),
+        decimal_mean(salary, postings, 1).alias("avg_max_lpa"),
+    )
 
 
 def write_cleaned_batch(store: TableStore, raw: DataFrame, dictionaries: Dictionaries) -> Snapshot:
     """Replace the store's contents by the feed's ``cleaned_postings`` and its one row of ``counters``."""
     change = store.begin(fresh=True)
-    change.append("cleaned_postings", clean_postings(raw.select(*FEED_COLUMNS, "ingest_seq"), dictionaries))
+    cleaned = clean_postings(raw.select(*FEED_COLUMNS, "ingest_seq"), dictionaries)
+    change.append("cleaned_postings", with_blank_flags(cleaned))
     change.append("counters", audit_kept(change.read("cleaned_postings")))
     return change.commit()
 
@@ -61,26 +88,18 @@ def write_cleaned_batch(store: TableStore, raw: DataFrame, dictionaries: Diction
 def refresh_mart(store: TableStore, raw: DataFrame, dictionaries: Dictionaries) -> Mart:
     """Replace the store's contents by the feed's mart and return it read back."""
     mart = Mart.from_feed(raw, dictionaries)
-    written = store.publish({"flat_postings": mart.postings, "flat_skills": mart.skills, "counters": mart.counters})
-    return Mart(written.read("flat_postings"), written.read("flat_skills"), written.read("counters"))
+    return Mart.of(store.publish({"flat_postings": mart.postings, "flat_skills": mart.skills, "counters": mart.counters}))
 
 
 def mart_top_skills(mart: Mart, k: int = 10) -> DataFrame:
     """The ``k`` skills with most postings."""
-    return mart.skills.groupBy("skill_name").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "skill_name").limit(k)
+    return mart.skill_totals.select("skill_name", "n").orderBy(F.desc("n"), "skill_name").limit(k)
 
 
 def mart_top_paying_skills(mart: Mart, min_count: int = 10, k: int = 10) -> DataFrame:
     """The ``k`` skills with the highest mean top salary, among those with at least ``min_count`` salaries."""
-    paid = mart.postings.select("posting_id", "salary_max_lpa").where(F.col("salary_max_lpa").isNotNull())
-    return (
-        mart.skills.join(paid, "posting_id")
-        .groupBy("skill_name")
-        .agg(F.count("*").alias("postings_with_salary"), decimal_mean("salary_max_lpa", 1).alias("avg_max_lpa"))
-        .where(F.col("postings_with_salary") >= min_count)
-        .orderBy(F.desc("avg_max_lpa"), "skill_name")
-        .limit(k)
-    )
+    paid = mart.skill_totals.where(F.col("postings_with_salary") >= min_count).drop("n")
+    return paid.orderBy(F.desc("avg_max_lpa"), "skill_name").limit(k)
 
 
 def mart_location_counts(mart: Mart) -> DataFrame:
@@ -100,6 +119,9 @@ def market_summary(
 ) -> dict[str, DataFrame]:
     """A feed's four headline reports as numbered ``lines``, and its ``counters``."""
     mart = Mart.from_feed(raw, dictionaries)
+    steps = [partial(materialize, mart.skill_totals), partial(with_position, mart_location_counts(mart))]
+    skill_totals, locations = run_together(raw.sparkSession, steps)
+    mart = replace(mart, skill_totals=skill_totals)
 
     def lines(report: str, rows: DataFrame, name: str, postings: str, *others: str) -> DataFrame:
         position = F.col("position").cast("long")
@@ -107,14 +129,13 @@ def market_summary(
         return rows.select(*labelled, *others)
 
     def numbered(top: DataFrame, measure: str) -> DataFrame:
-        position: Column = F.row_number().over(Window.orderBy(F.desc(measure), "skill_name"))
-        return top.withColumn("position", position)
+        return top.withColumn("position", F.row_number().over(Window.orderBy(F.desc(measure), "skill_name")))
 
     best_paid = numbered(mart_top_paying_skills(mart), "avg_max_lpa")
     reports = [
         lines("top_skills", numbered(mart_top_skills(mart), "n"), "skill_name", "n"),
         lines("top_paying_skills", best_paid, "skill_name", "postings_with_salary", "avg_max_lpa"),
-        lines("locations", with_position(mart_location_counts(mart)), "location_clean", "postings_count"),
+        lines("locations", locations, "location_clean", "postings_count"),
         lines("skill_gap", numbered(mart_skill_gap(mart, held), "demand_count"), "skill_name", "demand_count", "status"),
     ]
     return {"lines": reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports), "counters": mart.counters}
@@ -127,7 +148,8 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionaries]:
 def run_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned feed with its counters and return the rows, one per posting id."""
     written = write_cleaned_batch(TableStore(spark, new_folder(spark, "cleaned")), *_feed(spark, data_dir))
-    return written.read("cleaned_postings").drop("copies").withColumn("skills_found", pipe_joined("skills_found"))
+    cleaned = written.read("cleaned_postings").drop("copies", *BLANK_FLAGS)
+    return cleaned.withColumn("skills_found", pipe_joined("skills_found"))
 
 
 def run_flat_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,19 +165,19 @@ def run_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_mart_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ten most demanded skills."""
-    return mart_top_skills(Mart.from_feed(*_feed(spark, data_dir)))
+    return mart_top_skills(Mart.from_feed(*_feed(spark, data_dir), reused=False))
 
 
 def run_mart_top_paying_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ten best-paid skills."""
-    return mart_top_paying_skills(Mart.from_feed(*_feed(spark, data_dir)))
+    return mart_top_paying_skills(Mart.from_feed(*_feed(spark, data_dir), reused=False))
 
 
 def run_mart_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's postings per location."""
-    return mart_location_counts(Mart.from_feed(*_feed(spark, data_dir)))
+    return mart_location_counts(Mart.from_feed(*_feed(spark, data_dir), reused=False))
 
 
 def run_mart_skill_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fifteen most demanded skills against the starter profile."""
-    return mart_skill_gap(Mart.from_feed(*_feed(spark, data_dir)))
+    return mart_skill_gap(Mart.from_feed(*_feed(spark, data_dir), reused=False))

@@ -114,5 +114,6 @@ def run_feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard and return each written dataset's size, with the overview figures on the ``cards`` row."""
     written = refresh_dashboard(Warehouse.read(spark, data_dir), new_folder(spark, "dashboard"))
-    sizes = row_counts({(name,): written.read(name) for name in written.tables}, "dataset")
-    return sizes.join(written.read("cards").withColumn("dataset", F.lit("cards")), "dataset", "left")
+    sizes = row_counts({(name,): written.read(name) for name in written.tables if name != "cards"}, "dataset")
+    cards = written.read("cards").withColumn("dataset", F.lit("cards"))
+    return sizes.unionByName(cards.groupBy(cards.columns).agg(F.count("*").alias("row_count")), allowMissingColumns=True)

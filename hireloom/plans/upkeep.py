@@ -1,4 +1,4 @@
-"""Changes to the warehouse other than loads: removals and re-tagging."""
+"""Changes to the warehouse other than loads: removals, re-tagging and compaction."""
 
 from functools import partial, reduce
 
@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
 from hireloom.dictionaries import Dictionaries
-from hireloom.operators.inserts import mentions
-from hireloom.operators.skill_sets import with_skill_name
+from hireloom.operators.skill_sets import posting_skill_sets, with_skill_name
 from hireloom.operators.tagging import tag_skills
-from hireloom.plans.load import merge_mentions
+from hireloom.plans.load import merge_skills
 from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.store import Snapshot, TableStore
 from hireloom.sources.tables import read_table, spread
@@ -47,19 +46,31 @@ def retag_stored_postings(store: TableStore, dictionaries: Dictionaries) -> Data
     """
     change = store.begin()
     texts = spread(change.read("postings").select("posting_id", "description"))
-    found = materialize(mentions(tag_skills(texts, dictionaries).withColumn("batch_id", F.lit(None).cast("long"))))
-    with Scratch(store.spark) as scratch:
-        merge_mentions(change, found, dictionaries, scratch)
+    tagged = materialize(tag_skills(texts, dictionaries).drop("description"))
+    merge_skills(change, tagged.withColumn("batch_id", F.lit(None).cast("long")), dictionaries)
     written = change.commit()
 
-    added = written.added("posting_skills").select("posting_id", "skill_id", F.lit("added").alias("if_added"))
-    links = written.read("posting_skills").join(added, ["posting_id", "skill_id"], "left")
-    confirmed = found.select("posting_id", "skill_name", F.lit("confirmed").alias("if_found"))
-    return (
-        with_skill_name(links, written.read("skills"))
-        .join(confirmed, ["posting_id", "skill_name"], "left")
-        .select("posting_id", "skill_name", F.coalesce("if_added", "if_found", F.lit("unsupported")).alias("status"))
+    added = posting_skill_sets(written.added("posting_skills")).withColumnRenamed("skill_ids", "added_ids")
+    links = (
+        posting_skill_sets(written.read("posting_skills"))
+        .join(added, "posting_id", "left")
+        .join(tagged, "posting_id", "left")
+        .withColumn("skill_id", F.explode("skill_ids"))
+    )
+    status = (
+        F.when(F.array_contains("added_ids", F.col("skill_id")), "added")
+        .when(F.array_contains("skills_found", F.col("skill_name")), "confirmed")
+        .otherwise("unsupported")
     )
+    return with_skill_name(links, written.read("skills")).select("posting_id", "skill_name", status.alias("status"))
+
+
+def compact(store: TableStore, max_folders: int = 32) -> Snapshot:
+    """Rewrite each table that loads have left in more than ``max_folders`` folders. Its rows stay the same."""
+    change = store.begin()
+    scattered = [table for table in change.tables if len(change.folders(table)) > max_folders]
+    run_together(store.spark, [partial(change.replace, table, change.read(table)) for table in scattered])
+    return change.commit()
 
 
 def run_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

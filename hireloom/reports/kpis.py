@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import month_of
 from hireloom.functions.numbers import hundredths, mean_lpa
+from hireloom.operators.skill_sets import posting_skill_sets
 from hireloom.warehouse import Warehouse
 
 CUBE_FILTERS = ("month", "location_clean", "source")
@@ -16,7 +17,9 @@ def posting_model(warehouse: Warehouse) -> DataFrame:
     """One wide row per posting and skill, with the company's name. A posting without skills appears once."""
     return (
         warehouse.postings.join(warehouse.companies, "company_id", "left")
-        .join(warehouse.posting_skills.join(warehouse.skills, "skill_id"), "posting_id", "left")
+        .join(posting_skill_sets(warehouse.posting_skills), "posting_id", "left")
+        .withColumn("skill_id", F.explode_outer("skill_ids"))
+        .join(warehouse.skills, "skill_id", "left")
         .select(*warehouse.postings.columns, "company_name", *warehouse.skills.columns)
     )
 
@@ -32,7 +35,7 @@ def headline_measures(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame
         postings = postings.join(warehouse.companies, "company_id", "left")
     if of_skills := [name for name in by if name in warehouse.skills.columns]:
         links = warehouse.posting_skills.join(warehouse.skills, "skill_id").select("posting_id", *of_skills)
-        postings = postings.join(links.distinct(), "posting_id")
+        postings = postings.join(links.distinct() if of_skills == ["skill_category"] else links, "posting_id")
     return postings.groupBy(*by).agg(*_tallies()).select(*by, *_measures())
 
 
@@ -65,17 +68,12 @@ def kpi_cube(warehouse: Warehouse, filters: Sequence[str] = CUBE_FILTERS) -> Dat
 
 def kpis_by_skill_filter(warehouse: Warehouse) -> DataFrame:
     """The measures for each skill and each skill category that has links, a posting counting once in each."""
-    links = warehouse.posting_skills.join(warehouse.skills, "skill_id")
-    skill = F.struct(F.lit("skill").alias("filter_type"), F.col("skill_name").alias("filter_value"))
-    category = F.struct(F.lit("category").alias("filter_type"), F.col("skill_category").alias("filter_value"))
-    return (
-        warehouse.postings.join(links, "posting_id")
-        .select("posting_id", "salary_max_lpa", F.inline(F.array(skill, category)))
-        .distinct()
-        .groupBy("filter_type", "filter_value")
-        .agg(*_tallies())
-        .select("filter_type", "filter_value", *_measures())
-    )
+
+    def filtered(filter_type: str, column: str) -> DataFrame:
+        measures = headline_measures(warehouse, [column]).withColumnRenamed(column, "filter_value")
+        return measures.select(F.lit(filter_type).alias("filter_type"), "*")
+
+    return filtered("skill", "skill_name").union(filtered("category", "skill_category"))
 
 
 def _tallies() -> list[Column]:

@@ -12,7 +12,7 @@ SALARY_DISCLOSURE_RATE = f"SELECT salary_disclosure_rate FROM (SELECT {MEASURES}
 POSTING_MODEL = """
 SELECT postings.*, company_name, skill_id, skill_name, skill_category
 FROM postings LEFT JOIN companies USING (company_id)
-LEFT JOIN posting_skills USING (posting_id) LEFT JOIN skills USING (skill_id)
+LEFT JOIN (SELECT DISTINCT * FROM posting_skills) USING (posting_id) LEFT JOIN skills USING (skill_id)
 """
 
 KPI_CUBE = f"""

@@ -6,7 +6,7 @@ from hireloom.dictionaries import CATALOG_SKILLS
 from hireloom.functions.expressions_sql import rounded_mean
 
 _PAIRS = """
-WITH named AS (SELECT posting_id, skill_id, skill_name FROM posting_skills JOIN skills USING (skill_id)),
+WITH named AS (SELECT DISTINCT posting_id, skill_id, skill_name FROM posting_skills JOIN skills USING (skill_id)),
 pairs AS (
     SELECT posting_id, a.skill_name AS skill_a, b.skill_name AS skill_b, a.skill_id < b.skill_id AS in_id_order
     FROM named a JOIN named b USING (posting_id) WHERE a.skill_id <> b.skill_id
@@ -41,7 +41,7 @@ FROM together t JOIN singles a ON a.skill_name = skill_a JOIN singles b ON b.ski
 
 SKILL_ADDON_PREMIUM = """
 WITH paid AS (
-    SELECT salary_max_lpa AS pay, list(skill_name) AS names
+    SELECT salary_max_lpa AS pay, list(DISTINCT skill_name) AS names
     FROM postings JOIN posting_skills USING (posting_id) JOIN skills USING (skill_id)
     WHERE salary_max_lpa IS NOT NULL GROUP BY posting_id, salary_max_lpa
 ), sides AS (

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.dictionaries import STARTER_SKILLS
-from hireloom.operators.skill_bits import SkillBits, with_subsets
+from hireloom.operators.skill_bits import SkillBits
 from hireloom.operators.skill_sets import with_skill_name
 from hireloom.reports.demand import GAP, HELD, leading_skills, top_skills
 from hireloom.sources.scratch import Scratch, materialize
-from hireloom.sources.tables import local_table, read_table
+from hireloom.sources.tables import local_table, read_table, scatter
 from hireloom.warehouse import Warehouse
 
 # A skill set is filed under this many of its rarest skills. More would mean fewer comparisons but more lookups.
-SIGNATURE_SKILLS = 3
+SIGNATURE_SKILLS = 5
+
+# A profile with more skills than this would form too many signatures, so it looks up shorter ones.
+LONG_PROFILE = 14
+SHORT_SIGNATURE_SKILLS = 2
 
 
 def profile_skill_gaps(profiles: DataFrame, warehouse: Warehouse, k: int = 15) -> DataFrame:
@@ -47,30 +51,31 @@ def profile_next_skill(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     signatures, each profile looks up those it can form, and only the sets it finds are compared with it.
     """
     coding = SkillBits.of(warehouse)
-    holders = materialize(coding.of_profiles(profiles).select("profile_id", "bits", coding.mask("bits").alias("held")))
-    lookups = with_subsets(holders.select("bits", "held").distinct(), "signature", SIGNATURE_SKILLS)
+    holders = coding.of_profiles(profiles).select("profile_id", "bits", coding.mask("bits").alias("held"))
+    depth = F.when(F.size("bits") > LONG_PROFILE, SHORT_SIGNATURE_SKILLS).otherwise(SIGNATURE_SKILLS)
+    held_sets = scatter(holders.select("bits", "held").distinct()).withColumn("depth", depth)
+    lookups = coding.with_subsets(held_sets, "signature", SIGNATURE_SKILLS, F.col("depth"))
 
     sets = coding.of_postings(warehouse.posting_skills).groupBy("bits").agg(F.count("*").alias("postings"))
-    skips = F.concat(F.array(F.array()), F.transform(F.slice("bits", 1, SIGNATURE_SKILLS), lambda bit: F.array(bit)))
+    leading = F.slice("bits", 1, F.col("depth") + F.col("skip").isNotNull().cast("int"))
     filed = (
         sets.withColumn("asked", coding.mask("bits"))
-        .withColumn("skip", F.explode(skips))
-        .select(
-            F.slice(F.array_except("bits", "skip"), 1, SIGNATURE_SKILLS).alias("signature"),
-            coding.mask("skip").alias("skipped"),
-            F.size("bits").alias("size"),
-            "asked",
-            "postings",
-        )
+        .withColumn("depth", F.explode(F.lit([SIGNATURE_SKILLS, SHORT_SIGNATURE_SKILLS])))
+        .withColumn("skip", F.explode(F.array_append(F.slice("bits", 1, F.col("depth")), F.lit(None).cast("int"))))
+        .withColumns({"skipped": coding.single(F.col("skip")), "leading": coding.mask(leading), "size": F.size("bits")})
+        .withColumn("signature", coding.without("leading", "skipped"))
+        .drop("bits")
     )
     # Requiring a skipped skill to be lacking makes each set count under exactly one of its signatures.
     within_reach = (coding.shared("asked", "held") >= F.col("size") - 1) & (coding.shared("skipped", "held") == 0)
+    key = ["signature", "depth"]
     by_lacking = (
-        lookups.join(filed, "signature")
+        scatter(lookups, *key)
+        .join(scatter(filed, *key).hint("merge"), key)
         .where(within_reach)
         .groupBy("held", coding.without("asked", "held").alias("lacking"))
         .agg(F.sum("postings").alias("postings"))
-        .join(coding.skills.select(coding.mask(F.array("bit")).alias("lacking"), "skill_name"), "lacking", "left")
+        .join(coding.skills.select(coding.single(F.col("bit")).alias("lacking"), "skill_name"), "lacking", "left")
     )
     lacks_one = F.col("skill_name").isNotNull()
     advice = by_lacking.groupBy("held").agg(
@@ -90,7 +95,7 @@ def skill_learning_path(warehouse: Warehouse, held: Collection[str] = STARTER_SK
     """
     lacked = F.when(~F.col("skill_name").isin(*held), F.col("skill_name"))
     links = with_skill_name(warehouse.posting_skills, warehouse.skills)
-    per_posting = links.groupBy("posting_id").agg(F.sort_array(F.collect_list(lacked)).alias("lacking"))
+    per_posting = links.groupBy("posting_id").agg(F.sort_array(F.collect_set(lacked)).alias("lacking"))
     path, learned = [], []
     with Scratch(warehouse.spark) as scratch:
         gaps = scratch.keep(per_posting.where(F.size("lacking") <= steps).groupBy("lacking").count())

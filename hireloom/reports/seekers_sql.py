@@ -5,7 +5,7 @@ from hireloom.functions.expressions_sql import HELD_SKILLS
 _ASKED = """
 asked AS (
     SELECT names, count(*) AS n
-    FROM (SELECT list(skill_name ORDER BY skill_name) AS names FROM posting_skills JOIN skills USING (skill_id) GROUP BY posting_id)
+    FROM (SELECT list(DISTINCT skill_name ORDER BY skill_name) AS names FROM posting_skills JOIN skills USING (skill_id) GROUP BY posting_id)
     GROUP BY names
 )"""
 

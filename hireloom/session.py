@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One agency or city can hold a third of the rows: split its join partition even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs more distinct stages than the default cache of generated code holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars, so sessions can share one class loader and with it the code compiled so far.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

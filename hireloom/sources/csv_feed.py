@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hireloom.functions.text import text_array
 from hireloom.operators.ordering import Keep, with_position, with_running_total
 from hireloom.schemas import FEED_COLUMNS
 from hireloom.sources.files import Files
@@ -50,6 +51,10 @@ class CsvFeed:
     records: DataFrame
     overlong: DataFrame
 
+    def as_raw(self) -> DataFrame:
+        """The records as a raw feed for the cleaning steps, with an ``ingest_seq`` that orders them across files."""
+        return self.records.select(F.struct("file_id", "record_no").alias("ingest_seq"), *FEED_COLUMNS)
+
 
 def read_feed_csv(
     spark: SparkSession, folder: str, keep: Keep = materialize, whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -135,19 +140,18 @@ def _unquoted(field: Column) -> Column:
 def _layout(header: Column) -> dict[str, Column]:
     """A file's number of fields, and the place of each feed column among them, from 0."""
     names = F.transform(header, _unquoted)
-    places = F.transform(F.lit(list(FEED_COLUMNS)), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    places = F.transform(text_array(FEED_COLUMNS), lambda name: (F.array_position(names, name) - 1).cast("int"))
     return {"width": F.size(header), "places": places}
 
 
 def _bound(records: DataFrame) -> DataFrame:
     """Name the ``fields`` of each record. Only an overlong one keeps its text, as ``record``."""
-    picked = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(FEED_COLUMNS)}
+    picked = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquoted)
+    values = F.transform(picked, lambda value: F.when(~F.array_contains(text_array(MISSING_MARKERS), value), value))
     overlong = F.when(F.size("fields") > F.col("width"), F.array_join("fields", ","))
-    return (
-        records.withColumns({name: _unquoted(field) for name, field in picked.items()})
-        .withColumns({name: F.when(~F.col(name).isin(*MISSING_MARKERS), F.col(name)) for name in FEED_COLUMNS})
-        .select("file_id", F.col("record_no").cast("long"), *FEED_COLUMNS, overlong.alias("record"))
-    )
+    columns = (f"values[{index}] AS {name}" for index, name in enumerate(FEED_COLUMNS))
+    listed = records.select("file_id", F.col("record_no").cast("long"), values.alias("values"), overlong.alias("record"))
+    return listed.selectExpr("file_id", "record_no", *columns, "record")
 
 
 def _parse_whole(files: DataFrame) -> DataFrame:

@@ -114,6 +114,15 @@ class Snapshot:
         own = f"{self.store.location}/{self.version:010d}-"
         return self._scan(table, [folder for folder in self.folders(table) if folder.startswith(own)])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier versions wrote and this one no longer reads, for a retention job to expire."""
+
+        def written(snapshot: Snapshot) -> set[str]:
+            return {folder for entry in snapshot.tables.values() for folder in entry["written"]}
+
+        earlier = {folder for version in range(1, self.version) for folder in written(self.store.snapshot(version))}
+        return [f"{self.store.location}/{folder}" for folder in sorted(earlier - written(self))]
+
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         spark, source = self.store.spark, self.store.file_format
         schema = T.StructType.fromJson(self.tables[table]["schema"])

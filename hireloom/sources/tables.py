@@ -37,6 +37,16 @@ def row_counts(tables: Mapping[tuple[str, ...], DataFrame], *labels: str) -> Dat
     return reduce(DataFrame.union, ones, zeros).groupBy(*labels).agg(F.sum("rows").alias("row_count"))
 
 
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks before a step that multiplies them; adaptive execution would go by their few bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly text work. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

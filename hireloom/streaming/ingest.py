@@ -15,7 +15,7 @@ from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
 from hireloom.streaming.replay import inbox_for, replay, replay_feed
 from hireloom.streaming.sink import newly_seen, write_to_store
-from hireloom.warehouse import declare_warehouse
+from hireloom.warehouse import init_warehouse
 
 CLEANED_COLUMNS = (
     "posting_id",
@@ -45,7 +45,6 @@ def stream_csv_load(
     """
 
     def load(change: Change, files: DataFrame) -> None:
-        declare_warehouse(change)
         last_file_id = change.read("load_log").agg(F.max("added_batch")).first()[0] or 0
         with Scratch(files.sparkSession) as scratch:
             feed = parse_files(scratch.keep(files), scratch.keep, last_file_id)
@@ -53,6 +52,9 @@ def stream_csv_load(
             batches = feed.files.select(F.col("file_id").alias("batch_id"))
             merge_feed(change, stage_files(feed, dictionaries, scratch), dictionaries, scratch, batches)
 
+    store = TableStore(spark, location)
+    if store.latest_version() == 0:
+        init_warehouse(store)
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
     return write_to_store(scan_files(reader, csv_folder), location, "csv_load", load, interval=interval)
 

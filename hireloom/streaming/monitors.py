@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.dictionaries import STARTER_SKILLS, Dictionaries
 from hireloom.functions.text import is_blank
-from hireloom.operators.tagging import tag_skills
+from hireloom.operators.tagging import mentions, tag_skills
 from hireloom.reports.demand import SHORT_GAP, gap_status
 from hireloom.schemas import LONG, TEXT, schema
 from hireloom.sources.store import Change
@@ -27,7 +27,7 @@ def stream_skill_gap(
 ) -> StreamingQuery:
     """Keep ``skill_demand`` current: the postings that name each skill in any of their copies, ranked and marked."""
     tagged = tag_skills(feed.where(F.col("posting_id").isNotNull()), dictionaries)
-    mentions = tagged.select("posting_id", F.explode_outer("skills_found").alias("skill_name")).dropna()
+    unseen = newly_seen(mentions(tagged, "posting_id"), ["posting_id", "skill_name"])
 
     def add(change: Change, new_mentions: DataFrame) -> None:
         change.declare("skill_demand", SKILL_DEMAND)
@@ -37,7 +37,7 @@ def stream_skill_gap(
         demand = totals.agg(F.sum("demand_count").alias("demand_count"))
         change.replace("skill_demand", demand.withColumns({"position": position, "status": gap_status(held, SHORT_GAP)}))
 
-    return write_to_store(newly_seen(mentions, ["posting_id", "skill_name"]), location, "skill_gap", add, "update", interval)
+    return write_to_store(unseen, location, "skill_gap", add, "update", interval)
 
 
 def stream_daily_quality(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:

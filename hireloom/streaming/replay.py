@@ -13,7 +13,7 @@ from hireloom.schemas import TABLES
 from hireloom.sources.files import Files
 from hireloom.sources.scratch import new_folder
 from hireloom.sources.store import Snapshot, TableStore
-from hireloom.sources.tables import read_table
+from hireloom.sources.tables import read_table, spread
 
 PIECES = 3
 
@@ -50,7 +50,7 @@ def inbox_for(
     reached = [F.lit(False), *(key <= cut for cut in quantile_cuts(rows, rows.columns[0], pieces)), F.lit(True)]
     folder = new_folder(spark, "inbox")
     Files(spark, folder).make_folder(folder)
-    return Inbox(folder, [rows.where(now & ~before) for before, now in pairwise(reached)], deliver)
+    return Inbox(folder, [spread(rows.where(now & ~before)) for before, now in pairwise(reached)], deliver)
 
 
 def replay(start: Callable[[], StreamingQuery], *inboxes: Inbox) -> None:

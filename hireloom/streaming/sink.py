@@ -66,9 +66,12 @@ def newly_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
 @contextmanager
 def _defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    # The file source looks up each new file in a task of its own unless the number of such tasks is limited.
+    lookups = str(spark.sparkContext.defaultParallelism)
+    settings = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": lookups}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

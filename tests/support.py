@@ -2,16 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hireloom.dictionaries import ALIASES_BY_SKILL, SKILLS_BY_CATEGORY, SPELLINGS_BY_LOCATION
 from hireloom.schemas import TABLES
+from hireloom.sources.tables import local_table
+from hireloom.warehouse import Warehouse
 
 SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
@@ -21,6 +26,22 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables to ``folder``. Tables that are not given are empty, and columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -30,6 +51,44 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def dictionary_tables() -> dict[str, list[dict]]:
+    """The built-in dictionaries as input tables."""
+    groups = {
+        "skill_catalog": SKILLS_BY_CATEGORY,
+        "skill_aliases": ALIASES_BY_SKILL,
+        "location_spellings": SPELLINGS_BY_LOCATION,
+    }
+    return {
+        name: [dict(zip(TABLES[name].names, (key, value), strict=True)) for value in group for key in group[value]]
+        for name, group in groups.items()
+    }
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """An input table from rows that give only the columns they care about."""
+    return local_table(spark, [[row.get(column) for column in TABLES[name].names] for row in rows], TABLES[name])
+
+
+def feed(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    """A raw feed in the order given, by default in one batch and with titles."""
+    filled = [{"ingest_seq": seq, "batch_id": 1, "title": "Analyst", **row} for seq, row in enumerate(rows)]
+    return table(spark, "raw_postings", filled)
+
+
+def market(spark: SparkSession, *ads: Mapping, load_log: Iterable[Mapping] = ()) -> Warehouse:
+    """A warehouse of ads, each with optional ``skills``, ``pay`` and posting columns. Skill ids follow first mention."""
+    names = list(dict.fromkeys(name for ad in ads for name in ad.get("skills", ())))
+    postings, links = [], []
+    for number, ad in enumerate(ads):
+        pay = Decimal(str(ad["pay"])) if "pay" in ad else None
+        posting_id = f"P{number:04d}"
+        postings.append({"posting_id": posting_id, "title": "Analyst", "salary_min_lpa": pay, "salary_max_lpa": pay, **ad})
+        links += [{"posting_id": posting_id, "skill_id": names.index(name)} for name in ad.get("skills", ())]
+    skills = [{"skill_id": number, "skill_name": name} for number, name in enumerate(names)]
+    rows = {"companies": [], "skills": skills, "postings": postings, "posting_skills": links, "load_log": load_log}
+    return Warehouse(**{name: table(spark, name, rows[name]) for name in rows})
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     database = duckdb.connect()
