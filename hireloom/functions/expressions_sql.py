@@ -38,7 +38,9 @@ def parsed_date(text: str) -> str:
         "%b %Y": rf"({_SHORT}) \d{{4}}",
         "%d %B, %Y": rf"\d{{1,2}} ({_FULL}), \d{{4}}",
     }
-    cases = (f"WHEN regexp_full_match({plain}, '{shape}') THEN try_strptime({plain}, '{f}')" for f, shape in forms.items())
+    cases = (
+        f"WHEN regexp_full_match({plain}, '{shape}') THEN try_strptime({plain}, '{f}')" for f, shape in forms.items()
+    )
     return f"(CASE WHEN {text} LIKE '%0000%' THEN NULL {' '.join(cases)} END)::DATE"
 
 

@@ -42,7 +42,7 @@ def mean_salary(salary: str, places: int | None = None) -> Column:
 
 
 def decimal_mean(value: Column, count: Column, places: int) -> Column:
-    """Aggregate: the rounded mean of doubles that each occur ``count`` times, taken as the decimals they were read from.
+    """Aggregate: the rounded mean of doubles that each occur ``count`` times, each taken as the decimal it spells.
 
     It is exact for values with up to 12 digits before the point and 9 after it. A group that holds a larger value
     gets the floating-point mean.

@@ -31,4 +31,6 @@ def salary_overflows() -> Column:
 
 def storable_band() -> dict[str, Column]:
     """A parsed band as it is stored: rounded half up to two decimals, both ends null if it overflows."""
-    return {end: F.when(~salary_overflows(), F.col(end).try_cast(SALARY)) for end in ("salary_min_lpa", "salary_max_lpa")}
+    return {
+        end: F.when(~salary_overflows(), F.col(end).try_cast(SALARY)) for end in ("salary_min_lpa", "salary_max_lpa")
+    }

@@ -5,12 +5,12 @@ slot's strength is the share of its uses that known skills fill. A phrase that k
 slots is used the way skills are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.dictionaries import Dictionaries
 from hireloom.functions.text import phrases, strip
-from hireloom.operators.tagging import categorize_skills, skill_terms
+from hireloom.operators.tagging import skill_terms
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import read_table
 
@@ -55,15 +55,11 @@ def discover_skill_terms(
         )
         .where((mentions >= min_mentions) & (F.col("slots") >= min_slots) & (F.col("score") >= min_score))
     )
-    # A phrase around a known term, such as "advanced sql", is tagged already.
-    parts = candidates.select("term", F.explode(phrases(F.split("term", "[ /_.-]"), MAX_TERM_WORDS)).alias("part"))
-    tagged = parts.join(terms.select(F.col("term").alias("part")), "part")
-    respelled = categorize_skills(_respellings(candidates, terms), dictionaries.skill_catalog, "alias_of")
     return (
-        candidates.join(tagged, "term", "left_anti")
-        .join(respelled, "term", "left")
+        candidates.join(_compounds(candidates, terms), "term", "left_anti")
+        .join(_respellings(candidates, terms), "term", "left")
         .withColumn("proposal", F.when(F.col("alias_of").isNull(), "new_skill").otherwise("alias"))
-        .select("term", "proposal", "alias_of", "skill_category", "mentions", "slots", "score")
+        .select("term", "proposal", "alias_of", "mentions", "slots", "score")
         .orderBy(F.desc("mentions"), "term")
     )
 
@@ -95,6 +91,13 @@ def _slotted_phrases(sentences: DataFrame) -> DataFrame:
     )
 
 
+def _compounds(candidates: DataFrame, terms: DataFrame) -> DataFrame:
+    """The candidates built around a known term, as "advanced sql" is, or around a candidate that fills more slots."""
+    parts = candidates.withColumn("part", F.explode(phrases(F.split("term", "[ /_.-]"), MAX_TERM_WORDS)))
+    rivals = candidates.select("term", "slots").union(terms.select("term", F.lit(None))).toDF("part", "part_slots")
+    return parts.join(rivals, "part").where(F.col("part_slots").isNull() | (F.col("part_slots") > F.col("slots")))
+
+
 def _respellings(candidates: DataFrame, terms: DataFrame) -> DataFrame:
     """The known skill that a candidate equals but for separators, a version number or one slip of the pen.
 
@@ -102,7 +105,7 @@ def _respellings(candidates: DataFrame, terms: DataFrame) -> DataFrame:
     """
 
     def variants(rows: DataFrame, bare: str) -> DataFrame:
-        text: Column = F.col(bare)
+        text = F.col(bare)
         slips = F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.overlay(text, F.lit(""), at, 1))
         spellings = F.when(F.length(text) >= MIN_MISSPELT_LENGTH, F.array_append(slips, text)).otherwise(F.array(text))
         stripped = rows.withColumn(bare, F.regexp_replace("term", r"[^\p{L}\p{M}\p{N}+#]|[\d.]+$", ""))

@@ -115,7 +115,9 @@ def _standard_roles(titles: DataFrame, min_count: int, min_share: float) -> Data
     written = F.col("written")
     mixed_case = (written != F.lower(written)) & (written != F.upper(written))
     spellings = titles.where(F.col("core") != "").groupBy("core", "written").agg(F.sum("postings").alias("postings"))
-    name = F.max_by(F.when(mixed_case, written).otherwise(title_case(written)), F.struct(mixed_case, "postings", written))
+    name = F.max_by(
+        F.when(mixed_case, written).otherwise(title_case(written)), F.struct(mixed_case, "postings", written)
+    )
     enough = F.greatest(F.lit(min_count), min_share * titles.agg(F.sum("postings")).scalar())
     return (
         spellings.groupBy(F.col("core").alias("role_core"))

@@ -49,7 +49,9 @@ def skill_pay_effects(warehouse: Warehouse, penalty: float = 1.0) -> DataFrame:
         effects = np.linalg.solve(scatter, matrix.totals["log_pay"].diagonal() - counts * mean_pay)
         base = float(np.exp(mean_pay - shares @ effects))
     rows = [(name, int(counts[at]), float(np.exp(effects[at])), base) for at, name in enumerate(matrix.names)]
-    return local_table(warehouse.spark, rows, "skill_name string, postings_with_salary long, pay_factor double, base_lpa double")
+    return local_table(
+        warehouse.spark, rows, "skill_name string, postings_with_salary long, pay_factor double, base_lpa double"
+    )
 
 
 def estimate_missing_salaries(warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -86,7 +88,9 @@ def _traits() -> Column:
     """A posting's title words, location, company and skills, each marked with its kind."""
 
     def marked(kind: str, values: Column) -> Column:
-        return F.coalesce(F.transform(values, lambda value: F.concat_ws("=", F.lit(kind), value.cast("string"))), F.array())
+        return F.coalesce(
+            F.transform(values, lambda value: F.concat_ws("=", F.lit(kind), value.cast("string"))), F.array()
+        )
 
     return F.concat(
         marked("word", F.array_distinct(words("title"))),

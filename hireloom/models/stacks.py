@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
-from hireloom.functions.numbers import hundredths, mean_lpa
+from hireloom.functions.numbers import mean_lpa
 from hireloom.functions.text import pipe_joined
 from hireloom.models.skill_matrix import MAX_SKILLS
-from hireloom.operators.skill_sets import posting_skill_sets, with_skill_name
+from hireloom.operators.skill_sets import posting_skill_sets, skill_set_totals, with_skill_name
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table
 from hireloom.warehouse import Warehouse
@@ -21,25 +21,21 @@ from hireloom.warehouse import Warehouse
 _TALLIES = ("postings", "salaries", "pay")
 
 
-def frequent_skill_sets(warehouse: Warehouse, max_size: int = 5, min_count: int = 5, min_share: float = 0.01) -> DataFrame:
+def frequent_skill_sets(
+    warehouse: Warehouse, max_size: int = 5, min_count: int = 5, min_share: float = 0.01
+) -> DataFrame:
     """The sets of 2 to ``max_size`` skills that enough of the linked postings contain, with their mean top salary.
 
     Stacks grow one skill at a time within the distinct skill sets, and only frequent stacks grow further.
     """
-    sets = materialize(
-        posting_skill_sets(warehouse.posting_skills)
-        .join(warehouse.postings, "posting_id", "left")
-        .groupBy("skill_ids")
-        .agg(
-            F.count("*").alias("postings"),
-            F.count("salary_max_lpa").alias("salaries"),
-            F.sum(hundredths("salary_max_lpa")).alias("pay"),
-        )
-    )
+    salaries = F.when(F.col("has_max"), F.col("postings"))
+    sets = materialize(skill_set_totals(warehouse).withColumn("salaries", salaries))
     linked = sets.agg(F.sum("postings")).first()[0] or 0
     enough = max(min_count, math.ceil(Fraction(str(min_share)) * linked))
 
-    growing = _grown(sets.select(F.array().cast("array<long>").alias("stack"), F.col("skill_ids").alias("rest"), *_TALLIES))
+    growing = _grown(
+        sets.select(F.array().cast("array<long>").alias("stack"), F.col("skill_ids").alias("rest"), *_TALLIES)
+    )
     levels = []
     for _ in range(2, max_size + 1):
         growing = _grown(growing)
@@ -88,7 +84,9 @@ def posting_role_clusters(links: DataFrame, k: int = 8, starts: int = 3) -> Data
 
     postings = materialize(posting_skill_sets(links))
     points = as_points(materialize(postings.groupBy("skill_ids").agg(F.count("*").alias("postings"))))
-    fitters = [KMeans(k=k, weightCol="postings", predictionCol="cluster", maxIter=100, tol=2e-3, seed=n) for n in range(starts)]
+    fitters = [
+        KMeans(k=k, weightCol="postings", predictionCol="cluster", maxIter=100, tol=2e-3, seed=n) for n in range(starts)
+    ]
     models = run_together(spark, [lambda fitter=fitter: fitter.fit(points) for fitter in fitters])
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
 

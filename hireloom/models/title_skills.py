@@ -35,10 +35,17 @@ def infer_skills_from_title(warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF
     )
     others = postings.where("not training")
     votes = materialize(_votes(postings.where("training")))
-    scores = _with_cues(others.select("title").distinct()).join(votes, "cue").groupBy("title", "skill_id").sum("vote")
-    position = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("sum(vote)"), "skill_name"))
-    suggestions = with_skill_name(scores, warehouse.skills).withColumn("position", position).where(F.col("position") <= k)
-    return others.join(materialize(suggestions.drop("sum(vote)")), "title").select(
+    position = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("score"), "skill_name"))
+    suggestions = (
+        _with_cues(others.select("title").distinct())
+        .join(votes, "cue")
+        .groupBy("title", "skill_id")
+        .agg(F.sum("vote").alias("score"))
+        .transform(with_skill_name, warehouse.skills)
+        .select("title", "skill_id", "skill_name", position.alias("position"))
+        .where(F.col("position") <= k)
+    )
+    return others.join(materialize(suggestions), "title").select(
         "posting_id",
         F.col("position").cast("long"),
         "skill_name",
@@ -54,10 +61,12 @@ def _with_cues(titles: DataFrame) -> DataFrame:
 def _votes(training: DataFrame) -> DataFrame:
     """Each cue's ``vote`` for each skill. A null skill stands for all postings while they are counted."""
     asked = training.select("title", F.explode(F.array_append("skill_ids", F.lit(None).cast("long"))).alias("skill_id"))
-    counts = _with_cues(asked.groupBy("title", "skill_id").count()).groupBy("cue", "skill_id").agg(F.sum("count").alias("n"))
     per_cue = Window.partitionBy("cue")
     shares = (
-        counts.withColumn("postings", F.max("n").over(per_cue))
+        _with_cues(asked.groupBy("title", "skill_id").count())
+        .groupBy("cue", "skill_id")
+        .agg(F.sum("count").alias("n"))
+        .withColumn("postings", F.max("n").over(per_cue))
         .withColumn("share", F.col("n") / F.col("postings"))
         .where(F.col("skill_id").isNotNull())
     )
@@ -65,8 +74,9 @@ def _votes(training: DataFrame) -> DataFrame:
     usual = asked.groupBy("skill_id").count().select("skill_id", (F.col("count") / everyone).alias("usual"))
     trust = F.col("postings") / (F.col("postings") + HALF_TRUST)
     excess = F.greatest(F.col("share") - F.col("usual"), F.lit(0.0)) * trust
-    weight = F.pow(F.sum(excess * excess).over(per_cue), 2) + F.when(F.col("cue") == ANY_TITLE, FAINT_WEIGHT).otherwise(0)
-    vote = (F.least(weight, F.lit(100.0)) * F.col("share") * VOTE_SCALE).cast("decimal(18,0)")
+    distance = F.sum(excess * excess).over(per_cue)
+    weight = F.when(F.col("cue") == ANY_TITLE, FAINT_WEIGHT).otherwise(distance * distance)
+    vote = (weight * F.col("share") * VOTE_SCALE).cast("decimal(28,0)")
     return shares.join(usual, "skill_id").select("cue", "skill_id", vote.alias("vote"))
 
 

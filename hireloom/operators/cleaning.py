@@ -40,7 +40,7 @@ def look_up_locations(rows: DataFrame, spellings: DataFrame, column: str = "loca
 
 
 def clean_locations(rows: DataFrame, spellings: DataFrame, column: str = "location") -> DataFrame:
-    """Add ``location_clean``: the standard name, else the stripped text in title case; ``Unknown`` if there is no text."""
+    """Add ``location_clean``: the standard name, else the stripped text in title case; ``Unknown`` without text."""
     name = F.coalesce("known_location", title_case(strip(column)))
     cleaned = F.when(F.col(column) != "", name).otherwise(UNKNOWN_LOCATION)
     return look_up_locations(rows, spellings, column).withColumn("location_clean", cleaned).drop("known_location")
@@ -82,5 +82,5 @@ def run_clean_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard location of each sighting."""
-    spellings = read_table(spark, data_dir, "location_spellings")
-    return clean_locations(read_table(spark, data_dir, "raw_postings"), spellings).select("ingest_seq", "location_clean")
+    raw, spellings = (read_table(spark, data_dir, name) for name in ("raw_postings", "location_spellings"))
+    return clean_locations(raw, spellings).select("ingest_seq", "location_clean")

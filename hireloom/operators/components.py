@@ -38,6 +38,6 @@ def _follow(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
 def _flattened(hooks: DataFrame, scratch: Scratch) -> DataFrame:
     """Point every node straight at the top of its tree; each jump halves the depth."""
     hooks = scratch.keep(hooks)
-    while not hooks.join(hooks.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+    while not hooks.select("node").intersect(hooks.select("root").distinct()).isEmpty():
         hooks = scratch.keep(_follow(hooks, "root", hooks))
     return hooks

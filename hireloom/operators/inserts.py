@@ -43,9 +43,9 @@ def unloadable(kept: DataFrame) -> DataFrame:
     return kept.withColumn("reason", first_broken(required_fields())).dropna(subset=["reason"])
 
 
-def _touched(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key the feed holds. If the feed is small enough to broadcast, the table is not shuffled."""
-    return stored.join(rows.select(key), key, "left_semi")
+def _touched(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the feed's postings. A feed small enough to broadcast spares the stored table its shuffle."""
+    return stored.join(rows.select("posting_id"), "posting_id", "left_semi")
 
 
 def _highest(stored: DataFrame, id_column: str) -> Column:
@@ -74,27 +74,25 @@ def new_skills(stored: DataFrame, rows: DataFrame, catalog: DataFrame) -> DataFr
 
 
 def new_postings(stored: DataFrame, rows: DataFrame, companies: DataFrame, run_time: datetime) -> DataFrame:
-    """The unseen postings of cleaned, loadable rows. ``companies`` must include the new ones."""
-    shaped = rows.withColumns(storable_band()).select(
-        "posting_id",
-        "title",
-        F.col("company").alias("company_name"),
-        F.col("location").alias("location_raw"),
-        "location_clean",
-        F.col("posted_date_parsed").alias("posted_date"),
-        "salary_min_lpa",
-        "salary_max_lpa",
-        "source",
-        "description",
-        F.col("batch_id").alias("added_batch"),
-    )
-    return (
-        dedup_keep_first(shaped, ["posting_id"], ["added_batch"])
-        .join(_touched(stored.select("posting_id"), rows, "posting_id"), "posting_id", "left_anti")
+    """The unseen postings of cleaned, loadable rows. ``companies`` must include the new ones.
+
+    Which rows win, and their company ids, is settled on the keys alone, so the text goes through a single join.
+    """
+    keys = rows.select("posting_id", "batch_id", F.col("company").alias("company_name"))
+    winners = (
+        dedup_keep_first(keys, ["posting_id"], ["batch_id"])
+        .join(_touched(stored.select("posting_id"), rows), "posting_id", "left_anti")
         .join(companies.select("company_name", "company_id"), "company_name", "left")
-        .withColumn("loaded_at", wall_clock(run_time))
-        .select(*WAREHOUSE["postings"].names, "added_batch")
     )
+    stored_columns = {
+        **storable_band(),
+        "location_raw": F.col("location"),
+        "posted_date": F.col("posted_date_parsed"),
+        "loaded_at": wall_clock(run_time),
+        "added_batch": F.col("batch_id"),
+    }
+    inserted = rows.join(winners, ["posting_id", "batch_id"]).withColumns(stored_columns)
+    return inserted.select(*WAREHOUSE["postings"].names, "added_batch")
 
 
 def new_links(stored: DataFrame, rows: DataFrame, skills: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def new_links(stored: DataFrame, rows: DataFrame, skills: DataFrame) -> DataFram
 
     Rows are shuffled with their lists of skills, which is several times less than a row per link.
     """
-    known = with_skill_name(_touched(stored, rows, "posting_id"), skills)
+    known = with_skill_name(_touched(stored, rows), skills)
     linked = known.groupBy("posting_id").agg(F.collect_set("skill_name").alias("linked"))
     unlinked = F.array_except("skills_found", F.coalesce("linked", F.array()))
     return (

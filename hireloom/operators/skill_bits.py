@@ -19,7 +19,10 @@ Mask = Column | str
 
 @dataclass(frozen=True)
 class SkillBits:
-    """The stored ``skills``, each with a ``bit`` from 0 for the rarest. A mask is a long, or an array of ``words`` longs."""
+    """The stored ``skills``, each with a ``bit`` from 0 for the rarest.
+
+    A mask is a long or, for a catalog too large for that, an array of ``words`` longs.
+    """
 
     skills: DataFrame
     words: int
@@ -43,7 +46,9 @@ class SkillBits:
     def single(self, bit: Column) -> Column:
         """The mask of one skill; the empty mask for null."""
         one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % _WORD)
-        return self._packed([F.when(bit.between(n * _WORD, (n + 1) * _WORD - 1), one).otherwise(0) for n in range(self.words)])
+        return self._packed(
+            [F.when(bit.between(n * _WORD, (n + 1) * _WORD - 1), one).otherwise(0) for n in range(self.words)]
+        )
 
     def mask(self, bits: Column | str) -> Column:
         """The mask of an array of distinct bit numbers."""
@@ -66,7 +71,7 @@ class SkillBits:
         return reduce(add, (F.bit_count(one.bitwiseAND(other)) for one, other in self._paired(left, right)))
 
     def with_subsets(self, rows: DataFrame, name: str, most: int, limit: Column) -> DataFrame:
-        """One row per subset of ``bits``, the empty one too, as a mask. It has up to ``limit`` skills, ``most`` at most."""
+        """One row per subset of up to ``limit`` of the ``bits``, as a mask. No row's limit exceeds ``most``."""
         size = F.size("bits")
         grown = rows.withColumns({name: self.empty(), "_at": F.lit(-1)})
         for members in range(most):

@@ -22,7 +22,9 @@ def links_per_skill(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.skills.join(counts, "skill_id", "left").fillna({name: 0})
 
 
-def with_skill_name(rows: DataFrame, skills: DataFrame, id_column: str = "skill_id", name: str = "skill_name") -> DataFrame:
+def with_skill_name(
+    rows: DataFrame, skills: DataFrame, id_column: str = "skill_id", name: str = "skill_name"
+) -> DataFrame:
     """Add the name of the skill in ``id_column``."""
     return rows.join(skills.select(F.col("skill_id").alias(id_column), F.col("skill_name").alias(name)), id_column)
 
@@ -37,11 +39,23 @@ def distinct_skill_sets(links: DataFrame) -> DataFrame:
     return posting_skill_sets(links).groupBy("skill_ids").agg(F.count("*").alias("postings"))
 
 
-def paid_skill_sets(warehouse: Warehouse) -> DataFrame:
-    """The distinct sets of the postings with a top salary: their ``postings`` and total ``pay`` in hundredths."""
-    paid = warehouse.postings.select("posting_id", "salary_max_lpa").where(F.col("salary_max_lpa").isNotNull())
-    sets = posting_skill_sets(warehouse.posting_skills).join(paid, "posting_id")
-    return sets.groupBy("skill_ids").agg(F.count("*").alias("postings"), F.sum(hundredths("salary_max_lpa")).alias("pay"))
+def skill_set_totals(warehouse: Warehouse) -> DataFrame:
+    """The distinct sets, split by whether a posting ``has_min`` and ``has_max`` salary.
+
+    Each row has its ``postings`` and the sums of their bottom and top salaries in hundredths, ``min_pay`` and ``pay``.
+    Reports accept these totals as ``sets``, so that a job which publishes several shuffles the links only once.
+    """
+    disclosed = [F.col(f"salary_{end}_lpa").isNotNull().alias(f"has_{end}") for end in ("min", "max")]
+    return (
+        posting_skill_sets(warehouse.posting_skills)
+        .join(warehouse.postings, "posting_id")
+        .groupBy("skill_ids", *disclosed)
+        .agg(
+            F.count("*").alias("postings"),
+            F.sum(hundredths("salary_min_lpa")).alias("min_pay"),
+            F.sum(hundredths("salary_max_lpa")).alias("pay"),
+        )
+    )
 
 
 def cooccurrence(sets: DataFrame, measures: Sequence[str] = ("postings",)) -> DataFrame:

@@ -109,7 +109,9 @@ def _tag_by_join(rows: DataFrame, terms: DataFrame, column: str) -> DataFrame:
     nothing = F.struct(F.lit(0).alias("free"), no_names.alias("names"))
     scanned = F.aggregate(F.sort_array(F.collect_list(match)), nothing, take_if_free)
     found = matches.groupBy("_text").agg(F.sort_array(scanned["names"]).alias("_found"))
-    return keyed.join(found, "_text", "left").select(*rows.columns, F.coalesce("_found", no_names).alias("skills_found"))
+    return keyed.join(found, "_text", "left").select(
+        *rows.columns, F.coalesce("_found", no_names).alias("skills_found")
+    )
 
 
 def _phrases(texts: DataFrame, column: str, terms: DataFrame) -> DataFrame:

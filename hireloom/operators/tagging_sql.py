@@ -1,4 +1,7 @@
-"""Skill tagging in DuckDB's SQL. Word boundaries stand in for look-arounds, so terms must begin and end with a letter."""
+"""Skill tagging in DuckDB's SQL.
+
+Word boundaries stand in for look-arounds, so terms must begin and end with a letter.
+"""
 
 from hireloom.functions.expressions_sql import joined
 
@@ -29,7 +32,8 @@ FROM {tagged("raw_postings")} t
 """
 
 LISTED_SKILL_CATEGORIES = """
-SELECT skill_name, coalesce(any_value(skill_category), 'Other') AS skill_category, count(DISTINCT profile_id) AS profiles
+SELECT skill_name, coalesce(any_value(skill_category), 'Other') AS skill_category,
+       count(DISTINCT profile_id) AS profiles
 FROM (SELECT profile_id, unnest(held_skills) AS skill_name FROM seeker_profiles)
 LEFT JOIN skill_catalog USING (skill_name)
 WHERE skill_name IS NOT NULL

@@ -7,7 +7,9 @@ from hireloom.sources.csv_feed_sql import FILE_RECORDS
 
 BATCH_PER_FILE = f"(SELECT *, file_id AS batch_id, record_no AS ingest_seq FROM ({FILE_RECORDS}))"
 
-_ALL_FILES = f"(SELECT *, 1 AS batch_id, row_number() OVER (ORDER BY file_id, record_no) AS ingest_seq FROM ({FILE_RECORDS}))"
+_ALL_FILES = f"""(
+    SELECT *, 1 AS batch_id, row_number() OVER (ORDER BY file_id, record_no) AS ingest_seq FROM ({FILE_RECORDS})
+)"""
 
 _REJECTED = f"""(
     SELECT file_id, CASE WHEN bool_or(posting_id IS NULL) THEN 'missing_id'

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.operators.ordering import quantile_cuts
+from hireloom.operators.skew import MIN_HOT_ROWS, hot_groups
 from hireloom.schemas import LONG, TEXT, schema
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import TableStore
@@ -18,40 +19,70 @@ from hireloom.sources.tables import read_table, shuffle_partitions
 
 TRACKED = ("title", "salary_range", "description")
 
-HISTORY = schema(posting_id=TEXT, version=LONG, **dict.fromkeys(TRACKED, TEXT), from_seq=LONG, to_seq=LONG, sightings=LONG)
+HISTORY = schema(
+    posting_id=TEXT, version=LONG, **dict.fromkeys(TRACKED, TEXT), from_seq=LONG, to_seq=LONG, sightings=LONG
+)
 
 _SLICE = ("posting_id", "batch_id", "slice")
 
 
-def update_history(store: TableStore, raw: DataFrame) -> DataFrame:
+def update_history(store: TableStore, raw: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Merge the batches of ``raw`` that follow the last merged one into the stored history, and return all of it.
 
-    Merging in steps gives the same rows as merging at once. Closed versions are appended and never read again;
-    only the current ones are rewritten.
+    Merging in steps gives the same rows as merging at once, because each current version takes part as its
+    posting's first sighting: it has no batch and so sorts before the new ones.
     """
     change = store.begin()
-    change.declare("closed_versions", HISTORY)
-    change.declare("current_versions", HISTORY)
+    change.declare("posting_versions", HISTORY)
     if "batch_id" in change.progress:
         raw = raw.where(F.col("batch_id") > change.progress["batch_id"])
     last_batch = raw.agg(F.max("batch_id")).first()[0]
     if last_batch is not None:
         with Scratch(store.spark) as scratch:
-            versions = scratch.keep(continue_versions(change.read("current_versions"), raw, scratch))
-            change.append("closed_versions", versions.where(F.col("to_seq").isNotNull()))
-            change.replace("current_versions", versions.where(F.col("to_seq").isNull()))
+            change.replace("posting_versions", _merged(change.read("posting_versions"), raw, scratch, min_hot_rows))
         change.progress["batch_id"] = last_batch
-    written = change.commit()
-    return written.read("closed_versions").union(written.read("current_versions"))
+    return change.commit().read("posting_versions")
 
 
-def continue_versions(current: DataFrame, raw: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``current`` versions, extended or closed by the later sightings in ``raw``, and the versions these start."""
+def _merged(stored: DataFrame, raw: DataFrame, scratch: Scratch, min_hot_rows: int) -> DataFrame:
     sightings = raw.where(F.col("posting_id").isNotNull()).select(
         "posting_id", "batch_id", F.col("ingest_seq").alias("from_seq"), *TRACKED, F.lit(1).alias("sightings")
     )
-    # A current version has no batch, so it sorts before its posting's new sightings.
-    rows = _with_slice(sightings).unionByName(current.drop("to_seq"), allowMissingColumns=True)
+    is_current = F.col("to_seq").isNull()
+    closed, current = stored.where(~is_current), stored.where(is_current).drop("to_seq")
+    hot = hot_groups(sightings, "posting_id", min_rows=min_hot_rows)
+    if hot is not None:
+        sliced = _with_slice(sightings.where(hot)).unionByName(current.where(hot), allowMissingColumns=True)
+        closed = closed.union(_versions_across_slices(sliced, scratch))
+        sightings, current = sightings.where(~hot), current.where(~hot)
+    return closed.union(_versions(sightings.unionByName(current, allowMissingColumns=True)))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The versions of postings whose sightings fit into a task: one shuffle and one sort."""
+    in_order = Window.partitionBy("posting_id").orderBy("batch_id", "from_seq")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*TRACKED)
+    counted = rows.withColumns(
+        {
+            "starts": ~values.eqNullSafe(F.lag(values).over(in_order)),
+            "before": F.sum("sightings").over(so_far) - F.col("sightings"),
+            "in_all": F.sum("sightings").over(whole),
+        }
+    )
+    return counted.where("starts").select(
+        "posting_id",
+        F.sum(F.coalesce("version", F.lit(1))).over(so_far).alias("version"),
+        *TRACKED,
+        "from_seq",
+        F.lead("from_seq").over(in_order).alias("to_seq"),
+        (F.coalesce(F.lead("before").over(in_order), "in_all") - F.col("before")).alias("sightings"),
+    )
+
+
+def _versions_across_slices(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The versions of much-repeated postings, whose sightings are worked through in slices and stitched together."""
     runs = _numbered(scratch.keep(_runs(rows)))
     # Each run also tells the version before its own where that one ends.
     told = runs.withColumn("back", F.explode(F.sequence(F.lit(0), (F.col("version") > 1).cast("int"))))
@@ -66,14 +97,14 @@ def continue_versions(current: DataFrame, raw: DataFrame, scratch: Scratch) -> D
 
 
 def _with_slice(sightings: DataFrame) -> DataFrame:
-    """Cut the feed into ranges of similar size, so that no window sees all sightings of a much-repeated ad."""
+    """Cut the sightings into ranges of similar size, one per task."""
     pieces = shuffle_partitions(sightings.sparkSession)
     cuts = sorted({float(cut) for cut in quantile_cuts(sightings, "from_seq", pieces)}) or [0.0]
     return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="from_seq", outputCol="slice").transform(sightings)
 
 
 def _runs(rows: DataFrame) -> DataFrame:
-    """Collapse consecutive equal sightings within each slice. Runs are counted from 0 and carry a digest of the text."""
+    """Collapse consecutive equal sightings within each slice into runs, counted from 0, with a digest of the text."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*TRACKED)), 256))
     in_order = Window.partitionBy(*_SLICE).orderBy("from_seq")
     return (

@@ -55,7 +55,9 @@ class Mart:
         cleaned = materialize(cleaned) if reused else cleaned
         identified = cleaned.where(F.col("posting_id").isNotNull())
         found = mentions(identified, "posting_id", "salary_max_lpa")
-        skills = categorize_skills(found, dictionaries.skill_catalog).select("posting_id", "skill_name", "skill_category")
+        skills = categorize_skills(found, dictionaries.skill_catalog).select(
+            "posting_id", "skill_name", "skill_category"
+        )
         return cls(identified.select(*FLAT_COLUMNS), skills, _skill_totals(found), audit_kept(cleaned))
 
     @classmethod
@@ -88,7 +90,9 @@ def write_cleaned_batch(store: TableStore, raw: DataFrame, dictionaries: Diction
 def refresh_mart(store: TableStore, raw: DataFrame, dictionaries: Dictionaries) -> Mart:
     """Replace the store's contents by the feed's mart and return it read back."""
     mart = Mart.from_feed(raw, dictionaries)
-    return Mart.of(store.publish({"flat_postings": mart.postings, "flat_skills": mart.skills, "counters": mart.counters}))
+    return Mart.of(
+        store.publish({"flat_postings": mart.postings, "flat_skills": mart.skills, "counters": mart.counters})
+    )
 
 
 def mart_top_skills(mart: Mart, k: int = 10) -> DataFrame:
@@ -123,22 +127,20 @@ def market_summary(
     skill_totals, locations = run_together(raw.sparkSession, steps)
     mart = replace(mart, skill_totals=skill_totals)
 
-    def lines(report: str, rows: DataFrame, name: str, postings: str, *others: str) -> DataFrame:
-        position = F.col("position").cast("long")
-        labelled = F.lit(report).alias("report"), position, F.col(name).alias("name"), F.col(postings).alias("postings")
-        return rows.select(*labelled, *others)
-
-    def numbered(top: DataFrame, measure: str) -> DataFrame:
-        return top.withColumn("position", F.row_number().over(Window.orderBy(F.desc(measure), "skill_name")))
+    def ranked(top: DataFrame, measure: str, postings: str) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(F.desc(measure), "skill_name"))
+        return top.withColumn("position", position).withColumnsRenamed({"skill_name": "name", postings: "postings"})
 
-    best_paid = numbered(mart_top_paying_skills(mart), "avg_max_lpa")
-    reports = [
-        lines("top_skills", numbered(mart_top_skills(mart), "n"), "skill_name", "n"),
-        lines("top_paying_skills", best_paid, "skill_name", "postings_with_salary", "avg_max_lpa"),
-        lines("locations", locations, "location_clean", "postings_count"),
-        lines("skill_gap", numbered(mart_skill_gap(mart, held), "demand_count"), "skill_name", "demand_count", "status"),
-    ]
-    return {"lines": reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports), "counters": mart.counters}
+    reports = {
+        "top_skills": ranked(mart_top_skills(mart), "n", "n"),
+        "top_paying_skills": ranked(mart_top_paying_skills(mart), "avg_max_lpa", "postings_with_salary"),
+        "locations": locations.toDF("name", "postings", "position"),
+        "skill_gap": ranked(mart_skill_gap(mart, held), "demand_count", "demand_count"),
+    }
+    labelled = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    columns = ("report", "position", "name", "postings", "avg_max_lpa", "status")
+    return {"lines": lines.select(*columns), "counters": mart.counters}
 
 
 def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionaries]:
@@ -160,7 +162,8 @@ def run_flat_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headline reports with the batch's counters and return the report lines."""
-    return TableStore(spark, new_folder(spark, "summary")).publish(market_summary(*_feed(spark, data_dir))).read("lines")
+    summary = market_summary(*_feed(spark, data_dir))
+    return TableStore(spark, new_folder(spark, "summary")).publish(summary).read("lines")
 
 
 def run_mart_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writing the analysis reports and the dashboard's datasets, all from one version of the warehouse."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hireloom.concurrency import run_together
 from hireloom.dictionaries import STARTER_SKILLS, Dictionaries
 from hireloom.operators.ordering import with_position
+from hireloom.operators.skill_sets import skill_set_totals
 from hireloom.plans.load import load_feed
 from hireloom.reports import demand, kpis, pairs, pay, quality, trends
 from hireloom.sources.scratch import Scratch, new_folder
@@ -16,38 +17,36 @@ from hireloom.sources.store import Snapshot, TableStore
 from hireloom.sources.tables import read_table, row_counts
 from hireloom.warehouse import Warehouse
 
-Report = Callable[[Warehouse], DataFrame]
 
-
-def analysis_reports(held: Collection[str] = STARTER_SKILLS) -> dict[str, Report]:
-    """The eight standard reports by name. Each returns its rows in reading order."""
+def analysis_reports(warehouse: Warehouse, sets: DataFrame, held: Collection[str]) -> dict[str, DataFrame]:
+    """The eight standard reports by name, each in reading order. ``sets`` are the warehouse's skill-set totals."""
     return {
-        "top_skills": demand.top_skills,
-        "skill_pairs": pairs.skill_pairs,
-        "monthly_demand": trends.monthly_demand,
-        "salary_by_skill": pay.salary_by_skill,
-        "salary_by_combo": pay.salary_by_combo,
-        "location_demand": demand.location_demand,
-        "skill_gap": partial(demand.skill_gap, held=held),
-        "load_history": quality.load_history,
+        "top_skills": demand.top_skills(warehouse),
+        "skill_pairs": pairs.skill_pairs(warehouse, sets=sets),
+        "monthly_demand": trends.monthly_demand(warehouse),
+        "salary_by_skill": pay.salary_by_skill(warehouse, sets=sets),
+        "salary_by_combo": pay.salary_by_combo(warehouse, sets=sets),
+        "location_demand": demand.location_demand(warehouse),
+        "skill_gap": demand.skill_gap(warehouse, held),
+        "load_history": quality.load_history(warehouse),
     }
 
 
-def dashboard_datasets(held: Collection[str] = STARTER_SKILLS) -> dict[str, Report]:
+def dashboard_datasets(warehouse: Warehouse, sets: DataFrame, held: Collection[str]) -> dict[str, DataFrame]:
     """The datasets behind the dashboard's pages: overview, skill demand, salaries, skill gap and data quality."""
     return {
-        "cards": kpis.headline_measures,
-        "monthly_demand": trends.monthly_demand,
-        "monthly_growth": trends.monthly_growth,
-        "location_demand": demand.location_demand,
-        "top_skills": demand.top_skills,
-        "skill_demand_rank": demand.skill_demand_rank,
-        "category_demand": demand.category_demand,
-        "skill_pair_matrix": pairs.skill_pair_matrix,
-        "salary_by_skill": pay.salary_by_skill,
-        "salary_by_combo": pay.salary_by_combo,
-        "skill_gap": partial(demand.skill_gap, held=held),
-        "quality_rates": quality.quality_rates,
+        "cards": kpis.headline_measures(warehouse),
+        "monthly_demand": trends.monthly_demand(warehouse),
+        "monthly_growth": trends.monthly_growth(warehouse),
+        "location_demand": demand.location_demand(warehouse),
+        "top_skills": demand.top_skills(warehouse),
+        "skill_demand_rank": demand.skill_demand_rank(warehouse),
+        "category_demand": demand.category_demand(warehouse),
+        "skill_pair_matrix": pairs.skill_pair_matrix(warehouse, sets=sets),
+        "salary_by_skill": pay.salary_by_skill(warehouse, sets=sets),
+        "salary_by_combo": pay.salary_by_combo(warehouse, sets=sets),
+        "skill_gap": demand.skill_gap(warehouse, held),
+        "quality_rates": quality.quality_rates(warehouse),
     }
 
 
@@ -55,11 +54,12 @@ def publish_reports(warehouse: Warehouse, location: str, held: Collection[str] =
     """Write each analysis report to its own folder, with a ``position`` column that keeps its order."""
     change = TableStore(warehouse.spark, location).begin(fresh=True)
 
-    def publish(name: str, report: Report) -> None:
-        change.append(name, with_position(report(warehouse), keep=scratch.keep))
+    def publish(name: str, report: DataFrame) -> None:
+        change.append(name, with_position(report, keep=scratch.keep))
 
     with Scratch(warehouse.spark) as scratch:
-        run_together(warehouse.spark, [partial(publish, *named) for named in analysis_reports(held).items()])
+        reports = analysis_reports(warehouse, scratch.keep(skill_set_totals(warehouse)), held)
+        run_together(warehouse.spark, [partial(publish, *named) for named in reports.items()])
     return change.commit()
 
 
@@ -84,8 +84,9 @@ def register_views(warehouse: Warehouse) -> None:
 def refresh_dashboard(warehouse: Warehouse, location: str, held: Collection[str] = STARTER_SKILLS) -> Snapshot:
     """Register the views and replace the dashboard's datasets, all at once."""
     register_views(warehouse)
-    datasets = {name: dataset(warehouse) for name, dataset in dashboard_datasets(held).items()}
-    return TableStore(warehouse.spark, location).publish(datasets)
+    with Scratch(warehouse.spark) as scratch:
+        datasets = dashboard_datasets(warehouse, scratch.keep(skill_set_totals(warehouse)), held)
+        return TableStore(warehouse.spark, location).publish(datasets)
 
 
 def report_digest(reports: Snapshot) -> DataFrame:
@@ -108,7 +109,8 @@ def report_digest(reports: Snapshot) -> DataFrame:
 def run_feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw feed to the eight written reports and return their digest."""
     raw, dictionaries = read_table(spark, data_dir, "raw_postings"), Dictionaries.read(spark, data_dir)
-    return report_digest(feed_to_reports(raw, dictionaries, new_folder(spark, "warehouse"), new_folder(spark, "reports")))
+    reports = feed_to_reports(raw, dictionaries, new_folder(spark, "warehouse"), new_folder(spark, "reports"))
+    return report_digest(reports)
 
 
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +118,6 @@ def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     written = refresh_dashboard(Warehouse.read(spark, data_dir), new_folder(spark, "dashboard"))
     sizes = row_counts({(name,): written.read(name) for name in written.tables if name != "cards"}, "dataset")
     cards = written.read("cards").withColumn("dataset", F.lit("cards"))
-    return sizes.unionByName(cards.groupBy(cards.columns).agg(F.count("*").alias("row_count")), allowMissingColumns=True)
+    return sizes.unionByName(
+        cards.groupBy(cards.columns).agg(F.count("*").alias("row_count")), allowMissingColumns=True
+    )

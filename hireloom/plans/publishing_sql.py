@@ -6,7 +6,11 @@ from hireloom.schemas import WAREHOUSE
 
 # Each report's SQL, its order, and its label, quantity and figure.
 _REPORTS = {
-    "top_skills": (demand_sql.TOP_SKILLS, "postings_mentioning DESC, skill_name", "skill_name, postings_mentioning, NULL"),
+    "top_skills": (
+        demand_sql.TOP_SKILLS,
+        "postings_mentioning DESC, skill_name",
+        "skill_name, postings_mentioning, NULL",
+    ),
     "skill_pairs": (
         pairs_sql.SKILL_PAIRS,
         "postings_with_both DESC, skill_a, skill_b",

@@ -1,4 +1,4 @@
-"""A drill that shows, on the storage at hand, that a broken-off load does no harm and that a repeated one adds nothing."""
+"""A drill to show, on the storage at hand, that a broken-off load does no harm and a repeated one adds nothing."""
 
 from contextlib import suppress
 

@@ -16,6 +16,6 @@ LINK_STATUSES = f"""
 SELECT posting_id, skill_name,
        CASE WHEN linked IS NULL THEN 'added' WHEN found IS NULL THEN 'unsupported' ELSE 'confirmed' END AS status
 FROM (SELECT posting_id, unnest(skills_found) AS skill_name, true AS found FROM {tagged("postings")})
-FULL JOIN (SELECT posting_id, skill_name, true AS linked FROM posting_skills JOIN skills USING (skill_id))
+FULL JOIN (SELECT DISTINCT posting_id, skill_name, true AS linked FROM posting_skills JOIN skills USING (skill_id))
 USING (posting_id, skill_name)
 """

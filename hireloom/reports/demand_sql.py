@@ -36,8 +36,8 @@ WITH counts AS (
     FROM postings JOIN posting_skills USING (posting_id) JOIN skills USING (skill_id) GROUP BY ALL
 ), shares AS (
     SELECT *, row_number() OVER (PARTITION BY location_clean ORDER BY postings_count DESC, skill_name) AS position,
-           postings_count / (SELECT count(*) FROM postings p WHERE p.location_clean IS NOT DISTINCT FROM c.location_clean)
-               AS share,
+           postings_count / (SELECT count(*) FROM postings p
+                             WHERE p.location_clean IS NOT DISTINCT FROM c.location_clean) AS share,
            sum(postings_count) OVER (PARTITION BY skill_name) / (SELECT count(*) FROM postings) AS usual
     FROM counts c
 )

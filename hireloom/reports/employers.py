@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.numbers import mean_salary
 from hireloom.operators.components import connected_components
 from hireloom.operators.ordering import with_position
+from hireloom.operators.skew import MIN_HOT_ROWS, hot_groups
 from hireloom.reports.demand import leading_skills
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import read_table
@@ -13,6 +14,11 @@ from hireloom.warehouse import Warehouse
 
 VACANCY = ("company_id", "title", "location_clean")
 
+_DAY = (*VACANCY, "posted_date")
+
+# The postings of one vacancy and day are spread over this many join keys.
+_LANES = 256
+
 
 def company_hiring_profile(warehouse: Warehouse) -> DataFrame:
     """Each company's volume, locations, active period, mean top salary and most wanted skill, also without postings."""
@@ -31,35 +37,57 @@ def company_hiring_profile(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def repost_chains(warehouse: Warehouse, max_gap_days: int = 45) -> DataFrame:
+def repost_chains(warehouse: Warehouse, max_gap_days: int = 45, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Each posting's place in the chain of postings for the same vacancy.
 
     A chain has one company, title and location, and no gap longer than ``max_gap_days``. A posting that lacks any of
-    these or a date is a chain of its own. Chains are found over a vacancy's distinct days, and places come from one
-    global sort, so no task has to hold all the postings of a vacancy.
+    these or a date is a chain of its own.
     """
-    day = [*VACANCY, "posted_date"]
-    postings = warehouse.postings.select("posting_id", *day)
-    comparable = F.least(*(F.col(name).isNotNull() for name in day))
-    placed = with_position(postings.where(comparable).orderBy(*day, "posting_id"), "place")
-    days = placed.groupBy(*day).agg(
+    postings = warehouse.postings.select("posting_id", *_DAY)
+    alone = postings.where(F.greatest(*map(F.isnull, _DAY))).select("posting_id", "posting_id", F.lit(0), F.lit(1))
+    comparable = postings.dropna()
+    hot = hot_groups(comparable, *VACANCY, min_rows=min_hot_rows)
+    if hot is None:
+        return _chains(comparable, max_gap_days).union(alone)
+    long_chains = _long_chains(comparable.where(hot), max_gap_days)
+    return _chains(comparable.where(~hot), max_gap_days).union(long_chains).union(alone)
+
+
+def _with_chain(rows: DataFrame, max_gap_days: int) -> DataFrame:
+    """Number each vacancy's chains by counting the long gaps so far."""
+    over_time = Window.partitionBy(*VACANCY).orderBy("posted_date")
+    gaps = rows.withColumn("gap", F.datediff("posted_date", F.lag("posted_date").over(over_time)))
+    return gaps.withColumn("chain", F.count_if(F.col("gap") > max_gap_days).over(over_time))
+
+
+def _chains(postings: DataFrame, max_gap_days: int) -> DataFrame:
+    """The chains of vacancies whose postings fit into a task."""
+    in_order = Window.partitionBy(*VACANCY, "chain").orderBy("posted_date", "posting_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _with_chain(postings, max_gap_days).select(
+        "posting_id",
+        F.first("posting_id").over(whole).alias("first_posting_id"),
+        (F.row_number().over(in_order) - 1).cast("long").alias("repost_no"),
+        F.count("*").over(whole).alias("chain_size"),
+    )
+
+
+def _long_chains(postings: DataFrame, max_gap_days: int) -> DataFrame:
+    """The chains of much-reposted vacancies. Places come from a parallel sort; windows see a few totals per day."""
+    placed = with_position(postings.orderBy(*_DAY, "posting_id"), "place").withColumn("lane", F.col("place") % _LANES)
+    days = placed.groupBy(*_DAY, "lane").agg(
         F.count("*").alias("postings"), F.min("place").alias("first_place"), F.min("posting_id").alias("first_id")
     )
-    over_time = Window.partitionBy(*VACANCY).orderBy("posted_date")
     chain = Window.partitionBy(*VACANCY, "chain")
-    chains = (
-        days.withColumn("gap", F.datediff("posted_date", F.lag("posted_date").over(over_time)))
-        .withColumn("chain", F.count_if(F.col("gap") > max_gap_days).over(over_time))
-        .select(
-            *day,
-            F.min_by("first_id", "first_place").over(chain).alias("first_posting_id"),
-            F.min("first_place").over(chain).alias("chain_start"),
-            F.sum("postings").over(chain).alias("chain_size"),
-        )
+    chains = _with_chain(days, max_gap_days).withColumns(
+        {
+            "first_posting_id": F.min_by("first_id", "first_place").over(chain),
+            "chain_start": F.min("first_place").over(chain),
+            "chain_size": F.sum("postings").over(chain),
+        }
     )
     repost_no = (F.col("place") - F.col("chain_start")).alias("repost_no")
-    chained = placed.join(chains, day).select("posting_id", "first_posting_id", repost_no, "chain_size")
-    return chained.union(postings.where(~comparable).select("posting_id", "posting_id", F.lit(0), F.lit(1)))
+    return placed.join(chains, [*_DAY, "lane"]).select("posting_id", "first_posting_id", repost_no, "chain_size")
 
 
 def company_name_groups(raw: DataFrame, companies: DataFrame) -> DataFrame:
@@ -80,8 +108,10 @@ def company_name_groups(raw: DataFrame, companies: DataFrame) -> DataFrame:
         .withColumn("node", node)
     )
     # Tying each name of a posting to one of them connects them all.
-    uses = sighted.dropna().select("posting_id", node.alias("a")).distinct()
-    ties = uses.join(uses.groupBy("posting_id").agg(F.min("a").alias("b")), "posting_id").select("a", "b")
+    uses = sighted.dropna().select("posting_id", node.alias("a"))
+    extremes = uses.groupBy("posting_id").agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    anchors = materialize(extremes.where(F.col("b") != F.col("last")).drop("last"))
+    ties = uses.join(anchors, "posting_id").select("a", "b")
     members = names.join(connected_components(ties), "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(
         F.min_by("company_name", F.struct(-F.col("sightings"), "company_name")).alias("group_name"),

@@ -14,11 +14,13 @@ GROUP BY ALL
 
 REPOST_CHAINS = """
 WITH gaps AS (
-    SELECT *, posted_date - lag(posted_date) OVER (PARTITION BY company_id, title, location_clean ORDER BY posted_date) AS gap,
+    SELECT *, posted_date - lag(posted_date)
+                  OVER (PARTITION BY company_id, title, location_clean ORDER BY posted_date) AS gap,
            if(company_id IS NULL OR location_clean IS NULL OR posted_date IS NULL, posting_id, NULL) AS alone
     FROM postings
 ), chains AS (
-    SELECT *, count(*) FILTER (gap > 45) OVER (PARTITION BY company_id, title, location_clean ORDER BY posted_date) AS chain
+    SELECT *, count(*) FILTER (gap > 45)
+                  OVER (PARTITION BY company_id, title, location_clean ORDER BY posted_date) AS chain
     FROM gaps
 )
 SELECT posting_id, first_value(posting_id) OVER w AS first_posting_id, row_number() OVER w - 1 AS repost_no,

@@ -63,7 +63,9 @@ def kpi_cube(warehouse: Warehouse, filters: Sequence[str] = CUBE_FILTERS) -> Dat
     subset = F.concat_ws("|", *(F.when(F.grouping(name) == 0, name) for name in filters))
     sums = (F.sum(name).alias(name) for name in ("total_postings", "salaries", "pay"))
     label = F.when(F.col("subset") == "", "all").otherwise(F.col("subset"))
-    return cells.cube(*filters).agg(subset.alias("subset"), *sums).select(label.alias("filters"), *filters, *_measures())
+    return cells.cube(*filters).agg(subset.alias("subset"), *sums).select(
+        label.alias("filters"), *filters, *_measures()
+    )
 
 
 def kpis_by_skill_filter(warehouse: Warehouse) -> DataFrame:

@@ -26,7 +26,8 @@ GROUP BY CUBE (month, location_clean, source) HAVING count(*) > 0
 KPIS_BY_SKILL_FILTER = f"""
 SELECT filter_type, filter_value, {MEASURES}
 FROM (
-    SELECT 'skill' AS filter_type, skill_name AS filter_value, posting_id FROM posting_skills JOIN skills USING (skill_id)
+    SELECT 'skill' AS filter_type, skill_name AS filter_value, posting_id
+    FROM posting_skills JOIN skills USING (skill_id)
     UNION
     SELECT 'category', skill_category, posting_id FROM posting_skills JOIN skills USING (skill_id)
 ) JOIN postings USING (posting_id)

@@ -12,7 +12,7 @@ from hireloom.operators.skill_sets import (
     cooccurrence,
     distinct_skill_sets,
     named_pairs,
-    paid_skill_sets,
+    skill_set_totals,
     with_skill_name,
 )
 from hireloom.warehouse import Warehouse
@@ -20,9 +20,9 @@ from hireloom.warehouse import Warehouse
 _NOT_LETTERS = "[^a-z]+"
 
 
-def skill_pairs(warehouse: Warehouse, min_count: int = 5, k: int = 20) -> DataFrame:
+def skill_pairs(warehouse: Warehouse, min_count: int = 5, k: int = 20, sets: DataFrame | None = None) -> DataFrame:
     """The ``k`` pairs of skills that most postings ask for together, among those with at least ``min_count``."""
-    matrix = cooccurrence(distinct_skill_sets(warehouse.posting_skills))
+    matrix = cooccurrence(sets or distinct_skill_sets(warehouse.posting_skills))
     return (
         named_pairs(matrix.where(F.col("postings") >= min_count), warehouse.skills)
         .select("skill_a", "skill_b", F.col("postings").alias("postings_with_both"))
@@ -31,26 +31,32 @@ def skill_pairs(warehouse: Warehouse, min_count: int = 5, k: int = 20) -> DataFr
     )
 
 
-def skill_pair_matrix(warehouse: Warehouse, columns: Sequence[str] = CATALOG_SKILLS) -> DataFrame:
+def skill_pair_matrix(
+    warehouse: Warehouse, columns: Sequence[str] = CATALOG_SKILLS, sets: DataFrame | None = None
+) -> DataFrame:
     """The top pairs with a row per ``skill_a`` and a column per skill in ``columns``, named like ``power_bi``.
 
     The columns are fixed in advance, so a dashboard's schema does not depend on the data.
     """
     names = list(dict.fromkeys(re.sub(_NOT_LETTERS, "_", skill.lower()) for skill in columns))
-    labelled = skill_pairs(warehouse).withColumn("column", F.regexp_replace(F.lower("skill_b"), _NOT_LETTERS, "_"))
+    column = F.regexp_replace(F.lower("skill_b"), _NOT_LETTERS, "_")
+    labelled = skill_pairs(warehouse, sets=sets).withColumn("column", column)
     return labelled.groupBy("skill_a").pivot("column", names).sum("postings_with_both")
 
 
 def top_paying_pairs(warehouse: Warehouse, min_count: int = 5, k: int = 3) -> DataFrame:
     """The ``k`` pairs with the highest mean top salary, among those with at least ``min_count`` salaries."""
-    matrix = cooccurrence(paid_skill_sets(warehouse), ["postings", "pay"])
+    matrix = cooccurrence(skill_set_totals(warehouse).where("has_max"), ["postings", "pay"])
     pay, postings = F.col("pay"), F.col("postings")
     return (
         named_pairs(matrix.where(postings >= min_count), warehouse.skills)
         .orderBy(mean_lpa(pay, postings).desc(), "skill_a", "skill_b")
         .limit(k)
         .select(
-            "skill_a", "skill_b", postings.alias("postings_with_salary"), mean_lpa(pay, postings, 1).alias("avg_max_lpa")
+            "skill_a",
+            "skill_b",
+            postings.alias("postings_with_salary"),
+            mean_lpa(pay, postings, 1).alias("avg_max_lpa"),
         )
     )
 
@@ -74,8 +80,8 @@ def skill_pair_lift(warehouse: Warehouse, min_count: int = 5) -> DataFrame:
 
 
 def skill_addon_premium(warehouse: Warehouse, min_count: int = 10) -> DataFrame:
-    """The mean top salary of each skill's postings with and without a second skill, given ``min_count`` on each side."""
-    matrix = cooccurrence(paid_skill_sets(warehouse), ["postings", "pay"]).withColumns(
+    """Each skill's mean top salary with and without a second skill, given ``min_count`` on each side."""
+    matrix = cooccurrence(skill_set_totals(warehouse).where("has_max"), ["postings", "pay"]).withColumns(
         {f"{measure}_without": _diagonal(measure, "skill_id") - F.col(measure) for measure in ("postings", "pay")}
     )
     enough = matrix.where(F.least("postings", "postings_without") >= min_count)

@@ -32,7 +32,9 @@ GROUP BY skill_a, skill_b HAVING count(*) >= 5 ORDER BY avg(salary_max_lpa) DESC
 """
 
 SKILL_PAIR_LIFT = f"""{_PAIRS},
-singles AS (SELECT skill_name, count(*) AS n, (SELECT count(DISTINCT posting_id) FROM named) AS linked FROM named GROUP BY 1),
+singles AS (
+    SELECT skill_name, count(*) AS n, (SELECT count(DISTINCT posting_id) FROM named) AS linked FROM named GROUP BY 1
+),
 together AS (SELECT skill_a, skill_b, count(*) AS n FROM pairs GROUP BY ALL HAVING n >= 5)
 SELECT skill_a AS skill_name, skill_b AS other_skill, t.n AS postings_with_both, t.n / a.linked AS support,
        t.n / a.n AS confidence, (t.n / a.n) / (b.n / b.linked) AS lift
@@ -48,7 +50,8 @@ WITH paid AS (
     SELECT base_skill, skill_name AS added_skill, pay, list_contains(names, skill_name) AS has_it
     FROM (SELECT *, unnest(names) AS base_skill FROM paid) JOIN skills ON skill_name <> base_skill
 )
-SELECT base_skill, added_skill, count(*) FILTER (has_it) AS postings_with, count(*) FILTER (NOT has_it) AS postings_without,
+SELECT base_skill, added_skill, count(*) FILTER (has_it) AS postings_with,
+       count(*) FILTER (NOT has_it) AS postings_without,
        avg(pay) FILTER (has_it) AS avg_with_lpa, avg(pay) FILTER (NOT has_it) AS avg_without_lpa,
        avg_with_lpa / nullif(avg_without_lpa, 0) AS pay_ratio
 FROM sides GROUP BY base_skill, added_skill HAVING postings_with >= 10 AND postings_without >= 10

@@ -8,11 +8,11 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.numbers import mean_salary
-from hireloom.operators.skill_sets import with_skill_name
+from hireloom.functions.numbers import mean_lpa
+from hireloom.operators.skill_sets import skill_set_totals, with_skill_name
 from hireloom.sources.scratch import materialize
 from hireloom.warehouse import Warehouse
 
@@ -30,16 +30,18 @@ def with_top_salary(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("salary_max_lpa").isNotNull())
 
 
-def salary_by_skill(warehouse: Warehouse, min_count: int = 10) -> DataFrame:
+def salary_by_skill(warehouse: Warehouse, min_count: int = 10, sets: DataFrame | None = None) -> DataFrame:
     """The mean salary band of each skill with at least ``min_count`` known minimum salaries, best paid first."""
+    with_max = F.sum(F.when(F.col("has_max"), F.col("postings")))
     bands = (
-        warehouse.postings.where(F.col("salary_min_lpa").isNotNull())
-        .join(warehouse.posting_skills, "posting_id")
+        (sets or skill_set_totals(warehouse))
+        .where("has_min")
+        .withColumn("skill_id", F.explode("skill_ids"))
         .groupBy("skill_id")
         .agg(
-            F.count("*").alias("postings_with_salary"),
-            mean_salary("salary_min_lpa", 1).alias("avg_min_lpa"),
-            mean_salary("salary_max_lpa", 1).alias("avg_max_lpa"),
+            F.sum("postings").alias("postings_with_salary"),
+            mean_lpa(F.sum("min_pay"), F.sum("postings"), 1).alias("avg_min_lpa"),
+            mean_lpa(F.sum("pay"), with_max, 1).alias("avg_max_lpa"),
         )
         .where(F.col("postings_with_salary") >= min_count)
     )
@@ -50,26 +52,29 @@ def salary_by_skill(warehouse: Warehouse, min_count: int = 10) -> DataFrame:
     )
 
 
-def salary_by_combo(warehouse: Warehouse, combos: Mapping[str, Collection[str]] = SKILL_COMBOS) -> DataFrame:
+def salary_by_combo(
+    warehouse: Warehouse, combos: Mapping[str, Collection[str]] = SKILL_COMBOS, sets: DataFrame | None = None
+) -> DataFrame:
     """The mean top salary of each skill combination, over linked postings. The rank uses the unrounded mean."""
-    asks_for_all = {
-        label: reduce(and_, (F.bool_or(F.col("skill_name") == skill) for skill in skills))
-        for label, skills in combos.items()
-    }
-    combo = F.coalesce(*(F.when(fits, label) for label, fits in asks_for_all.items()), F.lit(OTHER_COMBO))
-    links = with_skill_name(warehouse.posting_skills, warehouse.skills)
+
+    def asks_for(skill: str) -> Column:
+        skill_id = warehouse.skills.where(F.col("skill_name") == skill).select("skill_id").scalar()
+        return F.array_contains("skill_ids", skill_id)
+
+    labels = (F.when(reduce(and_, map(asks_for, skills)), label) for label, skills in combos.items())
+    pay, postings = F.col("pay"), F.col("postings")
     return (
-        links.groupBy("posting_id")
-        .agg(combo.alias("skill_combo"))
-        .join(with_top_salary(warehouse.postings), "posting_id")
+        (sets or skill_set_totals(warehouse))
+        .where("has_max")
+        .withColumn("skill_combo", F.coalesce(*labels, F.lit(OTHER_COMBO)))
         .groupBy("skill_combo")
-        .agg(
-            F.count("*").alias("postings"),
-            mean_salary("salary_max_lpa", 1).alias("avg_max_salary_lpa"),
-            mean_salary("salary_max_lpa").alias("unrounded"),
+        .agg(F.sum(postings).alias("postings"), F.sum(pay).alias("pay"))
+        .select(
+            "skill_combo",
+            postings,
+            mean_lpa(pay, postings, 1).alias("avg_max_salary_lpa"),
+            F.rank().over(Window.orderBy(mean_lpa(pay, postings).desc())).cast("long").alias("salary_rank"),
         )
-        .withColumn("salary_rank", F.rank().over(Window.orderBy(F.desc("unrounded"))).cast("long"))
-        .drop("unrounded")
         .orderBy(F.desc("avg_max_salary_lpa"), "skill_combo")
     )
 
@@ -95,7 +100,9 @@ def typical_salaries(postings: DataFrame, *by: str) -> DataFrame:
         {"so_far": F.sum("postings").over(group.orderBy("salary_max_lpa")), "salaries": F.sum("postings").over(group)}
     )
     upper_half = counted.where(F.col("so_far") * 2 >= F.col("salaries"))
-    return upper_half.groupBy(*by).agg(F.max("salaries").alias("salaries"), F.min("salary_max_lpa").alias("typical_lpa"))
+    return upper_half.groupBy(*by).agg(
+        F.max("salaries").alias("salaries"), F.min("salary_max_lpa").alias("typical_lpa")
+    )
 
 
 def salary_outliers(warehouse: Warehouse, factor: int = 4, min_count: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ _LINKED = "postings JOIN posting_skills USING (posting_id) JOIN skills USING (sk
 SALARY_BY_SKILL = f"""
 SELECT skill_name, count(*) AS postings_with_salary, {rounded_mean("salary_min_lpa")} AS avg_min_lpa,
        {rounded_mean("salary_max_lpa")} AS avg_max_lpa
-FROM {_LINKED} WHERE salary_min_lpa IS NOT NULL
+FROM (SELECT DISTINCT * FROM {_LINKED}) WHERE salary_min_lpa IS NOT NULL
 GROUP BY ALL HAVING postings_with_salary >= 10 ORDER BY avg_max_lpa DESC NULLS FIRST, skill_name
 """
 

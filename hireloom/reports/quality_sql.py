@@ -4,7 +4,8 @@ from hireloom.functions.expressions_sql import rounded
 
 LOAD_HISTORY = f"""
 SELECT load_id, run_timestamp, rows_in_raw, duplicates_removed,
-       {rounded("100 * duplicates_removed", "rows_in_raw", 2)} AS dupe_pct, rows_missing_salary, rows_missing_description
+       {rounded("100 * duplicates_removed", "rows_in_raw", 2)} AS dupe_pct,
+       rows_missing_salary, rows_missing_description
 FROM load_log ORDER BY run_timestamp DESC NULLS LAST, load_id DESC
 """
 

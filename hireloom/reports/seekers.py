@@ -1,6 +1,7 @@
 """Advice for job seekers: which skills they lack, and which to learn next.
 
-A profile holds the skills that its entries name exactly. A linked posting is *open* to someone who holds all its skills.
+A profile holds the skills that its entries name exactly. A linked posting is *open* to someone who holds all of
+its skills.
 """
 
 from collections.abc import Collection

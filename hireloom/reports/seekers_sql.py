@@ -5,12 +5,17 @@ from hireloom.functions.expressions_sql import HELD_SKILLS
 _ASKED = """
 asked AS (
     SELECT names, count(*) AS n
-    FROM (SELECT list(DISTINCT skill_name ORDER BY skill_name) AS names FROM posting_skills JOIN skills USING (skill_id) GROUP BY posting_id)
+    FROM (
+        SELECT list(DISTINCT skill_name ORDER BY skill_name) AS names
+        FROM posting_skills JOIN skills USING (skill_id) GROUP BY posting_id
+    )
     GROUP BY names
 )"""
 
 PROFILE_SKILL_GAPS = """
-WITH links AS (SELECT location_clean, skill_name FROM postings JOIN posting_skills USING (posting_id) JOIN skills USING (skill_id)),
+WITH links AS (
+    SELECT location_clean, skill_name FROM postings JOIN posting_skills USING (posting_id) JOIN skills USING (skill_id)
+),
 demand AS (
     SELECT location_clean AS place, skill_name, count(*) AS n FROM links WHERE location_clean IS NOT NULL GROUP BY ALL
     UNION ALL

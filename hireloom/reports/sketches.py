@@ -1,10 +1,9 @@
 """Estimates from mergeable summaries of bounded size, for measures whose exact form would shuffle every row."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hireloom.operators.skew import heavy_hitters
 from hireloom.operators.skill_sets import with_skill_name
 from hireloom.reports.pay import with_top_salary
 from hireloom.reports.trends import dated_postings
@@ -19,9 +18,6 @@ REGISTER_BITS = 14
 # A percentile's rank is off by at most a thousandth of its group.
 PERCENTILE_ACCURACY = 1000
 
-# Tracking this many names keeps a frequent name's count within 0.03% of all rows.
-NAMES_TRACKED = 10_000
-
 
 def _distinct_estimate(sketch: Column) -> Column:
     """A merged sketch is estimated from its registers alone, so the order and the repeats of rows cannot matter."""
@@ -59,7 +55,7 @@ def approx_salary_percentiles(warehouse: Warehouse, min_count: int = 10) -> Data
 
 
 def update_reach_summaries(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Store one summary per board and batch of ``raw``, in place of any earlier ones of its batches; return them all."""
+    """Store one summary per board and batch of ``raw``, replacing earlier ones of these batches; return them all."""
     change = store.begin()
     summaries = raw.groupBy("source", "batch_id").agg(
         F.count("*").alias("rows_in_raw"),
@@ -89,15 +85,7 @@ def approx_top_advertisers(raw: DataFrame, min_share: float = 0.005) -> DataFram
 
     The cut lies a tenth below ``min_share``, so that an estimate's error cannot lose a company that reaches it.
     """
-    cut = 0.9 * min_share
-    most = math.ceil(2 / cut)
-    heavy = F.call_function("approx_top_k", F.col("company"), F.lit(most), F.lit(max(NAMES_TRACKED, 20 * most)))
-    named = raw.where(F.col("company").isNotNull())
-    return (
-        named.agg(heavy.alias("heavy"), F.count("*").alias("total_rows"))
-        .select(F.inline("heavy").alias("company", "rows_estimate"), "total_rows")
-        .where(F.col("rows_estimate") >= cut * F.col("total_rows"))
-    )
+    return heavy_hitters(raw, F.col("company"), 0.9 * min_share).withColumnRenamed("value", "company")
 
 
 def run_approx_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def gap_skill_alerts(warehouse: Warehouse, held: Collection[str] = STARTER_SKILL
     """
     counts = with_skill_name(_monthly_links(warehouse), warehouse.skills)
     position = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("postings_count"), "skill_name"))
-    ranked = counts.withColumns({"position": position.cast("long"), "turn": F.dense_rank().over(Window.orderBy("month"))})
+    ranked = counts.withColumns(
+        {"position": position.cast("long"), "turn": F.dense_rank().over(Window.orderBy("month"))}
+    )
     month_before = Window.partitionBy("skill_id").orderBy("turn").rangeBetween(-1, -1)
     was_outside = F.col("prev_position").isNull() | (F.col("prev_position") > top)
     return (

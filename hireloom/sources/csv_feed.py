@@ -150,12 +150,15 @@ def _bound(records: DataFrame) -> DataFrame:
     values = F.transform(picked, lambda value: F.when(~F.array_contains(text_array(MISSING_MARKERS), value), value))
     overlong = F.when(F.size("fields") > F.col("width"), F.array_join("fields", ","))
     columns = (f"values[{index}] AS {name}" for index, name in enumerate(FEED_COLUMNS))
-    listed = records.select("file_id", F.col("record_no").cast("long"), values.alias("values"), overlong.alias("record"))
+    listed = records.select(
+        "file_id", F.col("record_no").cast("long"), values.alias("values"), overlong.alias("record")
+    )
     return listed.selectExpr("file_id", "record_no", *columns, "record")
 
 
 def _parse_whole(files: DataFrame) -> DataFrame:
-    text = F.when(F.col("content").startswith(_BYTE_ORDER_MARK), F.substr("content", F.lit(2))).otherwise(F.col("content"))
+    content = F.col("content")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     split = files.select("file_id", F.transform(records, _fields).alias("records"))
     body = F.filter("records", lambda _, index: index > 0)

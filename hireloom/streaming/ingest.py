@@ -13,7 +13,7 @@ from hireloom.schemas import COUNTERS
 from hireloom.sources.csv_feed import parse_files, scan_files, unpack_files
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
-from hireloom.streaming.replay import inbox_for, replay, replay_feed
+from hireloom.streaming.replay import file_watcher, inbox_for, replay, replay_feed
 from hireloom.streaming.sink import newly_seen, write_to_store
 from hireloom.warehouse import init_warehouse
 
@@ -55,8 +55,8 @@ def stream_csv_load(
     store = TableStore(spark, location)
     if store.latest_version() == 0:
         init_warehouse(store)
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return write_to_store(scan_files(reader, csv_folder), location, "csv_load", load, interval=interval)
+    arrivals = scan_files(file_watcher(spark, max_files), csv_folder)
+    return write_to_store(arrivals, location, "csv_load", load, interval=interval)
 
 
 def loaded_files(snapshot: Snapshot) -> DataFrame:
@@ -86,7 +86,9 @@ def stream_clean_postings(
             firsts = batch.select(F.col("first_seq").alias("ingest_seq")).dropna()
             cleaned = clean_fields(batch.join(firsts, "ingest_seq", "left_semi"), dictionaries)
             change.append("cleaned_postings", cleaned.select(*CLEANED_COLUMNS))
-            change.append("quarantined_rows", batch.where(~has_id).select(*feed.columns, F.lit("missing_id").alias("reason")))
+            change.append(
+                "quarantined_rows", batch.where(~has_id).select(*feed.columns, F.lit("missing_id").alias("reason"))
+            )
 
     marked = feed.unionByName(markers, allowMissingColumns=True)
     return write_to_store(marked, location, "clean_postings", append, "update", interval)

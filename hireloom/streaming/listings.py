@@ -15,9 +15,6 @@ from hireloom.streaming.sink import write_to_store
 # All spells of a posting are written anew, under a higher revision, whenever it is sighted.
 SPELL_REVISIONS = schema(posting_id=TEXT, first_seen=TIME, last_seen=TIME, sightings=LONG, revision=LONG)
 
-# The sightings of one posting are spread over this many join keys. It cannot change once a stream has state.
-JOIN_LANES = 16
-
 
 def _period(moment: str, length: timedelta) -> Column:
     """The number of the period of the given length that a timestamp falls into."""
@@ -27,7 +24,7 @@ def _period(moment: str, length: timedelta) -> Column:
 
 
 def merge_spells(stretches: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Join each posting's stretches (``first_seen``, ``last_seen``, ``sightings``) that are at most ``max_gap`` apart."""
+    """Join each posting's stretches (``first_seen``, ``last_seen``, ``sightings``) at most ``max_gap`` apart."""
     in_order = Window.partitionBy("posting_id").orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -62,7 +59,9 @@ def stream_listing_spells(
     def merge(change: Change, sightings: DataFrame) -> None:
         change.declare("spell_revisions", SPELL_REVISIONS)
         periods = sightings.groupBy("posting_id", _period("scraped_at", max_gap).alias("period")).agg(
-            F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"), F.count("*").alias("sightings")
+            F.min("scraped_at").alias("first_seen"),
+            F.max("scraped_at").alias("last_seen"),
+            F.count("*").alias("sightings"),
         )
         with Scratch(sightings.sparkSession) as scratch:
             fresh = scratch.keep(periods.drop("period"))
@@ -70,7 +69,9 @@ def stream_listing_spells(
             spells = merge_spells(stored.unionByName(fresh), max_gap)
             change.append("spell_revisions", spells.withColumn("revision", F.lit(change.version)))
 
-    return write_to_store(feed.select("posting_id", "scraped_at").dropna(), location, "spells", merge, interval=interval)
+    return write_to_store(
+        feed.select("posting_id", "scraped_at").dropna(), location, "spells", merge, interval=interval
+    )
 
 
 def listing_spells(snapshot: Snapshot) -> DataFrame:
@@ -83,17 +84,19 @@ def stream_removed_still_listed(
     requests: DataFrame,
     location: str,
     within: timedelta = timedelta(days=14),
+    lanes: int = 8,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``still_listed`` each sighting of a posting after a request to remove it, by at most ``within``.
 
     The two streams are joined on the posting, the period and a lane. A request is filed in its own and the next
     period, and in every lane; a sighting in one of each. So a promoted ad's state is spread over many keys, and a
-    request meets only the sightings near it in time.
+    request meets only the sightings near it in time. ``within`` and ``lanes`` cannot change once there is state.
     """
-    sightings = feed.select("ingest_seq", "posting_id", "source", "scraped_at").dropna(subset=["posting_id", "scraped_at"])
-    sightings = sightings.withColumns(
-        {"period": _period("scraped_at", within), "lane": F.pmod(F.hash("ingest_seq"), F.lit(JOIN_LANES))}
+    sightings = (
+        feed.select("ingest_seq", "posting_id", "source", "scraped_at")
+        .dropna(subset=["posting_id", "scraped_at"])
+        .withColumns({"period": _period("scraped_at", within), "lane": F.pmod(F.hash("ingest_seq"), F.lit(lanes))})
     )
     own_period = _period("requested_at", within)
     filed = (
@@ -101,7 +104,7 @@ def stream_removed_still_listed(
         .dropna()
         .dropDuplicates(["request_id"])
         .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(JOIN_LANES - 1))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     requested, scraped = F.col("requested_at"), F.col("scraped_at")
     matches = (

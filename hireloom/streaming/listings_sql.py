@@ -3,7 +3,8 @@
 LISTING_SPELLS = """
 WITH gaps AS (
     SELECT posting_id, scraped_at,
-           scraped_at > lag(scraped_at) OVER (PARTITION BY posting_id ORDER BY scraped_at) + INTERVAL 168 HOUR AS after_gap
+           scraped_at > lag(scraped_at) OVER (PARTITION BY posting_id ORDER BY scraped_at)
+                        + INTERVAL 168 HOUR AS after_gap
     FROM raw_postings WHERE posting_id IS NOT NULL AND scraped_at IS NOT NULL
 )
 SELECT posting_id, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, count(*) AS sightings

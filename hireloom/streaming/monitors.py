@@ -35,7 +35,9 @@ def stream_skill_gap(
         totals = counts.union(new_mentions.select("skill_name", F.lit(1))).groupBy("skill_name")
         position = F.row_number().over(Window.orderBy(F.desc("demand_count"), "skill_name")).cast("long")
         demand = totals.agg(F.sum("demand_count").alias("demand_count"))
-        change.replace("skill_demand", demand.withColumns({"position": position, "status": gap_status(held, SHORT_GAP)}))
+        change.replace(
+            "skill_demand", demand.withColumns({"position": position, "status": gap_status(held, SHORT_GAP)})
+        )
 
     return write_to_store(unseen, location, "skill_gap", add, "update", interval)
 

@@ -1,4 +1,4 @@
-"""Feeding stored tables through a streaming job, to backfill it or to rehearse it."""
+"""Watching folders, and feeding stored tables through a streaming job to backfill or rehearse it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hireloom.operators.ordering import quantile_cuts
 from hireloom.schemas import TABLES
@@ -18,10 +18,18 @@ from hireloom.sources.tables import read_table, spread
 PIECES = 3
 
 
+def file_watcher(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes new files oldest first, ``max_files`` at a time.
+
+    By default Spark would skip a file that is moved in with a modification time a week behind the newest.
+    """
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream with the declared schema of ``table``."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(TABLES[table]).options(**limit).parquet(str(folder))
+    return file_watcher(spark, max_files).schema(TABLES[table]).parquet(str(folder))
 
 
 def _append_parquet(rows: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireloom.session import is_local
 from hireloom.sources.store import Change, TableStore
 
 # What a stream starts with unless the session says otherwise.
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -66,9 +68,12 @@ def newly_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
 @contextmanager
 def _defaults(spark: SparkSession) -> Iterator[None]:
+    cores = str(spark.sparkContext.defaultParallelism)
     # The file source looks up each new file in a task of its own unless the number of such tasks is limited.
-    lookups = str(spark.sparkContext.defaultParallelism)
-    settings = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": lookups}
+    settings = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default number of them would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = cores
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -1,4 +1,4 @@
-"""Tables that keep only the keys' guarantees. All names and texts, the corrupted ones too, are made up for the tests."""
+"""Tables that keep only the keys' guarantees. All names and texts, corrupted or not, are made up for the tests."""
 
 import csv
 import io
@@ -17,10 +17,37 @@ TITLES = ["Analyst", "Analyst", "Sr. BI Developer (Contract)", "JUNIOR BI DEVELO
 COMPANIES = ["Acme", "ACME", "A.c.m.e", "Acme Ltd", "Bolt", "bolt ", "Çedille", "çedille", "???", "!!", "", None]
 CITIES = ["Pune", "Pune", "Pune", "Delhi", "Unknown", "pune", "", None]
 SOURCES = ["alpha", "alpha", "beta", "Beta", "", None]
-LOCATIONS = [*BLANKS, "PUNE", f"Bengaluru{NBSP}", "pune, mh", "new delhi ncr", "navi-mumbai", "o'fallon 5a", "MAHÉ", "पुणे"]
-DATES = [*BLANKS, "2024-3-5", "31/02/2024", "29/02/2024", "05-mar-2024", "MAY  2023", "5 May, 2024", "0000-01-01", "soon"]
+LOCATIONS = [
+    *BLANKS,
+    "PUNE",
+    f"Bengaluru{NBSP}",
+    "pune, mh",
+    "new delhi ncr",
+    "navi-mumbai",
+    "o'fallon 5a",
+    "MAHÉ",
+    "पुणे",
+]
+DATES = [
+    *BLANKS,
+    "2024-3-5",
+    "31/02/2024",
+    "29/02/2024",
+    "05-mar-2024",
+    "MAY  2023",
+    "5 May, 2024",
+    "0000-01-01",
+    "soon",
+]
 SALARIES = [*BLANKS, "9-6 LPA", "2.675 LPA", "999.994", "5 to 999.995", "INR 8,00,000 - 11,00,000", "Negotiable", "0"]
-TEXTS = [*BLANKS, "N/A", 'say "SQL",\r\nthen R&D\\', "Excel/VBA 🚀", "Advanced Excel; my_sql_db\rdbt", "python3 " * 5000 + "GCP"]
+TEXTS = [
+    *BLANKS,
+    "N/A",
+    'say "SQL",\r\nthen R&D\\',
+    "Excel/VBA 🚀",
+    "Advanced Excel; my_sql_db\rdbt",
+    "python3 " * 5000 + "GCP",
+]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -54,7 +81,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "company_id": pick([3, 3, 3, 6, None]),
             "location_raw": pick(LOCATIONS),
             "location_clean": pick(CITIES),
-            "posted_date": pick([None, *(date(2024, 1, 1) + timedelta(days) for days in (-900, 0, 0, 45, 91, 200, 245))]),
+            "posted_date": pick(
+                [None, *(date(2024, 1, 1) + timedelta(days) for days in (-900, 0, 0, 45, 91, 200, 245))]
+            ),
             "salary_min_lpa": pick([None, Decimal("0.00"), Decimal("4.05"), Decimal("4.10")]),
             "salary_max_lpa": pick([None, *map(Decimal, ("0.00", "6.25", "8.10", "8.10", "8.20", "32.40", "999.99"))]),
             "source": pick(SOURCES),
@@ -74,17 +103,26 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return pick(["", chr(0xFEFF)]) + text.getvalue().rstrip(pick(["", "\r\n"]))
 
     requests = [
-        {"request_id": n, "posting_id": pick(feed_ids[:24]), "skill_id": None, "requested_at": moment()} for n in range(30)
+        {"request_id": n, "posting_id": pick(feed_ids[:24]), "skill_id": None, "requested_at": moment()}
+        for n in range(30)
+    ]
+    requests += [
+        {"request_id": 90 + n, "posting_id": "JOB149", "skill_id": s, "requested_at": START}
+        for n, s in enumerate([skill_ids[0], -1])
     ]
-    requests += [{"request_id": 90 + n, "posting_id": "JOB149", "skill_id": s, "requested_at": START} for n, s in enumerate([skill_ids[0], -1])]
     entries = [*skill_names, "sql", " SQL", "", None]
     return {
         "raw_postings": [
             {"ingest_seq": seq, "batch_id": pick([-4, 2, 2, 9]), "scraped_at": moment(), **sighting()}
             for seq in random.sample(range(-50, 10**12), 240)
         ],
-        "feed_files": [{"file_id": n, "content": csv_file(size)} for n, size in zip((10, 9, 100, 11, 2, 40, 41), (25, 3, 4, 0, 2, 3, 30))],
-        "companies": [{"company_id": 3 * n + 3, "company_name": name} for n, name in enumerate(["Acme", "Zed", "ZED", "##"])],
+        "feed_files": [
+            {"file_id": n, "content": csv_file(size)}
+            for n, size in zip((10, 9, 100, 11, 2, 40, 41), (25, 3, 4, 0, 2, 3, 30))
+        ],
+        "companies": [
+            {"company_id": 3 * n + 3, "company_name": name} for n, name in enumerate(["Acme", "Zed", "ZED", "##"])
+        ],
         "skills": [
             {"skill_id": n, "skill_name": name, "skill_category": pick(["Tool", "Cloud", "", None])}
             for n, name in zip(skill_ids, skill_names, strict=True)
@@ -101,7 +139,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for n in range(40)
         ],
         "seeker_profiles": [
-            {"profile_id": n, "city": pick([*CITIES, "Atlantis"]), "held_skills": random.choices(entries, k=size) if n else None}
+            {
+                "profile_id": n,
+                "city": pick([*CITIES, "Atlantis"]),
+                "held_skills": random.choices(entries, k=size) if n else None,
+            }
             for n, size in enumerate([0, 0, 1, 2, 4, 6, 9, 14, 25, 60] * 4)
         ],
         "removal_requests": requests + requests[::4],

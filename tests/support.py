@@ -76,13 +76,15 @@ def feed(spark: SparkSession, *rows: Mapping) -> DataFrame:
 
 
 def market(spark: SparkSession, *ads: Mapping, load_log: Iterable[Mapping] = ()) -> Warehouse:
-    """A warehouse of ads, each with optional ``skills``, ``pay`` and posting columns. Skill ids follow first mention."""
+    """A warehouse of ads with optional ``skills``, ``pay`` and posting columns. Skill ids follow first mention."""
     names = list(dict.fromkeys(name for ad in ads for name in ad.get("skills", ())))
     postings, links = [], []
     for number, ad in enumerate(ads):
         pay = Decimal(str(ad["pay"])) if "pay" in ad else None
         posting_id = f"P{number:04d}"
-        postings.append({"posting_id": posting_id, "title": "Analyst", "salary_min_lpa": pay, "salary_max_lpa": pay, **ad})
+        postings.append(
+            {"posting_id": posting_id, "title": "Analyst", "salary_min_lpa": pay, "salary_max_lpa": pay, **ad}
+        )
         links += [{"posting_id": posting_id, "skill_id": names.index(name)} for name in ad.get("skills", ())]
     skills = [{"skill_id": number, "skill_name": name} for number, name in enumerate(names)]
     rows = {"companies": [], "skills": skills, "postings": postings, "posting_skills": links, "load_log": load_log}

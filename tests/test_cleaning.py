@@ -100,7 +100,9 @@ def test_locations(spark, dictionaries):
 def test_title_case_agrees_with_python(spark):
     random = Random(1)
     samples = ["".join(random.choices("aBzéÉßǆяЯ5 -'_पु中🚀", k=8)) for _ in range(500)]
-    assert [row[0] for row in texts(spark, samples).select(title_case("text")).collect()] == [s.title() for s in samples]
+    assert [row[0] for row in texts(spark, samples).select(title_case("text")).collect()] == [
+        s.title() for s in samples
+    ]
 
 
 def test_blank_means_unicode_white_space(spark):
@@ -122,9 +124,20 @@ def test_ratios_are_rounded_once_with_halves_away_from_zero(spark):
 
 
 def test_mean_of_parsed_salaries_is_decimal_and_survives_huge_values(spark):
-    rows = [("half", 8.1, 3), ("half", 8.2, 3), ("half", None, 9), ("huge", 3e40, 1), ("huge", 1.0, 1), ("none", None, 1)]
+    rows = [
+        ("half", 8.1, 3),
+        ("half", 8.2, 3),
+        ("half", None, 9),
+        ("huge", 3e40, 1),
+        ("huge", 1.0, 1),
+        ("none", None, 1),
+    ]
     groups = local_table(spark, rows, "name string, pay double, n long").groupBy("name")
-    assert dict(tuples(groups.agg(decimal_mean(F.col("pay"), F.col("n"), 1)))) == {"half": 8.2, "huge": 1.5e40, "none": None}
+    assert dict(tuples(groups.agg(decimal_mean(F.col("pay"), F.col("n"), 1)))) == {
+        "half": 8.2,
+        "huge": 1.5e40,
+        "none": None,
+    }
 
 
 def test_first_copy_wins_whole_and_is_what_gets_audited(spark, dictionaries):
@@ -133,7 +146,8 @@ def test_first_copy_wins_whole_and_is_what_gets_audited(spark, dictionaries):
         {"ingest_seq": 9, "posting_id": "A", "description": "SQL", "salary_range": "5 LPA"},
         {"ingest_seq": 2, "posting_id": "A", "description": " ", "salary_range": "Negotiable"},
     ).repartition(2)
-    assert tuples(clean_postings(raw, dictionaries).select("ingest_seq", "skills_found", "salary_max_lpa")) == [(2, [], None)]
+    cleaned = clean_postings(raw, dictionaries)
+    assert tuples(cleaned.select("ingest_seq", "skills_found", "salary_max_lpa")) == [(2, [], None)]
     assert tuples(audit_batches(raw)) == [(1, 2, 1, 1, 0, 1)]
 
 

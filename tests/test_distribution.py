@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from hireloom.operators import audit, cleaning, dedup
 from hireloom.operators.components import connected_components
 from hireloom.operators.ordering import with_position, with_running_total
+from hireloom.operators.skew import hot_groups
+from hireloom.operators.skill_sets import skill_set_totals
 from hireloom.plans import mart
-from hireloom.reports import pay, trends
+from hireloom.plans.publishing import analysis_reports
+from hireloom.reports import employers, employers_sql, pay, trends
+from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table, read_table
-from tests.support import spark_settings, tuples
+from hireloom.warehouse import Warehouse
+from tests.support import assert_matches_sql, spark_settings, tuples
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
 
 
@@ -40,6 +46,27 @@ def test_running_totals_carry_across_slices(spark):
     assert [row.total for row in totals.collect()] == list(accumulate(range(1, 600, 2)))
 
 
+def test_only_groups_that_would_swamp_a_task_are_hot(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id % 50) AS key")
+    assert tuples(rows.where(hot_groups(rows, "key")).distinct()) == [(None,)]
+    assert hot_groups(rows.dropna(), "key") is None
+
+
+def test_split_vacancies_give_the_same_chains(spark, awkward):
+    with spark_settings(spark, UNMERGED_PARTITIONS):
+        warehouse = Warehouse.read(spark, awkward)
+        comparable = warehouse.postings.dropna(subset=[*employers.VACANCY, "posted_date"])
+        assert hot_groups(comparable, *employers.VACANCY, min_rows=1) is not None
+        assert_matches_sql(employers.repost_chains(warehouse, min_hot_rows=1), employers_sql.REPOST_CHAINS, awkward)
+
+
+def test_reports_on_shared_totals_do_not_shuffle_by_posting_again(spark, sample, plan_of):
+    warehouse = Warehouse.read(spark, sample)
+    with spark_settings(spark, NO_BROADCASTS):
+        for report in analysis_reports(warehouse, materialize(skill_set_totals(warehouse)), []).values():
+            assert not re.search(r"hashpartitioning\(.*posting_id", plan_of(report))
+
+
 def test_components_of_long_paths_and_a_hub(spark):
     shuffled = Random(5).sample(range(100, 160), 60)
     edges = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:], strict=False))

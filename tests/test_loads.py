@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hireloom.operators.integrity import check_integrity
@@ -44,7 +45,9 @@ def test_init_leaves_five_empty_tables_with_their_schemas(store):
 
 def test_one_pass_equals_loading_batch_by_batch(spark, awkward, dictionaries):
     raw = read_table(spark, awkward, "raw_postings")
-    at_once = Warehouse.of(load_feed(fork_warehouse(spark, awkward), raw.repartition(7), dictionaries, run_time=RUN_TIME))
+    at_once = Warehouse.of(
+        load_feed(fork_warehouse(spark, awkward), raw.repartition(7), dictionaries, run_time=RUN_TIME)
+    )
     stepwise = fork_warehouse(spark, awkward)
     for (batch_id,) in sorted(tuples(raw.select("batch_id").distinct())):
         load_feed(stepwise, raw.where(F.col("batch_id") == batch_id), dictionaries, run_time=RUN_TIME)
@@ -54,12 +57,17 @@ def test_one_pass_equals_loading_batch_by_batch(spark, awkward, dictionaries):
 
 def test_a_known_posting_keeps_its_fields_and_gains_skills(spark, store, dictionaries):
     load_feed(store, feed(spark, {"posting_id": "A", "description": "SQL"}), dictionaries, run_time=RUN_TIME)
-    later = feed(spark, {"posting_id": "A", "description": "Python", "company": "Late"}, {}, {"posting_id": "B", "title": None})
+    later = feed(
+        spark, {"posting_id": "A", "description": "Python", "company": "Late"}, {}, {"posting_id": "B", "title": None}
+    )
     loaded = load_feed(store, later, dictionaries)
     assert tuples(loaded.read("postings").select("description", "company_id", "loaded_at")) == [("SQL", None, RUN_TIME)]
     assert tuples(stored_postings(loaded).select("skills")) == [("Python|SQL",)]
     assert tuples(Warehouse.of(loaded).companies) == [(1, "Late")]
-    assert set(tuples(loaded.read("quarantined_rows").select("ingest_seq", "reason"))) == {(1, "missing_id"), (2, "missing_title")}
+    assert set(tuples(loaded.read("quarantined_rows").select("ingest_seq", "reason"))) == {
+        (1, "missing_id"),
+        (2, "missing_title"),
+    }
 
 
 def test_a_failed_rebuild_raises_its_own_error_and_keeps_the_old_warehouse(spark, store, dictionaries, tmp_path):
@@ -72,12 +80,19 @@ def test_a_failed_rebuild_raises_its_own_error_and_keeps_the_old_warehouse(spark
             raise OSError("no space left")
 
     with pytest.raises(OSError, match="no space left"):
-        full_load(TableStore(spark, store.location, on_write=fail), csv_folder(tmp_path / "new", "Z,Chef"), dictionaries)
+        full_load(
+            TableStore(spark, store.location, on_write=fail), csv_folder(tmp_path / "new", "Z,Chef"), dictionaries
+        )
     assert contents(Warehouse.of(store.snapshot())) == contents(Warehouse.of(before))
 
 
 def test_a_rejected_file_leaves_nothing_behind(store, dictionaries, tmp_path):
-    files = ("A,Analyst,Ghost,1000,Looker\nB,,Ghost,,", "", "A,Analyst,Acme,5,SQL\nA,,,9999,", "A,Analyst,Ghost,999.995,R")
+    files = (
+        "A,Analyst,Ghost,1000,Looker\nB,,Ghost,,",
+        "",
+        "A,Analyst,Acme,5,SQL\nA,,,9999,",
+        "A,Analyst,Ghost,999.995,R",
+    )
     assert in_any_order(strict_load(store, csv_folder(tmp_path / "in", *files), dictionaries)) == [
         (1, "rejected", "missing_title", 0),
         (2, "loaded", None, 0),
@@ -105,7 +120,9 @@ def test_a_second_retagging_adds_nothing(spark, awkward, dictionaries):
 
 
 def test_each_kind_of_breach_is_counted(spark):
-    sound = market(spark, {"skills": ["SQL", "SQL"]}, {"posting_id": "P0000", "title": None, "skills": ["R"]}, {"company_id": 4})
+    sound = market(
+        spark, {"skills": ["SQL", "SQL"]}, {"posting_id": "P0000", "title": None, "skills": ["R"]}, {"company_id": 4}
+    )
     nameless = table(spark, "companies", [{"company_id": 1}, {"company_id": 2}])
     assert breaches(Warehouse(**sound.tables() | {"companies": nameless})) == [
         ("companies", "company_name", "not_null", 2),
@@ -117,10 +134,11 @@ def test_each_kind_of_breach_is_counted(spark):
     ]
 
 
-def test_history_merged_batch_by_batch_equals_history_built_at_once(spark, awkward, store):
+@pytest.mark.parametrize("min_hot_rows", [1, 10**9], ids=["sliced", "whole"])
+def test_history_merged_in_steps_equals_history_built_at_once(spark, awkward, store, min_hot_rows):
     raw = read_table(spark, awkward, "raw_postings")
-    for (batch_id,) in sorted(tuples(raw.select("batch_id").distinct())):
-        history.update_history(store, raw.where(F.col("batch_id") == batch_id))
+    for batches in ("batch_id <= 2", "batch_id >= 2"):
+        history.update_history(store, raw.where(batches), min_hot_rows)
     assert_matches_sql(history.update_history(store, raw), history_sql.POSTING_VERSIONS, awkward)
 
 
@@ -152,6 +170,20 @@ def test_database_gives_back_every_table_and_replaces_earlier_copies(spark, awkw
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM skills")) == [(warehouse.skills.count(),)]
 
 
+def test_rows_that_a_repeated_task_inserted_twice_do_not_stay_in_the_database(spark, monkeypatch):
+    database, save, repeats = Database.in_process("retry_test"), DataFrameWriter.save, ["append"]
+
+    def save_and_repeat_once(writer):
+        save(writer)
+        if repeats:
+            save(writer.mode(repeats.pop()))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_once)
+    database.write(spark.range(3), "numbers", "id")
+    assert not repeats and in_any_order(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
+
+
 def test_views_answer_ad_hoc_sql(spark):
     publishing.register_views(market(spark, {"skills": ["SQL", "R"]}, {}))
-    assert tuples(spark.sql("SELECT count(*), count(skill_name), (SELECT count(*) FROM postings) FROM posting_model")) == [(3, 2, 2)]
+    counts = spark.sql("SELECT count(*), count(skill_name), (SELECT count(*) FROM postings) FROM posting_model")
+    assert tuples(counts) == [(3, 2, 2)]

@@ -24,9 +24,13 @@ def wide_catalog(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("wide"),
         skills=[{"skill_id": skill, "skill_name": f"S{skill}"} for skill in range(150)],
-        postings=[{"posting_id": f"P{n}", "title": "Analyst", "location_clean": random.choice(cities)} for n in range(300)],
+        postings=[
+            {"posting_id": f"P{n}", "title": "Analyst", "location_clean": random.choice(cities)} for n in range(300)
+        ],
         posting_skills=[{"posting_id": f"P{n}", "skill_id": skill} for n in range(300) for skill in skills()],
-        seeker_profiles=[{"profile_id": n, "city": random.choice(cities), "held_skills": held} for n, held in enumerate(profiles)],
+        seeker_profiles=[
+            {"profile_id": n, "city": random.choice(cities), "held_skills": held} for n, held in enumerate(profiles)
+        ],
     )
 
 
@@ -47,7 +51,9 @@ def test_job_matches_are_the_best_possible(spark, request, tables):
             for posting_id, place, asked in postings
             if city is not None and place == city and held.intersection(asked)
         }
-        chosen = sorted({posting_id for _, posting_id, _ in matches[profile_id]}, key=lambda key: (-similarity[key], key))
+        chosen = sorted(
+            {posting_id for _, posting_id, _ in matches[profile_id]}, key=lambda key: (-similarity[key], key)
+        )
         assert matches[profile_id] == [[position, key, similarity[key]] for position, key in enumerate(chosen, 1)]
         assert [similarity[key] for key in chosen] == sorted(similarity.values(), reverse=True)[:5]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.dictionaries import STARTER_SKILLS
 from hireloom.models import discovery, network, roles, salary, stacks, title_skills
+from hireloom.sources.tables import read_table
 from hireloom.warehouse import Warehouse
 from tests.support import feed, in_any_order, market, sql_rows, tuples
 
@@ -22,7 +23,9 @@ def incidence(data_dir, where="true"):
     """The skill names, the posting ids and a 0/1 matrix with a row per posting."""
     names = sorted(name for (name,) in sql_rows(data_dir, "SELECT skill_name FROM skills"))
     linked = "postings LEFT JOIN posting_skills USING (posting_id) LEFT JOIN skills USING (skill_id)"
-    asked = dict(sql_rows(data_dir, f"SELECT posting_id, list(skill_name) FROM {linked} WHERE {where} GROUP BY 1 ORDER BY 1"))
+    asked = dict(
+        sql_rows(data_dir, f"SELECT posting_id, list(skill_name) FROM {linked} WHERE {where} GROUP BY 1 ORDER BY 1")
+    )
     cells = [[name in skills for name in names] for skills in asked.values()]
     return names, list(asked), np.array(cells, float).reshape(len(asked), len(names))
 
@@ -98,8 +101,12 @@ def test_pay_effects_solve_the_ridge_problem(spark, filled):
 
 def test_clusters_are_tight_and_settled(spark, filled, sample):
     _, posting_ids, points = incidence(filled, "skill_id IS NOT NULL")
-    found, clusters, sizes, distances = map(np.array, zip(*sorted(tuples(stacks.run_posting_role_clusters(spark, filled))), strict=True))
-    to_means = {cluster: ((points - points[clusters == cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in set(clusters)}
+    found, clusters, sizes, distances = map(
+        np.array, zip(*sorted(tuples(stacks.run_posting_role_clusters(spark, filled))), strict=True)
+    )
+    to_means = {
+        cluster: ((points - points[clusters == cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in set(clusters)
+    }
     assert found.tolist() == posting_ids and set(clusters) <= set(range(8))
     assert sizes.tolist() == points.sum(axis=1).tolist()
     assert distances == pytest.approx([to_means[cluster][at] for at, cluster in enumerate(clusters)], abs=1e-9)
@@ -115,11 +122,14 @@ def test_fewer_skill_sets_than_clusters(spark):
 
 def test_salary_estimates_beat_the_median_and_ignore_the_salaries_they_are_tested_on(spark, sample):
     warehouse = Warehouse.read(spark, sample)
-    known = dict(sql_rows(sample, f"SELECT posting_id, salary_max_lpa::DOUBLE AS pay FROM postings WHERE {TRAINING} AND pay >= 0"))
+    learned = f"SELECT posting_id, salary_max_lpa::DOUBLE AS pay FROM postings WHERE {TRAINING} AND pay IS NOT NULL"
+    known = dict(sql_rows(sample, learned))
     result = sorted(tuples(salary.estimate_missing_salaries(warehouse)))
     assert len(result) + len(known) == warehouse.postings.count() and not known.keys() & {row[0] for row in result}
     guess = median(known.values())
-    errors = np.array([(abs(float(pay) - estimate), abs(float(pay) - guess)) for _, pay, estimate in result if pay is not None])
+    errors = np.array(
+        [(abs(float(pay) - estimate), abs(float(pay) - guess)) for _, pay, estimate in result if pay is not None]
+    )
     assert errors[:, 0].mean() <= 0.6 * errors[:, 1].mean()
 
     hidden = warehouse.postings.withColumn("salary_max_lpa", F.when(F.expr(TRAINING), F.col("salary_max_lpa")))
@@ -139,7 +149,9 @@ def test_salary_estimates_stay_within_scant_training_data(spark, pays):
 def test_suggested_skills_beat_the_most_common_ones(spark, sample):
     links = "postings JOIN posting_skills USING (posting_id)"
     common = f"SELECT skill_id FROM {links} WHERE {TRAINING} GROUP BY 1 ORDER BY count(*) DESC LIMIT 3"
-    [(baseline,)] = sql_rows(sample, f"SELECT count(*) FROM {links} WHERE ({TRAINING}) IS NOT TRUE AND skill_id IN ({common})")
+    [(baseline,)] = sql_rows(
+        sample, f"SELECT count(*) FROM {links} WHERE ({TRAINING}) IS NOT TRUE AND skill_id IN ({common})"
+    )
     others = sql_rows(sample, f"SELECT posting_id FROM postings EXCEPT SELECT posting_id FROM {links} WHERE {TRAINING}")
     linked = set(sql_rows(sample, "SELECT posting_id, skill_name FROM posting_skills JOIN skills USING (skill_id)"))
     result = sorted(tuples(title_skills.run_infer_skills_from_title(spark, sample)))
@@ -151,17 +163,21 @@ def test_suggested_skills_beat_the_most_common_ones(spark, sample):
 def test_suggestions_ignore_case_and_fall_back_on_common_skills(spark):
     training = [{"title": "Cloud Engineer", "skills": ["AWS"]}] * 9 + [{"title": "Clerk", "skills": ["Excel"]}] * 20
     later = [{"title": title, "posted_date": LATE, "skills": ["Go"]} for title in ("CLOUD lead", "Astronaut", "")]
-    result = title_skills.infer_skills_from_title(market(spark, *later, *(ad | {"posted_date": EARLY} for ad in training)))
+    result = title_skills.infer_skills_from_title(
+        market(spark, *later, *(ad | {"posted_date": EARLY} for ad in training))
+    )
     assert [row[2] for row in in_any_order(result)] == ["AWS", "Excel", "Excel", "AWS", "Excel", "AWS"]
 
 
 def test_discovery_recovers_skills_that_are_hidden_from_the_dictionary(spark, sample, dictionaries):
     hidden = ["Tableau", "Google Sheets", "A/B Testing", "dbt"]
     partial = replace(dictionaries, skill_catalog=dictionaries.skill_catalog.where(~F.col("skill_name").isin(hidden)))
-    found = {row.term: row for row in discovery.discover_skill_terms(spark.read.parquet(f"{sample}/raw_postings.parquet"), partial).collect()}
+    raw = read_table(spark, sample, "raw_postings")
+    found = {row.term: row for row in discovery.discover_skill_terms(raw, partial).collect()}
     assert all(found[name.lower()].proposal == "new_skill" for name in hidden)
     assert found["powerbi"].alias_of == "Power BI"
     assert len(found) < 25 and not found.keys() & {"sql", "and", "experience", "google", "you"}
+    assert not [term for term in found if {"and", "would"} & set(term.split())]
 
 
 def test_discovery_tells_misspellings_from_new_tools_and_ignores_copies(spark, dictionaries):
@@ -169,7 +185,9 @@ def test_discovery_tells_misspellings_from_new_tools_and_ignores_copies(spark, d
     wordings = ("We use {} daily.", "Know {}, please.", "Bonus: {}.")
     texts = [wording.format(tool) for wording in wordings for tool in ("SQL", "R", "Git", "AWS", "Gridwise", "Tablaeu")]
     copies = [wording.format("hype") for wording in wordings[:2]] * 50
-    found = discovery.discover_skill_terms(feed(spark, *({"description": text} for text in texts + copies)), dictionaries)
+    found = discovery.discover_skill_terms(
+        feed(spark, *({"description": text} for text in texts + copies)), dictionaries
+    )
     assert [row[:3] for row in tuples(found)] == [("gridwise", "new_skill", None), ("tablaeu", "alias", "Tableau")]
 
 
@@ -186,7 +204,9 @@ def test_titles_map_to_roles_and_levels(spark):
     }
     skills = {"Lead Generation Wizard": ["Airflow"], "MIS Executive": ["Excel"]}
     ads = [{"title": title, "skills": skills.get(title, [])} for title in expected]
-    warehouse = market(spark, *ads, *({"title": "Data Engineer", "skills": ["Airflow"], "pay": pay} for pay in (5, 6, 90)))
+    warehouse = market(
+        spark, *ads, *({"title": "Data Engineer", "skills": ["Airflow"], "pay": pay} for pay in (5, 6, 90))
+    )
     result = {row[1]: row[2:5] for row in tuples(roles.standardize_job_titles(warehouse))}
     assert result == expected | {"Data Engineer": ("Data Engineer", "Mid", "title")}
     assert ("Data Engineer", "Mid", 4, 6.0, "Airflow") in tuples(roles.role_ladder(warehouse))
@@ -194,7 +214,9 @@ def test_titles_map_to_roles_and_levels(spark):
 
 def test_standard_titles_cover_every_posting_and_pay_rises_with_the_level(spark, sample):
     result = roles.run_standardize_job_titles(spark, sample)
-    assert in_any_order(result.select("posting_id")) == in_any_order(sql_rows(sample, "SELECT posting_id FROM postings"))
+    assert in_any_order(result.select("posting_id")) == in_any_order(
+        sql_rows(sample, "SELECT posting_id FROM postings")
+    )
     assert result.select("standard_role").distinct().count() * 10 < result.select("title").distinct().count()
     pay = result.groupBy("seniority").agg(F.median("salary_max_lpa").alias("pay")).orderBy("pay")
     assert [row.seniority for row in pay.collect()] == ["Trainee", "Junior", "Mid", "Senior", "Lead", "Principal"]

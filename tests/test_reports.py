@@ -12,7 +12,9 @@ def test_pairs_need_five_postings_and_name_the_lower_id_first(spark):
 
 
 def test_salaries_need_ten_postings(spark):
-    warehouse = market(spark, *[{"skills": ["SQL", "R"], "pay": 6}] * 9, {"skills": ["SQL"], "pay": 8.5}, {"skills": ["R"]})
+    warehouse = market(
+        spark, *[{"skills": ["SQL", "R"], "pay": 6}] * 9, {"skills": ["SQL"], "pay": 8.5}, {"skills": ["R"]}
+    )
     assert tuples(pay.salary_by_skill(warehouse)) == [("SQL", 10, 6.3, 6.3)]
 
 
@@ -41,13 +43,17 @@ def test_ties_at_the_cut_go_by_code_point_and_a_repeated_held_skill_counts_once(
 
 
 def test_duplicate_share_of_a_run(spark):
-    log = [{"load_id": 1, "rows_in_raw": 787, "duplicates_removed": 37}, {"load_id": 2, "rows_in_raw": 0, "duplicates_removed": 0}]
+    log = [
+        {"load_id": 1, "rows_in_raw": 787, "duplicates_removed": 37},
+        {"load_id": 2, "rows_in_raw": 0, "duplicates_removed": 0},
+    ]
     assert tuples(quality.load_history(market(spark, load_log=log)).select("dupe_pct")) == [(None,), (4.7,)]
 
 
 def test_growth_across_an_empty_month(spark):
     warehouse = market(spark, *({"posted_date": date(2024, month, 28)} for month in [1] * 2 + [2] * 3 + [4] * 4), {})
-    assert [row.growth for row in trends.monthly_growth(warehouse).orderBy("month").collect()] == [None, 0.5, -1.0, None]
+    months = trends.monthly_growth(warehouse).orderBy("month").collect()
+    assert [row.growth for row in months] == [None, 0.5, -1.0, None]
 
 
 def test_a_falling_forecast_stops_at_zero(spark):
@@ -57,14 +63,18 @@ def test_a_falling_forecast_stops_at_zero(spark):
 
 
 def test_measures_count_a_posting_once_under_any_filter(spark):
-    warehouse = market(spark, {"skills": ["SQL", "R"], "pay": 10}, {"skills": ["R"], "pay": 4}, {"skills": ["R"]}, {"pay": 99})
+    warehouse = market(
+        spark, {"skills": ["SQL", "R"], "pay": 10}, {"skills": ["R"], "pay": 4}, {"skills": ["R"]}, {"pay": 99}
+    )
     by = ["skill_category", "company_name", "month"]
     assert tuples(kpis.headline_measures(warehouse, by)) == [(None, None, None, 3, 7.0, 2 / 3)]
 
 
 def test_a_chain_breaks_after_forty_five_days(spark):
     vacancy = {"company_id": 1, "location_clean": "Pune"}
-    warehouse = market(spark, *(vacancy | {"posted_date": date(2024, 1, 1) + timedelta(day)} for day in (45, 0, 90, 136)), vacancy)
+    warehouse = market(
+        spark, *(vacancy | {"posted_date": date(2024, 1, 1) + timedelta(day)} for day in (45, 0, 90, 136)), vacancy
+    )
     assert in_any_order(employers.repost_chains(warehouse)) == [
         ("P0000", "P0001", 1, 3),
         ("P0001", "P0001", 0, 3),
@@ -75,7 +85,15 @@ def test_a_chain_breaks_after_forty_five_days(spark):
 
 
 def test_names_are_grouped_through_postings_and_spellings_in_turn(spark):
-    sightings = [("1", "Acme"), ("1", "Acme Ltd"), ("2", "ACME-LTD."), ("2", "Apex"), ("3", "Apex"), (None, "?"), (None, "!")]
+    sightings = [
+        ("1", "Acme"),
+        ("1", "Acme Ltd"),
+        ("2", "ACME-LTD."),
+        ("2", "Apex"),
+        ("3", "Apex"),
+        (None, "?"),
+        (None, "!"),
+    ]
     raw = table(spark, "raw_postings", [{"posting_id": posting_id, "company": name} for posting_id, name in sightings])
     groups = employers.company_name_groups(raw, table(spark, "companies", [{"company_name": "acme"}]))
     assert dict(tuples(groups.select("group_name", "group_size"))) == {"Apex": 5, "?": 1, "!": 1}

@@ -41,7 +41,9 @@ def test_feed_reach(spark, data_dir):
 
 
 def test_reach_summaries_stay_small_and_ignore_order_repeats_and_redelivery(spark, store, tmp_path):
-    raw = spark.range(300_000).selectExpr("'board' AS source", "id div 150000 AS batch_id", "string(id % 200000) AS posting_id")
+    raw = spark.range(300_000).selectExpr(
+        "'board' AS source", "id div 150000 AS batch_id", "string(id % 200000) AS posting_id"
+    )
     at_once = sketches.update_reach_summaries(TableStore(spark, str(tmp_path / "other")), raw.coalesce(1))
     for batch_id in (0, 1, 1):
         stepwise = sketches.update_reach_summaries(store, raw.union(raw).where(F.col("batch_id") == batch_id))
@@ -55,7 +57,9 @@ def test_salary_percentiles(spark, data_dir):
     sql = f"""
         SELECT location_clean, skill_name, list(salary_max_lpa ORDER BY salary_max_lpa)
         FROM {LINKED} WHERE salary_max_lpa IS NOT NULL GROUP BY ALL HAVING count(*) >= 10"""
-    exact, result = keyed(sql_rows(data_dir, sql)), keyed(tuples(sketches.run_approx_salary_percentiles(spark, data_dir)))
+    exact, result = keyed(sql_rows(data_dir, sql)), keyed(
+        tuples(sketches.run_approx_salary_percentiles(spark, data_dir))
+    )
     assert result.keys() == exact.keys()
     for key, (salaries,) in exact.items():
         count, *estimates = result[key]
@@ -73,11 +77,13 @@ def assert_heavy_companies(result, counts):
 
 
 def test_top_advertisers(spark, data_dir):
-    counts = dict(sql_rows(data_dir, "SELECT company, count(*) FROM raw_postings WHERE company IS NOT NULL GROUP BY ALL"))
+    counts = dict(
+        sql_rows(data_dir, "SELECT company, count(*) FROM raw_postings WHERE company IS NOT NULL GROUP BY ALL")
+    )
     assert_heavy_companies(sketches.run_approx_top_advertisers(spark, data_dir), counts)
 
 
 def test_top_advertisers_among_more_names_than_are_tracked(spark):
-    name = "CASE WHEN id % 200 = 1 THEN 'edge' WHEN id % 300 = 2 THEN 'light' WHEN id % 4 = 0 THEN 'flood' ELSE string(id) END"
+    name = "if(id % 200 = 1, 'edge', if(id % 300 = 2, 'light', if(id % 4 = 0, 'flood', string(id))))"
     raw = spark.range(120_000).selectExpr(f"{name} AS company")
     assert_heavy_companies(sketches.approx_top_advertisers(raw), dict(tuples(raw.groupBy("company").count())))

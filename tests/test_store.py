@@ -56,7 +56,9 @@ def test_publishing_replaces_everything_but_leaves_running_readers_their_version
 def test_a_failed_publication_changes_nothing(spark, store):
     add(store, 0, 2).commit()
     with pytest.raises(Exception, match="disk on fire"):
-        store.publish({"numbers": spark.range(9), "broken": spark.range(1).select(F.raise_error("disk on fire").cast("int"))})
+        store.publish(
+            {"numbers": spark.range(9), "broken": spark.range(1).select(F.raise_error("disk on fire").cast("int"))}
+        )
     assert numbers(store.snapshot().read("numbers")) == [0, 1]
 
 
@@ -72,6 +74,8 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = materialize(spark.range(2))
     with Scratch(spark) as scratch:
         files = [Path(urlparse(file).path) for file in scratch.keep(spark.range(3)).inputFiles()]
-        assert files and all(file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path) for file in files)
+        assert files and all(
+            file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path) for file in files
+        )
     assert not any(file.exists() for file in files)
     assert numbers(neighbour) == [0, 1]

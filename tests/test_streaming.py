@@ -12,6 +12,11 @@ from hireloom.streaming.replay import inbox_for, read_stream, replay
 from tests.support import assert_matches_sql, feed, in_any_order, sql_rows, tuples
 
 
+def delivered(spark, folder, rows):
+    feed(spark, *rows).write.mode("append").parquet(folder)
+    return read_stream(spark, folder, "raw_postings")
+
+
 def reversed_inbox(spark, data_dir, table):
     inbox = inbox_for(spark, data_dir, table, pieces=2)
     inbox.pieces.reverse()
@@ -53,8 +58,8 @@ def test_files_taken_a_few_at_a_time_give_the_same_warehouse(spark, awkward, dic
 def test_later_copies_emit_nothing_and_every_row_without_an_id_is_quarantined(spark, dictionaries, store, tmp_path):
     folder = str(tmp_path / "inbox")
     for piece in ([(5, "A"), (4, "A"), (6, None)], [(1, "A"), (7, "B"), (8, None)]):
-        feed(spark, *({"ingest_seq": seq, "posting_id": key} for seq, key in piece)).write.mode("append").parquet(folder)
-        ingest.stream_clean_postings(read_stream(spark, folder, "raw_postings"), store.location, dictionaries).awaitTermination()
+        stream = delivered(spark, folder, [{"ingest_seq": seq, "posting_id": key} for seq, key in piece])
+        ingest.stream_clean_postings(stream, store.location, dictionaries).awaitTermination()
     written = store.snapshot()
     assert in_any_order(written.read("cleaned_postings").select("posting_id", "ingest_seq")) == [("A", 4), ("B", 7)]
     assert in_any_order(written.read("quarantined_rows").select("ingest_seq")) == [(6,), (8,)]
@@ -64,8 +69,8 @@ def test_a_late_sighting_joins_two_spells(spark, store, tmp_path):
     folder, first, week = str(tmp_path / "inbox"), datetime(2025, 3, 2, 2, 30), timedelta(days=7)
 
     def spells_after(*moments):
-        feed(spark, *({"posting_id": "A", "scraped_at": moment} for moment in moments)).write.mode("append").parquet(folder)
-        listings.stream_listing_spells(read_stream(spark, folder, "raw_postings"), store.location).awaitTermination()
+        stream = delivered(spark, folder, [{"posting_id": "A", "scraped_at": moment} for moment in moments])
+        listings.stream_listing_spells(stream, store.location).awaitTermination()
         return sorted(tuples(listings.listing_spells(store.snapshot()).drop("posting_id")))
 
     third, apart = first + 2 * week, first + 3 * week + timedelta(microseconds=1)
@@ -78,13 +83,24 @@ def test_matches_are_found_whichever_side_comes_late(spark, awkward, store):
         reversed_inbox(spark, awkward, table) for table in ("raw_postings", "removal_requests")
     )
     requests.pieces.append(requests.pieces[0])
-    replay(lambda: listings.stream_removed_still_listed(feed_stream, request_stream, store.location), sightings, requests)
+    replay(
+        lambda: listings.stream_removed_still_listed(feed_stream, request_stream, store.location), sightings, requests
+    )
     assert sql_rows(awkward, listings_sql.REMOVED_STILL_LISTED)
     assert_matches_sql(store.snapshot().read("still_listed"), listings_sql.REMOVED_STILL_LISTED, awkward)
 
 
+def test_a_file_with_an_old_time_stamp_still_corrects_its_day(spark, store, tmp_path):
+    folder, row = tmp_path / "inbox", {"scraped_at": datetime(2020, 1, 1, 23, 59)}
+    monitors.stream_daily_quality(delivered(spark, str(folder), [row]), store.location).awaitTermination()
+    stream = delivered(spark, str(folder), [row])
+    for file in folder.iterdir():
+        os.utime(file, (1e9, 1e9))
+    monitors.stream_daily_quality(stream, store.location).awaitTermination()
+    assert tuples(store.snapshot().read("daily_quality")) == [(row["scraped_at"].date(), None, 2, 2, 2, 2)]
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, store, tmp_path):
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    (tmp_path / "inbox").mkdir()
-    monitors.stream_daily_quality(read_stream(spark, tmp_path / "inbox", "raw_postings"), store.location).awaitTermination()
+    monitors.stream_daily_quality(delivered(spark, str(tmp_path / "inbox"), []), store.location).awaitTermination()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before

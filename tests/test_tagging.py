@@ -64,7 +64,8 @@ def scanned_by_hand(text, terms):
 
 @BOTH_WAYS
 def test_examples(spark, dictionaries, max_compiled):
-    assert in_any_order(tagged(spark, [*EXAMPLES] * 2, dictionaries, max_compiled)) == in_any_order([*EXAMPLES.items()] * 2)
+    found = tagged(spark, [*EXAMPLES] * 2, dictionaries, max_compiled)
+    assert in_any_order(found) == in_any_order([*EXAMPLES.items()] * 2)
 
 
 @BOTH_WAYS
@@ -85,7 +86,10 @@ def test_dictionaries_on_either_side_of_the_limit(spark, dictionaries, size):
 
 @BOTH_WAYS
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(terms=st.sets(st.text("ab1 .+&^]\\é🚀", min_size=1, max_size=3), min_size=8, max_size=30), random=st.randoms(use_true_random=True))
+@given(
+    terms=st.sets(st.text("ab1 .+&^]\\é🚀", min_size=1, max_size=3), min_size=8, max_size=30),
+    random=st.randoms(use_true_random=True),
+)
 def test_any_literal_terms_match_as_a_plain_scan_would(spark, dictionaries, max_compiled, terms, random):
     texts = {"".join(random.choices([*sorted(terms), " ", "A", "_"], k=6)) for _ in range(60)}
     found = dict(tagged(spark, texts, with_terms(spark, dictionaries, terms), max_compiled))
