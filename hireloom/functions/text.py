@@ -30,9 +30,9 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """Whether the text is null, empty or only white space; never null itself."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+    return F.coalesce(~F.col(column).rlike(r"\P{IsWhite_Space}"), F.lit(True))
 
 
 def title_case(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ MISSING_MARKERS = (
 )
 
 # The largest file that one task parses in memory.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _QUOTED = r'(?:"[^"]*")*+'
@@ -78,13 +78,18 @@ def scan_files(
     return small.union(files.where(by_line).select("path", "uri", F.lit(None), F.lit(True)))
 
 
-def parse_files(scanned: DataFrame, keep: Keep = materialize, last_file_id: int = 0) -> CsvFeed:
+def parse_files(scanned: DataFrame, keep: Keep = materialize, last_file_id: Column | int = 0) -> CsvFeed:
     """Parse the result of ``scan_files``. Files that are not named by numbers get the ids after ``last_file_id``."""
-    files = _with_file_ids(scanned, last_file_id, keep)
+    files = scanned.withColumn("file_id", F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("long"))
+    all_numbered, large_paths = files.agg(
+        F.count("*") == F.count_distinct("file_id"), F.collect_list(F.when(F.col("by_line"), F.col("path")))
+    ).first()
+    if not all_numbered:
+        places = with_position(scanned.select("path").orderBy("path"), "file_id", keep)
+        files = scanned.join(keep(places.withColumn("file_id", F.col("file_id") + last_file_id)), "path")
     parsed = _parse_whole(files.where(~F.col("by_line")))
-    large = files.where("by_line")
-    if paths := [file.path for file in large.select("path").collect()]:
-        parsed = parsed.unionByName(_parse_by_line(large, paths, keep))
+    if large_paths:
+        parsed = parsed.unionByName(_parse_by_line(files.where("by_line"), large_paths, keep))
     parsed = keep(parsed)
     return CsvFeed(
         files=files.select("file_id", "path"),
@@ -119,14 +124,6 @@ def unpacked_feed(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _with_file_ids(files: DataFrame, last_file_id: int, keep: Keep) -> DataFrame:
-    named = files.withColumn("file_id", F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("long"))
-    if named.agg(F.count("*") == F.count_distinct("file_id")).first()[0]:
-        return named
-    places = with_position(files.select("path").orderBy("path"), "file_id", keep)
-    return files.join(places, "path").withColumn("file_id", F.col("file_id") + last_file_id)
-
-
 def _fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*),"), 1)

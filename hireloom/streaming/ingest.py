@@ -45,7 +45,7 @@ def stream_csv_load(
     """
 
     def load(change: Change, files: DataFrame) -> None:
-        last_file_id = change.read("load_log").agg(F.max("added_batch")).first()[0] or 0
+        last_file_id = change.read("load_log").agg(F.coalesce(F.max("added_batch"), F.lit(0))).scalar()
         with Scratch(files.sparkSession) as scratch:
             feed = parse_files(scratch.keep(files), scratch.keep, last_file_id)
             change.append("quarantined_records", feed.overlong)

@@ -46,14 +46,18 @@ def _latest(revisions: DataFrame) -> DataFrame:
 
 
 def stream_listing_spells(
-    feed: DataFrame, location: str, max_gap: timedelta = timedelta(days=7), interval: str | None = None
+    feed: DataFrame,
+    location: str,
+    max_gap: timedelta = timedelta(days=7),
+    max_revisions: int = 32,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each posting's spells current; a sighting more than ``max_gap`` after the last one starts a new spell.
 
     A late sighting may join two spells however old they are. A session window could allow that only by emitting
     every spell on every trigger, so the spells are their own state and just the sighted postings are rewritten.
     Sightings within one period of ``max_gap`` are always one spell, so they are aggregated first: the window sees a
-    row per period, however often an ad was seen.
+    row per period, however often an ad was seen. After ``max_revisions`` appends the outdated spells are shed.
     """
 
     def merge(change: Change, sightings: DataFrame) -> None:
@@ -65,9 +69,11 @@ def stream_listing_spells(
         )
         with Scratch(sightings.sparkSession) as scratch:
             fresh = scratch.keep(periods.drop("period"))
-            stored = _latest(change.read("spell_revisions").join(fresh, "posting_id", "left_semi"))
-            spells = merge_spells(stored.unionByName(fresh), max_gap)
-            change.append("spell_revisions", spells.withColumn("revision", F.lit(change.version)))
+            stored, write = change.read("spell_revisions"), change.replace
+            if len(change.folders("spell_revisions")) < max_revisions:
+                stored, write = stored.join(fresh, "posting_id", "left_semi"), change.append
+            spells = merge_spells(_latest(stored).unionByName(fresh), max_gap)
+            write("spell_revisions", spells.withColumn("revision", F.lit(change.version)))
 
     return write_to_store(
         feed.select("posting_id", "scraped_at").dropna(), location, "spells", merge, interval=interval

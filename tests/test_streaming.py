@@ -70,12 +70,14 @@ def test_a_late_sighting_joins_two_spells(spark, store, tmp_path):
 
     def spells_after(*moments):
         stream = delivered(spark, folder, [{"posting_id": "A", "scraped_at": moment} for moment in moments])
-        listings.stream_listing_spells(stream, store.location).awaitTermination()
+        listings.stream_listing_spells(stream, store.location, max_revisions=2).awaitTermination()
         return sorted(tuples(listings.listing_spells(store.snapshot()).drop("posting_id")))
 
     third, apart = first + 2 * week, first + 3 * week + timedelta(microseconds=1)
     assert spells_after(first, third, apart) == [(first, first, 1), (third, third, 1), (apart, apart, 1)]
     assert spells_after(first + week) == [(first, third, 3), (apart, apart, 1)]
+    assert spells_after(None) == [(first, third, 3), (apart, apart, 1)]
+    assert store.snapshot().read("spell_revisions").count() == 2
 
 
 def test_matches_are_found_whichever_side_comes_late(spark, awkward, store):
