@@ -2,15 +2,13 @@
 
 Spark's CSV source binds all files to one header, rewrites line breaks inside quotes, cannot tell a short record from
 an overlong one and cannot split a file whose fields span lines. So records and fields are cut with regular
-expressions instead. A small file is parsed where it is read, without a shuffle. A large or compressed one is read as
-lines, by as many tasks as it has splits, and its records are put together from the parity of the quotes before them.
+expressions instead. A small file is parsed where it is read; a large or compressed one is first cut into pieces.
 
 Files are ordered by ``file_id``: the number they are named by (``17.csv`` or ``file_id=17/...``) if all have one of
 their own, else their place in the order of paths.
 """
 
 import os
-import re
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -21,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from hireloom.functions.text import text_array
 from hireloom.operators.ordering import Keep, with_position, with_running_total
 from hireloom.schemas import FEED_COLUMNS
+from hireloom.sources.csv_splitting import split_files
 from hireloom.sources.files import Files
 from hireloom.sources.scratch import materialize, new_folder
 from hireloom.sources.store import TableStore
@@ -36,9 +35,10 @@ MISSING_MARKERS = (
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
-_QUOTED = r'(?:"[^"]*")*+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]+|\r(?!\n))*+"
+_FIELD = r'(?:"[^"]*")*+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# A field and its comma. The group is what stands between the quotes or, without any, before the comma.
+_FIELD_TEXT = r'"?+((?<=")(?:[^"]+|"")*+(?=",)|[^,]*)"?,'
 _FILE_NUMBER = r"/(?:file_id=(?=[^/]*/[^/]*$)|(?=[^/]*$))(-?\d+)(?:[./]|$)"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -70,27 +70,27 @@ def read_feed_csv(
 def scan_files(
     reader: DataFrameReader | DataStreamReader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per file, as a table or a stream. Files to be read ``by_line`` come without their ``content``."""
+    """One row per file, as a table or a stream. A file that ``is_large`` comes without its ``content``."""
     listed = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(str(folder))
     files = listed.withColumn("uri", F.col("_metadata.file_path"))
-    by_line = (F.col("length") > whole_file_bytes) | F.col("path").rlike(r"\.(gz|bz2)$")
-    small = files.where(~by_line).select("path", "uri", F.col("content").cast("string"), F.lit(False).alias("by_line"))
-    return small.union(files.where(by_line).select("path", "uri", F.lit(None), F.lit(True)))
+    is_large = (F.col("length") > whole_file_bytes) | F.col("path").rlike(r"\.(gz|bz2)$")
+    small = files.where(~is_large).select("path", "uri", F.col("content").cast("string"), F.lit(False))
+    large = files.where(is_large).select("path", "uri", F.lit(None), F.lit(True))
+    return small.union(large).toDF("path", "uri", "content", "is_large")
 
 
 def parse_files(scanned: DataFrame, keep: Keep = materialize, last_file_id: Column | int = 0) -> CsvFeed:
     """Parse the result of ``scan_files``. Files that are not named by numbers get the ids after ``last_file_id``."""
     files = scanned.withColumn("file_id", F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("long"))
     all_numbered, large_paths = files.agg(
-        F.count("*") == F.count_distinct("file_id"), F.collect_list(F.when(F.col("by_line"), F.col("path")))
+        F.count("*") == F.count_distinct("file_id"), F.collect_list(F.when(F.col("is_large"), F.col("path")))
     ).first()
     if not all_numbered:
         places = with_position(scanned.select("path").orderBy("path"), "file_id", keep)
         files = scanned.join(keep(places.withColumn("file_id", F.col("file_id") + last_file_id)), "path")
-    parsed = _parse_whole(files.where(~F.col("by_line")))
+    parsed = keep(_parse(files.where(~F.col("is_large")), "file_id"))
     if large_paths:
-        parsed = parsed.unionByName(_parse_by_line(files.where("by_line"), large_paths, keep))
-    parsed = keep(parsed)
+        parsed = parsed.unionByName(_parse_pieces(split_files(files.where("is_large"), large_paths, keep), keep))
     return CsvFeed(
         files=files.select("file_id", "path"),
         records=parsed.where(F.col("record").isNull()).drop("record"),
@@ -125,75 +125,51 @@ def unpacked_feed(spark: SparkSession, data_dir: str) -> str:
 
 
 def _fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*),"), 1)
+    """The fields of a record without their outer quotes; inner ones are still doubled."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_TEXT), 1)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def _layout(header: Column) -> dict[str, Column]:
-    """A file's number of fields, and the place of each feed column among them, from 0."""
-    names = F.transform(header, _unquoted)
-    places = F.transform(text_array(FEED_COLUMNS), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return {"width": F.size(header), "places": places}
-
-
-def _bound(records: DataFrame) -> DataFrame:
-    """Name the ``fields`` of each record. Only an overlong one keeps its text, as ``record``."""
-    picked = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquoted)
-    values = F.transform(picked, lambda value: F.when(~F.array_contains(text_array(MISSING_MARKERS), value), value))
-    overlong = F.when(F.size("fields") > F.col("width"), F.array_join("fields", ","))
-    columns = (f"values[{index}] AS {name}" for index, name in enumerate(FEED_COLUMNS))
-    listed = records.select(
-        "file_id", F.col("record_no").cast("long"), values.alias("values"), overlong.alias("record")
-    )
-    return listed.selectExpr("file_id", "record_no", *columns, "record")
-
-
-def _parse_whole(files: DataFrame) -> DataFrame:
+def _parse(texts: DataFrame, *keys: str) -> DataFrame:
+    """The records of each ``content``, numbered from 1. An overlong one also keeps its text, as ``record``."""
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
-    split = files.select("file_id", F.transform(records, _fields).alias("records"))
     body = F.filter("records", lambda _, index: index > 0)
-    fitting = F.filter(body, lambda fields: F.size(fields) <= F.col("width"))
-    overlong = F.filter(body, lambda fields: F.size(fields) > F.col("width"))
-    rows = split.withColumns(_layout(F.get("records", 0))).select(
-        "file_id", "width", "places", F.posexplode(F.concat(fitting, overlong)).alias("index", "fields")
+    cut = F.transform(body, lambda record: F.struct(record.alias("record"), _fields(record).alias("fields")))
+    places = F.transform(text_array(FEED_COLUMNS), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    layouts = (
+        texts.select(*keys, records.alias("records"))
+        .select(*keys, _fields(F.get("records", 0)).alias("header"), cut.alias("cut"))
+        .select(*keys, F.size("header").alias("width"), places.alias("places"), "cut")
     )
-    return _bound(rows.withColumn("record_no", F.col("index") + 1))
 
+    def fits(row: Column) -> Column:
+        return F.size(row["fields"]) <= F.col("width")
 
-def _parse_by_line(files: DataFrame, paths: list[str], keep: Keep) -> DataFrame:
-    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-    scan = files.sparkSession.read.text(literal_paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    lines = keep(scan.join(files.select("uri", "file_id"), "uri").drop("uri"))
-
-    def count_through_file(rows: DataFrame, name: str, value: Column) -> DataFrame:
-        return with_running_total(rows, name, value.cast("long"), ["file_id"], "split", "line")
-
-    lines = count_through_file(lines, "quotes_so_far", F.col("quotes"))
-    lines = count_through_file(lines, "index", (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    joined = lines.groupBy("file_id", "index").agg(
-        pieces[0]["split"].alias("split"),
-        pieces[0]["line"].alias("line"),
-        F.regexp_replace(F.array_join(pieces["value"], "\n"), r"\r\z", "").alias("text"),
+    def value(field: Column) -> Column:
+        return F.when(~F.array_contains(text_array(MISSING_MARKERS), field), F.replace(field, F.lit('""'), F.lit('"')))
+
+    # With the overlong records moved to the end, the others' places are their numbers.
+    ordered = F.concat(F.filter("cut", fits), F.filter("cut", lambda row: ~fits(row)))
+    rows = layouts.select(*keys, "width", "places", F.posexplode(ordered).alias("index", "row")).select(
+        *keys,
+        (F.col("index") + 1).cast("long").alias("record_no"),
+        F.transform(F.transform("places", lambda place: F.get("row.fields", place)), value).alias("values"),
+        F.when(~fits(F.col("row")), F.col("row.record")).alias("record"),
     )
-    records = keep(joined.where(F.col("text") != "").withColumn("fields", _fields(F.col("text"))).drop("text"))
-    headers = records.groupBy("file_id").agg(F.min("index").alias("top"), F.min_by("fields", "index").alias("header"))
-    layouts = keep(headers.withColumns(_layout(F.col("header"))).drop("header"))
-    body = records.join(layouts, "file_id").where(F.col("index") > F.col("top"))
-    return _bound(count_through_file(body, "record_no", F.size("fields") <= F.col("width")))
+    columns = (f"values[{index}] AS {name}" for index, name in enumerate(FEED_COLUMNS))
+    return rows.selectExpr(*keys, "record_no", *columns, "record")
+
+
+def _parse_pieces(pieces: DataFrame, keep: Keep) -> DataFrame:
+    """Parse the pieces of large files and number their records on through each file."""
+    piece = ["file_id", "split", "piece"]
+    parsed = keep(_parse(pieces, *piece))
+    sizes = parsed.groupBy(*piece).agg(F.count_if(F.col("record").isNull()).alias("size"))
+    totals = with_running_total(sizes, "through", F.col("size"), ["file_id"], "split", "piece")
+    offsets = keep(totals.select(*piece, (F.col("through") - F.col("size")).alias("before")))
+    numbered = parsed.join(offsets, piece).withColumn("record_no", F.col("record_no") + F.col("before"))
+    return numbered.drop("split", "piece", "before")
 
 
 def run_read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,95 @@
+"""Cutting large CSV files into small ones, in parallel and without shuffling their text.
+
+A line break ends a record only outside quotes, so a task cannot tell from its own split where records begin. A first
+pass counts the quotes in each split, which settles whether the next one starts inside a field. A second pass gathers
+each split's lines into pieces of whole records. Only the records that straddle two splits travel, to be mended.
+"""
+
+import re
+from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hireloom.operators.ordering import Keep
+from hireloom.session import session_defaults
+
+PIECE_CHARACTERS = 1 << 20
+
+# ``opening`` is the first record that is not an empty line. A ``torn`` piece is part of one record.
+_PIECE = "uri string, split long, piece long, text string, opening string, torn boolean, continues boolean"
+
+
+def split_files(files: DataFrame, paths: list[str], keep: Keep) -> DataFrame:
+    """The ``content`` of files (``uri``, ``file_id``) in pieces that each begin with the header."""
+    spark = files.sparkSession
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+    # Both passes must see the same splits, even if the cluster gains or loses executors in between.
+    with session_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        pieces = keep(lines.mapInPandas(_gatherer(_starts_quoted(lines)), _PIECE))
+    whole = pieces.where("not torn").drop("torn", "continues").unionByName(_mended(pieces.where("torn")))
+
+    place = F.struct("split", "piece")
+    openings = whole.where(F.col("opening").isNotNull()).groupBy("uri")
+    headers = openings.agg(F.min(place).alias("top"), F.min_by("opening", place).alias("header"))
+    content = F.concat_ws("\n", F.when(place > F.col("top"), F.col("header")), "text", F.lit(""))
+    labelled = whole.join(keep(headers.join(files.select("uri", "file_id"), "uri")), "uri")
+    return labelled.select("file_id", "split", "piece", content.alias("content"))
+
+
+def _starts_quoted(lines: DataFrame) -> dict[tuple[str, int], bool]:
+    """Whether each split begins inside quotes. This is one flag per input split, less than Spark's own plan holds."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    splits = lines.groupBy("uri", "split").agg(F.sum(quotes).alias("quotes"))
+    before = F.sum("quotes").over(Window.partitionBy("uri").orderBy("split")) - F.col("quotes")
+    return {(uri, split): odd for uri, split, odd in splits.select("uri", "split", before % 2 == 1).collect()}
+
+
+def _gatherer(starts_quoted: Mapping[tuple[str, int], bool]) -> Callable:
+    """The task function that turns lines into pieces. Being self-contained, it needs no library on executors."""
+
+    def records(lines: Iterator[tuple], quoted: bool) -> Iterator[tuple[str, bool, bool]]:
+        held, continues = [], quoted
+        for *_, line in lines:
+            held.append(line)
+            quoted ^= line.count('"') % 2 == 1
+            if not quoted:
+                yield "\n".join(held), continues, continues
+                held, continues = [], False
+        if held:
+            yield "\n".join(held), True, continues
+
+    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        characters = 0
+
+        def piece_of(record: tuple[str, bool, bool]) -> tuple[int, bool, bool]:
+            nonlocal characters
+            characters += len(record[0]) + 1
+            return characters // PIECE_CHARACTERS, *record[1:]
+
+        rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
+        for split, lines in groupby(rows, key=lambda row: row[:2]):
+            for number, ((_, *tear), members) in enumerate(groupby(records(lines, starts_quoted[split]), piece_of)):
+                texts = [text for text, *_ in members]
+                opening = next((text for text in texts if text not in ("", "\r")), None)
+                yield pd.DataFrame([(*split, number, "\n".join(texts), opening, *tear)])
+
+    return gather
+
+
+def _mended(torn: DataFrame) -> DataFrame:
+    """Join the parts of each record that straddles splits. There are at most two parts per split."""
+    record = F.count_if(~F.col("continues")).over(Window.partitionBy("uri").orderBy("split", "piece"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "piece", "text")))
+    text = F.array_join(parts["text"], "\n")
+    return (
+        torn.withColumn("record", record)
+        .groupBy("uri", "record")
+        .agg(parts[0]["split"].alias("split"), parts[0]["piece"].alias("piece"), text.alias("text"))
+        .select("uri", "split", "piece", "text", F.col("text").alias("opening"))
+    )

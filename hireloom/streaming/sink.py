@@ -4,14 +4,13 @@ None of the streams has a watermark: a copy or a late row must count however lon
 for good, in RocksDB, and holds keys and totals rather than text.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.session import is_local
+from hireloom.session import is_local, session_defaults
 from hireloom.sources.store import Change, TableStore
 
 # What a stream starts with unless the session says otherwise.
@@ -51,7 +50,7 @@ def write_to_store(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_once).outputMode(output_mode).trigger(**trigger)
-    with _defaults(stream.sparkSession):
+    with session_defaults(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", f"{location}/_checkpoints/{name}").start()
 
 
@@ -66,19 +65,11 @@ def newly_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return seen.where("_new").drop("_new")
 
 
-@contextmanager
-def _defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     # The file source looks up each new file in a task of its own unless the number of such tasks is limited.
     settings = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default number of them would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = cores
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return settings

@@ -25,7 +25,7 @@ def parsed_by_python(files):
     return in_any_order(records), sorted(overlong)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 1000, 0], ids=["whole", "mixed", "by_line"])
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 1000, 0], ids=["whole", "mixed", "in_pieces"])
 def test_records_equal_those_of_the_csv_module(spark, tmp_path, whole_file_bytes):
     lines = 'line, ""quoted""\r\n\n'
     spanning = "".join(f'J{n},T,,,"{lines * (n * 37 % 400)}",,,last\r\n' for n in range(12))
