@@ -74,11 +74,13 @@ def strict_load(store: TableStore, csv_folder: str, dictionaries: Dictionaries)
 def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from the archived CSV files and return its postings."""
     store = TableStore(spark, new_folder(spark, "warehouse"))
-    loaded = full_load(store, unpacked_feed(spark, data_dir), Dictionaries.read(spark, data_dir))
+    with unpacked_feed(spark, data_dir) as folder:
+        loaded = full_load(store, folder, Dictionaries.read(spark, data_dir))
     return stored_postings(loaded).drop("inserted_batch")
 
 
 def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV files into a new warehouse under its constraints and return each file's outcome."""
     store = TableStore(spark, new_folder(spark, "warehouse"))
-    return strict_load(store, unpacked_feed(spark, data_dir), Dictionaries.read(spark, data_dir))
+    with unpacked_feed(spark, data_dir) as folder:
+        return strict_load(store, folder, Dictionaries.read(spark, data_dir))

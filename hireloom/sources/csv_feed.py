@@ -9,6 +9,8 @@ their own, else their place in the order of paths.
 """
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -21,7 +23,7 @@ from hireloom.operators.ordering import Keep, with_position, with_running_total
 from hireloom.schemas import FEED_COLUMNS
 from hireloom.sources.csv_splitting import split_files
 from hireloom.sources.files import Files
-from hireloom.sources.scratch import materialize, new_folder
+from hireloom.sources.scratch import Scratch, materialize, new_folder
 from hireloom.sources.store import TableStore
 from hireloom.sources.tables import read_table
 
@@ -117,11 +119,13 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     archive.select("file_id", F.col("content").cast("binary")).foreach(write)
 
 
-def unpacked_feed(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the CSV files archived in the table ``feed_files``."""
-    folder = new_folder(spark, "feed")
-    unpack_files(read_table(spark, data_dir, "feed_files"), folder)
-    return folder
+@contextmanager
+def unpacked_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder that holds the CSV files archived in the table ``feed_files``, for the length of a block."""
+    with Scratch(spark) as scratch:
+        folder = scratch.new_path()
+        unpack_files(read_table(spark, data_dir, "feed_files"), folder)
+        yield folder
 
 
 def _fields(record: Column) -> Column:
@@ -174,8 +178,7 @@ def _parse_pieces(pieces: DataFrame, keep: Keep) -> DataFrame:
 
 def run_read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived CSV files. Overlong ones go to a quarantine table."""
-    feed = read_feed_csv(spark, unpacked_feed(spark, data_dir))
-    change = TableStore(spark, new_folder(spark, "quarantine")).begin()
-    change.append("quarantined_records", feed.overlong)
-    change.commit()
+    with unpacked_feed(spark, data_dir) as folder:
+        feed = read_feed_csv(spark, folder)
+    TableStore(spark, new_folder(spark, "quarantine")).publish({"quarantined_records": feed.overlong})
     return feed.records

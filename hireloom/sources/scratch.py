@@ -44,9 +44,13 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
+    def new_path(self) -> str:
+        """An unused path in this space."""
+        return f"{self._folder.path}/{uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them read back."""
-        path = f"{self._folder.path}/{uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

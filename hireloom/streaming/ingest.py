@@ -13,6 +13,7 @@ from hireloom.schemas import COUNTERS
 from hireloom.sources.csv_feed import parse_files, scan_files, unpack_files
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
+from hireloom.sources.tables import read_table
 from hireloom.streaming.replay import file_watcher, inbox_for, replay, replay_feed
 from hireloom.streaming.sink import newly_seen, write_to_store
 from hireloom.warehouse import init_warehouse
@@ -96,8 +97,10 @@ def stream_clean_postings(
 
 def run_stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived CSV files into a new warehouse and return what each file did."""
-    inbox, location = inbox_for(spark, data_dir, "feed_files", unpack_files), new_folder(spark, "warehouse")
-    replay(lambda: stream_csv_load(spark, inbox.folder, location, Dictionaries.read(spark, data_dir)), inbox)
+    location, dictionaries = new_folder(spark, "warehouse"), Dictionaries.read(spark, data_dir)
+    with Scratch(spark) as scratch:
+        inbox = inbox_for(read_table(spark, data_dir, "feed_files"), scratch.new_path(), unpack_files)
+        replay(lambda: stream_csv_load(spark, inbox.folder, location, dictionaries), inbox)
     return loaded_files(TableStore(spark, location).snapshot())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hireloom.schemas import LONG, TEXT, TIME, schema
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
+from hireloom.sources.tables import read_table
 from hireloom.streaming.replay import inbox_for, read_stream, replay, replay_feed
 from hireloom.streaming.sink import write_to_store
 
@@ -132,8 +133,9 @@ def run_stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_removed_still_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed and the removal requests and return their matches."""
-    inboxes = {table: inbox_for(spark, data_dir, table) for table in ("raw_postings", "removal_requests")}
-    feed, requests = (read_stream(spark, inbox.folder, table) for table, inbox in inboxes.items())
-    location = new_folder(spark, "still-listed")
-    replay(lambda: stream_removed_still_listed(feed, requests, location), *inboxes.values())
+    location, tables = new_folder(spark, "still-listed"), ("raw_postings", "removal_requests")
+    with Scratch(spark) as scratch:
+        inboxes = {table: inbox_for(read_table(spark, data_dir, table), scratch.new_path()) for table in tables}
+        feed, requests = (read_stream(spark, inbox.folder, table) for table, inbox in inboxes.items())
+        replay(lambda: stream_removed_still_listed(feed, requests, location), *inboxes.values())
     return TableStore(spark, location).snapshot().read("still_listed")

@@ -46,18 +46,12 @@ class Inbox:
 
 
 def inbox_for(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    deliver: Callable[[DataFrame, str], None] = _append_parquet,
-    pieces: int = PIECES,
+    rows: DataFrame, folder: str, deliver: Callable[[DataFrame, str], None] = _append_parquet, pieces: int = PIECES
 ) -> Inbox:
-    """A new, empty inbox for a stored table, which is cut into ascending ranges of its first column."""
-    rows = read_table(spark, data_dir, table)
+    """Make ``folder`` the inbox of a stored table, which is cut into ascending ranges of its first column."""
     key = F.col(rows.columns[0])
     reached = [F.lit(False), *(key <= cut for cut in quantile_cuts(rows, rows.columns[0], pieces)), F.lit(True)]
-    folder = new_folder(spark, "inbox")
-    Files(spark, folder).make_folder(folder)
+    Files(rows.sparkSession, folder).make_folder(folder)
     return Inbox(folder, [spread(rows.where(now & ~before)) for before, now in pairwise(reached)], deliver)
 
 
@@ -75,7 +69,9 @@ def replay(start: Callable[[], StreamingQuery], *inboxes: Inbox) -> None:
 
 def replay_feed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *settings) -> Snapshot:
     """Replay ``raw_postings`` through ``job(feed, location, *settings)`` into a new store and return its tables."""
-    inbox, location = inbox_for(spark, data_dir, "raw_postings"), new_folder(spark, job.__name__)
-    feed = read_stream(spark, inbox.folder, "raw_postings")
-    replay(lambda: job(feed, location, *settings), inbox)
+    location = new_folder(spark, job.__name__)
+    with Scratch(spark) as scratch:
+        inbox = inbox_for(read_table(spark, data_dir, "raw_postings"), scratch.new_path())
+        feed = read_stream(spark, inbox.folder, "raw_postings")
+        replay(lambda: job(feed, location, *settings), inbox)
     return TableStore(spark, location).snapshot()

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any conversion of the zoneless timestamps.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # A file system that, like HDFS or an object store, can be reached through Hadoop only.
+        "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": tmp_path_factory.mktemp("remote").as_uri(),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,7 @@
 """The operators that split large groups, and the plans that keep scans and shuffles small."""
 
 import re
+from dataclasses import replace
 from itertools import accumulate
 from random import Random
 
@@ -14,13 +15,20 @@ from hireloom.operators.skew import hot_groups
 from hireloom.operators.skill_sets import skill_set_totals
 from hireloom.plans import mart
 from hireloom.plans.publishing import analysis_reports
-from hireloom.reports import employers, employers_sql, pay, trends
+from hireloom.reports import employers, employers_sql, kpis, pay, trends
+from hireloom.schemas import WAREHOUSE
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table, read_table
 from hireloom.warehouse import Warehouse
-from tests.support import assert_matches_sql, spark_settings, tuples
+from tests.support import assert_matches_sql, market, spark_settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
 
 
@@ -67,6 +75,28 @@ def test_reports_on_shared_totals_do_not_shuffle_by_posting_again(spark, sample,
             assert not re.search(r"hashpartitioning\(.*posting_id", plan_of(report))
 
 
+@pytest.mark.parametrize("report", [kpis.posting_model, pay.salary_outliers])
+def test_a_join_on_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, plan_of, report):
+    def mostly(hot, others):
+        return F.when(F.col("id") % 3 == 0, hot).otherwise(others)
+
+    columns = {
+        "posting_id": F.md5(F.col("id").cast("string")),
+        "company_id": mostly(1, F.col("id") % 500),
+        "location_clean": mostly("Pune", (F.col("id") % 500).cast("string")),
+        "salary_max_lpa": F.when(F.col("id") == 0, 99).otherwise(5),
+    }
+    warehouse = replace(
+        market(spark, {"skills": ["SQL"]}),
+        postings=spark.range(12_000, numPartitions=8).withColumns(columns).to(WAREHOUSE["postings"]),
+        companies=spark.range(500).selectExpr("id AS company_id", "string(id) AS company_name"),
+    )
+    with spark_settings(spark, NO_BROADCASTS | SMALL_SKEW):
+        result = report(warehouse)
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_components_of_long_paths_and_a_hub(spark):
     shuffled = Random(5).sample(range(100, 160), 60)
     edges = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:], strict=False))

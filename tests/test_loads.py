@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hireloom.operators.integrity import check_integrity
-from hireloom.plans import export, history, history_sql, mart, publishing
+from hireloom.plans import csv_load_sql, export, history, history_sql, mart, publishing
 from hireloom.plans.csv_load import full_load, strict_load
 from hireloom.plans.load import load_feed, stored_postings
 from hireloom.plans.upkeep import cascade_delete, retag_stored_postings
 from hireloom.schemas import WAREHOUSE
+from hireloom.sources.csv_feed import unpack_files
 from hireloom.sources.database import Database
 from hireloom.sources.store import TableStore
 from hireloom.sources.tables import read_table
@@ -86,6 +87,12 @@ def test_a_failed_rebuild_raises_its_own_error_and_keeps_the_old_warehouse(spark
     assert contents(Warehouse.of(store.snapshot())) == contents(Warehouse.of(before))
 
 
+def test_files_and_warehouse_may_live_on_any_hadoop_file_system(spark, awkward, dictionaries):
+    unpack_files(read_table(spark, awkward, "feed_files"), "viewfs://cluster/data/feed")
+    loaded = full_load(TableStore(spark, "viewfs://cluster/data/store"), "viewfs://cluster/data/feed", dictionaries)
+    assert_matches_sql(stored_postings(loaded).drop("inserted_batch"), csv_load_sql.POSTINGS_FROM_FILES, awkward)
+
+
 def test_a_rejected_file_leaves_nothing_behind(store, dictionaries, tmp_path):
     files = (
         "A,Analyst,Ghost,1000,Looker\nB,,Ghost,,",

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hireloom.sources.scratch import Scratch
 from hireloom.sources.store import Change
+from hireloom.sources.tables import read_table
 from hireloom.streaming import ingest, ingest_sql, listings, listings_sql, monitors, monitors_sql
 from hireloom.streaming.replay import inbox_for, read_stream, replay
 from tests.support import assert_matches_sql, feed, in_any_order, sql_rows, tuples
@@ -18,7 +20,7 @@ def delivered(spark, folder, rows):
 
 
 def reversed_inbox(spark, data_dir, table):
-    inbox = inbox_for(spark, data_dir, table, pieces=2)
+    inbox = inbox_for(read_table(spark, data_dir, table), Scratch(spark).new_path(), pieces=2)
     inbox.pieces.reverse()
     return inbox, read_stream(spark, inbox.folder, table)
 
