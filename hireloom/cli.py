@@ -4,8 +4,9 @@ import argparse
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from hireloom.analyses import ANALYSES, purpose, run_analysis
 from hireloom.dictionaries import STARTER_SKILLS, Dictionaries
 from hireloom.operators.integrity import check_integrity
 from hireloom.operators.validation import validate_feed
@@ -30,6 +31,11 @@ ARGUMENTS = {
     "requests": {"help": "Parquet table with the columns posting_id and skill_id"},
     "statement": {"help": "Spark SQL over the five tables and posting_model"},
     "url": {"help": "JDBC address of the database"},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of those listed below"},
+    "--warehouse": {"help": "location of the warehouse"},
+    "--feed": {"help": "Parquet table of raw postings"},
+    "--profiles": {"help": "Parquet table of job seekers' profiles"},
+    "--output": {"help": "location to write the result to; by default it is printed"},
     "--user": {"help": f"database user, whose password is read from {PASSWORD_VARIABLE}"},
     "--adopt": {"metavar": "FOLDER", "help": "start from the five Parquet tables in this folder"},
     "--mode": {
@@ -96,6 +102,31 @@ def dashboard(spark: SparkSession, args: Args) -> None:
     _list_folders(publishing.refresh_dashboard(_warehouse(spark, args), args.output, args.held))
 
 
+def analyze(spark: SparkSession, args: Args) -> None:
+    """Run one analysis on the warehouse, a feed or job seekers' profiles."""
+
+    def table(option: str) -> DataFrame:
+        return spark.read.parquet(_required(args, option))
+
+    result = run_analysis(
+        args.analysis,
+        warehouse=lambda: _warehouse(spark, args),
+        companies=lambda: _warehouse(spark, args).companies,
+        links=lambda: _warehouse(spark, args).posting_skills,
+        raw=lambda: table("feed"),
+        profiles=lambda: table("profiles"),
+        dictionaries=lambda: _dictionaries(spark, args),
+        spellings=lambda: _dictionaries(spark, args).location_spellings,
+        held=lambda: args.held,
+    )
+    if not args.output:
+        result.show(args.rows, truncate=False)
+        return
+    change = TableStore(spark, args.output).begin()
+    change.replace(args.analysis, result)
+    _list_folders(change.commit())
+
+
 def sql(spark: SparkSession, args: Args) -> None:
     """Print the result of an ad-hoc query."""
     publishing.register_views(_warehouse(spark, args))
@@ -114,7 +145,7 @@ def publish(spark: SparkSession, args: Args) -> None:
 
 
 def check(spark: SparkSession, args: Args) -> None:
-    """Check the warehouse's keys and references, and fail if any is broken."""
+    """Check the warehouse's keys and links, and fail if any is broken."""
     broken = check_integrity(_warehouse(spark, args)).where("violations > 0").collect()
     if broken:
         raise SystemExit("\n".join(f"{table}.{column}: {n} rows break {rule}" for table, column, rule, n in broken))
@@ -145,6 +176,7 @@ COMMANDS = {
     summary: "csv_folder --held --dictionaries",
     reports: "warehouse output --held",
     dashboard: "warehouse output --held",
+    analyze: "analysis --warehouse --feed --profiles --dictionaries --held --output",
     sql: "warehouse statement",
     export_csv: "warehouse output",
     publish: "warehouse url --user",
@@ -165,6 +197,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         own.add_argument("--rows", type=int, default=100, help="how many rows to print")
         for name in arguments.split():
             own.add_argument(name, **ARGUMENTS[name])
+        if command is analyze:
+            own.formatter_class = argparse.RawDescriptionHelpFormatter
+            own.epilog = "\n".join(f"{name}\n    {purpose(name)}" for name in ANALYSES)
     args = parser.parse_args(argv)
     args.command(SparkSession.getActiveSession() or build_session(), args)
 
@@ -174,7 +209,13 @@ def _dictionaries(spark: SparkSession, args: Args) -> Dictionaries:
 
 
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
-    return Warehouse.of(TableStore(spark, args.warehouse).snapshot())
+    return Warehouse.of(TableStore(spark, _required(args, "warehouse")).snapshot())
+
+
+def _required(args: Args, option: str) -> str:
+    if not getattr(args, option):
+        raise SystemExit(f"This needs --{option}.")
+    return getattr(args, option)
 
 
 def _list_folders(written: Snapshot) -> None:

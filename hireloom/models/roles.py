@@ -1,6 +1,6 @@
 """Standard roles and seniority levels for free-form job titles.
 
-A title such as ``Sr. MIS Executive II (Contract)`` is a level, a core and extras. The standard roles are not a fixed
+A title such as ``Sr. MIS Executive II (Hybrid)`` is a level, a core and extras. The standard roles are not a fixed
 list: they are the cores that many postings use. A rarer core takes the longest standard role that it contains or,
 failing that, the one whose skills are most like its own.
 """

@@ -43,7 +43,7 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
     tables = warehouse.tables()
     cells = []
     for number, constraint in enumerate(CONSTRAINTS):
-        cell = (F.lit(number), _value(constraint.columns))
+        cell = (F.lit(number), _value(constraint))
         cells.append(tables[constraint.table].select(*cell, F.lit(1), F.lit(False)))
         if constraint.parent:
             cells.append(tables[constraint.parent].select(*cell, F.lit(0), F.lit(True)))
@@ -69,10 +69,11 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
     return counted.select("table_name", "column_name", "rule", F.coalesce("violations", F.lit(0)).alias("violations"))
 
 
-def _value(columns: tuple[str, ...]) -> Column:
+def _value(constraint: Constraint) -> Column:
     """A key as one text, null if any part is. Only a first part is free text, so the separator is unambiguous."""
-    parts = [F.col(name).cast("string") for name in columns]
-    return reduce(lambda left, right: F.concat(left, F.lit(","), right), parts)
+    parts = [F.col(name).cast("string") for name in constraint.columns]
+    key = reduce(lambda left, right: F.concat(left, F.lit(","), right), parts)
+    return F.when(key.isNotNull(), "") if constraint.rules == ("not_null",) else key
 
 
 def run_stored_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tests.support import dictionary_tables, sample_dir, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any conversion of the zoneless timestamps.
         "spark.sql.session.timeZone": "America/New_York",

@@ -1,7 +1,10 @@
 """Every job whose result SQL can state, compared with that SQL on realistic, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from hireloom.concurrency import run_together
 from hireloom.models import stacks, stacks_sql
 from hireloom.operators import (
     audit,
@@ -159,9 +162,13 @@ UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 
 
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_result_equals_sql(spark, data_dir, job, capsys):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, SQL[job], data_dir, ordered=job in ORDERED)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+def test_result_equals_sql(spark, sample, awkward, empty, job, capsys):
+    def compare(data_dir):
+        result = job(spark.newSession(), data_dir)
+        assert_matches_sql(result, SQL[job], data_dir, ordered=job in ORDERED)
+        result.explain()
+
+    run_together(spark, [partial(compare, data_dir) for data_dir in (sample, awkward, empty)])
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 3
+    assert not [step for step in UNWANTED_STEPS if step in plans]

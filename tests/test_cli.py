@@ -1,7 +1,11 @@
 """The command line, from files to answers."""
 
+import inspect
+from unittest.mock import Mock
+
 import pytest
 
+from hireloom.analyses import ANALYSES
 from hireloom.cli import main
 from hireloom.sources.database import Database
 from tests.support import write_tables
@@ -43,6 +47,26 @@ def test_a_warehouse_from_load_to_export(spark, run, inbox, tmp_path):
     assert database.read_table(spark, "postings").count() == 1
 
 
+def test_analyses_open_only_the_inputs_they_need(spark, run, awkward, tmp_path):
+    run("init", tmp_path / "warehouse", "--adopt", awkward)
+    assert "|Alreadyhave|" not in run("analyze", "skill_gap", "--warehouse", tmp_path / "warehouse", "--held")
+    printed = run("analyze", "audit_batches", "--feed", f"{awkward}/raw_postings.parquet", "--output", tmp_path / "out")
+    assert spark.read.parquet(printed.split()[-1]).count() == 3
+    with pytest.raises(SystemExit, match="needs --profiles"):
+        run("analyze", "profile_job_matches", "--warehouse", tmp_path / "warehouse")
+
+
+def test_every_analysis_can_be_given_its_inputs(run, monkeypatch):
+    def check_inputs(name, **inputs):
+        parameters = inspect.signature(ANALYSES[name]).parameters.values()
+        assert {parameter.name for parameter in parameters if parameter.default is parameter.empty} <= inputs.keys()
+        return Mock()
+
+    monkeypatch.setattr("hireloom.cli.run_analysis", check_inputs)
+    for name in ANALYSES:
+        run("analyze", name)
+
+
 def test_check_fails_on_a_broken_warehouse(run, tmp_path):
     run("init", tmp_path / "warehouse", "--adopt", write_tables(tmp_path / "tables", postings=[{"posting_id": "J1"}]))
     with pytest.raises(SystemExit, match="postings.title: 1 rows break not_null"):
