@@ -11,7 +11,7 @@ from hireloom.functions.salaries import salary_band, salary_figures
 from hireloom.functions.text import squeeze, strip, title_case
 from hireloom.operators.dedup import dedup_keep_first
 from hireloom.operators.tagging import tag_skills
-from hireloom.sources.tables import read_table
+from hireloom.sources.tables import broadcast_if_small, read_table
 
 UNKNOWN_LOCATION = "Unknown"
 
@@ -36,7 +36,8 @@ def location_spelling(column: str = "location") -> Column:
 def look_up_locations(rows: DataFrame, spellings: DataFrame, column: str = "location") -> DataFrame:
     """Add ``known_location``: the dictionary's name for the location, or null if it lacks the spelling."""
     known = spellings.select(F.col("spelling").alias("_spelling"), F.col("location_clean").alias("known_location"))
-    return rows.join(known, location_spelling(column) == F.col("_spelling"), "left").drop("_spelling")
+    spelled_alike = location_spelling(column) == F.col("_spelling")
+    return rows.join(broadcast_if_small(known), spelled_alike, "left").drop("_spelling")
 
 
 def clean_locations(rows: DataFrame, spellings: DataFrame, column: str = "location") -> DataFrame:

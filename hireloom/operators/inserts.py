@@ -14,11 +14,11 @@ from hireloom.functions.dates import wall_clock
 from hireloom.functions.salaries import storable_band
 from hireloom.operators.dedup import dedup_keep_first
 from hireloom.operators.ordering import Keep, with_position
-from hireloom.operators.skill_sets import with_skill_name
 from hireloom.operators.tagging import categorize_skills, mentions
 from hireloom.operators.validation import first_broken, required_fields
 from hireloom.schemas import COUNTERS, FEED_COLUMNS, WAREHOUSE
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import broadcast_if_small
 
 # The order in which rows count as having arrived. ``file_id`` is null unless they come from files.
 ARRIVAL = ("batch_id", "file_id", "ingest_seq")
@@ -100,7 +100,8 @@ def new_links(stored: DataFrame, rows: DataFrame, skills: DataFrame) -> DataFram
 
     Rows are shuffled with their lists of skills, which is several times less than a row per link.
     """
-    known = with_skill_name(_touched(stored, rows), skills)
+    names = broadcast_if_small(skills.select("skill_id", "skill_name"))
+    known = _touched(stored, rows).join(names, "skill_id")
     linked = known.groupBy("posting_id").agg(F.collect_set("skill_name").alias("linked"))
     unlinked = F.array_except("skills_found", F.coalesce("linked", F.array()))
     return (
@@ -110,7 +111,7 @@ def new_links(stored: DataFrame, rows: DataFrame, skills: DataFrame) -> DataFram
         .withColumn("skill_name", F.explode(unlinked))
         .groupBy("posting_id", "skill_name")
         .agg(F.min("batch_id").alias("added_batch"))
-        .join(skills.select("skill_name", "skill_id"), "skill_name")
+        .join(names, "skill_name")
         .select("posting_id", "skill_id", "added_batch")
     )
 

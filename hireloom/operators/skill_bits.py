@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.skill_sets import links_per_skill
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import broadcast_if_small
 from hireloom.warehouse import Warehouse
 
 _WORD = 64
@@ -32,7 +33,7 @@ class SkillBits:
         """Number the skills of a warehouse."""
         bit = F.row_number().over(Window.orderBy("links", "skill_id")) - 1
         skills = materialize(links_per_skill(warehouse, "links").select("skill_id", "skill_name", bit.alias("bit")))
-        return cls(skills, skills.count() // _WORD + 1)
+        return cls(broadcast_if_small(skills), skills.count() // _WORD + 1)
 
     def of_postings(self, links: DataFrame) -> DataFrame:
         """Each linked posting with its ``bits``, rarest first."""

@@ -3,8 +3,6 @@
 Analyses of combinations work on the distinct sets, each weighted by its postings. A set holds at most the catalog's
 skills, and there are far fewer sets than postings, so after one shuffle of the links the work stops growing with
 the number of postings that repeat a stack.
-
-Joins with ``skills`` carry no broadcast hint, here or elsewhere: Spark broadcasts the table when its size allows.
 """
 
 from collections.abc import Sequence
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import hundredths
+from hireloom.sources.tables import broadcast_if_small
 from hireloom.warehouse import Warehouse
 
 
@@ -29,6 +28,11 @@ def with_skill_name(
     return rows.join(skills.select(F.col("skill_id").alias(id_column), F.col("skill_name").alias(name)), id_column)
 
 
+def named_links(warehouse: Warehouse) -> DataFrame:
+    """The links with the name and the category of their skill."""
+    return warehouse.posting_skills.join(broadcast_if_small(warehouse.skills), "skill_id")
+
+
 def posting_skill_sets(links: DataFrame) -> DataFrame:
     """Each linked posting with its sorted ``skill_ids``."""
     return links.groupBy("posting_id").agg(F.sort_array(F.collect_set("skill_id")).alias("skill_ids"))

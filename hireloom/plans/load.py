@@ -21,7 +21,7 @@ from hireloom.operators.tagging import tag_skills
 from hireloom.schemas import COUNTERS
 from hireloom.sources.scratch import Scratch
 from hireloom.sources.store import Change, Snapshot, TableStore
-from hireloom.sources.tables import local_table, read_table
+from hireloom.sources.tables import broadcast_if_small, local_table, read_table
 from hireloom.warehouse import declare_warehouse, fork_warehouse
 
 
@@ -102,7 +102,7 @@ def merge_skills(change: Change, tagged: DataFrame, dictionaries: Dictionaries)
 
 def stored_postings(snapshot: Snapshot) -> DataFrame:
     """Each stored posting without its description, but with its company's name and its ``skills`` as one text."""
-    names = snapshot.read("skills").select("skill_id", "skill_name")
+    names = broadcast_if_small(snapshot.read("skills").select("skill_id", "skill_name"))
     skills = (
         snapshot.read("posting_skills")
         .join(names, "skill_id")

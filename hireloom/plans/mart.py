@@ -20,7 +20,7 @@ from hireloom.reports.demand import SHORT_GAP, gap_status
 from hireloom.schemas import FEED_COLUMNS
 from hireloom.sources.scratch import materialize, new_folder
 from hireloom.sources.store import Snapshot, TableStore
-from hireloom.sources.tables import read_table
+from hireloom.sources.tables import broadcast_if_small, read_table
 
 FLAT_COLUMNS = (
     "posting_id",
@@ -55,9 +55,8 @@ class Mart:
         cleaned = materialize(cleaned) if reused else cleaned
         identified = cleaned.where(F.col("posting_id").isNotNull())
         found = mentions(identified, "posting_id", "salary_max_lpa")
-        skills = categorize_skills(found, dictionaries.skill_catalog).select(
-            "posting_id", "skill_name", "skill_category"
-        )
+        catalog = broadcast_if_small(dictionaries.skill_catalog)
+        skills = categorize_skills(found, catalog).select("posting_id", "skill_name", "skill_category")
         return cls(identified.select(*FLAT_COLUMNS), skills, _skill_totals(found), audit_kept(cleaned))
 
     @classmethod

@@ -12,7 +12,7 @@ from hireloom.operators.tagging import tag_skills
 from hireloom.plans.load import merge_skills
 from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.store import Snapshot, TableStore
-from hireloom.sources.tables import read_table, spread
+from hireloom.sources.tables import broadcast_if_small, read_table, spread
 from hireloom.warehouse import fork_warehouse
 
 # The tables that a removal touches, each with the keys by which its rows go.
@@ -62,7 +62,8 @@ def retag_stored_postings(store: TableStore, dictionaries: Dictionaries) -> Data
         .when(F.array_contains("skills_found", F.col("skill_name")), "confirmed")
         .otherwise("unsupported")
     )
-    return with_skill_name(links, written.read("skills")).select("posting_id", "skill_name", status.alias("status"))
+    named = with_skill_name(links, broadcast_if_small(written.read("skills")))
+    return named.select("posting_id", "skill_name", status.alias("status"))
 
 
 def compact(store: TableStore, max_folders: int = 32) -> Snapshot:

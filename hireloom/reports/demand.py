@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.dictionaries import STARTER_SKILLS
 from hireloom.functions.numbers import mean_salary
-from hireloom.operators.skill_sets import links_per_skill, with_skill_name
+from hireloom.operators.skill_sets import links_per_skill, named_links, with_skill_name
 from hireloom.warehouse import Warehouse
 
 HELD = "Already have"
@@ -46,7 +46,7 @@ def skill_demand_rank(warehouse: Warehouse) -> DataFrame:
 def category_demand(warehouse: Warehouse) -> DataFrame:
     """The links and the distinct postings of each skill category."""
     return (
-        warehouse.posting_skills.join(warehouse.skills, "skill_id")
+        named_links(warehouse)
         .groupBy("skill_category")
         .agg(F.count("*").alias("mentions"), F.count_distinct("posting_id").alias("postings"))
     )

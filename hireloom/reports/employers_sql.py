@@ -35,18 +35,18 @@ WITH RECURSIVE names AS (
     SELECT name, sum(seen)::BIGINT AS sightings, regexp_replace(lower(name), '[^\pL\p{Nd}]', '', 'g') AS letters
     FROM (SELECT company AS name, 1 AS seen FROM raw_postings UNION ALL SELECT company_name, 0 FROM companies)
     WHERE name IS NOT NULL GROUP BY name
-), uses AS (
-    SELECT DISTINCT posting_id, company FROM raw_postings
 ), ties AS (
-    SELECT a.company AS a, b.company AS b FROM uses a JOIN uses b USING (posting_id) WHERE a.company <> b.company
+    SELECT company AS a, min(company) OVER (PARTITION BY posting_id) AS b
+    FROM raw_postings WHERE posting_id IS NOT NULL AND company IS NOT NULL
     UNION
-    SELECT a.name, b.name FROM names a JOIN names b USING (letters) WHERE letters <> ''
+    SELECT name, min(name) OVER (PARTITION BY letters) FROM names WHERE letters <> ''
 ), reach AS (
-    SELECT name AS company_name, name FROM names
+    SELECT name AS origin, name FROM names WHERE name NOT IN (SELECT a FROM ties WHERE b < a)
     UNION
-    SELECT company_name, b FROM reach JOIN ties ON name = a
+    SELECT origin, b FROM reach JOIN (SELECT a, b FROM ties UNION SELECT b, a FROM ties) ON name = a
 )
-SELECT company_name, max(sightings) FILTER (name = company_name) AS sightings,
-       first(name ORDER BY names.sightings DESC, name) AS group_name, count(*) AS group_size
-FROM reach JOIN names USING (name) GROUP BY company_name
+SELECT name AS company_name, sightings,
+       first_value(name) OVER (PARTITION BY root ORDER BY sightings DESC, name) AS group_name,
+       count(*) OVER (PARTITION BY root) AS group_size
+FROM (SELECT name, min(origin) AS root FROM reach GROUP BY name) JOIN names USING (name)
 """

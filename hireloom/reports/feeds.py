@@ -8,7 +8,7 @@ from hireloom.functions.text import fingerprint, is_blank
 from hireloom.operators.cleaning import clean_dates, clean_salaries, location_spelling, parse_fields
 from hireloom.operators.dedup import dedup_keep_first
 from hireloom.schemas import FEED_COLUMNS
-from hireloom.sources.tables import read_table
+from hireloom.sources.tables import broadcast_if_small, read_table
 from hireloom.warehouse import Warehouse
 
 
@@ -100,10 +100,11 @@ def unmapped_locations(raw: DataFrame, spellings: DataFrame) -> DataFrame:
 
     Containment is an equi-join: each unknown spelling is cut into its pieces of the lengths that the dictionary has.
     """
+    known = broadcast_if_small(spellings)
     unknown = (
         raw.where(~is_blank("location"))
         .select(location_spelling().alias("spelling"), "posting_id")
-        .join(spellings, "spelling", "left_anti")
+        .join(known, "spelling", "left_anti")
         .groupBy("spelling")
         .agg(F.count("*").alias("sightings"), F.count_distinct("posting_id").alias("postings"))
     )
@@ -116,7 +117,7 @@ def unmapped_locations(raw: DataFrame, spellings: DataFrame) -> DataFrame:
     )
     preference = F.when(F.col("location_clean").isNotNull(), F.struct(-F.length("piece"), "piece"))
     return (
-        pieces.join(spellings.withColumnRenamed("spelling", "piece"), "piece", "left")
+        pieces.join(known.withColumnRenamed("spelling", "piece"), "piece", "left")
         .groupBy(*unknown.columns)
         .agg(F.min_by("location_clean", preference).alias("suggested_location"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import month_of
 from hireloom.functions.numbers import hundredths, mean_lpa
-from hireloom.operators.skill_sets import posting_skill_sets
+from hireloom.operators.skill_sets import named_links, posting_skill_sets
+from hireloom.sources.tables import broadcast_if_small
 from hireloom.warehouse import Warehouse
 
 CUBE_FILTERS = ("month", "location_clean", "source")
@@ -19,7 +20,7 @@ def posting_model(warehouse: Warehouse) -> DataFrame:
         warehouse.postings.join(warehouse.companies, "company_id", "left")
         .join(posting_skill_sets(warehouse.posting_skills), "posting_id", "left")
         .withColumn("skill_id", F.explode_outer("skill_ids"))
-        .join(warehouse.skills, "skill_id", "left")
+        .join(broadcast_if_small(warehouse.skills), "skill_id", "left")
         .select(*warehouse.postings.columns, "company_name", *warehouse.skills.columns)
     )
 
@@ -34,7 +35,7 @@ def headline_measures(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame
     if "company_name" in by:
         postings = postings.join(warehouse.companies, "company_id", "left")
     if of_skills := [name for name in by if name in warehouse.skills.columns]:
-        links = warehouse.posting_skills.join(warehouse.skills, "skill_id").select("posting_id", *of_skills)
+        links = named_links(warehouse).select("posting_id", *of_skills)
         postings = postings.join(links.distinct() if of_skills == ["skill_category"] else links, "posting_id")
     return postings.groupBy(*by).agg(*_tallies()).select(*by, *_measures())
 

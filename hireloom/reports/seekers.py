@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.dictionaries import STARTER_SKILLS
 from hireloom.operators.skill_bits import SkillBits
-from hireloom.operators.skill_sets import with_skill_name
+from hireloom.operators.skill_sets import named_links
 from hireloom.reports.demand import GAP, HELD, leading_skills, top_skills
 from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import local_table, read_table, scatter
@@ -45,47 +45,53 @@ def profile_skill_gaps(profiles: DataFrame, warehouse: Warehouse, k: int = 15) -
 
 
 def profile_next_skill(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For every profile: the postings open to it, and the one further skill that would open the most.
-
-    This is an exact set-containment join between distinct sets. Someone who lacks at most one skill of a set holds
-    its few rarest skills, or the few rarest once the lacking one is skipped. Each set is filed under these
-    signatures, each profile looks up those it can form, and only the sets it finds are compared with it.
-    """
+    """For every profile: the postings open to it, and the one further skill that would open the most."""
     coding = SkillBits.of(warehouse)
     holders = coding.of_profiles(profiles).select("profile_id", "bits", coding.mask("bits").alias("held"))
-    depth = F.when(F.size("bits") > LONG_PROFILE, SHORT_SIGNATURE_SKILLS).otherwise(SIGNATURE_SKILLS)
-    held_sets = scatter(holders.select("bits", "held").distinct()).withColumn("depth", depth)
-    lookups = coding.with_subsets(held_sets, "signature", SIGNATURE_SKILLS, F.col("depth"))
+    names = coding.skills.select(coding.single(F.col("bit")).alias("lacking"), "skill_name")
+    asked_sets = coding.of_postings(warehouse.posting_skills).groupBy("bits").agg(F.count("*").alias("postings"))
+    within_reach = _within_reach(holders.select("bits", "held").distinct(), asked_sets, coding)
+    by_lacking = within_reach.join(names, "lacking", "left")
+    lacks_one = F.col("skill_name").isNotNull()
+    advice = by_lacking.groupBy("held").agg(
+        F.sum(F.when(~lacks_one, F.col("postings"))).alias("open_postings"),
+        F.min_by("skill_name", F.when(lacks_one, F.struct(-F.col("postings"), "skill_name"))).alias("next_skill"),
+        F.max(F.when(lacks_one, F.col("postings"))).alias("extra_postings"),
+    )
+    advised = holders.join(materialize(advice), "held", "left").fillna({"open_postings": 0, "extra_postings": 0})
+    return advised.select("profile_id", "open_postings", "next_skill", "extra_postings")
+
 
-    sets = coding.of_postings(warehouse.posting_skills).groupBy("bits").agg(F.count("*").alias("postings"))
-    leading = F.slice("bits", 1, F.col("depth") + F.col("skip").isNotNull().cast("int"))
+def _within_reach(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits) -> DataFrame:
+    """Per ``held`` set and mask of no or one ``lacking`` skill, the ``postings`` that ask for just that much more.
+
+    This is an exact set-containment join. Someone who lacks at most one skill of a set holds its few rarest skills,
+    or the few rarest once the lacking one is skipped. Each set is filed under these signatures, each profile looks
+    up those it can form, and only the sets it finds are compared with it.
+    """
+    depth = F.col("depth")
+    own_depth = F.when(F.size("bits") > LONG_PROFILE, SHORT_SIGNATURE_SKILLS).otherwise(SIGNATURE_SKILLS)
+    profiles = scatter(held_sets).withColumn("depth", own_depth)
+    lookups = coding.with_subsets(profiles, "signature", SIGNATURE_SKILLS, depth)
+    leading = F.slice("bits", 1, depth + F.col("skip").isNotNull().cast("int"))
     filed = (
-        sets.withColumn("asked", coding.mask("bits"))
+        asked_sets.withColumn("asked", coding.mask("bits"))
         .withColumn("depth", F.explode(F.lit([SIGNATURE_SKILLS, SHORT_SIGNATURE_SKILLS])))
-        .withColumn("skip", F.explode(F.array_append(F.slice("bits", 1, F.col("depth")), F.lit(None).cast("int"))))
+        .withColumn("skip", F.explode(F.array_append(F.slice("bits", 1, depth), F.lit(None).cast("int"))))
         .withColumns({"skipped": coding.single(F.col("skip")), "leading": coding.mask(leading), "size": F.size("bits")})
         .withColumn("signature", coding.without("leading", "skipped"))
         .drop("bits")
     )
     # Requiring a skipped skill to be lacking makes each set count under exactly one of its signatures.
-    within_reach = (coding.shared("asked", "held") >= F.col("size") - 1) & (coding.shared("skipped", "held") == 0)
+    reachable = (coding.shared("asked", "held") >= F.col("size") - 1) & (coding.shared("skipped", "held") == 0)
     key = ["signature", "depth"]
-    by_lacking = (
+    return (
         scatter(lookups, *key)
         .join(scatter(filed, *key).hint("merge"), key)
-        .where(within_reach)
+        .where(reachable)
         .groupBy("held", coding.without("asked", "held").alias("lacking"))
         .agg(F.sum("postings").alias("postings"))
-        .join(coding.skills.select(coding.single(F.col("bit")).alias("lacking"), "skill_name"), "lacking", "left")
-    )
-    lacks_one = F.col("skill_name").isNotNull()
-    advice = by_lacking.groupBy("held").agg(
-        F.sum(F.when(~lacks_one, F.col("postings"))).alias("open_postings"),
-        F.min_by("skill_name", F.when(lacks_one, F.struct(-F.col("postings"), "skill_name"))).alias("next_skill"),
-        F.max(F.when(lacks_one, F.col("postings"))).alias("extra_postings"),
     )
-    advised = holders.join(materialize(advice), "held", "left").fillna({"open_postings": 0, "extra_postings": 0})
-    return advised.select("profile_id", "open_postings", "next_skill", "extra_postings")
 
 
 def skill_learning_path(warehouse: Warehouse, held: Collection[str] = STARTER_SKILLS, steps: int = 8) -> DataFrame:
@@ -95,7 +101,7 @@ def skill_learning_path(warehouse: Warehouse, held: Collection[str] = STARTER_SK
     and returns a single row.
     """
     lacked = F.when(~F.col("skill_name").isin(*held), F.col("skill_name"))
-    links = with_skill_name(warehouse.posting_skills, warehouse.skills)
+    links = named_links(warehouse)
     per_posting = links.groupBy("posting_id").agg(F.sort_array(F.collect_set(lacked)).alias("lacking"))
     path, learned = [], []
     with Scratch(warehouse.spark) as scratch:

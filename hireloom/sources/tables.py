@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hireloom.schemas import LONG, TABLES, TEXT, schema
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where ``data_dir`` keeps the table."""
@@ -29,6 +31,16 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: T.Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def broadcast_if_small(dictionary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of short names for broadcast if it has few enough rows; a larger one is joined as usual.
+
+    It is for joins with tables of postings or links, where a shuffle by so few keys would be badly skewed and should
+    not depend on the session's threshold or on how many small files the dictionary is stored in.
+    """
+    is_small = dictionary.coalesce(1).limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dictionary) if is_small else dictionary
+
+
 def row_counts(tables: Mapping[tuple[str, ...], DataFrame], *labels: str) -> DataFrame:
     """The ``row_count`` of each table, 0 if it is empty, in one job. ``labels`` names the parts of the keys."""
     spark = next(iter(tables.values())).sparkSession

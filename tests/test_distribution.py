@@ -18,7 +18,7 @@ from hireloom.plans.publishing import analysis_reports
 from hireloom.reports import employers, employers_sql, kpis, pay, trends
 from hireloom.schemas import WAREHOUSE
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import local_table, read_table
+from hireloom.sources.tables import broadcast_if_small, local_table, read_table
 from hireloom.warehouse import Warehouse
 from tests.support import assert_matches_sql, market, spark_settings, tuples
 
@@ -97,6 +97,12 @@ def test_a_join_on_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, plan_
     assert "skew=true" in plan_of(result)
 
 
+def test_a_dictionary_is_broadcast_only_within_its_bound(spark, plan_of):
+    with spark_settings(spark, NO_BROADCASTS):
+        plans = [plan_of(spark.range(99).join(broadcast_if_small(spark.range(size), 10), "id")) for size in (10, 11)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
 def test_components_of_long_paths_and_a_hub(spark):
     shuffled = Random(5).sample(range(100, 160), 60)
     edges = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:], strict=False))
