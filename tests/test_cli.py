@@ -47,6 +47,18 @@ def test_a_warehouse_from_load_to_export(spark, run, inbox, tmp_path):
     assert database.read_table(spark, "postings").count() == 1
 
 
+def test_a_feed_from_validation_to_dashboard(run, inbox, tmp_path):
+    ad = {"ingest_seq": 1, "batch_id": 7, "posting_id": "J9", "title": "Analyst", "location": "Goa", "description": "R"}
+    tables, warehouse = write_tables(tmp_path / "tables", raw_postings=[ad]), tmp_path / "warehouse"
+    raw = f"{tables}/raw_postings.parquet"
+    assert "|7|unmapped_location|false|1|1|1|" in run("validate", raw, tmp_path / "failures")
+    run("load", raw, warehouse, "--dictionaries", tables)
+    assert "|added|1|" in run("retag", warehouse)
+    assert "|1|loaded|NULL|2|" in run("load-csv", inbox, warehouse, "--mode", "strict")
+    assert run("compact", warehouse).strip() == ""
+    assert len(run("dashboard", warehouse, tmp_path / "dashboard").splitlines()) == 12
+
+
 def test_analyses_open_only_the_inputs_they_need(spark, run, awkward, tmp_path):
     run("init", tmp_path / "warehouse", "--adopt", awkward)
     assert "|Alreadyhave|" not in run("analyze", "skill_gap", "--warehouse", tmp_path / "warehouse", "--held")

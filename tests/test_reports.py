@@ -70,6 +70,12 @@ def test_measures_count_a_posting_once_under_any_filter(spark):
     assert tuples(kpis.headline_measures(warehouse, by)) == [(None, None, None, 3, 7.0, 2 / 3)]
 
 
+def test_measures_count_a_posting_once_even_if_a_link_is_repeated(spark):
+    warehouse = market(spark, {"skills": ["SQL", "SQL"], "pay": 10}, {"skills": ["SQL"], "pay": 4})
+    expected = [("category", None, 2, 7.0, 1.0), ("skill", "SQL", 2, 7.0, 1.0)]
+    assert in_any_order(kpis.kpis_by_skill_filter(warehouse)) == expected
+
+
 def test_a_chain_breaks_after_forty_five_days(spark):
     vacancy = {"company_id": 1, "location_clean": "Pune"}
     warehouse = market(
