@@ -1,11 +1,12 @@
-"""Finding the values that hold a large share of a table, in one pass and without shuffling them."""
+"""Finding the values that hold a large share of a table, without shuffling them, and splitting them in joins."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.sources.tables import shuffle_partitions
+from hireloom.sources.tables import local_table, shuffle_partitions
 
 # The sketch tracks this many times the values that could reach the share, so a count is off by under 4% of it.
 _TRACKED_PER_HITTER = 50
@@ -33,7 +34,43 @@ def hot_groups(rows: DataFrame, *keys: str, min_rows: int = MIN_HOT_ROWS) -> Col
     A hot group has at least half a shuffle partition's share, so there are at most two per partition. Callers treat
     these groups by a slower method that splits them, and get the same rows whichever way a group goes.
     """
-    group = F.xxhash64(*keys)
-    hitters = heavy_hitters(rows, group, 0.5 / shuffle_partitions(rows.sparkSession))
-    hot = [row.value for row in hitters.where(F.col("rows_estimate") >= min_rows).collect()]
-    return group.isin(hot) if hot else None
+    hot = _hot_shares(rows, keys, min_rows)
+    return F.xxhash64(*keys).isin(*hot) if hot else None
+
+
+def salted(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str | Column, min_rows: int = MIN_HOT_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` to both sides of a join, to be joined on with the keys, which must have the same types.
+
+    A hot group of ``rows`` is cut by ``spread_by`` into pieces of half a shuffle partition's share, and its partners
+    are repeated for each piece. All other groups have the one salt 0.
+    """
+    spark = rows.sparkSession
+    hot = _hot_shares(rows, keys, min_rows)
+    if not hot:
+        return rows.withColumn("salt", F.lit(0)), partners.withColumn("salt", F.lit(0))
+    cuts = [(group, math.ceil(2 * share * shuffle_partitions(spark))) for group, share in hot.items()]
+    known = F.broadcast(local_table(spark, cuts, "_group long, _pieces int"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(known, F.xxhash64(*keys) == F.col("_group"), "left").select(*side.columns, salt.alias("salt"))
+
+    own_piece, every_piece = F.pmod(F.hash(spread_by), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+    return with_salt(rows, own_piece), with_salt(partners, every_piece)
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str | Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no group of ``rows`` goes to one task, however large it is."""
+    rows, partners = salted(rows, partners, keys, spread_by)
+    return rows.join(partners, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_shares(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
+    """The share of the rows that each hot group holds, by the hash of its keys."""
+    hitters = heavy_hitters(rows, F.xxhash64(*keys), 0.5 / shuffle_partitions(rows.sparkSession))
+    hot = hitters.where(F.col("rows_estimate") >= min_rows).collect()
+    return {row.value: row.rows_estimate / row.total_rows for row in hot}

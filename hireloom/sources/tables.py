@@ -31,14 +31,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: T.Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table has few enough rows to be broadcast; no more than that many are counted."""
+    return table.coalesce(1).limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dictionary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a table of short names for broadcast if it has few enough rows; a larger one is joined as usual.
 
     It is for joins with tables of postings or links, where a shuffle by so few keys would be badly skewed and should
     not depend on the session's threshold or on how many small files the dictionary is stored in.
     """
-    is_small = dictionary.coalesce(1).limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dictionary) if is_small else dictionary
+    return F.broadcast(dictionary) if is_small(dictionary, max_rows) else dictionary
 
 
 def row_counts(tables: Mapping[tuple[str, ...], DataFrame], *labels: str) -> DataFrame:
