@@ -1,8 +1,8 @@
-"""Row numbers and running totals that no single task has to compute, however large a group is."""
+"""Row numbers and ranges that no single task has to compute, however many rows there are."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.sources.scratch import materialize
@@ -23,24 +23,6 @@ def with_position(ordered: DataFrame, name: str = "position", keep: Keep = mater
     return placed.join(F.broadcast(shifts), "_part").select(*ordered.columns, position)
 
 
-def with_running_total(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], slice_by: str, order_by: str
-) -> DataFrame:
-    """Add the total of ``value`` up to and including each row of its group, in (slice, order) order.
-
-    A window sees one slice of a group; what earlier slices carry in comes from one total per slice.
-    """
-    place = [*keys, slice_by]
-    totals = rows.groupBy(*place).agg(F.sum(value).alias("_total"))
-    earlier = F.sum("_total").over(Window.partitionBy(*keys).orderBy(slice_by)) - F.col("_total")
-    so_far = Window.partitionBy(*place).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.join(totals.select(*place, earlier.alias("_carried")), place)
-        .withColumn(name, F.col("_carried") + F.sum(value).over(so_far))
-        .drop("_carried")
-    )
-
-
 def quantile_cuts(rows: DataFrame, column: str, pieces: int) -> list:
     """Ascending values of a numeric column that cut the rows into at most ``pieces`` ranges of similar size."""
     if pieces < 2:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.sources.tables import local_table, shuffle_partitions
+from hireloom.sources.tables import MAX_BROADCAST_ROWS, is_small, local_table, scatter, shuffle_partitions
 
 # The sketch tracks this many times the values that could reach the share, so a count is off by under 4% of it.
 _TRACKED_PER_HITTER = 50
@@ -69,6 +69,31 @@ def salted_join(
     return rows.join(partners, [*keys, "salt"], how).drop("salt")
 
 
+def multiplying_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str | Column) -> DataFrame:
+    """A salted many-to-many join on all tasks.
+
+    Adaptive execution goes by a join's input, so it would neither split a group whose output is large nor leave small
+    inputs spread out.
+    """
+    keyed = [*keys, "salt"]
+    rows, partners = (scatter(side, *keyed) for side in salted(rows, partners, keys, spread_by))
+    return rows.join(partners.hint("merge"), keyed).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a stored table: by broadcast if it has at most ``max_rows`` rows, and else with the hot groups salted."""
+    if is_small(table, max_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def _hot_shares(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
     """The share of the rows that each hot group holds, by the hash of its keys."""
     hitters = heavy_hitters(rows, F.xxhash64(*keys), 0.5 / shuffle_partitions(rows.sparkSession))

@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import replace
-from itertools import accumulate
 from random import Random
 
 import pytest
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hireloom.operators import audit, cleaning, dedup
 from hireloom.operators.components import connected_components
-from hireloom.operators.ordering import with_position, with_running_total
-from hireloom.operators.skew import hot_groups
+from hireloom.operators.ordering import with_position
+from hireloom.operators.skew import hot_groups, lookup_join, multiplying_join, salted
 from hireloom.operators.skill_sets import skill_set_totals
 from hireloom.plans import mart
 from hireloom.plans.publishing import analysis_reports
@@ -20,7 +19,7 @@ from hireloom.schemas import WAREHOUSE
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import broadcast_if_small, local_table, read_table
 from hireloom.warehouse import Warehouse
-from tests.support import assert_matches_sql, market, spark_settings, tuples
+from tests.support import assert_matches_sql, in_any_order, market, spark_settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW = {
@@ -48,10 +47,18 @@ def test_positions_run_on_across_partitions(spark, size):
     assert sorted(tuples(numbered)) == [(number, size - number) for number in range(size)]
 
 
-def test_running_totals_carry_across_slices(spark):
-    rows = spark.range(600).selectExpr("id % 2 AS key", "id div 50 AS slice", "id")
-    totals = with_running_total(rows, "total", F.col("id"), ["key"], "slice", "id").where("key = 1").orderBy("id")
-    assert [row.total for row in totals.collect()] == list(accumulate(range(1, 600, 2)))
+def test_a_hot_group_is_cut_into_pieces_that_each_meet_all_its_partners(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    partners = spark.range(1500).selectExpr("id % 500 AS key", "id AS partner")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        cut, repeated = salted(rows, partners, ["key"], "id")
+        assert cut.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 30_000 / 16
+        assert repeated.count() < 1500 + 3 * 16
+        pairs = multiplying_join(rows, partners, ["key"], "id")
+        assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < pairs.count() / 4
+        assert in_any_order(pairs) == in_any_order(rows.join(partners, "key"))
+        unmatched_too = lookup_join(rows, partners, ["key"], "id", "left", max_rows=10)
+        assert in_any_order(unmatched_too) == in_any_order(rows.join(partners, "key", "left"))
 
 
 def test_only_groups_that_would_swamp_a_task_are_hot(spark):
