@@ -9,19 +9,20 @@ their own, else their place in the order of paths.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hireloom.functions.text import text_array
-from hireloom.operators.ordering import Keep, with_position, with_running_total
+from hireloom.operators.ordering import Keep, with_position
 from hireloom.schemas import FEED_COLUMNS
-from hireloom.sources.csv_splitting import split_files
+from hireloom.session import is_local
+from hireloom.sources import csv_records
 from hireloom.sources.files import Files
 from hireloom.sources.scratch import Scratch, materialize, new_folder
 from hireloom.sources.store import TableStore
@@ -36,11 +37,6 @@ MISSING_MARKERS = (
 # The largest file that one task parses in memory.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_BYTE_ORDER_MARK = chr(0xFEFF)
-_FIELD = r'(?:"[^"]*")*+(?:[^,\r\n]+|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-# A field and its comma. The group is what stands between the quotes or, without any, before the comma.
-_FIELD_TEXT = r'"?+((?<=")(?:[^"]+|"")*+(?=",)|[^,]*)"?,'
 _FILE_NUMBER = r"/(?:file_id=(?=[^/]*/[^/]*$)|(?=[^/]*$))(-?\d+)(?:[./]|$)"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -66,55 +62,59 @@ def read_feed_csv(
     Values stay untrimmed text. A short record's absent fields are null; a record with more fields than the header
     cannot be trusted and is set aside. ``record_no`` counts the other records of a file from 1.
     """
-    return parse_files(scan_files(spark.read, folder, whole_file_bytes), keep)
+    return parse_files(scan_files(lambda: spark.read, folder, whole_file_bytes), keep)
 
 
 def scan_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    new_reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per file, as a table or a stream. A file that ``is_large`` comes without its ``content``."""
-    listed = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(str(folder))
-    files = listed.withColumn("uri", F.col("_metadata.file_path"))
-    is_large = (F.col("length") > whole_file_bytes) | F.col("path").rlike(r"\.(gz|bz2)$")
-    small = files.where(~is_large).select("path", "uri", F.col("content").cast("string"), F.lit(False))
-    large = files.where(is_large).select("path", "uri", F.lit(None), F.lit(True))
-    return small.union(large).toDF("path", "uri", "content", "is_large")
-
-
-def parse_files(scanned: DataFrame, keep: Keep = materialize, last_file_id: Column | int = 0) -> CsvFeed:
-    """Parse the result of ``scan_files``. Files that are not named by numbers get the ids after ``last_file_id``."""
-    files = scanned.withColumn("file_id", F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("long"))
-    all_numbered, large_paths = files.agg(
-        F.count("*") == F.count_distinct("file_id"), F.collect_list(F.when(F.col("is_large"), F.col("path")))
-    ).first()
-    if not all_numbered:
-        places = with_position(scanned.select("path").orderBy("path"), "file_id", keep)
-        files = scanned.join(keep(places.withColumn("file_id", F.col("file_id") + last_file_id)), "path")
-    parsed = keep(_parse(files.where(~F.col("is_large")), "file_id"))
-    if large_paths:
-        parsed = parsed.unionByName(_parse_pieces(split_files(files.where("is_large"), large_paths, keep), keep))
+    """The ``text`` of all files, as a table or a stream: a row per file, or per line if the file ``is_large``."""
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    is_large = (size > whole_file_bytes) | path.endswith(".gz") | path.endswith(".bz2")
+
+    def scan(source: str, columns: str, text: str, large: bool) -> DataFrame:
+        rows = new_reader().format(source).schema(columns).load(str(folder), recursiveFileLookup=True, lineSep="\n")
+        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        found = rows.where(is_large == large)
+        return found.select(decoded, "_metadata.file_block_start", F.col(text).cast("string"), F.lit(large))
+
+    small, large = scan("binaryFile", _BINARY_FILE, "content", False), scan("text", "value string", "value", True)
+    return small.union(large).toDF("path", "split", "text", "is_large")
+
+
+def parse_files(scanned: DataFrame, keep: Keep = materialize, used_ids: DataFrame | None = None) -> CsvFeed:
+    """Parse the result of ``scan_files``, with its rows in the order scanned. No id is one of ``used_ids``."""
+    whole, lines = scanned.where("NOT is_large"), scanned.where("is_large")
+    paths, parsed = whole.select("path"), keep(_parse(whole.withColumn("text", F.concat("text", F.lit("\n"))), "path"))
+    if not lines.isEmpty():
+        with Scratch(scanned.sparkSession) as scratch:
+            blocks = scratch.keep(csv_records.blocks_of_lines(lines))
+            paths = paths.union(keep(blocks.select("path").distinct()))
+            parsed = parsed.unionByName(_parse_pieces(csv_records.pieces(blocks, scratch.keep), keep))
+    with_file_id = _file_numbering(paths, used_ids, keep)
+    parsed = with_file_id(parsed)
     return CsvFeed(
-        files=files.select("file_id", "path"),
-        records=parsed.where(F.col("record").isNull()).drop("record"),
-        overlong=parsed.select("file_id", "record", F.lit("too_many_fields").alias("reason")).dropna(),
+        files=with_file_id(paths).select("file_id", "path"),
+        records=parsed.where(F.col("record").isNull()).select("file_id", "record_no", *FEED_COLUMNS),
+        overlong=parsed.select("file_id", "record", F.lit("too_many_fields").alias("reason")).dropna(subset="record"),
     )
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write each (``file_id``, ``content``) row to a UTF-8 file of its own under ``folder``, from the executors."""
     target = Files(archive.sparkSession, folder).qualified(folder)
-    if not target.startswith("file:"):
+    if not (is_local(archive.sparkSession) and target.startswith("file:")):
         archive.write.mode("append").partitionBy("file_id").text(target, lineSep="\r\n")
         return
-    # On a mounted file system plain files are far cheaper to write and list than Spark's folder per value.
-    mounted = target.removeprefix("file:")
-    os.makedirs(mounted, exist_ok=True)
+    # On one machine plain files are far cheaper to write and list than Spark's folder per value.
+    local = target.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
 
     def write(file) -> None:
-        draft = os.path.join(mounted, f".draft-{uuid4().hex}")
+        draft = os.path.join(local, f".draft-{uuid4().hex}")
         with open(draft, "wb") as out:
             out.write(file.content)
-        os.replace(draft, os.path.join(mounted, f"{file.file_id}.csv"))
+        os.replace(draft, os.path.join(local, f"{file.file_id}.csv"))
 
     archive.select("file_id", F.col("content").cast("binary")).foreach(write)
 
@@ -128,22 +128,29 @@ def unpacked_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield folder
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a record without their outer quotes; inner ones are still doubled."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_TEXT), 1)
+def _file_numbering(paths: DataFrame, used_ids: DataFrame | None, keep: Keep) -> Callable[[DataFrame], DataFrame]:
+    """The step that adds ``file_id`` to rows with a ``path``: by name, unless that gives an id twice."""
+    named_id = F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("long")
+    ids = paths.select(named_id.alias("id"), F.lit(0).cast("long").alias("used"))
+    if used_ids is not None:
+        ids = ids.union(used_ids.toDF("id").dropna().distinct().select("id", "id"))
+    all_different, last_used = ids.agg(F.count("*") == F.count_distinct("id"), F.max("used")).first()
+    if all_different:
+        return lambda rows: rows.withColumn("file_id", named_id)
+    places = with_position(paths.orderBy("path"), "file_id", keep)
+    numbers = keep(places.withColumn("file_id", F.col("file_id") + last_used))
+    return lambda rows: rows.join(numbers, "path")
 
 
 def _parse(texts: DataFrame, *keys: str) -> DataFrame:
-    """The records of each ``content``, numbered from 1. An overlong one also keeps its text, as ``record``."""
-    content = F.col("content")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+    """The records of each ``text``, numbered from 1. An overlong one also keeps its text, as ``record``."""
+    records = F.array_remove(csv_records.records(F.col("text")), "")
     body = F.filter("records", lambda _, index: index > 0)
-    cut = F.transform(body, lambda record: F.struct(record.alias("record"), _fields(record).alias("fields")))
+    cut = F.transform(body, lambda text: F.struct(text.alias("record"), csv_records.fields(text).alias("fields")))
     places = F.transform(text_array(FEED_COLUMNS), lambda name: (F.array_position("header", name) - 1).cast("int"))
     layouts = (
         texts.select(*keys, records.alias("records"))
-        .select(*keys, _fields(F.get("records", 0)).alias("header"), cut.alias("cut"))
+        .select(*keys, csv_records.fields(F.get("records", 0)).alias("header"), cut.alias("cut"))
         .select(*keys, F.size("header").alias("width"), places.alias("places"), "cut")
     )
 
@@ -167,13 +174,11 @@ def _parse(texts: DataFrame, *keys: str) -> DataFrame:
 
 def _parse_pieces(pieces: DataFrame, keep: Keep) -> DataFrame:
     """Parse the pieces of large files and number their records on through each file."""
-    piece = ["file_id", "split", "piece"]
-    parsed = keep(_parse(pieces, *piece))
-    sizes = parsed.groupBy(*piece).agg(F.count_if(F.col("record").isNull()).alias("size"))
-    totals = with_running_total(sizes, "through", F.col("size"), ["file_id"], "split", "piece")
-    offsets = keep(totals.select(*piece, (F.col("through") - F.col("size")).alias("before")))
-    numbered = parsed.join(offsets, piece).withColumn("record_no", F.col("record_no") + F.col("before"))
-    return numbered.drop("split", "piece", "before")
+    parsed = keep(_parse(pieces, "path", "block"))
+    sizes = parsed.groupBy("path", "block").agg(F.count_if(F.col("record").isNull()).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("path").orderBy("block")) - F.col("size")
+    numbered = parsed.join(keep(sizes.select("path", "block", before.alias("before"))), ["path", "block"])
+    return numbered.withColumn("record_no", F.col("record_no") + F.col("before")).drop("block", "before")
 
 
 def run_read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

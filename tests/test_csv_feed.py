@@ -3,10 +3,12 @@
 import csv
 import gzip
 import io
+from random import Random
 
 import pytest
 
 from hireloom.schemas import FEED_COLUMNS
+from hireloom.sources import csv_records
 from hireloom.sources.csv_feed import MISSING_MARKERS, WHOLE_FILE_BYTES, read_feed_csv
 from tests.awkward_tables import awkward_tables
 from tests.support import in_any_order, spark_settings, tuples
@@ -53,3 +55,31 @@ def test_a_stray_quote_or_carriage_return_is_ordinary_text(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'posting_id,title\nA,27" screens\nB,x\ry\n  \n""\n')
     records = read_feed_csv(spark, str(tmp_path)).records.orderBy("record_no").select("posting_id", "title")
     assert tuples(records) == [("A", '27" screens'), ("B", "x\ry"), ("  ", None), (None, None)]
+
+
+def test_the_same_bytes_give_the_same_rows_whole_split_or_compressed(spark, tmp_path, monkeypatch):
+    random = Random(2)
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", '27" screens', "é😀", ',"two\nlines"', chr(0xFEFF)]
+    headers = ["posting_id,title,company\n", f'{chr(0xFEFF)}\n\n\r\n"a\n\n\nnote",title,posting_id\r\n']
+    texts = [random.choice(headers) + "".join(random.choices(parts, k=random.randrange(90))) for _ in range(40)]
+    texts.append('posting_id,title\nA,"never closed\n' + "B,Analyst\n" * 30)
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 2)
+
+    def read(name, encode, whole_file_bytes):
+        (tmp_path / name).mkdir()
+        for number, text in enumerate(texts):
+            (tmp_path / name / f"{number}.{name}").write_bytes(encode(text.encode()))
+        feed = read_feed_csv(spark, str(tmp_path / name), whole_file_bytes=whole_file_bytes)
+        return in_any_order(feed.records), in_any_order(feed.overlong)
+
+    whole = read("csv", bytes, WHOLE_FILE_BYTES)
+    assert read("txt", bytes, 0) == whole
+    assert read("gz", gzip.compress, WHOLE_FILE_BYTES) == whole
+    assert whole[1] and [row[3] for row in whole[0] if row[0] == 40].count("Analyst") == 30
+
+
+def test_a_quote_that_is_closed_far_too_late_is_reported(spark, tmp_path, monkeypatch):
+    (tmp_path / "7.csv").write_text('posting_id,title\nA,"open\n' + "B,Analyst\n" * 5000 + 'C,closed"\n')
+    monkeypatch.setattr(csv_records, "MAX_RECORD_CHARACTERS", 1000)
+    with pytest.raises(Exception, match="7.csv has a record of over 1000 characters"):
+        read_feed_csv(spark, str(tmp_path), whole_file_bytes=0)
