@@ -4,10 +4,11 @@ Spark's decimal ``avg`` and ``/`` round to a fixed scale, so rounding their resu
 Figures are therefore summed as whole numbers and rounded once.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHOLE = "decimal(34,0)"
+_SPELLING = r"^(\d+)\.(\d+)(?:E(-?\d+))?$"
 
 
 def hundredths(salary: str) -> Column:
@@ -41,14 +42,59 @@ def mean_salary(salary: str, places: int | None = None) -> Column:
     return mean_lpa(F.sum(hundredths(salary)), F.count(salary), places)
 
 
-def decimal_mean(value: Column, count: Column, places: int) -> Column:
-    """Aggregate: the rounded mean of doubles that each occur ``count`` times, each taken as the decimal it spells.
+def decimal_means(histogram: DataFrame, key: str, value: str, places: int) -> DataFrame:
+    """For each key of a histogram (key, value, ``count``): its ``rows``, its non-null ``values`` and their ``mean``.
 
-    It is exact for values with up to 12 digits before the point and 9 after it. A group that holds a larger value
-    gets the floating-point mean.
+    The values are doubles that are not negative, each taken as the decimal it spells. The mean is exact before it is
+    rounded half up, whatever their sizes: they are summed apart for each power of ten, and those few sums are added
+    and divided digit by digit. An infinite value makes the mean infinite.
     """
-    billionths = (value.try_cast("decimal(21,9)") * 10**9).cast("decimal(21,0)")
-    values = F.sum(F.when(value.isNotNull(), count))
-    exact = rounded_ratio(F.sum(billionths * count), values.cast("decimal(20,0)") * 10**9, places)
-    too_large = F.bool_or(value.isNotNull() & billionths.isNull())
-    return F.when(too_large, F.round(F.try_divide(F.sum(value * count), values), places)).otherwise(exact)
+    whole, fraction, exponent = (F.regexp_extract(F.col(value).cast("string"), _SPELLING, part) for part in (1, 2, 3))
+    power = F.zeroifnull(exponent.try_cast("int")) - F.zeroifnull(F.length(fraction))
+    significand, count = F.concat(whole, fraction).try_cast("decimal(19,0)"), F.col("count")
+    by_power = histogram.groupBy(key, power.alias("power")).agg(
+        F.sum(count).alias("rows"),
+        F.sum(F.when(F.isnotnull(value), count).otherwise(0)).alias("values"),
+        F.sum(significand * count).alias("total"),
+        F.max(value).alias("largest"),
+    )
+    groups = by_power.groupBy(key).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("values").alias("values"),
+        F.map_from_entries(F.collect_list(F.struct("power", "total"))).alias("totals"),
+        F.max("largest").alias("largest"),
+    )
+    # One decimal more than is kept, cut off rather than rounded, settles the rounding.
+    digits = _divided(_digits_of_sum(F.col("totals"), -places - 1), F.col("values"))
+    quotient = F.when(F.col("values") > 0, F.regexp_replace(digits, rf"^0*(\d+)(\d{{{places + 1}}})$", "$1.$2"))
+    text, largest = F.col("quotient"), F.col("largest")
+    rounded = F.coalesce(text.try_cast(f"decimal(38,{places})").cast("string"), text).cast("double")
+    mean = F.when(largest == float("inf"), largest).otherwise(rounded)
+    return groups.withColumn("quotient", quotient).select(key, "rows", "values", mean.alias("mean"))
+
+
+def _digits_of_sum(totals: Column, last_power: int) -> Column:
+    """The digits, down to a power of ten, of the sum of a map from powers of ten to their multiples."""
+    powers = F.array_append(F.map_keys(totals), last_power)
+
+    def add(state: Column, power: Column) -> Column:
+        due = state["rest"] + F.zeroifnull(F.try_element_at(totals, power))
+        digits = F.when(power >= last_power, F.array_prepend(state["digits"], (due % 10).cast("long")))
+        return _state(F.coalesce(digits, state["digits"]), F.floor(due / 10))
+
+    every_power = F.sequence(F.array_min(powers), F.array_max(powers) + 38)
+    return F.aggregate(every_power, _state(F.array(), F.lit(0)), add)["digits"]
+
+
+def _divided(digits: Column, divisor: Column) -> Column:
+    """The whole quotient by long division, as text."""
+
+    def bring_down(state: Column, digit: Column) -> Column:
+        due = state["rest"] * 10 + digit
+        return _state(F.array_append(state["digits"], F.call_function("div", due, divisor)), due % divisor)
+
+    return F.array_join(F.aggregate(digits, _state(F.array(), F.lit(0)), bring_down)["digits"], "")
+
+
+def _state(digits: Column, rest: Column) -> Column:
+    return F.struct(digits.cast("array<long>").alias("digits"), rest.cast("decimal(38,0)").alias("rest"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
 from hireloom.dictionaries import STARTER_SKILLS, Dictionaries
-from hireloom.functions.numbers import decimal_mean
+from hireloom.functions.numbers import decimal_means
 from hireloom.functions.text import pipe_joined
 from hireloom.operators.audit import BLANK_FLAGS, audit_kept, with_blank_flags
 from hireloom.operators.cleaning import clean_postings
@@ -68,13 +68,8 @@ class Mart:
 
 def _skill_totals(found: DataFrame) -> DataFrame:
     """Exact decimal arithmetic is slow, so it is done once per skill and distinct salary."""
-    salary, postings = F.col("salary_max_lpa"), F.col("count")
-    histogram = found.groupBy("skill_name", salary).count()
-    return histogram.groupBy("skill_name").agg(
-        F.sum(postings).alias("n"),
-        F.sum(F.when(salary.isNotNull(), postings).otherwise(0)).alias("postings_with_salary"),
-        decimal_mean(salary, postings, 1).alias("avg_max_lpa"),
-    )
+    means = decimal_means(found.groupBy("skill_name", "salary_max_lpa").count(), "skill_name", "salary_max_lpa", 1)
+    return means.toDF("skill_name", "n", "postings_with_salary", "avg_max_lpa")
 
 
 def write_cleaned_batch(store: TableStore, raw: DataFrame, dictionaries: Dictionaries) -> Snapshot:

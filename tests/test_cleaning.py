@@ -2,11 +2,12 @@
 
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from random import Random
 
 from pyspark.sql import functions as F
 
-from hireloom.functions.numbers import decimal_mean, rounded_ratio
+from hireloom.functions.numbers import decimal_means, rounded_ratio
 from hireloom.functions.salaries import storable_band
 from hireloom.functions.text import WHITE_SPACE, fingerprint, is_blank, title_case
 from hireloom.operators.audit import audit_batches
@@ -131,15 +132,36 @@ def test_mean_of_parsed_salaries_is_decimal_and_survives_huge_values(spark):
         ("huge", 3e40, 1),
         ("huge", 1.0, 1),
         ("none", None, 1),
+        ("just below", 6.2499999999, 10),
+        ("tipped", 12.499999999999998, 1),
+        ("tipped", 2e-15, 1),
+        ("endless", float("inf"), 1),
+        ("endless", 5e-324, 1),
     ]
-    groups = local_table(spark, rows, "name string, pay double, n long").groupBy("name")
-    assert dict(tuples(groups.agg(decimal_mean(F.col("pay"), F.col("n"), 1)))) == {
-        "half": 8.2,
-        "huge": 1.5e40,
-        "none": None,
+    means = decimal_means(local_table(spark, rows, "name string, pay double, count long"), "name", "pay", 1)
+    assert {name: rest for name, *rest in means.collect()} == {
+        "half": [15, 6, 8.2],
+        "huge": [2, 2, 1.5e40],
+        "none": [1, 0, None],
+        "just below": [10, 10, 6.2],
+        "tipped": [2, 2, 6.3],
+        "endless": [2, 2, float("inf")],
     }
 
 
+def test_means_of_values_of_any_size_equal_exact_fractions(spark):
+    random = Random(4)
+    exponents = [-320, -30, -12, -11, -10, -3, 0, 3, 25, 290]
+    rows = [
+        (group, float(f"{random.randrange(10**12)}e{random.choice(exponents)}"), random.choice([1, 7, 10**15]))
+        for group in [*range(60)] * 3
+    ]
+    means = decimal_means(local_table(spark, rows, "key long, pay double, count long"), "key", "pay", 1)
+    for key, _, values, mean in means.collect():
+        exact = sum(Fraction(repr(pay)) * count for group, pay, count in rows if group == key) / values
+        assert mean == float(Fraction((exact * 20 + 1) // 2, 10))
+
+
 def test_first_copy_wins_whole_and_is_what_gets_audited(spark, dictionaries):
     raw = feed(
         spark,
