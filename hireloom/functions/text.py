@@ -66,6 +66,7 @@ def phrases(tokens: Column, most: int) -> Column:
     """The distinct runs of up to ``most`` neighbouring tokens, each joined by spaces."""
 
     def starting_at(_: Column, index: Column) -> Column:
-        return F.array(*(F.array_join(F.slice(tokens, index + 1, length + 1), " ") for length in range(most)))
+        lengths = F.sequence(F.lit(1), F.least(F.lit(most), F.size(tokens) - index))
+        return F.transform(lengths, lambda length: F.array_join(F.slice(tokens, index + 1, length), " "))
 
     return F.array_distinct(F.flatten(F.transform(tokens, starting_at)))

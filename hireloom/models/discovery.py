@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from hireloom.dictionaries import Dictionaries
 from hireloom.functions.text import phrases, strip
 from hireloom.operators.tagging import skill_terms
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import read_table
 
-MAX_TERM_WORDS = 3
 STRONG_SLOT = 0.5
 
 # Shorter names are too often one letter away from another word to be taken for misspellings.
@@ -27,41 +26,50 @@ _EDGE = "."
 
 
 def discover_skill_terms(
-    raw: DataFrame, dictionaries: Dictionaries, min_mentions: int = 3, min_slots: int = 3, min_score: float = 0.4
+    raw: DataFrame,
+    dictionaries: Dictionaries,
+    min_mentions: int = 3,
+    min_slots: int = 3,
+    min_score: float = 0.4,
+    extra_words: int = 2,
 ) -> DataFrame:
     """Unknown phrases that descriptions use like skills, most mentioned first.
 
     ``score`` is the mean strength of a phrase's slots and ``slots`` the number of strong ones. ``proposal`` is
     ``alias`` if the phrase respells the known skill ``alias_of``, else ``new_skill``. Copies of a description count
-    once, so a promoted ad cannot push its wording through.
+    once, so a promoted ad cannot push its wording through. Phrases may be ``extra_words`` longer than the dictionary's
+    longest term, so every known term counts as evidence and the reach grows as proposals are accepted.
     """
-    terms = materialize(skill_terms(dictionaries))
-    uses = materialize(
-        _slotted_phrases(_sentences(raw))
-        .groupBy("before", "term", "after")
-        .agg(F.sum("mentions").alias("mentions"))
-        .join(terms, "term", "left")
-    )
     known, mentions = F.col("skill_name").isNotNull(), F.col("mentions")
-    slots = uses.groupBy("before", "after").agg((F.sum(F.when(known, mentions)) / F.sum(mentions)).alias("strength"))
-    candidates = materialize(
-        uses.where(~known)
-        .join(materialize(slots.dropna()), ["before", "after"], "left")
-        .groupBy("term")
-        .agg(
-            F.sum(mentions).alias("mentions"),
-            F.count_if(F.col("strength") >= STRONG_SLOT).alias("slots"),
-            F.round(F.sum(F.col("strength") * mentions) / F.sum(mentions), 3).alias("score"),
+    strength = (F.sum(F.when(known, mentions)) / F.sum(mentions)).alias("strength")
+    with Scratch(raw.sparkSession) as scratch:
+        terms = scratch.keep(skill_terms(dictionaries))
+        most_words = (terms.agg(F.max(F.regexp_count("term", F.lit(_TOKEN)))).first()[0] or 1) + extra_words
+        uses = scratch.keep(
+            _slotted_phrases(_sentences(raw), most_words)
+            .groupBy("before", "term", "after")
+            .agg(F.sum("mentions").alias("mentions"))
+            .join(terms, "term", "left")
         )
-        .where((mentions >= min_mentions) & (F.col("slots") >= min_slots) & (F.col("score") >= min_score))
-    )
-    return (
-        candidates.join(_compounds(candidates, terms), "term", "left_anti")
-        .join(_respellings(candidates, terms), "term", "left")
-        .withColumn("proposal", F.when(F.col("alias_of").isNull(), "new_skill").otherwise("alias"))
-        .select("term", "proposal", "alias_of", "mentions", "slots", "score")
-        .orderBy(F.desc("mentions"), "term")
-    )
+        slots = scratch.keep(uses.groupBy("before", "after").agg(strength).dropna())
+        candidates = scratch.keep(
+            uses.where(~known)
+            .join(slots, ["before", "after"], "left")
+            .groupBy("term")
+            .agg(
+                F.sum(mentions).alias("mentions"),
+                F.count_if(F.col("strength") >= STRONG_SLOT).alias("slots"),
+                F.round(F.sum(F.col("strength") * mentions) / F.sum(mentions), 3).alias("score"),
+            )
+            .where((mentions >= min_mentions) & (F.col("slots") >= min_slots) & (F.col("score") >= min_score))
+        )
+        proposals = materialize(
+            candidates.join(_compounds(candidates, terms, most_words), "term", "left_anti")
+            .join(_respellings(candidates, terms), "term", "left")
+            .withColumn("proposal", F.when(F.col("alias_of").isNull(), "new_skill").otherwise("alias"))
+            .select("term", "proposal", "alias_of", "mentions", "slots", "score")
+        )
+    return proposals.orderBy(F.desc("mentions"), "term")
 
 
 def _sentences(raw: DataFrame) -> DataFrame:
@@ -71,8 +79,8 @@ def _sentences(raw: DataFrame) -> DataFrame:
     return cut.groupBy(strip("sentence").alias("sentence")).agg(F.count("*").alias("mentions"))
 
 
-def _slotted_phrases(sentences: DataFrame) -> DataFrame:
-    """Every run of up to a few words, as ``term``, with the tokens ``before`` and ``after`` it."""
+def _slotted_phrases(sentences: DataFrame, most_words: int) -> DataFrame:
+    """Every run of up to ``most_words`` words, as ``term``, with the tokens ``before`` and ``after`` it."""
     edge = F.array(F.lit(_EDGE))
     tokens = F.concat(edge, F.regexp_extract_all("sentence", F.lit(_TOKEN), 0), edge)
     start, length = F.col("start"), F.col("length")
@@ -80,7 +88,7 @@ def _slotted_phrases(sentences: DataFrame) -> DataFrame:
         sentences.select("mentions", tokens.alias("tokens"))
         .withColumn("is_word", F.transform("tokens", lambda token: token.rlike(r"^\p{L}")))
         .withColumn("start", F.explode(F.sequence(F.lit(2), F.size("tokens"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_TERM_WORDS))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(most_words))))
         .where(F.array_min(F.slice("is_word", start, length)))
         .select(
             F.get("tokens", start - 2).alias("before"),
@@ -91,9 +99,9 @@ def _slotted_phrases(sentences: DataFrame) -> DataFrame:
     )
 
 
-def _compounds(candidates: DataFrame, terms: DataFrame) -> DataFrame:
+def _compounds(candidates: DataFrame, terms: DataFrame, most_words: int) -> DataFrame:
     """The candidates built around a known term, as "advanced sql" is, or around a candidate that fills more slots."""
-    parts = candidates.withColumn("part", F.explode(phrases(F.split("term", "[ /_.-]"), MAX_TERM_WORDS)))
+    parts = candidates.withColumn("part", F.explode(phrases(F.split("term", "[ /_.-]"), most_words)))
     rivals = candidates.select("term", "slots").union(terms.select("term", F.lit(None))).toDF("part", "part_slots")
     return parts.join(rivals, "part").where(F.col("part_slots").isNull() | (F.col("part_slots") > F.col("slots")))
 

@@ -4,9 +4,10 @@ from collections.abc import Collection
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireloom.dictionaries import STARTER_SKILLS
-from hireloom.models.skill_matrix import SkillMatrix
+from hireloom.models.skill_matrix import SkillMatrix, on_diagonal, per_skill, skill_matrix, solve
 from hireloom.operators.skill_sets import distinct_skill_sets
 from hireloom.sources.tables import local_table
 from hireloom.warehouse import Warehouse
@@ -18,12 +19,17 @@ MIN_GAIN = 1e-9
 def skill_centrality(warehouse: Warehouse, held: Collection[str] = STARTER_SKILLS, damping: float = 0.85) -> DataFrame:
     """Each skill's PageRank: ``centrality`` restarts anywhere, ``closeness_to_held`` at the held skills.
 
-    The latter is null if none of the held skills is stored.
+    The latter is null if none of the held skills is stored. The long-run shares are proportional to the expected visits
+    between two restarts, and those, per unit of a skill's strength, solve a symmetric linear system.
     """
-    names, weights = _network(warehouse)
-    centrality = _page_rank(weights, np.ones(len(names)), damping)
-    closeness = _page_rank(weights, np.array([float(name in held) for name in names]), damping)
-    rows = zip(names, centrality, closeness, strict=True)
+    with skill_matrix(distinct_skill_sets(warehouse.posting_skills), warehouse.skills) as network:
+        own, strength = _own_and_strength(network)
+        exits = np.maximum(strength, 1)
+        restarts = np.array([np.ones(len(exits)), [name in held for name in network.names]])
+        rates = solve(lambda x: exits * x - damping * (network.times(x) - own * x), exits, restarts)
+    visits = abs(rates) * exits
+    shares = [(walk / walk.sum()).tolist() if walk.any() else [None] * len(walk) for walk in visits]
+    rows = zip(network.names, *shares, strict=True)
     return local_table(warehouse.spark, rows, "skill_name string, centrality double, closeness_to_held double")
 
 
@@ -31,55 +37,60 @@ def skill_communities(warehouse: Warehouse) -> DataFrame:
     """Families of skills that are asked for together, each named after its first skill.
 
     Neither moving one skill nor merging two families would raise the partition's modularity. ``strength`` is the sum
-    of a skill's weights.
+    of a skill's weights. The search climbs from singletons by moving skills and, when no move helps, whole families.
     """
-    names, weights = _network(warehouse)
-    labels = _communities(weights).tolist()
-    rows = [(name, names[labels.index(labels[at])], int(weights[at].sum())) for at, name in enumerate(names)]
+    with skill_matrix(distinct_skill_sets(warehouse.posting_skills), warehouse.skills) as network:
+        _, strength = _own_and_strength(network)
+        singletons, labels = np.arange(len(strength)), np.arange(len(strength))
+        improving = strength.any()
+        while improving:
+            improving = any(_move(network, strength, units, labels) for units in (singletons, labels.copy()))
+    first_names: dict[int, str] = {}
+    families = [first_names.setdefault(label, name) for label, name in zip(labels, network.names, strict=True)]
+    rows = zip(network.names, families, map(int, strength), strict=True)
     return local_table(warehouse.spark, rows, "skill_name string, community string, strength long")
 
 
-def _network(warehouse: Warehouse) -> tuple[list[str], np.ndarray]:
-    matrix = SkillMatrix.of(distinct_skill_sets(warehouse.posting_skills), warehouse.skills)
-    weights = matrix.totals["postings"]
-    np.fill_diagonal(weights, 0)
-    return matrix.names, weights
-
-
-def _page_rank(weights: np.ndarray, restarts: np.ndarray, damping: float) -> list[float | None]:
-    """The long-run shares are proportional to the expected visits between two restarts, a linear system."""
-    if not restarts.any():
-        return [None] * len(restarts)
-    moves = weights / np.maximum(weights.sum(axis=0), 1)
-    visits = np.abs(np.linalg.solve(np.eye(len(restarts)) - damping * moves, restarts))
-    return (visits / visits.sum()).tolist()
-
-
-def _communities(weights: np.ndarray) -> np.ndarray:
-    """Climb from singletons by moving skills and, when no move helps, by merging the best two communities."""
-    size, strength = len(weights), weights.sum(axis=0)
-    labels = np.arange(size)
-    if not strength.any():
-        return labels
-    # What modularity gains from two skills sharing a community.
-    gain = 2 * (weights - np.outer(strength, strength) / strength.sum()) / strength.sum()
-    np.fill_diagonal(gain, 0)
-    while True:
-        before = labels.copy()
-        for skill in np.flatnonzero(strength):
-            pull = np.bincount(labels, gain[skill], size)
-            pull[strength == 0] = -np.inf
-            if pull.max() > pull[labels[skill]] + MIN_GAIN:
-                labels[skill] = pull.argmax()
-        if (labels != before).any():
-            continue
-        between = np.zeros_like(gain)
-        np.add.at(between, np.ix_(labels, labels), gain)
-        np.fill_diagonal(between, 0)
-        if between.max() <= MIN_GAIN:
-            return labels
-        kept, absorbed = np.unravel_index(between.argmax(), between.shape)
-        labels[labels == absorbed] = kept
+def _own_and_strength(network: SkillMatrix) -> tuple[np.ndarray, np.ndarray]:
+    own, total = network.row_sums(on_diagonal("postings"), F.col("postings"))
+    return own, total - own
+
+
+def _move(network: SkillMatrix, strength: np.ndarray, units: np.ndarray, labels: np.ndarray) -> bool:
+    """Move units, groups of skills that share a label, to better communities. Return whether any moved.
+
+    Spark finds each unit's best neighbouring community; a new one is never better than all of those and its own. Many
+    moves are then made at once. No community both gives and takes in one round, so each still raises modularity.
+    """
+    total, sizes = strength.sum(), np.bincount(units, strength, len(units))
+    masses, homes = np.bincount(labels, strength, len(units)), np.zeros_like(labels)
+    homes[units] = labels
+    row, column, unit, community = map(F.col, ("row", "column", "unit", "community"))
+    at_home = per_skill(homes)[unit] == community
+    pull = F.col("weight") - per_skill(sizes / total)[unit] * per_skill(masses)[community]
+    offers = (
+        network.cells.where(per_skill(units)[row] != per_skill(units)[column])
+        .groupBy(per_skill(units)[row].alias("unit"), per_skill(labels)[column].alias("community"))
+        .agg(F.sum("postings").alias("weight"))
+        .groupBy("unit")
+        .agg(
+            F.max(F.when(~at_home, F.struct(pull, "community", "weight"))).alias("best"),
+            F.zeroifnull(F.max(F.when(at_home, F.col("weight")))).alias("home_weight"),
+        )
+        .select("best", "unit", "home_weight")
+        .dropna()
+    )
+    givers, takers = set(), set()
+    for (_, target, weight), mover, home_weight in sorted(offers.collect(), reverse=True):
+        home, size = homes[mover], sizes[mover]
+        gain = 2 * (weight - home_weight - size * (masses[target] - masses[home] + size) / total) / total
+        if gain > MIN_GAIN and home not in takers and target not in givers:
+            givers.add(home)
+            takers.add(target)
+            masses[[home, target]] += [-size, size]
+            homes[mover] = target
+    labels[:] = homes[units]
+    return bool(givers)
 
 
 def run_skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import phrases, pipe_joined, squeeze, title_case, words
+from hireloom.operators.skew import lookup_join
 from hireloom.operators.skill_sets import with_skill_name
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
+from hireloom.sources.tables import scatter
 from hireloom.warehouse import Warehouse
 
 # The words that mark a level, highest level first. "Lead generation" is a field, not a level.
@@ -27,12 +29,14 @@ LEVEL_GRADES = {"Senior": "iii|iv", "Mid": "ii", "Junior": "i"}
 DEFAULT_LEVEL = "Mid"
 
 OTHER_ROLE = "Other"
-MAX_ROLE_WORDS = 6
 
 _BRACKETED = r"\([^()]*\)|\[[^\[\]]*\]"
 _EXTRA_SEPARATOR = r"[,|;:@–—]|\s[-/]\s"
 _PEERS = ("standard_role", "seniority")
 
+# A skill's row lists up to all standard roles, so fewer of them than usual are broadcast.
+_MAX_BROADCAST_SKILLS = 500
+
 
 def _whole_words(alternatives: str) -> str:
     return rf"(?iU)\b(?:{alternatives})\b\.?"
@@ -56,25 +60,24 @@ def title_roles(warehouse: Warehouse, min_count: int = 3, min_share: float = 0.0
 
     A core is a standard role if it has ``min_count`` postings and ``min_share`` of all; the share bounds their number.
     """
-    titles = materialize(
-        warehouse.postings.groupBy("title")
-        .agg(F.count("*").alias("postings"))
-        .withColumns({"seniority": seniority(F.col("title")), "written": core_title(F.col("title"))})
-        .withColumn("core", F.array_join(words("written"), " "))
-    )
-    roles = materialize(_standard_roles(titles, min_count, min_share))
-    cores = titles.select("core").distinct()
-    contained = cores.withColumn("role_core", F.explode(phrases(F.split("core", " "), MAX_ROLE_WORDS)))
-    longest = F.max_by("standard_role", F.struct(F.length("role_core"), "role_postings", "role_core"))
-    by_words = contained.join(roles, "role_core").groupBy("core").agg(longest.alias("standard_role"))
-    named = materialize(titles.join(by_words, "core", "left"))
-    matched_by = F.when(F.col("standard_role").isNotNull(), "title").when(F.col("nearest").isNotNull(), "skills")
-    return named.join(_nearest_by_skills(named, warehouse), "core", "left").select(
-        "title",
-        F.coalesce("standard_role", "nearest", F.lit(OTHER_ROLE)).alias("standard_role"),
-        "seniority",
-        matched_by.otherwise("none").alias("matched_by"),
-    )
+    with Scratch(warehouse.spark) as scratch:
+        titles = scratch.keep(
+            warehouse.postings.groupBy("title")
+            .agg(F.count("*").alias("postings"))
+            .withColumns({"seniority": seniority(F.col("title")), "written": core_title(F.col("title"))})
+            .withColumn("core", F.array_join(words("written"), " "))
+        )
+        roles = scratch.keep(_standard_roles(titles, min_count, min_share))
+        named = scratch.keep(titles.join(_longest_contained(titles.select("core").distinct(), roles), "core", "left"))
+        matched_by = F.when(F.col("standard_role").isNotNull(), "title").when(F.col("nearest").isNotNull(), "skills")
+        return materialize(
+            named.join(_nearest_by_skills(named, warehouse, scratch), "core", "left").select(
+                "title",
+                F.coalesce("standard_role", "nearest", F.lit(OTHER_ROLE)).alias("standard_role"),
+                "seniority",
+                matched_by.otherwise("none").alias("matched_by"),
+            )
+        )
 
 
 def standardize_job_titles(warehouse: Warehouse) -> DataFrame:
@@ -101,7 +104,7 @@ def role_ladder(warehouse: Warehouse, k: int = 3) -> DataFrame:
 
 
 def _with_roles(warehouse: Warehouse) -> DataFrame:
-    return warehouse.postings.join(materialize(title_roles(warehouse)), "title")
+    return warehouse.postings.join(title_roles(warehouse), "title")
 
 
 def _peer_groups(postings: DataFrame) -> DataFrame:
@@ -126,18 +129,35 @@ def _standard_roles(titles: DataFrame, min_count: int, min_share: float) -> Data
     )
 
 
-def _nearest_by_skills(titles: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each core without a role, the role whose skill counts have the highest cosine with its own."""
+def _longest_contained(cores: DataFrame, roles: DataFrame) -> DataFrame:
+    """For each core, the longest role among its phrases, which are as long as the roles are."""
+    most_words = roles.agg(F.max(F.size(F.split("role_core", " ")))).first()[0] or 1
+    split = cores.withColumn("words", F.split("core", " "))
+    contained = split.select("core", F.explode(phrases(F.col("words"), most_words)).alias("role_core"))
+    longest = F.max_by("standard_role", F.struct(F.length("role_core"), "role_postings", "role_core"))
+    return contained.join(roles, "role_core").groupBy("core").agg(longest.alias("standard_role"))
+
+
+def _nearest_by_skills(titles: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """For each core without a role, the role whose skill counts have the highest cosine with its own.
+
+    Each of a core's skills looks up one row with the roles' weights for it, and the core is scored where those rows
+    meet. So no row per core and role is ever joined or shuffled.
+    """
     links = warehouse.postings.select("posting_id", "title").join(warehouse.posting_skills, "posting_id")
-    counts = links.groupBy("title", "skill_id").count().join(titles, "title")
-    has_role = F.col("standard_role").isNotNull()
-    own = counts.where(~has_role).groupBy("core", "skill_id").agg(F.sum("count").alias("own"))
-    typical = counts.where(has_role).groupBy("standard_role", "skill_id").agg(F.sum("count").alias("links"))
+    per_title = links.groupBy("title", "skill_id").count().join(titles, "title")
+    owner = "standard_role", F.when(F.isnull("standard_role"), F.col("core")).alias("core")
+    counts = scratch.keep(per_title.groupBy(*owner, "skill_id").agg(F.sum("count").alias("links")))
     length = F.sqrt(F.sum(F.pow("links", 2)).over(Window.partitionBy("standard_role")))
+    role = F.struct("standard_role", (F.col("links") / length).alias("weight"))
+    typical = counts.dropna(subset=["standard_role"]).withColumn("role", role)
+    per_skill = scratch.keep(typical.groupBy("skill_id").agg(F.collect_list("role").alias("roles")))
+    own = counts.select("core", "skill_id", "links").dropna()
     return (
-        own.join(typical.withColumn("weight", F.col("links") / length), "skill_id")
+        lookup_join(scatter(own, "core"), per_skill, ["skill_id"], "core", max_rows=_MAX_BROADCAST_SKILLS)
+        .select("core", "links", F.inline("roles"))
         .groupBy("core", "standard_role")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("likeness"))
+        .agg(F.round(F.sum(F.col("links") * F.col("weight")), 9).alias("likeness"))
         .groupBy("core")
         .agg(F.max_by("standard_role", F.struct("likeness", "standard_role")).alias("nearest"))
     )

@@ -3,26 +3,27 @@
 from datetime import date
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import words
-from hireloom.models.skill_matrix import SkillMatrix
+from hireloom.models.skill_matrix import on_diagonal, skill_matrix, solve
+from hireloom.operators.skew import lookup_join
 from hireloom.operators.skill_sets import posting_skill_sets
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import local_table
 from hireloom.warehouse import Warehouse
 
 # Models learn from postings before this day, so that later ones can show how well they do.
 TRAINING_CUTOFF = date(2024, 7, 1)
 
-# The model has a coefficient for each of this many most common traits, which keeps the fit to one pass.
-MODEL_TRAITS = 512
+# Traits are hashed to this many coefficients each, so that few of them share one.
+SLOTS_PER_TRAIT = 16
 
-# A salary further than this factor from the median was probably misread and is not learned from.
-PLAUSIBLE_FACTOR = 6
+# A company's own pay level is shrunk as if it had this many more postings that pay just what their traits suggest.
+COMPANY_PRIOR_POSTINGS = 3
 
 # The pay trend is not extrapolated further than this many years from the training mean.
 TREND_YEARS = 5
@@ -32,22 +33,24 @@ def skill_pay_effects(warehouse: Warehouse, penalty: float = 1.0) -> DataFrame:
     """The factor by which each skill multiplies pay with the other skills held equal, and the pay without any.
 
     This is a ridge regression of log salary on the linked skills, with an unpenalized base. Its normal equations are
-    the co-occurrence totals, so one pass over the postings gives the exact solution.
+    the co-occurrence totals, so the postings are read once and the iterations run on those totals.
     """
     paid = warehouse.postings.where(F.col("salary_max_lpa") > 0)
     tallies = (F.count("*").alias("postings"), F.sum(F.log("salary_max_lpa")).alias("log_pay"))
     sets = posting_skill_sets(warehouse.posting_skills).join(paid, "posting_id").groupBy("skill_ids").agg(*tallies)
-    matrix = SkillMatrix.of(sets, warehouse.skills, ("postings", "log_pay"))
-    overall = paid.agg(*tallies).first()
-
-    counts, base = matrix.totals["postings"].diagonal(), None
-    effects = np.zeros(len(counts))
-    if overall.postings:
-        # Centring the postings takes the base out of the equations.
-        mean_pay, shares = overall.log_pay / overall.postings, counts / overall.postings
-        scatter = matrix.totals["postings"] - np.outer(counts, shares) + penalty * np.eye(len(counts))
-        effects = np.linalg.solve(scatter, matrix.totals["log_pay"].diagonal() - counts * mean_pay)
-        base = float(np.exp(mean_pay - shares @ effects))
+    overall, base = paid.agg(*tallies).first(), None
+    with skill_matrix(sets, warehouse.skills, "log_pay") as matrix:
+        counts, log_pay = matrix.row_sums(on_diagonal("postings"), on_diagonal("log_pay"))
+        effects = np.zeros(len(counts))
+        if overall.postings:
+            # Centring the postings takes the base out of the equations.
+            mean_pay, shares = overall.log_pay / overall.postings, counts / overall.postings
+            [effects] = solve(
+                lambda x: matrix.times(x) - (x @ shares) * counts + penalty * x,
+                counts * (1 - shares) + penalty,
+                np.array([log_pay - counts * mean_pay]),
+            )
+            base = float(np.exp(mean_pay - shares @ effects))
     rows = [(name, int(counts[at]), float(np.exp(effects[at])), base) for at, name in enumerate(matrix.names)]
     return local_table(
         warehouse.spark, rows, "skill_name string, postings_with_salary long, pay_factor double, base_lpa double"
@@ -58,34 +61,35 @@ def estimate_missing_salaries(warehouse: Warehouse, cutoff: date = TRAINING_CUTO
     """Estimate the top salary of every posting except those learned from: the ones with a salary before ``cutoff``.
 
     Later postings keep their stored salary beside the estimate, which shows its accuracy. Estimates stay within the
-    range of the training salaries, and are null if there are none.
+    range of the training salaries, and are null if there are none. Every training posting and every trait takes part;
+    Huber's loss keeps misread salaries from distorting the fit.
     """
-    salary = F.col("salary_max_lpa")
-    described = warehouse.postings.join(posting_skill_sets(warehouse.posting_skills), "posting_id", "left")
-    postings = materialize(
-        described.select(
-            "posting_id",
-            salary,
-            F.datediff("posted_date", F.lit(cutoff)).alias("day"),
-            _traits().alias("traits"),
-            F.coalesce(salary.isNotNull() & (F.col("posted_date") < cutoff), F.lit(False)).alias("training"),
-        )
+    salary, lpa = F.col("salary_max_lpa"), F.col("salary_max_lpa").cast("double")
+    described = warehouse.postings.join(posting_skill_sets(warehouse.posting_skills), "posting_id", "left").select(
+        "posting_id",
+        "company_id",
+        salary,
+        F.datediff("posted_date", F.lit(cutoff)).alias("day"),
+        _traits().alias("traits"),
+        F.coalesce(salary.isNotNull() & (F.col("posted_date") < cutoff), F.lit(False)).alias("training"),
     )
-    training, others = postings.where("training"), postings.where("not training")
-    lpa = salary.cast("double")
-    low, median, high, mean_day = training.agg(F.min(lpa), F.median(lpa), F.max(lpa), F.avg("day")).first()
+    with Scratch(warehouse.spark) as scratch:
+        postings = scratch.keep(described)
+        training, others = postings.where("training"), postings.where("not training")
+        low, high, mean_day, examples = training.agg(F.min(lpa), F.max(lpa), F.avg("day"), F.count("*")).first()
+        estimate = F.lit(low).cast("double")
+        if low != high:
+            others = _with_log_estimate(others, training, examples, mean_day, scratch)
+            estimate = _clamped(F.round(F.expm1("log_estimate"), 2), low, high)
+        return materialize(others.select("posting_id", salary, estimate.alias("estimate_lpa")))
+
 
-    estimate = F.lit(median).cast("double")
-    if median is not None and median > 0:
-        plausible = training.where(lpa.between(median / PLAUSIBLE_FACTOR, median * PLAUSIBLE_FACTOR))
-        if examples := plausible.count():
-            others = _with_log_estimate(others, plausible, examples, mean_day)
-            estimate = F.least(F.greatest(F.round(F.exp("log_estimate"), 2), F.lit(low)), F.lit(high))
-    return others.select("posting_id", salary, estimate.alias("estimate_lpa"))
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _traits() -> Column:
-    """A posting's title words, location, company and skills, each marked with its kind."""
+    """A posting's title words, location and skills, each marked with its kind."""
 
     def marked(kind: str, values: Column) -> Column:
         return F.coalesce(
@@ -95,25 +99,32 @@ def _traits() -> Column:
     return F.concat(
         marked("word", F.array_distinct(words("title"))),
         marked("location", F.array("location_clean")),
-        marked("company", F.array("company_id")),
         marked("skill", F.col("skill_ids")),
     )
 
 
-def _with_log_estimate(postings: DataFrame, examples: DataFrame, count: int, mean_day: float) -> DataFrame:
-    frequencies = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(MODEL_TRAITS)]
-    encoder = CountVectorizerModel.from_vocabulary(common, "traits", "has_traits")
+def _with_log_estimate(
+    postings: DataFrame, examples: DataFrame, count: int, mean_day: float, scratch: Scratch
+) -> DataFrame:
+    """Add the estimate of log(1 + salary): a regression on the traits and the date, plus the company's own level.
+
+    Companies grow with the data, so their levels are a table that is joined back rather than coefficients.
+    """
+    distinct_traits = examples.select(F.explode("traits")).distinct().count()
+    encoder = HashingTF(numFeatures=SLOTS_PER_TRAIT * distinct_traits, inputCol="traits", outputCol="has_traits")
     assembler = VectorAssembler(inputCols=["has_traits", "years"], outputCol="features")
-    years = F.coalesce((F.col("day") - mean_day) / 365, F.lit(0.0))
-    trend = F.least(F.greatest(years, F.lit(-TREND_YEARS)), F.lit(TREND_YEARS))
+    trend = _clamped(F.coalesce((F.col("day") - mean_day) / 365, F.lit(0.0)), -TREND_YEARS, TREND_YEARS)
 
     def with_features(rows: DataFrame) -> DataFrame:
         return assembler.transform(encoder.transform(rows.withColumn("years", trend)))
 
-    ridge = LinearRegression(solver="normal", regParam=1 / count, standardization=False, predictionCol="log_estimate")
-    model = ridge.fit(with_features(examples).withColumn("label", F.log("salary_max_lpa")))
-    return model.transform(with_features(postings))
+    labelled = with_features(examples).withColumn("label", F.log1p(F.greatest("salary_max_lpa", F.lit(0))))
+    model = LinearRegression(loss="huber", regParam=20 / count, standardization=False, maxIter=40).fit(labelled)
+    residual = _clamped(F.col("label") - F.col("prediction"), -3 * model.scale, 3 * model.scale)
+    level = (F.sum(residual) / (F.count("*") + COMPANY_PRIOR_POSTINGS)).alias("level")
+    companies = scratch.keep(model.transform(labelled).groupBy("company_id").agg(level))
+    predicted = lookup_join(model.transform(with_features(postings)), companies, ["company_id"], "posting_id", "left")
+    return predicted.withColumn("log_estimate", F.col("prediction") + F.zeroifnull("level"))
 
 
 def run_skill_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,82 @@
-"""The skill-by-skill totals as a dense matrix, for models that need nothing else from the postings.
+"""The skill-by-skill totals as a sparse matrix that stays in Spark, for models that need nothing else.
 
-Spark reduces any number of postings to this summary; its size depends on the catalog alone and is checked.
+As in Spark's own machine-learning library, an iteration sends out a vector with one number per skill and gets one back.
+The matrix, which can grow with the square of the catalog, is never gathered.
 """
 
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.operators.skill_sets import cooccurrence
+from hireloom.sources.scratch import Scratch
+from hireloom.sources.tables import local_table
 
-MAX_SKILLS = 4096
+# A system counts as solved when its residual has shrunk by this factor.
+TOLERANCE = 1e-13
 
 
 @dataclass(frozen=True)
 class SkillMatrix:
-    """The skill ``names`` in code-point order and, per measure, the symmetric matrix of its ``totals``."""
+    """The skill ``names`` in code-point order, and the ``cells`` (``row``, ``column``) that have any ``postings``."""
 
     names: list[str]
-    totals: dict[str, np.ndarray]
-
-    @classmethod
-    def of(cls, sets: DataFrame, skills: DataFrame, measures: tuple[str, ...] = ("postings",)) -> Self:
-        """Sum the measures of weighted skill sets."""
-        known = sorted(skills.select("skill_name", "skill_id").take(MAX_SKILLS + 1))
-        if len(known) > MAX_SKILLS:
-            raise ValueError(f"A dense skill matrix is limited to {MAX_SKILLS} skills.")
-        cells = cooccurrence(sets, measures)
-        for end in ("skill_id", "other_id"):
-            cells = cells.join(skills.select(skills["skill_id"].alias(end)), end, "left_semi")
-        table = cells.toArrow()
-        ids = pd.Index([skill.skill_id for skill in known], dtype="int64")
-        places = tuple(ids.get_indexer(table[end].to_numpy()) for end in ("skill_id", "other_id"))
-        totals = {measure: np.zeros((len(known), len(known))) for measure in measures}
-        for measure, matrix in totals.items():
-            matrix[places] = table[measure].to_numpy()
-        return cls([skill.skill_name for skill in known], totals)
+    cells: DataFrame
+
+    def row_sums(self, *values: Column) -> np.ndarray:
+        """For each value of the cells, the vector of its sums along the rows."""
+        totals = self.cells.groupBy("row").agg(*(F.zeroifnull(F.sum(value)) for value in values)).toArrow()
+        rows, *sums = (column.to_numpy() for column in totals.columns)
+        vectors = np.zeros((len(values), len(self.names)))
+        vectors[:, rows] = sums
+        return vectors
+
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of the matrix with each of the vectors, in one pass over the cells."""
+        return self.row_sums(*(F.col("postings") * per_skill(vector)[F.col("column")] for vector in vectors))
+
+
+@contextmanager
+def skill_matrix(sets: DataFrame, skills: DataFrame, *more_measures: str) -> Iterator[SkillMatrix]:
+    """The co-occurrence totals of weighted skill sets, for the length of a block."""
+    known = sorted(skills.select("skill_name", "skill_id").collect())
+    numbers = [(skill.skill_id, number) for number, skill in enumerate(known)]
+    places = local_table(skills.sparkSession, numbers, "skill_id long, row int")
+    totals = cooccurrence(sets, ("postings", *more_measures))
+    cells = totals.join(places, "skill_id").join(places.toDF("other_id", "column"), "other_id")
+    with Scratch(skills.sparkSession) as scratch:
+        yield SkillMatrix([skill.skill_name for skill in known], scratch.keep(cells.drop("skill_id", "other_id")))
+
+
+def per_skill(vector: np.ndarray) -> Column:
+    """A vector as a constant array."""
+    element = "int" if vector.dtype.kind == "i" else "double"
+    return F.from_json(F.lit(json.dumps(vector.tolist())), f"array<{element}>")
+
+
+def on_diagonal(measure: str) -> Column:
+    """A skill's own total of a measure; null in the cells of two different skills."""
+    return F.when(F.col("row") == F.col("column"), F.col(measure))
+
+
+def solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each target, the vector that a symmetric positive definite matrix maps to it, by conjugate gradients."""
+
+    def dot(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (some * others).sum(axis=1, keepdims=True)
+
+    solutions, residuals, directions = np.zeros_like(targets), targets, targets / diagonal
+    errors = initial_errors = dot(residuals, directions)
+    while (unsolved := errors > TOLERANCE**2 * initial_errors).any():
+        images = times(directions)
+        steps = np.divide(errors, dot(directions, images), out=np.zeros_like(errors), where=unsolved)
+        solutions, residuals = solutions + steps * directions, residuals - steps * images
+        errors, earlier = dot(residuals, residuals / diagonal), errors
+        carried = np.divide(errors, earlier, out=np.zeros_like(errors), where=unsolved)
+        directions = residuals / diagonal + carried * directions
+    return solutions

@@ -2,7 +2,7 @@
 
 import math
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from hireloom.concurrency import run_together
 from hireloom.functions.numbers import mean_lpa
 from hireloom.functions.text import pipe_joined
-from hireloom.models.skill_matrix import MAX_SKILLS
 from hireloom.operators.skill_sets import posting_skill_sets, skill_set_totals, with_skill_name
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import local_table
 from hireloom.warehouse import Warehouse
 
@@ -26,24 +25,24 @@ def frequent_skill_sets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` skills that enough of the linked postings contain, with their mean top salary.
 
-    Stacks grow one skill at a time within the distinct skill sets, and only frequent stacks grow further.
+    Stacks grow one frequent skill at a time within the distinct skill sets, and only frequent stacks grow further.
     """
     salaries = F.when(F.col("has_max"), F.col("postings"))
-    sets = materialize(skill_set_totals(warehouse).withColumn("salaries", salaries))
-    linked = sets.agg(F.sum("postings")).first()[0] or 0
-    enough = max(min_count, math.ceil(Fraction(str(min_share)) * linked))
-
-    growing = _grown(
-        sets.select(F.array().cast("array<long>").alias("stack"), F.col("skill_ids").alias("rest"), *_TALLIES)
-    )
-    levels = []
-    for _ in range(2, max_size + 1):
-        growing = _grown(growing)
-        totals = growing.groupBy("stack").agg(*(F.sum(name).alias(name) for name in _TALLIES))
-        levels.append(materialize(totals.where(F.col("postings") >= enough)))
-        growing = growing.join(levels[-1].select("stack"), "stack", "left_semi")
-
-    members = reduce(DataFrame.union, levels).withColumn("skill_id", F.explode("stack"))
+    sums = [F.sum(name).alias(name) for name in _TALLIES]
+    with Scratch(warehouse.spark) as scratch:
+        sets = scratch.keep(skill_set_totals(warehouse).withColumn("salaries", salaries))
+        linked = sets.agg(F.sum("postings")).first()[0] or 0
+        is_frequent = F.col("postings") >= max(min_count, math.ceil(Fraction(str(min_share)) * linked))
+
+        skills = sets.withColumn("skill_id", F.explode("skill_ids")).groupBy("skill_id").agg(*sums).where(is_frequent)
+        rest = F.array_intersect("skill_ids", skills.agg(F.collect_list("skill_id")).scalar())
+        growing = _grown(sets.select(F.array().cast("array<long>").alias("stack"), rest.alias("rest"), *_TALLIES))
+        levels = []
+        for _ in range(2, max_size + 1):
+            grown = scratch.keep(_grown(growing).groupBy("stack", "rest").agg(*sums))
+            levels.append(grown.groupBy("stack").agg(*sums).where(is_frequent))
+            growing = grown.join(levels[-1].select("stack"), "stack", "left_semi")
+        members = materialize(reduce(DataFrame.union, levels)).withColumn("skill_id", F.explode("stack"))
     return (
         with_skill_name(members, warehouse.skills)
         .groupBy("stack", *_TALLIES)
@@ -69,12 +68,11 @@ def _grown(stacks: DataFrame) -> DataFrame:
 def posting_role_clusters(links: DataFrame, k: int = 8, starts: int = 3) -> DataFrame:
     """Each linked posting's k-means ``cluster`` by its skills, and its squared distance to the cluster's mean.
 
-    The model is fitted to the distinct skill sets, weighted by their postings; the best of several starts is kept.
+    The model is fitted to the distinct skill sets as sparse vectors, weighted by their postings; the best of several
+    starts is kept.
     """
     spark = links.sparkSession
-    skill_ids = sorted(row.skill_id for row in links.select("skill_id").distinct().take(MAX_SKILLS + 1))
-    if len(skill_ids) > MAX_SKILLS:
-        raise ValueError(f"Clustering is limited to {MAX_SKILLS} skills.")
+    skill_ids = sorted(row.skill_id for row in links.select("skill_id").distinct().collect())
     if not skill_ids:
         return local_table(spark, [], "posting_id string, cluster long, skill_count long, squared_distance double")
     encoder = CountVectorizerModel.from_vocabulary(list(map(str, skill_ids)), "words", "features")
@@ -83,18 +81,19 @@ def posting_role_clusters(links: DataFrame, k: int = 8, starts: int = 3) -> Data
         return encoder.transform(rows.withColumn("words", F.col("skill_ids").cast("array<string>")))
 
     postings = materialize(posting_skill_sets(links))
-    points = as_points(materialize(postings.groupBy("skill_ids").agg(F.count("*").alias("postings"))))
     fitters = [
         KMeans(k=k, weightCol="postings", predictionCol="cluster", maxIter=100, tol=2e-3, seed=n) for n in range(starts)
     ]
-    models = run_together(spark, [lambda fitter=fitter: fitter.fit(points) for fitter in fitters])
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+    with Scratch(spark) as scratch:
+        points = as_points(scratch.keep(postings.groupBy("skill_ids").agg(F.count("*").alias("postings"))))
+        models = run_together(spark, [partial(fitter.fit, points) for fitter in fitters])
+        model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+        means = F.broadcast(materialize(_cluster_means(model.transform(points))))
 
     def add_mean(total, skill_id):
         return total + F.col("mean")[skill_id]
 
     distance = F.size("skill_ids") - 2 * F.aggregate("skill_ids", F.lit(0.0), add_mean) + F.col("squared_length")
-    means = F.broadcast(_cluster_means(model.transform(points)))
     return (
         model.transform(as_points(postings))
         .join(means, "cluster", "left")

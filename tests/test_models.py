@@ -13,7 +13,7 @@ from hireloom.dictionaries import STARTER_SKILLS
 from hireloom.models import discovery, network, roles, salary, stacks, title_skills
 from hireloom.sources.tables import read_table
 from hireloom.warehouse import Warehouse
-from tests.support import feed, in_any_order, market, sql_rows, tuples
+from tests.support import feed, in_any_order, market, sql_rows, table, tuples
 
 TRAINING = "posted_date < DATE '2024-07-01'"
 EARLY, LATE = date(2024, 1, 1), date(2024, 7, 1)
@@ -114,6 +114,17 @@ def test_clusters_are_tight_and_settled(spark, filled, sample):
     assert distances.sum() <= (0.7 if filled == sample else 1) * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_the_skill_models_take_a_catalog_of_thousands(spark):
+    triples = [[f"S{3 * group + place:04d}" for place in range(3)] for group in range(1400)]
+    warehouse = market(spark, *({"skills": names, "pay": (2, 8)[group % 2]} for group, names in enumerate(triples)))
+    assert [row.centrality for row in network.skill_centrality(warehouse).collect()] == pytest.approx([1 / 4200] * 4200)
+    families = [(name, names[0], 2) for names in triples for name in names]
+    assert in_any_order(network.skill_communities(warehouse)) == families
+    factors = [2 ** (-1 / 4)] * 3 + [2 ** (1 / 4)] * 3
+    assert [row[2] for row in in_any_order(salary.skill_pay_effects(warehouse))] == pytest.approx(factors * 700)
+    assert stacks.posting_role_clusters(warehouse.posting_skills, starts=1).count() == 1400
+
+
 def test_fewer_skill_sets_than_clusters(spark):
     links = market(spark, {"skills": ["SQL"]}, {"skills": ["SQL"]}, {"skills": ["R"]}).posting_skills
     first, second, third = in_any_order(stacks.posting_role_clusters(links))
@@ -137,6 +148,16 @@ def test_salary_estimates_beat_the_median_and_ignore_the_salaries_they_are_teste
     assert [row[2] for row in blind] == [row[2] for row in result]
 
 
+def test_salary_estimates_use_every_location_and_company_and_resist_misread_salaries(spark):
+    ads = [{"location_clean": f"Town {n}", "pay": (5, 20)[n % 2]} for n in range(600)]
+    ads += [{"company_id": n, "pay": (7, 14)[n % 2]} for n in range(600)]
+    training = [ad | {"posted_date": EARLY} for ad in ads * 6 + [ad | {"pay": 900} for ad in ads[::20]]]
+    result = in_any_order(salary.estimate_missing_salaries(market(spark, *ads, *training)))
+    for kind in (result[:600], result[600:]):
+        assert np.mean([(pay > 10) == (estimate > 10) for _, pay, estimate in kind]) > 0.93
+    assert max(estimate for *_, estimate in result) < 25
+
+
 @pytest.mark.parametrize("pays", [[], [7], [0, 0, 9], [0, 9], [5, 5], [1, 900]], ids=str)
 def test_salary_estimates_stay_within_scant_training_data(spark, pays):
     unseen = [{"title": "", "posted_date": date(9999, 1, 1), "skills": ["R"]}, {"title": "Chef"}]
@@ -191,6 +212,22 @@ def test_discovery_tells_misspellings_from_new_tools_and_ignores_copies(spark, d
     assert [row[:3] for row in tuples(found)] == [("gridwise", "new_skill", None), ("tablaeu", "alias", "Tableau")]
 
 
+def test_discovery_learns_from_long_terms_and_proposes_long_ones(spark, dictionaries):
+    # The tool names are made up for the test.
+    known = [f"Gridwise Cloud Data Studio {edition}" for edition in ("One", "Two", "Three")]
+    catalog = table(spark, "skill_catalog", [{"skill_name": name} for name in known])
+    wordings = ("We use {} daily.", "Know {}, please.", "Bonus: {}.")
+    ads = [{"description": wording.format(tool)} for wording in wordings for tool in [*known, "Open Ledger Query Kit"]]
+    found = discovery.discover_skill_terms(feed(spark, *ads), replace(dictionaries, skill_catalog=catalog))
+    assert [row.term for row in found.collect()] == ["open ledger query kit"]
+
+
+def test_a_role_of_many_words_matches_itself(spark):
+    titles = ["Regional Sales And Market Data Quality Analyst", "Quality Analyst"]
+    mapped = roles.title_roles(market(spark, *({"title": title} for title in titles * 3)))
+    assert {row.title: row.standard_role for row in mapped.collect()} == {title: title for title in titles}
+
+
 def test_titles_map_to_roles_and_levels(spark):
     expected = {
         "MIS Executive": ("MIS Executive", "Mid", "title"),
