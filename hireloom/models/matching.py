@@ -13,8 +13,9 @@ Equal sets in a city are handled once: postings as an *offer*, profiles as a *wa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hireloom.operators.skew import lookup_join, multiplying_join
 from hireloom.operators.skill_bits import SkillBits
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import read_table, spread
 from hireloom.warehouse import Warehouse
 
@@ -27,18 +28,20 @@ LONG_SET = 12
 def profile_job_matches(profiles: DataFrame, warehouse: Warehouse, k: int = 5) -> DataFrame:
     """Each profile's ``k`` most similar postings among those in its city that share a skill with it."""
     coding = SkillBits.of(warehouse)
-    seekers = coding.of_profiles(profiles).where(F.col("city").isNotNull() & (F.size("bits") > 0))
-    wants = materialize(
-        seekers.groupBy("city", "bits")
-        .agg(F.min("profile_id").alias("want"))
-        .withColumns({"held": coding.mask("bits"), "held_size": F.size("bits")})
-    )
-    offers = materialize(_offers(warehouse, coding, k))
-    close = materialize(_merged(_close_matches(wants, offers, coding, k), _broad_matches(wants, offers, coding, k), k))
-    best = _merged(close, _distant_matches(wants, offers, close, coding, k), k)
-    lists = best.groupBy("want").agg(F.collect_list(F.struct("position", "posting_id", "similarity")).alias("matches"))
-    answers = wants.join(lists, "want").select("city", "bits", "matches")
-    return seekers.join(answers, ["city", "bits"]).select("profile_id", F.inline("matches"))
+    seekers = materialize(coding.of_profiles(profiles).where(F.col("city").isNotNull() & (F.size("bits") > 0)))
+    with Scratch(warehouse.spark) as scratch:
+        wants = scratch.keep(
+            seekers.groupBy("city", "bits")
+            .agg(F.min("profile_id").alias("want"))
+            .withColumns({"held": coding.mask("bits"), "held_size": F.size("bits")})
+        )
+        offers = scratch.keep(_offers(warehouse, coding, k))
+        broad = _broad_matches(wants, offers, coding, k)
+        close = scratch.keep(_merged(_close_matches(wants, offers, coding, k), broad, k))
+        best = _merged(close, _distant_matches(wants, offers, close, coding, k), k)
+        matches = F.collect_list(F.struct("position", "posting_id", "similarity")).alias("matches")
+        answers = materialize(wants.join(best.groupBy("want").agg(matches), "want").select("city", "bits", "matches"))
+    return lookup_join(seekers, answers, ["city", "bits"], "profile_id").select("profile_id", F.inline("matches"))
 
 
 def _first(rows: DataFrame, keys: list[str], order: list, k: int) -> DataFrame:
@@ -97,7 +100,7 @@ def _broad_matches(wants: DataFrame, offers: DataFrame, coding: SkillBits, k: in
     """Each city's ``k`` longest offers, which give a bar to long profiles that no core serves."""
     longest = _first(offers.drop("bits"), ["city"], [F.desc("size"), "offer"], k)
     long_wants = wants.where(F.col("held_size") > WANT_SLACK + 1)
-    pairs = long_wants.join(materialize(longest), "city").where(coding.shared("held", "asked") > 0)
+    pairs = long_wants.join(longest, "city").where(coding.shared("held", "asked") > 0)
     return _best_postings(pairs, coding, k)
 
 
@@ -121,7 +124,7 @@ def _distant_matches(wants: DataFrame, offers: DataFrame, close: DataFrame, codi
     filed = offers.withColumn("bit", F.explode("bits")).drop("bits")
     # A pair counts under its rarest shared skill only.
     better = (coding.shared("rarer", "asked") == 0) & (coding.shared("held", "asked") >= needed)
-    return _best_postings(lookups.join(filed.hint("merge"), ["city", "size", "bit"]).where(better), coding, k)
+    return _best_postings(multiplying_join(filed, lookups, ["city", "size", "bit"], "offer").where(better), coding, k)
 
 
 def run_profile_job_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,14 @@ class SkillBits:
         """The number of skills in both masks."""
         return reduce(add, (F.bit_count(one.bitwiseAND(other)) for one, other in self._paired(left, right)))
 
+    def all_subsets(self, bits: Column | str) -> Column:
+        """The masks of all subsets of a short array of distinct bit numbers."""
+
+        def doubled(masks: Column, skill: Column) -> Column:
+            return F.concat(masks, F.transform(masks, lambda mask: self.toggled(mask, skill)))
+
+        return F.aggregate(F.transform(bits, self.single), F.array(self.empty()), doubled)
+
     def with_subsets(self, rows: DataFrame, name: str, most: int, limit: Column) -> DataFrame:
         """One row per subset of up to ``limit`` of the ``bits``, as a mask. No row's limit exceeds ``most``."""
         size = F.size("bits")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.dictionaries import STARTER_SKILLS
+from hireloom.operators.skew import lookup_join, multiplying_join
 from hireloom.operators.skill_bits import SkillBits
 from hireloom.operators.skill_sets import named_links
 from hireloom.reports.demand import GAP, HELD, leading_skills, top_skills
@@ -17,12 +18,10 @@ from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import local_table, read_table, scatter
 from hireloom.warehouse import Warehouse
 
-# A skill set is filed under this many of its rarest skills. More would mean fewer comparisons but more lookups.
-SIGNATURE_SKILLS = 5
-
-# A profile with more skills than this would form too many signatures, so it looks up shorter ones.
-LONG_PROFILE = 14
-SHORT_SIGNATURE_SKILLS = 2
+# A profile with up to this many skills looks up all its subsets. A longer one has too many, so it looks up signatures:
+# subsets of a few skills, under which each skill set is filed by its rarest ones.
+LONG_PROFILE = 12
+SIGNATURE_SKILLS = 3
 
 
 def profile_skill_gaps(profiles: DataFrame, warehouse: Warehouse, k: int = 15) -> DataFrame:
@@ -47,51 +46,66 @@ def profile_skill_gaps(profiles: DataFrame, warehouse: Warehouse, k: int = 15) -
 def profile_next_skill(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """For every profile: the postings open to it, and the one further skill that would open the most."""
     coding = SkillBits.of(warehouse)
-    holders = coding.of_profiles(profiles).select("profile_id", "bits", coding.mask("bits").alias("held"))
+    holders = materialize(coding.of_profiles(profiles).select("profile_id", "bits", coding.mask("bits").alias("held")))
+    held_sets, is_long = holders.select("bits", "held").distinct(), F.size("bits") > LONG_PROFILE
     names = coding.skills.select(coding.single(F.col("bit")).alias("lacking"), "skill_name")
-    asked_sets = coding.of_postings(warehouse.posting_skills).groupBy("bits").agg(F.count("*").alias("postings"))
-    within_reach = _within_reach(holders.select("bits", "held").distinct(), asked_sets, coding)
-    by_lacking = within_reach.join(names, "lacking", "left")
     lacks_one = F.col("skill_name").isNotNull()
-    advice = by_lacking.groupBy("held").agg(
-        F.sum(F.when(~lacks_one, F.col("postings"))).alias("open_postings"),
-        F.min_by("skill_name", F.when(lacks_one, F.struct(-F.col("postings"), "skill_name"))).alias("next_skill"),
-        F.max(F.when(lacks_one, F.col("postings"))).alias("extra_postings"),
+    best_first = F.struct(-F.col("postings"), "skill_name")
+    with Scratch(warehouse.spark) as scratch:
+        counted = coding.of_postings(warehouse.posting_skills).groupBy("bits").agg(F.count("*").alias("postings"))
+        asked_sets = scratch.keep(counted.withColumn("asked", coding.mask("bits")))
+        advice = materialize(
+            _reached_by_subsets(held_sets.where(~is_long), asked_sets, coding, scratch)
+            .union(_reached_by_signatures(held_sets.where(is_long), asked_sets, coding))
+            .groupBy("held", "lacking")
+            .agg(F.sum("postings").alias("postings"))
+            .join(names, "lacking", "left")
+            .groupBy("held")
+            .agg(
+                F.sum(F.when(~lacks_one, F.col("postings"))).alias("open_postings"),
+                F.min_by("skill_name", F.when(lacks_one, best_first)).alias("next_skill"),
+                F.max(F.when(lacks_one, F.col("postings"))).alias("extra_postings"),
+            )
+        )
+    advised = lookup_join(holders, advice, ["held"], "profile_id", "left")
+    return advised.select("profile_id", "open_postings", "next_skill", "extra_postings").fillna(0)
+
+
+def _reached_by_subsets(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits, scratch: Scratch) -> DataFrame:
+    """Rows of a ``held`` set, a mask of no or one ``lacking`` skill, and ``postings`` that ask for just that much more.
+
+    The postings are totalled in advance by core, their set less at most one skill. Each subset of a profile then meets
+    at most one row, so the work grows with the profiles and with the postings, not with their product.
+    """
+    lacking = F.array_append(F.transform("bits", coding.single), coding.empty())
+    cores = scratch.keep(
+        asked_sets.withColumn("lacking", F.explode(lacking))
+        .groupBy(coding.without("asked", "lacking").alias("core"))
+        .agg(F.collect_list(F.struct("lacking", "postings")).alias("totals"))
     )
-    advised = holders.join(materialize(advice), "held", "left").fillna({"open_postings": 0, "extra_postings": 0})
-    return advised.select("profile_id", "open_postings", "next_skill", "extra_postings")
+    subsets = scatter(held_sets).select("held", F.explode(coding.all_subsets("bits")).alias("core"))
+    found = lookup_join(subsets, cores, ["core"], "held").select("held", F.inline("totals"))
+    return found.where(coding.shared("held", "lacking") == 0)
 
 
-def _within_reach(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits) -> DataFrame:
-    """Per ``held`` set and mask of no or one ``lacking`` skill, the ``postings`` that ask for just that much more.
+def _reached_by_signatures(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits) -> DataFrame:
+    """The same rows for long profiles, by an exact set-containment join.
 
-    This is an exact set-containment join. Someone who lacks at most one skill of a set holds its few rarest skills,
-    or the few rarest once the lacking one is skipped. Each set is filed under these signatures, each profile looks
-    up those it can form, and only the sets it finds are compared with it.
+    Someone who lacks at most one skill of a set holds its few rarest skills, or the few rarest once the lacking one is
+    skipped. Each set is filed under these signatures, and only the sets that a profile finds are compared with it.
     """
-    depth = F.col("depth")
-    own_depth = F.when(F.size("bits") > LONG_PROFILE, SHORT_SIGNATURE_SKILLS).otherwise(SIGNATURE_SKILLS)
-    profiles = scatter(held_sets).withColumn("depth", own_depth)
-    lookups = coding.with_subsets(profiles, "signature", SIGNATURE_SKILLS, depth)
-    leading = F.slice("bits", 1, depth + F.col("skip").isNotNull().cast("int"))
+    lookups = coding.with_subsets(scatter(held_sets), "signature", SIGNATURE_SKILLS, F.lit(SIGNATURE_SKILLS))
+    leading = F.slice("bits", 1, SIGNATURE_SKILLS + F.col("skip").isNotNull().cast("int"))
+    skip = F.explode(F.array_append(F.slice("bits", 1, SIGNATURE_SKILLS), F.lit(None).cast("int")))
     filed = (
-        asked_sets.withColumn("asked", coding.mask("bits"))
-        .withColumn("depth", F.explode(F.lit([SIGNATURE_SKILLS, SHORT_SIGNATURE_SKILLS])))
-        .withColumn("skip", F.explode(F.array_append(F.slice("bits", 1, depth), F.lit(None).cast("int"))))
+        asked_sets.withColumn("skip", skip)
         .withColumns({"skipped": coding.single(F.col("skip")), "leading": coding.mask(leading), "size": F.size("bits")})
         .withColumn("signature", coding.without("leading", "skipped"))
-        .drop("bits")
     )
     # Requiring a skipped skill to be lacking makes each set count under exactly one of its signatures.
     reachable = (coding.shared("asked", "held") >= F.col("size") - 1) & (coding.shared("skipped", "held") == 0)
-    key = ["signature", "depth"]
-    return (
-        scatter(lookups, *key)
-        .join(scatter(filed, *key).hint("merge"), key)
-        .where(reachable)
-        .groupBy("held", coding.without("asked", "held").alias("lacking"))
-        .agg(F.sum("postings").alias("postings"))
-    )
+    pairs = multiplying_join(filed.drop("bits"), lookups.drop("bits"), ["signature"], "asked")
+    return pairs.where(reachable).select("held", coding.without("asked", "held").alias("lacking"), "postings")
 
 
 def skill_learning_path(warehouse: Warehouse, held: Collection[str] = STARTER_SKILLS, steps: int = 8) -> DataFrame:
