@@ -55,7 +55,7 @@ def _highest(stored: DataFrame, id_column: str) -> Column:
 def new_companies(stored: DataFrame, rows: DataFrame, keep: Keep = materialize) -> DataFrame:
     """The unseen company names of loadable rows, numbered on from the stored ids in order of first appearance.
 
-    Their number grows with the feed, so they are numbered in parallel; skills and log rows are few enough for a window.
+    Their number grows with the feed, so they are numbered in parallel; skills are few enough for a window.
     """
     named = rows.select(F.col("company").alias("company_name"), *ARRIVAL).dropna(subset=["company_name"])
     firsts = dedup_keep_first(named, ["company_name"], ARRIVAL)
@@ -116,10 +116,10 @@ def new_links(stored: DataFrame, rows: DataFrame, skills: DataFrame) -> DataFram
     )
 
 
-def new_log_rows(stored: DataFrame, counters: DataFrame, run_time: datetime) -> DataFrame:
+def new_log_rows(stored: DataFrame, counters: DataFrame, run_time: datetime, keep: Keep = materialize) -> DataFrame:
     """One log row per batch in ``counters``, numbered on from the stored ids."""
-    return counters.select(
-        (F.row_number().over(Window.orderBy("batch_id")) + _highest(stored, "load_id")).alias("load_id"),
+    return with_position(counters.orderBy("batch_id"), keep=keep).select(
+        (F.col("position") + _highest(stored, "load_id")).alias("load_id"),
         wall_clock(run_time).alias("run_timestamp"),
         *COUNTERS,
         F.lit(LOAD_NOTE).alias("notes"),

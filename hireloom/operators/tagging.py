@@ -39,8 +39,6 @@ def tag_skills(
     if len(terms) <= max_compiled:
         names = {row.term: row.skill_name for row in sorted(terms, key=lambda row: row.is_alias)}
         return rows.withColumn("skills_found", _scan(F.col(column), names))
-    if rows.isStreaming:
-        raise ValueError(f"A stream can be tagged with at most {max_compiled} terms; tag its micro-batches instead.")
     return _tag_by_join(rows, skill_terms(dictionaries), column)
 
 

@@ -7,7 +7,7 @@ batch is logged. Readers see all of a load or none of it, and loading the same r
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
@@ -15,14 +15,15 @@ from hireloom.dictionaries import Dictionaries
 from hireloom.functions.text import pipe_joined
 from hireloom.operators import inserts
 from hireloom.operators.audit import audit_batches, audit_kept, with_blank_flags
-from hireloom.operators.cleaning import clean_fields
+from hireloom.operators.cleaning import clean_fields, parse_fields
 from hireloom.operators.dedup import dedup_keep_first
+from hireloom.operators.skill_sets import named_links
 from hireloom.operators.tagging import tag_skills
-from hireloom.schemas import COUNTERS
+from hireloom.schemas import COUNTERS, FEED_COLUMNS
 from hireloom.sources.scratch import Scratch
 from hireloom.sources.store import Change, Snapshot, TableStore
-from hireloom.sources.tables import broadcast_if_small, local_table, read_table
-from hireloom.warehouse import declare_warehouse, fork_warehouse
+from hireloom.sources.tables import local_table, read_table
+from hireloom.warehouse import Warehouse, declare_warehouse, fork_warehouse
 
 
 def load_feed(
@@ -66,93 +67,106 @@ def merge_feed(
     scratch: Scratch,
     batches: DataFrame | None = None,
     run_time: datetime | None = None,
+    relevant: Column | str = "true",
 ) -> None:
-    """Add staged rows to an open change. ``batches`` lists the batches to log, if some of them may have no rows."""
+    """Add staged rows to an open change. ``batches`` lists the batches to log, if some of them may have no rows.
+
+    Stored postings and links that fail the condition ``relevant`` are not read; it must hold for all staged postings.
+    """
     run_time = run_time or datetime.now(UTC)
     declare_warehouse(change)
     rows = inserts.loadable(kept)
 
-    def add_companies_and_postings() -> None:
-        change.append("companies", inserts.new_companies(change.read("companies"), rows, scratch.keep))
-        companies = change.read("companies")
-        change.append("postings", inserts.new_postings(change.read("postings"), rows, companies, run_time))
-
     def add_log_rows() -> None:
         counters = audit_kept(kept, "batch_id")
         if batches is not None:
             counters = batches.join(counters, "batch_id", "left").fillna(0, list(COUNTERS))
-        change.append("load_log", inserts.new_log_rows(change.read("load_log"), counters, run_time))
+        change.append("load_log", inserts.new_log_rows(change.read("load_log"), counters, run_time, scratch.keep))
 
     run_together(
         kept.sparkSession,
         [
-            add_companies_and_postings,
-            lambda: merge_skills(change, rows, dictionaries),
+            lambda: merge_postings(change, rows, scratch, run_time, relevant),
+            lambda: merge_skills(change, rows, dictionaries, relevant),
             add_log_rows,
             lambda: change.append("quarantined_rows", inserts.unloadable(kept)),
         ],
     )
 
 
-def merge_skills(change: Change, tagged: DataFrame, dictionaries: Dictionaries) -> None:
+def merge_postings(
+    change: Change, parsed: DataFrame, scratch: Scratch, run_time: datetime, relevant: Column | str = "true"
+) -> None:
+    """Add the unseen companies and postings of parsed rows to an open change."""
+    change.append("companies", inserts.new_companies(change.read("companies"), parsed, scratch.keep))
+    stored = change.read("postings").where(relevant)
+    change.append("postings", inserts.new_postings(stored, parsed, change.read("companies"), run_time))
+
+
+def merge_skills(
+    change: Change, tagged: DataFrame, dictionaries: Dictionaries, relevant: Column | str = "true"
+) -> None:
     """Add the unseen skills and links of tagged rows to an open change."""
     change.append("skills", inserts.new_skills(change.read("skills"), tagged, dictionaries.skill_catalog))
-    change.append("posting_skills", inserts.new_links(change.read("posting_skills"), tagged, change.read("skills")))
+    stored = change.read("posting_skills").where(relevant)
+    change.append("posting_skills", inserts.new_links(stored, tagged, change.read("skills")))
 
 
-def stored_postings(snapshot: Snapshot) -> DataFrame:
-    """Each stored posting without its description, but with its company's name and its ``skills`` as one text."""
-    names = broadcast_if_small(snapshot.read("skills").select("skill_id", "skill_name"))
-    skills = (
-        snapshot.read("posting_skills")
-        .join(names, "skill_id")
-        .groupBy("posting_id")
-        .agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
-    )
-    return (
-        snapshot.read("postings")
-        .join(snapshot.read("companies").select("company_id", "company_name"), "company_id", "left")
-        .join(skills, "posting_id", "left")
-        .select(
-            "posting_id",
-            "title",
-            "company_id",
-            "company_name",
-            "location_raw",
-            "location_clean",
-            "posted_date",
-            "salary_min_lpa",
-            "salary_max_lpa",
-            "source",
-            pipe_joined("skills").alias("skills"),
-            F.col("added_batch").alias("inserted_batch"),
-        )
-    )
+def with_names(postings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each posting's ``company_name``, and its ``skills`` as one text."""
+    skills = named_links(warehouse).groupBy("posting_id").agg(F.sort_array(F.collect_set("skill_name")).alias("skills"))
+    named = postings.join(warehouse.companies, "company_id", "left").join(skills, "posting_id", "left")
+    return named.withColumn("skills", pipe_joined("skills"))
 
 
-def _load_stored_feed(spark: SparkSession, data_dir: str) -> Snapshot:
-    raw = read_table(spark, data_dir, "raw_postings")
-    return load_feed(fork_warehouse(spark, data_dir), raw, Dictionaries.read(spark, data_dir))
+def stored_postings(snapshot: Snapshot) -> DataFrame:
+    """Each stored posting without its description, but with its names and the batch that inserted it."""
+    return with_names(snapshot.read("postings"), Warehouse.of(snapshot)).select(
+        "posting_id",
+        "title",
+        "company_id",
+        "company_name",
+        "location_raw",
+        "location_clean",
+        "posted_date",
+        "salary_min_lpa",
+        "salary_max_lpa",
+        "source",
+        "skills",
+        F.col("added_batch").alias("inserted_batch"),
+    )
 
 
-def _loadable_rows(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+def _loadable_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     feed = inserts.as_feed(read_table(spark, data_dir, "raw_postings"))
-    return inserts.loadable(first_per_batch(feed.select(*inserts.ARRIVAL, "posting_id", "title", column)))
+    return inserts.loadable(first_per_batch(feed.select(*inserts.ARRIVAL, "posting_id", "title", *columns)))
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's batches on top of the stored warehouse and return all its postings."""
-    return stored_postings(_load_stored_feed(spark, data_dir)).drop("company_id")
+    raw = read_table(spark, data_dir, "raw_postings")
+    loaded = load_feed(fork_warehouse(spark, data_dir), raw, Dictionaries.read(spark, data_dir))
+    return stored_postings(loaded).drop("company_id")
 
 
 def run_load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting table after the feed is loaded, less the load time."""
-    return _load_stored_feed(spark, data_dir).read("postings").drop("loaded_at")
+    """Add only the feed's postings, with their companies, and return the whole posting table less the load time."""
+    change = fork_warehouse(spark, data_dir).begin()
+    rows = _loadable_rows(spark, data_dir, *FEED_COLUMNS[2:])
+    with Scratch(spark) as scratch:
+        parsed = scratch.keep(parse_fields(rows, read_table(spark, data_dir, "location_spellings")))
+        merge_postings(change, parsed, scratch, datetime.now(UTC))
+    return change.commit().read("postings").drop("loaded_at")
 
 
 def run_load_posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link table after the feed is loaded."""
-    return _load_stored_feed(spark, data_dir).read("posting_skills")
+    """Add only the feed's links, with their skills, and return the whole link table."""
+    change = fork_warehouse(spark, data_dir).begin()
+    dictionaries = Dictionaries.read(spark, data_dir)
+    with Scratch(spark) as scratch:
+        tagged = tag_skills(_loadable_rows(spark, data_dir, "description"), dictionaries)
+        merge_skills(change, scratch.keep(tagged.select("posting_id", "batch_id", "skills_found")), dictionaries)
+    return change.commit().read("posting_skills")
 
 
 def run_load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,5 +191,7 @@ def run_append_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only log the feed's batches and return the whole log, less the run time."""
     change = fork_warehouse(spark, data_dir).begin()
     counters = audit_batches(read_table(spark, data_dir, "raw_postings"))
-    change.append("load_log", inserts.new_log_rows(change.read("load_log"), counters, datetime.now(UTC)))
+    with Scratch(spark) as scratch:
+        logged = inserts.new_log_rows(change.read("load_log"), counters, datetime.now(UTC), scratch.keep)
+        change.append("load_log", logged)
     return change.commit().read("load_log").select("load_id", *COUNTERS, "notes")

@@ -24,6 +24,20 @@ class Files:
         """Create a folder and its parents, unless they are there."""
         self._system.mkdirs(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of the files and folders directly in a folder."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files beneath a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is still free."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

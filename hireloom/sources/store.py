@@ -91,12 +91,12 @@ class TableStore:
 
 @dataclass
 class Snapshot:
-    """One version of a store. ``progress`` holds the last batch that each incremental job has committed."""
+    """One version of a store. ``progress`` holds how far each incremental job has come."""
 
     store: TableStore
     version: int
     tables: dict[str, dict]
-    progress: dict[str, int]
+    progress: dict[str, int | str]
 
     def folders(self, table: str) -> list[str]:
         """The paths that hold the table's files."""
@@ -162,6 +162,12 @@ class Change(Snapshot):
         self.tables.pop(table, None)
         self.append(table, rows)
 
+    def rewrite_newest(self, table: str, count: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's ``count`` newest folders by one that holds their rows as ``arrange`` returns them."""
+        rows = self._scan(table, self.folders(table)[-count:])
+        del self.tables[table]["written"][-count:]
+        self.append(table, arrange(rows))
+
     def commit(self) -> Snapshot:
         """Show all the writes to readers at once."""
         manifest = json.dumps({"tables": self.tables, "progress": self.progress}, sort_keys=True)

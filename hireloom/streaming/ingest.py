@@ -14,6 +14,7 @@ from hireloom.sources.csv_feed import parse_files, scan_files, unpack_files
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
 from hireloom.sources.tables import read_table
+from hireloom.streaming.lookups import may_be_among
 from hireloom.streaming.replay import file_watcher, inbox_for, replay, replay_feed
 from hireloom.streaming.sink import newly_seen, write_to_store
 from hireloom.warehouse import init_warehouse
@@ -46,17 +47,17 @@ def stream_csv_load(
     """
 
     def load(change: Change, files: DataFrame) -> None:
-        last_file_id = change.read("load_log").agg(F.coalesce(F.max("added_batch"), F.lit(0))).scalar()
         with Scratch(files.sparkSession) as scratch:
-            feed = parse_files(scratch.keep(files), scratch.keep, last_file_id)
+            feed = parse_files(files, scratch.keep, used_ids=change.read("load_log").select("added_batch"))
             change.append("quarantined_records", feed.overlong)
             batches = feed.files.select(F.col("file_id").alias("batch_id"))
-            merge_feed(change, stage_files(feed, dictionaries, scratch), dictionaries, scratch, batches)
+            staged = stage_files(feed, dictionaries, scratch)
+            merge_feed(change, staged, dictionaries, scratch, batches, relevant=may_be_among(staged))
 
     store = TableStore(spark, location)
     if store.latest_version() == 0:
         init_warehouse(store)
-    arrivals = scan_files(file_watcher(spark, max_files), csv_folder)
+    arrivals = scan_files(lambda: file_watcher(spark, max_files), csv_folder)
     return write_to_store(arrivals, location, "csv_load", load, interval=interval)
 
 

@@ -10,12 +10,16 @@ from hireloom.schemas import LONG, TEXT, TIME, schema
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
 from hireloom.sources.tables import read_table
+from hireloom.streaming.lookups import MAX_FOLDERS, stored_for
 from hireloom.streaming.replay import inbox_for, read_stream, replay, replay_feed
 from hireloom.streaming.sink import write_to_store
 
 # All spells of a posting are written anew, under a higher revision, whenever it is sighted.
 SPELL_REVISIONS = schema(posting_id=TEXT, first_seen=TIME, last_seen=TIME, sightings=LONG, revision=LONG)
 
+SIGHTINGS = schema(posting_id=TEXT, ingest_seq=LONG, source=TEXT, scraped_at=TIME)
+REQUESTS = schema(posting_id=TEXT, request_id=LONG, requested_at=TIME)
+
 
 def _period(moment: str, length: timedelta) -> Column:
     """The number of the period of the given length that a timestamp falls into."""
@@ -43,14 +47,14 @@ def merge_spells(stretches: DataFrame, max_gap: timedelta) -> DataFrame:
 
 def _latest(revisions: DataFrame) -> DataFrame:
     age = F.rank().over(Window.partitionBy("posting_id").orderBy(F.desc("revision")))
-    return revisions.withColumn("age", age).where(F.col("age") == 1).drop("age", "revision")
+    return revisions.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
 def stream_listing_spells(
     feed: DataFrame,
     location: str,
     max_gap: timedelta = timedelta(days=7),
-    max_revisions: int = 32,
+    max_folders: int = MAX_FOLDERS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each posting's spells current; a sighting more than ``max_gap`` after the last one starts a new spell.
@@ -58,7 +62,7 @@ def stream_listing_spells(
     A late sighting may join two spells however old they are. A session window could allow that only by emitting
     every spell on every trigger, so the spells are their own state and just the sighted postings are rewritten.
     Sightings within one period of ``max_gap`` are always one spell, so they are aggregated first: the window sees a
-    row per period, however often an ad was seen. After ``max_revisions`` appends the outdated spells are shed.
+    row per period, however often an ad was seen. Outdated spells are shed when their folders are merged.
     """
 
     def merge(change: Change, sightings: DataFrame) -> None:
@@ -70,20 +74,17 @@ def stream_listing_spells(
         )
         with Scratch(sightings.sparkSession) as scratch:
             fresh = scratch.keep(periods.drop("period"))
-            stored, write = change.read("spell_revisions"), change.replace
-            if len(change.folders("spell_revisions")) < max_revisions:
-                stored, write = stored.join(fresh, "posting_id", "left_semi"), change.append
-            spells = merge_spells(_latest(stored).unionByName(fresh), max_gap)
-            write("spell_revisions", spells.withColumn("revision", F.lit(change.version)))
-
-    return write_to_store(
-        feed.select("posting_id", "scraped_at").dropna(), location, "spells", merge, interval=interval
-    )
+            stored = _latest(stored_for(change.read("spell_revisions"), fresh)).drop("revision")
+            spells = merge_spells(stored.unionByName(fresh), max_gap).sortWithinPartitions("posting_id")
+            change.append("spell_revisions", spells.withColumn("revision", F.lit(change.version)))
+
+    dated = feed.select("posting_id", "scraped_at").dropna()
+    return write_to_store(dated, location, "spells", merge, interval=interval, max_folders=max_folders, shed=_latest)
 
 
 def listing_spells(snapshot: Snapshot) -> DataFrame:
     """The spells that the stream has found so far, open ones included."""
-    return _latest(snapshot.read("spell_revisions"))
+    return _latest(snapshot.read("spell_revisions")).drop("revision")
 
 
 def stream_removed_still_listed(
@@ -96,35 +97,47 @@ def stream_removed_still_listed(
 ) -> StreamingQuery:
     """Append to ``still_listed`` each sighting of a posting after a request to remove it, by at most ``within``.
 
-    The two streams are joined on the posting, the period and a lane. A request is filed in its own and the next
-    period, and in every lane; a sighting in one of each. So a promoted ad's state is spread over many keys, and a
-    request meets only the sightings near it in time. ``within`` and ``lanes`` cannot change once there is state.
+    Either side may come late by any time, so both are kept, in the tables ``sightings`` and ``requests`` rather than
+    in the state of a join. A micro-batch looks up only its own postings there.
+    """
+
+    def match(change: Change, arrivals: DataFrame) -> None:
+        change.declare("sightings", SIGHTINGS)
+        change.declare("requests", REQUESTS)
+        earlier_sightings = change.read("sightings")
+        with Scratch(arrivals.sparkSession) as scratch:
+            delivered = scratch.keep(arrivals.select(*REQUESTS.names).dropna().distinct())
+            unseen = delivered.join(stored_for(change.read("requests"), delivered), "request_id", "left_anti")
+            change.append("requests", unseen.sortWithinPartitions("posting_id"))
+        change.append("sightings", arrivals.dropna(subset=["scraped_at"]).sortWithinPartitions("posting_id"))
+        new_sightings, new_requests = change.added("sightings"), change.added("requests")
+        of_new = _still_listed(new_sightings, stored_for(change.read("requests"), new_sightings), within, lanes)
+        of_earlier = _still_listed(stored_for(earlier_sightings, new_requests), new_requests, within, lanes)
+        change.append("still_listed", of_new.union(of_earlier))
+
+    both = feed.select(*SIGHTINGS.names).unionByName(requests.select(*REQUESTS.names), allowMissingColumns=True)
+    return write_to_store(both.dropna(subset=["posting_id"]), location, "still_listed", match, interval=interval)
+
+
+def _still_listed(sightings: DataFrame, requests: DataFrame, within: timedelta, lanes: int) -> DataFrame:
+    """Join on the posting, the period and a lane.
+
+    A request is filed in its own and the next period, and in every lane; a sighting in one of each. So a promoted ad is
+    spread over many tasks, and a request meets only the sightings near it in time.
     """
-    sightings = (
-        feed.select("ingest_seq", "posting_id", "source", "scraped_at")
-        .dropna(subset=["posting_id", "scraped_at"])
-        .withColumns({"period": _period("scraped_at", within), "lane": F.pmod(F.hash("ingest_seq"), F.lit(lanes))})
+    placed = sightings.withColumns(
+        {"period": _period("scraped_at", within), "lane": F.pmod(F.hash("ingest_seq"), F.lit(lanes))}
     )
     own_period = _period("requested_at", within)
-    filed = (
-        requests.select("request_id", "posting_id", "requested_at")
-        .dropna()
-        .dropDuplicates(["request_id"])
-        .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
+    filed = requests.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+    filed = filed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     requested, scraped = F.col("requested_at"), F.col("scraped_at")
-    matches = (
-        sightings.join(filed, ["posting_id", "period", "lane"])
+    return (
+        placed.join(filed, ["posting_id", "period", "lane"])
         .where((scraped > requested) & (scraped <= requested + F.lit(within)))
         .select("request_id", "ingest_seq", "posting_id", "source", "requested_at", "scraped_at")
     )
 
-    def append(change: Change, new_matches: DataFrame) -> None:
-        change.append("still_listed", new_matches)
-
-    return write_to_store(matches, location, "still_listed", append, interval=interval)
-
 
 def run_stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed and return every posting's spells."""

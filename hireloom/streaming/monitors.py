@@ -11,10 +11,13 @@ from hireloom.functions.text import is_blank
 from hireloom.operators.tagging import mentions, tag_skills
 from hireloom.reports.demand import SHORT_GAP, gap_status
 from hireloom.schemas import LONG, TEXT, schema
+from hireloom.sources.scratch import Scratch
 from hireloom.sources.store import Change
+from hireloom.streaming.lookups import stored_for
 from hireloom.streaming.replay import replay_feed
-from hireloom.streaming.sink import newly_seen, write_to_store
+from hireloom.streaming.sink import write_to_store
 
+MENTIONS = schema(posting_id=TEXT, skill_name=TEXT)
 SKILL_DEMAND = schema(skill_name=TEXT, demand_count=LONG, position=LONG, status=TEXT)
 
 
@@ -25,21 +28,28 @@ def stream_skill_gap(
     held: Collection[str] = STARTER_SKILLS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``skill_demand`` current: the postings that name each skill in any of their copies, ranked and marked."""
-    tagged = tag_skills(feed.where(F.col("posting_id").isNotNull()), dictionaries)
-    unseen = newly_seen(mentions(tagged, "posting_id"), ["posting_id", "skill_name"])
+    """Keep ``skill_demand`` current: the postings that name each skill in any of their copies, ranked and marked.
 
-    def add(change: Change, new_mentions: DataFrame) -> None:
+    Each micro-batch is tagged like any table, so the dictionary may have any size. ``mentions`` holds what was counted.
+    """
+
+    def add(change: Change, sightings: DataFrame) -> None:
+        change.declare("mentions", MENTIONS)
         change.declare("skill_demand", SKILL_DEMAND)
+        with Scratch(sightings.sparkSession) as scratch:
+            found = scratch.keep(mentions(tag_skills(sightings, dictionaries), "posting_id").distinct())
+            unseen = found.join(stored_for(change.read("mentions"), found), MENTIONS.names, "left_anti")
+            change.append("mentions", unseen.sortWithinPartitions("posting_id"))
         counts = change.read("skill_demand").select("skill_name", "demand_count")
-        totals = counts.union(new_mentions.select("skill_name", F.lit(1))).groupBy("skill_name")
+        totals = counts.union(change.added("mentions").select("skill_name", F.lit(1))).groupBy("skill_name")
         position = F.row_number().over(Window.orderBy(F.desc("demand_count"), "skill_name")).cast("long")
         demand = totals.agg(F.sum("demand_count").alias("demand_count"))
         change.replace(
             "skill_demand", demand.withColumns({"position": position, "status": gap_status(held, SHORT_GAP)})
         )
 
-    return write_to_store(unseen, location, "skill_gap", add, "update", interval)
+    described = feed.select("posting_id", "description").dropna()
+    return write_to_store(described, location, "skill_gap", add, interval=interval)
 
 
 def stream_daily_quality(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:

@@ -1,9 +1,10 @@
 """Writing a stream into a table store exactly once.
 
-None of the streams has a watermark: a copy or a late row must count however long after it comes, so state is kept
-for good, in RocksDB, and holds keys and totals rather than text.
+None of the streams has a watermark: a copy or a late row must count however long after it comes. Keys and totals are
+therefore kept for good, in RocksDB or in tables of the store.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.session import is_local, session_defaults
 from hireloom.sources.store import Change, TableStore
+from hireloom.streaming.lookups import MAX_FOLDERS, merge_small_folders
 
 # What a stream starts with unless the session says otherwise.
 STATE_SETTINGS = {
@@ -23,6 +25,13 @@ STATE_SETTINGS = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """The store holds rows of a stream whose checkpoint is gone or outdated, so going on would lose or double rows."""
+
+    def __init__(self, checkpoint: str):
+        super().__init__(f"{checkpoint} does not match the stored tables. Restore it, or stream to a new location.")
+
+
 def write_to_store(
     stream: DataFrame,
     location: str,
@@ -30,28 +39,41 @@ def write_to_store(
     apply: Callable[[Change, DataFrame], None],
     output_mode: str = "append",
     interval: str | None = None,
+    max_folders: int = MAX_FOLDERS,
+    shed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that commits one change per micro-batch, made by ``apply``.
 
-    The commit records the micro-batch's number, so one that is replayed after a crash is not applied again. The
-    query runs every ``interval``; without one it takes what has arrived and stops. Started again under the same
-    ``name``, it resumes from its checkpoint in the store.
+    The commit records the query's id and the micro-batch's number, so one that is replayed after a crash is not applied
+    again. The query runs every ``interval``; without one it takes what has arrived and stops. Started again under the
+    same ``name``, it resumes from its checkpoint in the store. No table is left with more than ``max_folders`` folders;
+    ``shed`` may drop outdated rows from those that are merged.
     """
+    store, checkpoint = TableStore(stream.sparkSession, location), f"{location}/_checkpoints/{name}"
+    owner, metadata = f"{name}.query_id", f"{checkpoint}/metadata"
+
+    def query_id() -> str | None:
+        return json.loads(store.files.read_text(metadata))["id"] if store.files.exists(metadata) else None
 
     def commit_once(batch: DataFrame, number: int) -> None:
         change = TableStore(batch.sparkSession, location).begin()
-        if number <= change.progress.get(name, -1):
+        committed = change.progress.get(name, -1)
+        if number not in (committed, committed + 1):
+            raise LostCheckpointError(checkpoint)
+        if number == committed:
             # The rows are stored already, but the stream's state must still take them in.
             batch.write.format("noop").mode("append").save()
             return
         apply(change, batch)
-        change.progress[name] = number
-        change.commit()
+        change.progress |= {name: number, owner: query_id()}
+        merge_small_folders(change.commit().store, max_folders, shed)
 
+    if store.snapshot().progress.get(owner) not in (None, query_id()):
+        raise LostCheckpointError(checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_once).outputMode(output_mode).trigger(**trigger)
     with session_defaults(stream.sparkSession, _stream_settings(stream.sparkSession)):
-        return writer.option("checkpointLocation", f"{location}/_checkpoints/{name}").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def newly_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,17 +1,25 @@
 """Streams under other orders of arrival, other cuts, and crashes."""
 
+import gzip
 import os
+import shutil
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hireloom.operators.tagging import MAX_COMPILED_TERMS
+from hireloom.sources.csv_feed import unpack_files
 from hireloom.sources.scratch import Scratch
 from hireloom.sources.store import Change
 from hireloom.sources.tables import read_table
 from hireloom.streaming import ingest, ingest_sql, listings, listings_sql, monitors, monitors_sql
+from hireloom.streaming.lookups import MAX_LISTED_IDS, merge_small_folders, stored_for
 from hireloom.streaming.replay import inbox_for, read_stream, replay
-from tests.support import assert_matches_sql, feed, in_any_order, sql_rows, tuples
+from hireloom.streaming.sink import LostCheckpointError
+from tests.support import assert_matches_sql, feed, in_any_order, sql_rows, table, tuples
 
 
 def delivered(spark, folder, rows):
@@ -25,25 +33,96 @@ def reversed_inbox(spark, data_dir, table):
     return inbox, read_stream(spark, inbox.folder, table)
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
-def test_a_crash_around_a_commit_neither_loses_nor_doubles(spark, awkward, dictionaries, store, monkeypatch, committed):
-    inbox, stream = reversed_inbox(spark, awkward, "raw_postings")
+def skill_gap_job(spark, data_dir, location, dictionaries):
+    inbox, stream = reversed_inbox(spark, data_dir, "raw_postings")
+    start = partial(monitors.stream_skill_gap, stream, location, dictionaries)
+    return start, [inbox], lambda written: written.read("skill_demand"), monitors_sql.SKILL_DEMAND
+
+
+def spells_job(spark, data_dir, location, _):
+    inbox, stream = reversed_inbox(spark, data_dir, "raw_postings")
+    start = partial(listings.stream_listing_spells, stream, location)
+    return start, [inbox], listings.listing_spells, listings_sql.LISTING_SPELLS
+
+
+def still_listed_job(spark, data_dir, location, _):
+    tables = ("raw_postings", "removal_requests")
+    inboxes, streams = zip(*(reversed_inbox(spark, data_dir, table) for table in tables), strict=True)
+    start = partial(listings.stream_removed_still_listed, *streams, location)
+    return start, inboxes, lambda written: written.read("still_listed"), listings_sql.REMOVED_STILL_LISTED
+
+
+def csv_job(spark, data_dir, location, dictionaries):
+    inbox = inbox_for(read_table(spark, data_dir, "feed_files"), Scratch(spark).new_path(), unpack_files, pieces=2)
+    start = partial(ingest.stream_csv_load, spark, inbox.folder, location, dictionaries)
+    return start, [inbox], ingest.loaded_files, ingest_sql.LOADED_FILES
+
+
+@pytest.mark.parametrize("job", [skill_gap_job, spells_job, still_listed_job, csv_job])
+def test_crashes_around_a_commit_neither_lose_nor_double(spark, awkward, dictionaries, store, monkeypatch, job):
+    start, inboxes, result, sql = job(spark, awkward, store.location, dictionaries)
+    start().awaitTermination()
+    for inbox in inboxes:
+        inbox.deliver(inbox.pieces.pop(0), inbox.folder)
     commit = Change.commit
 
-    def crash(change):
-        if committed:
-            commit(change)
+    def crash(_):
         raise OSError("power cut")
 
-    def start():
-        return monitors.stream_skill_gap(stream, store.location, dictionaries)
+    for failing in (crash, lambda change: crash(commit(change))):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            patch.setattr(Change, "commit", failing)
+            start().awaitTermination()
+    replay(start, *inboxes)
+    assert_matches_sql(result(store.snapshot()), sql, awkward)
+
+
+def test_the_skill_stream_takes_a_dictionary_too_large_to_compile(spark, dictionaries, store, tmp_path):
+    catalog = table(spark, "skill_catalog", [{"skill_name": f"Tool{n}"} for n in range(MAX_COMPILED_TERMS + 1)])
+    stream = delivered(spark, str(tmp_path / "inbox"), [{"posting_id": "A", "description": "tool2000 and pbi"}] * 2)
+    monitors.stream_skill_gap(stream, store.location, replace(dictionaries, skill_catalog=catalog)).awaitTermination()
+    demand = store.snapshot().read("skill_demand")
+    assert in_any_order(demand) == [("Power BI", 1, 1, "Already have"), ("Tool2000", 1, 2, "GAP")]
+
+
+def test_a_stream_does_not_go_on_without_its_checkpoint(spark, store, tmp_path):
+    stream = delivered(spark, str(tmp_path / "inbox"), [{"scraped_at": datetime(2025, 1, 1)}])
+    monitors.stream_daily_quality(stream, store.location).awaitTermination()
+    restored = shutil.copytree(store.location, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(LostCheckpointError):
+        monitors.stream_daily_quality(stream, str(restored))
+
+
+def test_equally_named_files_of_different_triggers_get_different_ids(spark, dictionaries, store, tmp_path):
+    compressed = gzip.compress(b'posting_id,title\nB,x\nC,"y\nz"')
+    files = {"mon/1.csv": b"posting_id,title\nA,Analyst", "tue/1.csv.gz": compressed}
+    for name, content in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True)
+        (tmp_path / "inbox" / name).write_bytes(content)
+        ingest.stream_csv_load(spark, str(tmp_path / "inbox"), store.location, dictionaries).awaitTermination()
+    assert in_any_order(ingest.loaded_files(store.snapshot()).select("file_id", "postings_added")) == [(1, 1), (2, 2)]
+
+
+def test_small_folders_are_merged_while_a_large_one_is_left_alone(spark, store):
+    for start, end in [(10, 50_000), *((number, number + 1) for number in range(6))]:
+        change = store.begin()
+        change.append("seen", spark.range(start, end, numPartitions=1).selectExpr("string(id) AS posting_id"))
+        change.commit()
+        merge_small_folders(store, max_folders=3)
+    folders = store.snapshot().folders("seen")
+    assert len(folders) <= 3 and folders[:1] == store.snapshot(1).folders("seen")
+    assert sorted(int(key) for (key,) in store.snapshot().read("seen").collect()) == [*range(6), *range(10, 50_000)]
+
+
+@pytest.mark.parametrize(("count", "pushed"), [(MAX_LISTED_IDS, "Or("), (MAX_LISTED_IDS + 1, "GreaterThanOrEqual(")])
+def test_a_lookup_hands_its_ids_to_the_scan(spark, capsys, count, pushed):
+    def ids(end, step):
+        return spark.range(0, end, step).selectExpr("string(id) AS posting_id")
 
-    inbox.deliver(inbox.pieces.pop(0), inbox.folder)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Change, "commit", crash)
-        start().awaitTermination()
-    replay(start, inbox)
-    assert_matches_sql(store.snapshot().read("skill_demand"), monitors_sql.SKILL_DEMAND, awkward)
+    found = stored_for(Scratch(spark).keep(ids(5000, 1)), ids(3 * count, 3))
+    found.explain()
+    assert pushed in capsys.readouterr().out.partition("PushedFilters")[2]
+    assert in_any_order(found) == in_any_order(ids(3 * count, 3))
 
 
 def test_files_taken_a_few_at_a_time_give_the_same_warehouse(spark, awkward, dictionaries, store, tmp_path):
@@ -53,7 +132,7 @@ def test_files_taken_a_few_at_a_time_give_the_same_warehouse(spark, awkward, dic
         (folder / f"{file_id}.csv").write_bytes(content.encode())
         os.utime(folder / f"{file_id}.csv", (1e9, 1e9 + second))
     ingest.stream_csv_load(spark, str(folder), store.location, dictionaries, max_files=4).awaitTermination()
-    assert store.snapshot().progress == {"csv_load": 1}
+    assert store.snapshot().progress["csv_load"] == 1
     assert_matches_sql(ingest.loaded_files(store.snapshot()), ingest_sql.LOADED_FILES, awkward)
 
 
@@ -72,7 +151,7 @@ def test_a_late_sighting_joins_two_spells(spark, store, tmp_path):
 
     def spells_after(*moments):
         stream = delivered(spark, folder, [{"posting_id": "A", "scraped_at": moment} for moment in moments])
-        listings.stream_listing_spells(stream, store.location, max_revisions=2).awaitTermination()
+        listings.stream_listing_spells(stream, store.location, max_folders=2).awaitTermination()
         return sorted(tuples(listings.listing_spells(store.snapshot()).drop("posting_id")))
 
     third, apart = first + 2 * week, first + 3 * week + timedelta(microseconds=1)
