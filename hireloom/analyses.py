@@ -13,6 +13,7 @@ _FUNCTIONS = (
     demand.top_skills,
     demand.skill_gap,
     demand.skill_demand_rank,
+    demand.skill_rank_by_filter,
     demand.category_demand,
     demand.location_demand,
     demand.top_skills_by_location,
@@ -27,6 +28,7 @@ _FUNCTIONS = (
     pay.salary_outliers,
     trends.monthly_demand,
     trends.monthly_growth,
+    trends.monthly_growth_by_filter,
     trends.monthly_demand_as_of,
     trends.skill_monthly_trend,
     trends.gap_skill_alerts,

@@ -1,6 +1,6 @@
 """What employers ask for, and where. Ties are broken by name, so every report has one right order."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.dictionaries import STARTER_SKILLS
 from hireloom.functions.numbers import mean_salary
 from hireloom.operators.skill_sets import links_per_skill, named_links, with_skill_name
+from hireloom.reports.kpis import CUBE_FILTERS, filterable_postings, under_every_filter
 from hireloom.warehouse import Warehouse
 
 HELD = "Already have"
@@ -37,10 +38,29 @@ def skill_gap(warehouse: Warehouse, held: Collection[str] = STARTER_SKILLS, k: i
     return top_skills(warehouse, k).select("skill_name", demand_count, gap_status(held))
 
 
-def skill_demand_rank(warehouse: Warehouse) -> DataFrame:
-    """Every stored skill ranked by its postings; equal counts share a rank and the next ranks are skipped."""
-    rank = F.rank().over(Window.orderBy(F.desc("demand_count"))).cast("long")
-    return links_per_skill(warehouse, "demand_count").select("skill_name", "demand_count", rank.alias("demand_rank"))
+def skill_demand_rank(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
+    """Skills ranked by their postings; equal counts share a rank and the next ranks are skipped.
+
+    Overall, every stored skill is listed. Within each group of the posting columns ``by``, the linked ones are.
+    """
+    return _ranked(_links_per_group(warehouse, by) if by else links_per_skill(warehouse, "demand_count"), by)
+
+
+def skill_rank_by_filter(warehouse: Warehouse, filters: Sequence[str] = CUBE_FILTERS) -> DataFrame:
+    """The demand rank of the linked skills under every combination of the dashboard's filters."""
+    totals = under_every_filter(_links_per_group(warehouse, filters), filters, ["skill_name"])
+    return _ranked(totals, ["filters", *filters])
+
+
+def _links_per_group(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
+    links = filterable_postings(warehouse, by).select("posting_id", *by).join(warehouse.posting_skills, "posting_id")
+    counts = links.groupBy(*by, "skill_id").agg(F.count("*").alias("demand_count"))
+    return with_skill_name(counts, warehouse.skills).drop("skill_id")
+
+
+def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("demand_count"))).cast("long")
+    return counts.select(*by, "skill_name", "demand_count", rank.alias("demand_rank"))
 
 
 def category_demand(warehouse: Warehouse) -> DataFrame:
@@ -110,6 +130,11 @@ def run_skill_demand_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_demand_rank(Warehouse.read(spark, data_dir))
 
 
+def run_skill_rank_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand rank of the stored skills under every combination of month, location and source."""
+    return skill_rank_by_filter(Warehouse.read(spark, data_dir))
+
+
 def run_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per skill category in the stored warehouse."""
     return category_demand(Warehouse.read(spark, data_dir))

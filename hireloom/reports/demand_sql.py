@@ -44,3 +44,18 @@ WITH counts AS (
 SELECT location_clean, position, skill_name, postings_count, share, share / usual AS concentration
 FROM shares WHERE position <= 5
 """
+
+SKILL_RANK_BY_FILTER = """
+WITH counts AS (
+    SELECT concat_ws('|', if(grouping(month) = 0, 'month', NULL),
+                     if(grouping(location_clean) = 0, 'location_clean', NULL),
+                     if(grouping(source) = 0, 'source', NULL)) AS subset,
+           month, location_clean, source, skill_name, count(*) AS demand_count
+    FROM (SELECT *, date_trunc('month', posted_date)::DATE AS month FROM postings)
+    JOIN posting_skills USING (posting_id) JOIN skills USING (skill_id)
+    GROUP BY CUBE (month, location_clean, source), skill_name
+)
+SELECT if(subset = '', 'all', subset) AS filters, * EXCLUDE (subset),
+       rank() OVER (PARTITION BY subset, month, location_clean, source ORDER BY demand_count DESC) AS demand_rank
+FROM counts
+"""

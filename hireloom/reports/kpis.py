@@ -1,6 +1,7 @@
 """The dashboard's data model and its three headline measures, under any filter."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,10 @@ def posting_model(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def headline_measures(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
-    """Total postings, mean top salary and the fraction that discloses one, overall or per group.
+def filterable_postings(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
+    """The postings with the columns ``by``, which may name ``month`` and any column of ``posting_model``.
 
-    ``by`` may name ``month`` and any column of ``posting_model``. Only the tables it needs are joined, and a posting
-    counts once per group however many of its skills fall into it.
+    Only the tables needed are joined, and a posting is in a group once, however many of its skills fall into it.
     """
     postings = warehouse.postings.withColumn("month", month_of("posted_date"))
     if "company_name" in by:
@@ -37,7 +37,24 @@ def headline_measures(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame
     if of_skills := [name for name in by if name in warehouse.skills.columns]:
         links = named_links(warehouse).select("posting_id", *of_skills)
         postings = postings.join(links.distinct(), "posting_id")
-    return postings.groupBy(*by).agg(*_tallies()).select(*by, *_measures())
+    return postings
+
+
+def under_every_filter(cells: DataFrame, filters: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The sums of the other columns by ``keys`` and each subset of ``filters``, which the column ``filters`` names.
+
+    The empty subset is ``all``. The input is multiplied by the number of subsets, so give totals rather than postings.
+    """
+    subsets = [[*some, *keys] for size in range(len(filters) + 1) for some in combinations(filters, size)]
+    label = F.concat_ws("|", *(F.when(F.grouping(name) == 0, name) for name in filters)).alias("filters")
+    sums = [name for name in cells.columns if name not in (*filters, *keys)]
+    totals = cells.groupingSets(subsets, *filters, *keys).agg(label, *(F.sum(name).alias(name) for name in sums))
+    return totals.replace("", "all", "filters").select("filters", *filters, *keys, *sums)
+
+
+def headline_measures(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
+    """Total postings, mean top salary and the fraction that discloses one, overall or per group."""
+    return filterable_postings(warehouse, by).groupBy(*by).agg(*_tallies()).select(*by, *_measures())
 
 
 def total_postings(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
@@ -56,17 +73,9 @@ def salary_disclosure_rate(warehouse: Warehouse, by: Sequence[str] = ()) -> Data
 
 
 def kpi_cube(warehouse: Warehouse, filters: Sequence[str] = CUBE_FILTERS) -> DataFrame:
-    """The measures for every subset of ``filters``; the column ``filters`` names the subset, or is ``all``.
-
-    The cube multiplies its input by the number of subsets, so it is taken over the finest cells, not the postings.
-    """
-    cells = warehouse.postings.withColumn("month", month_of("posted_date")).groupBy(*filters).agg(*_tallies())
-    subset = F.concat_ws("|", *(F.when(F.grouping(name) == 0, name) for name in filters))
-    sums = (F.sum(name).alias(name) for name in ("total_postings", "salaries", "pay"))
-    label = F.when(F.col("subset") == "", "all").otherwise(F.col("subset"))
-    return cells.cube(*filters).agg(subset.alias("subset"), *sums).select(
-        label.alias("filters"), *filters, *_measures()
-    )
+    """The measures for every subset of ``filters``; the column ``filters`` names the subset, or is ``all``."""
+    cells = filterable_postings(warehouse, filters).groupBy(*filters).agg(*_tallies())
+    return under_every_filter(cells, filters).select("filters", *filters, *_measures())
 
 
 def kpis_by_skill_filter(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,6 @@
 """Skills that are asked for together, and what the pairs pay. In a pair, ``skill_a`` has the lower id."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ _NOT_LETTERS = "[^a-z]+"
 
 def skill_pairs(warehouse: Warehouse, min_count: int = 5, k: int = 20, sets: DataFrame | None = None) -> DataFrame:
     """The ``k`` pairs of skills that most postings ask for together, among those with at least ``min_count``."""
-    matrix = cooccurrence(sets or distinct_skill_sets(warehouse.posting_skills))
+    matrix = cooccurrence(distinct_skill_sets(warehouse.posting_skills) if sets is None else sets)
     return (
         named_pairs(matrix.where(F.col("postings") >= min_count), warehouse.skills)
         .select("skill_a", "skill_b", F.col("postings").alias("postings_with_both"))
@@ -32,12 +31,13 @@ def skill_pairs(warehouse: Warehouse, min_count: int = 5, k: int = 20, sets: Dat
 
 
 def skill_pair_matrix(
-    warehouse: Warehouse, columns: Sequence[str] = CATALOG_SKILLS, sets: DataFrame | None = None
+    warehouse: Warehouse, catalog: DataFrame | None = None, sets: DataFrame | None = None
 ) -> DataFrame:
-    """The top pairs with a row per ``skill_a`` and a column per skill in ``columns``, named like ``power_bi``.
+    """The top pairs with a row per ``skill_a`` and a column per skill of the catalog, named like ``power_bi``.
 
-    The columns are fixed in advance, so a dashboard's schema does not depend on the data.
+    The catalog, by default the built-in one, fixes the columns, so a dashboard's schema does not depend on the data.
     """
+    columns = CATALOG_SKILLS if catalog is None else sorted(row[0] for row in catalog.select("skill_name").collect())
     names = list(dict.fromkeys(re.sub(_NOT_LETTERS, "_", skill.lower()) for skill in columns))
     column = F.regexp_replace(F.lower("skill_b"), _NOT_LETTERS, "_")
     labelled = skill_pairs(warehouse, sets=sets).withColumn("column", column)

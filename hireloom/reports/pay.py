@@ -34,7 +34,7 @@ def salary_by_skill(warehouse: Warehouse, min_count: int = 10, sets: DataFrame |
     """The mean salary band of each skill with at least ``min_count`` known minimum salaries, best paid first."""
     with_max = F.sum(F.when(F.col("has_max"), F.col("postings")))
     bands = (
-        (sets or skill_set_totals(warehouse))
+        (skill_set_totals(warehouse) if sets is None else sets)
         .where("has_min")
         .withColumn("skill_id", F.explode("skill_ids"))
         .groupBy("skill_id")
@@ -64,7 +64,7 @@ def salary_by_combo(
     labels = (F.when(reduce(and_, map(asks_for, skills)), label) for label, skills in combos.items())
     pay, postings = F.col("pay"), F.col("postings")
     return (
-        (sets or skill_set_totals(warehouse))
+        (skill_set_totals(warehouse) if sets is None else sets)
         .where("has_max")
         .withColumn("skill_combo", F.coalesce(*labels, F.lit(OTHER_COMBO)))
         .groupBy("skill_combo")

@@ -3,7 +3,7 @@
 Windows here run over monthly totals, whose number depends on the calendar and the catalog, not on the postings.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hireloom.dictionaries import STARTER_SKILLS
 from hireloom.functions.dates import month_of
 from hireloom.functions.numbers import rounded_ratio
 from hireloom.operators.skill_sets import with_skill_name
+from hireloom.reports.kpis import filterable_postings, under_every_filter
 from hireloom.warehouse import Warehouse
 
 
@@ -34,8 +35,13 @@ def monthly_demand(warehouse: Warehouse) -> DataFrame:
     return _monthly_totals(warehouse).orderBy("month")
 
 
-def monthly_growth(warehouse: Warehouse) -> DataFrame:
-    """Every month's growth over the calendar month before, as a fraction; empty months count as 0 postings."""
+def monthly_growth(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
+    """Every month's growth over the calendar month before, as a fraction; empty months count as 0 postings.
+
+    A group of the columns ``by`` has the same calendar, but lists only the months that have or follow any postings.
+    """
+    if by:
+        return _growth_per_group(_monthly_cells(warehouse, by), by, warehouse)
     by_month = Window.orderBy("month")
     # Each month with postings also stands in for the empty months up to the next one.
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "month")
@@ -44,8 +50,32 @@ def monthly_growth(warehouse: Warehouse) -> DataFrame:
         F.add_months("month", "ahead").alias("month"),
         F.when(F.col("ahead") == 0, F.col("postings_count")).otherwise(0).alias("postings_count"),
     )
-    compared = months.withColumn("prev_count", F.lag("postings_count").over(by_month))
-    return compared.withColumn("growth", F.try_divide(F.col("postings_count") - F.col("prev_count"), "prev_count"))
+    return _with_growth(months.withColumn("prev_count", F.lag("postings_count").over(by_month)))
+
+
+def monthly_growth_by_filter(warehouse: Warehouse, filters: Sequence[str] = ("location_clean", "source")) -> DataFrame:
+    """Monthly growth when the dashboard is filtered to a location, a job board or both."""
+    totals = under_every_filter(_monthly_cells(warehouse, filters), filters, ["month"])
+    return _growth_per_group(totals.where(F.col("filters") != "all"), ["filters", *filters], warehouse)
+
+
+def _monthly_cells(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
+    dated = filterable_postings(warehouse, by).where(F.col("posted_date").isNotNull())
+    return dated.groupBy(*by, "month").agg(F.count("*").alias("postings"))
+
+
+def _growth_per_group(cells: DataFrame, by: Sequence[str], warehouse: Warehouse) -> DataFrame:
+    """Each count is entered for its own month and, as the previous one, for the next."""
+    first, last = (dated_postings(warehouse).agg(end("month")).scalar() for end in (F.min, F.max))
+    entries = cells.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumn("month", F.add_months("month", "ahead"))
+    own, previous = (F.sum(F.when(F.col("ahead") == ahead, F.col("postings")).otherwise(0)) for ahead in (0, 1))
+    months = entries.groupBy(*by, "month").agg(own.alias("postings_count"), previous.alias("prev_count"))
+    within = months.where(F.col("month") <= last)
+    return _with_growth(within.withColumn("prev_count", F.when(F.col("month") > first, F.col("prev_count"))))
+
+
+def _with_growth(months: DataFrame) -> DataFrame:
+    return months.withColumn("growth", F.try_divide(F.col("postings_count") - F.col("prev_count"), "prev_count"))
 
 
 def monthly_demand_as_of(warehouse: Warehouse) -> DataFrame:
@@ -146,6 +176,11 @@ def run_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_growth(Warehouse.read(spark, data_dir))
 
 
+def run_monthly_growth_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth of the stored postings per location, per source and per pair of them."""
+    return monthly_growth_by_filter(Warehouse.read(spark, data_dir))
+
+
 def run_monthly_demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late loads restated the monthly counts of the stored warehouse."""
     return monthly_demand_as_of(Warehouse.read(spark, data_dir))

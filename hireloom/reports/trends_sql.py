@@ -57,3 +57,20 @@ calendar AS (
 SELECT skill_name, month, round(slope, 4) AS monthly_slope, round(greatest(intercept + slope * x, 0), 4) AS forecast
 FROM lines JOIN calendar ON x > 24 WHERE month IS NOT NULL
 """
+
+MONTHLY_GROWTH_BY_FILTER = """
+WITH dated AS (SELECT *, date_trunc('month', posted_date)::DATE AS posted FROM postings WHERE posted_date IS NOT NULL),
+span AS (SELECT min(posted) AS first_month, max(posted) AS last_month FROM dated),
+calendar AS (
+    SELECT first_month, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month FROM span
+), filtered AS (
+    SELECT 'location_clean' AS filters, location_clean, NULL AS source, posted FROM dated
+    UNION ALL SELECT 'source', NULL, source, posted FROM dated
+    UNION ALL SELECT 'location_clean|source', location_clean, source, posted FROM dated
+)
+SELECT filters, location_clean, source, month, count(*) FILTER (posted = month) AS postings_count,
+       CASE WHEN month > first_month THEN count(*) FILTER (posted < month) END AS prev_count,
+       (postings_count - prev_count) / nullif(prev_count, 0) AS growth
+FROM filtered JOIN calendar ON month BETWEEN posted AND posted + INTERVAL 1 MONTH
+GROUP BY filters, location_clean, source, month, first_month
+"""

@@ -109,3 +109,22 @@ def test_learning_stops_when_no_single_skill_opens_a_posting(spark):
     asks = (["SQL"], ["SQL", "R"], ["SQL", "R", "Git"], ["SQL", "R", "Git"], ["AWS", "GCP"])
     path = seekers.skill_learning_path(market(spark, *({"skills": skills} for skills in asks)), held=["SQL"])
     assert tuples(path) == [(1, "R", 1, 2), (2, "Git", 2, 4)]
+
+
+def test_rank_and_growth_under_a_filter(spark):
+    january, february, march, april = (date(2024, month, 1) for month in (1, 2, 3, 4))
+    pune = [(january, ["SQL", "R"]), (january, ["SQL", "R"]), (february, ["Git"])]
+    ads = [{"location_clean": "Pune", "posted_date": day, "skills": skills} for day, skills in pune]
+    warehouse = market(spark, *ads, {"posted_date": april, "skills": ["Git"]})
+    assert in_any_order(demand.skill_demand_rank(warehouse, by=["location_clean"])) == [
+        ("Pune", "Git", 1, 3),
+        ("Pune", "R", 2, 1),
+        ("Pune", "SQL", 2, 1),
+        (None, "Git", 1, 1),
+    ]
+    assert in_any_order(trends.monthly_growth(warehouse, by=["location_clean"])) == [
+        ("Pune", january, 2, None, None),
+        ("Pune", february, 1, 2, -0.5),
+        ("Pune", march, 0, 1, -1.0),
+        (None, april, 1, 0, None),
+    ]
