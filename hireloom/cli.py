@@ -10,11 +10,12 @@ from hireloom.analyses import ANALYSES, purpose, run_analysis
 from hireloom.dictionaries import STARTER_SKILLS, Dictionaries
 from hireloom.operators.integrity import check_integrity
 from hireloom.operators.validation import validate_feed
-from hireloom.plans import csv_load, export, mart, publishing, upkeep
+from hireloom.plans import csv_load, export, mart, publishing, saved_queries, upkeep
 from hireloom.plans.load import load_feed
 from hireloom.session import build_session
 from hireloom.sources.csv_feed import read_feed_csv
 from hireloom.sources.database import Database
+from hireloom.sources.fixed_folders import FixedFolders
 from hireloom.sources.store import Snapshot, TableStore
 from hireloom.streaming.ingest import stream_csv_load
 from hireloom.warehouse import Warehouse, adopt_warehouse, init_warehouse
@@ -29,7 +30,7 @@ ARGUMENTS = {
     "feed": {"help": "Parquet table of raw postings, with ingest_seq and batch_id"},
     "output": {"help": "location to write to"},
     "requests": {"help": "Parquet table with the columns posting_id and skill_id"},
-    "statement": {"help": "Spark SQL over the five tables and posting_model"},
+    "script": {"help": "Spark SQL queries over the five tables and posting_model, separated by semicolons"},
     "url": {"help": "JDBC address of the database"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of those listed below"},
     "--warehouse": {"help": "location of the warehouse"},
@@ -45,6 +46,7 @@ ARGUMENTS = {
     },
     "--every": {"metavar": "INTERVAL", "help": "keep watching, as in '5 minutes'; by default stop when caught up"},
     "--dictionaries": {"metavar": "FOLDER", "help": "folder of dictionary tables; by default the built-in ones"},
+    "--by": {"nargs": "*", "default": (), "metavar": "COLUMN", "help": "filter columns for measures, rank and growth"},
     "--held": {"nargs": "*", "default": STARTER_SKILLS, "metavar": "SKILL", "help": "the job seeker's skills"},
 }
 
@@ -99,7 +101,8 @@ def reports(spark: SparkSession, args: Args) -> None:
 
 def dashboard(spark: SparkSession, args: Args) -> None:
     """Refresh the dashboard's datasets."""
-    _list_folders(publishing.refresh_dashboard(_warehouse(spark, args), args.output, args.held))
+    catalog = _dictionaries(spark, args).skill_catalog
+    _list_folders(publishing.refresh_dashboard(_warehouse(spark, args), args.output, args.held, catalog))
 
 
 def analyze(spark: SparkSession, args: Args) -> None:
@@ -117,7 +120,9 @@ def analyze(spark: SparkSession, args: Args) -> None:
         profiles=lambda: table("profiles"),
         dictionaries=lambda: _dictionaries(spark, args),
         spellings=lambda: _dictionaries(spark, args).location_spellings,
+        catalog=lambda: _dictionaries(spark, args).skill_catalog,
         held=lambda: args.held,
+        by=lambda: args.by,
     )
     if not args.output:
         result.show(args.rows, truncate=False)
@@ -128,9 +133,12 @@ def analyze(spark: SparkSession, args: Args) -> None:
 
 
 def sql(spark: SparkSession, args: Args) -> None:
-    """Print the result of an ad-hoc query."""
-    publishing.register_views(_warehouse(spark, args))
-    spark.sql(args.statement).show(args.rows, truncate=False)
+    """Print or save the results of ad-hoc queries."""
+    if args.output:
+        _list_folders(saved_queries.save_sql_results(_warehouse(spark, args), args.script, args.output))
+        return
+    for result in saved_queries.query_results(_warehouse(spark, args), args.script).values():
+        result.show(args.rows, truncate=False)
 
 
 def export_csv(spark: SparkSession, args: Args) -> None:
@@ -140,8 +148,12 @@ def export_csv(spark: SparkSession, args: Args) -> None:
 
 def publish(spark: SparkSession, args: Args) -> None:
     """Replace the five tables in a relational database."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if args.user else {}
-    export.publish_to_database(_warehouse(spark, args), Database(args.url, login))
+    export.publish_to_database(_warehouse(spark, args), _database(args))
+
+
+def load_database(spark: SparkSession, args: Args) -> None:
+    """Add the batches of a raw feed to a published database."""
+    export.load_batches_to_database(spark.read.parquet(args.feed), _dictionaries(spark, args), _database(args))
 
 
 def check(spark: SparkSession, args: Args) -> None:
@@ -175,11 +187,12 @@ COMMANDS = {
     validate: "feed output --dictionaries",
     summary: "csv_folder --held --dictionaries",
     reports: "warehouse output --held",
-    dashboard: "warehouse output --held",
-    analyze: "analysis --warehouse --feed --profiles --dictionaries --held --output",
-    sql: "warehouse statement",
+    dashboard: "warehouse output --held --dictionaries",
+    analyze: "analysis --warehouse --feed --profiles --dictionaries --held --by --output",
+    sql: "warehouse script --output",
     export_csv: "warehouse output",
     publish: "warehouse url --user",
+    load_database: "feed url --user --dictionaries",
     check: "warehouse",
     remove: "warehouse requests",
     retag: "warehouse --dictionaries",
@@ -208,6 +221,11 @@ def _dictionaries(spark: SparkSession, args: Args) -> Dictionaries:
     return Dictionaries.read(spark, args.dictionaries) if args.dictionaries else Dictionaries.built_in(spark)
 
 
+def _database(args: Args) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if args.user else {}
+    return Database(args.url, login)
+
+
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
     return Warehouse.of(TableStore(spark, _required(args, "warehouse")).snapshot())
 
@@ -218,6 +236,6 @@ def _required(args: Args, option: str) -> str:
     return getattr(args, option)
 
 
-def _list_folders(written: Snapshot) -> None:
+def _list_folders(written: Snapshot | FixedFolders) -> None:
     for table in written.tables:
         print(table, *written.folders(table), sep="\t")

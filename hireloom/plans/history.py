@@ -23,24 +23,38 @@ HISTORY = schema(
     posting_id=TEXT, version=LONG, **dict.fromkeys(TRACKED, TEXT), from_seq=LONG, to_seq=LONG, sightings=LONG
 )
 
+# What the history holds of each batch: enough to tell a repeated delivery from one with other rows.
+MERGED_BATCHES = schema(batch_id=LONG, rows=LONG, checksum=LONG)
+
 _SLICE = ("posting_id", "batch_id", "slice")
 
 
-def update_history(store: TableStore, raw: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Merge the batches of ``raw`` that follow the last merged one into the stored history, and return all of it.
+class LateBatchError(ValueError):
+    """Sightings arrived that belong before those already merged. Versions keep too little to place them."""
+
+
+def update_history(
+    store: TableStore, raw: DataFrame, min_hot_rows: int = MIN_HOT_ROWS, rebuild: bool = False
+) -> DataFrame:
+    """Merge the batches of ``raw`` that the stored history lacks, and return all of it.
 
     Merging in steps gives the same rows as merging at once, because each current version takes part as its
-    posting's first sighting: it has no batch and so sorts before the new ones.
+    posting's first sighting: it has no batch and so sorts before the new ones. A batch that is earlier than a merged
+    one, or that comes again with other rows, raises ``LateBatchError``; ``rebuild`` then starts afresh from ``raw``.
     """
-    change = store.begin()
+    change = store.begin(fresh=rebuild)
     change.declare("posting_versions", HISTORY)
-    if "batch_id" in change.progress:
-        raw = raw.where(F.col("batch_id") > change.progress["batch_id"])
-    last_batch = raw.agg(F.max("batch_id")).first()[0]
-    if last_batch is not None:
+    change.declare("merged_batches", MERGED_BATCHES)
+    merged = change.read("merged_batches")
+    delivered = raw.groupBy("batch_id").agg(F.count("*"), F.bit_xor(F.xxhash64("ingest_seq")))
+    change.append("merged_batches", delivered.toDF(*MERGED_BATCHES.names).subtract(merged))
+    first_new = change.added("merged_batches").agg(F.min("batch_id")).first()[0]
+    if first_new is not None:
+        if not merged.where(F.col("batch_id") >= first_new).isEmpty():
+            raise LateBatchError(f"Batch {first_new} comes too late; rebuild the history from all batches.")
+        unseen = raw.where(F.col("batch_id") >= first_new)
         with Scratch(store.spark) as scratch:
-            change.replace("posting_versions", _merged(change.read("posting_versions"), raw, scratch, min_hot_rows))
-        change.progress["batch_id"] = last_batch
+            change.replace("posting_versions", _merged(change.read("posting_versions"), unseen, scratch, min_hot_rows))
     return change.commit().read("posting_versions")
 
 

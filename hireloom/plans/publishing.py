@@ -12,8 +12,9 @@ from hireloom.operators.ordering import with_position
 from hireloom.operators.skill_sets import skill_set_totals
 from hireloom.plans.load import load_feed
 from hireloom.reports import demand, kpis, pairs, pay, quality, trends
+from hireloom.sources.fixed_folders import FixedFolders, publish_folders
 from hireloom.sources.scratch import Scratch, new_folder
-from hireloom.sources.store import Snapshot, TableStore
+from hireloom.sources.store import TableStore
 from hireloom.sources.tables import read_table, row_counts
 from hireloom.warehouse import Warehouse
 
@@ -32,7 +33,9 @@ def analysis_reports(warehouse: Warehouse, sets: DataFrame, held: Collection[str
     }
 
 
-def dashboard_datasets(warehouse: Warehouse, sets: DataFrame, held: Collection[str]) -> dict[str, DataFrame]:
+def dashboard_datasets(
+    warehouse: Warehouse, sets: DataFrame, held: Collection[str], catalog: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The datasets behind the dashboard's pages: overview, skill demand, salaries, skill gap and data quality."""
     return {
         "cards": kpis.headline_measures(warehouse),
@@ -42,7 +45,7 @@ def dashboard_datasets(warehouse: Warehouse, sets: DataFrame, held: Collection[s
         "top_skills": demand.top_skills(warehouse),
         "skill_demand_rank": demand.skill_demand_rank(warehouse),
         "category_demand": demand.category_demand(warehouse),
-        "skill_pair_matrix": pairs.skill_pair_matrix(warehouse, sets=sets),
+        "skill_pair_matrix": pairs.skill_pair_matrix(warehouse, catalog, sets),
         "salary_by_skill": pay.salary_by_skill(warehouse, sets=sets),
         "salary_by_combo": pay.salary_by_combo(warehouse, sets=sets),
         "skill_gap": demand.skill_gap(warehouse, held),
@@ -50,17 +53,13 @@ def dashboard_datasets(warehouse: Warehouse, sets: DataFrame, held: Collection[s
     }
 
 
-def publish_reports(warehouse: Warehouse, location: str, held: Collection[str] = STARTER_SKILLS) -> Snapshot:
-    """Write each analysis report to its own folder, with a ``position`` column that keeps its order."""
-    change = TableStore(warehouse.spark, location).begin(fresh=True)
-
-    def publish(name: str, report: DataFrame) -> None:
-        change.append(name, with_position(report, keep=scratch.keep))
-
+def publish_reports(warehouse: Warehouse, location: str, held: Collection[str] = STARTER_SKILLS) -> FixedFolders:
+    """Write each analysis report to ``<location>/<report>``, with a ``position`` column that keeps its order."""
     with Scratch(warehouse.spark) as scratch:
         reports = analysis_reports(warehouse, scratch.keep(skill_set_totals(warehouse)), held)
-        run_together(warehouse.spark, [partial(publish, *named) for named in reports.items()])
-    return change.commit()
+        steps = [partial(with_position, report, keep=scratch.keep) for report in reports.values()]
+        numbered = dict(zip(reports, run_together(warehouse.spark, steps), strict=True))
+        return publish_folders(warehouse.spark, location, numbered)
 
 
 def feed_to_reports(
@@ -69,7 +68,7 @@ def feed_to_reports(
     warehouse_location: str,
     report_location: str,
     held: Collection[str] = STARTER_SKILLS,
-) -> Snapshot:
+) -> FixedFolders:
     """Create the warehouse, load the feed into it as one batch, and publish the reports on that very load."""
     loaded = load_feed(TableStore(raw.sparkSession, warehouse_location), raw.drop("batch_id"), dictionaries, fresh=True)
     return publish_reports(Warehouse.of(loaded), report_location, held)
@@ -81,15 +80,20 @@ def register_views(warehouse: Warehouse) -> None:
         table.createOrReplaceTempView(name)
 
 
-def refresh_dashboard(warehouse: Warehouse, location: str, held: Collection[str] = STARTER_SKILLS) -> Snapshot:
-    """Register the views and replace the dashboard's datasets, all at once."""
+def refresh_dashboard(
+    warehouse: Warehouse, location: str, held: Collection[str] = STARTER_SKILLS, catalog: DataFrame | None = None
+) -> FixedFolders:
+    """Register the views and replace the datasets at ``<location>/<dataset>``.
+
+    The pair matrix has a column for each skill of ``catalog``, by default the built-in one.
+    """
     register_views(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        datasets = dashboard_datasets(warehouse, scratch.keep(skill_set_totals(warehouse)), held)
-        return TableStore(warehouse.spark, location).publish(datasets)
+        datasets = dashboard_datasets(warehouse, scratch.keep(skill_set_totals(warehouse)), held, catalog)
+        return publish_folders(warehouse.spark, location, datasets)
 
 
-def report_digest(reports: Snapshot) -> DataFrame:
+def report_digest(reports: FixedFolders) -> DataFrame:
     """All published reports in one table: each row's ``label``, main ``quantity`` and main ``figure``."""
     nothing = F.lit(None)
     columns = {
@@ -115,7 +119,8 @@ def run_feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard and return each written dataset's size, with the overview figures on the ``cards`` row."""
-    written = refresh_dashboard(Warehouse.read(spark, data_dir), new_folder(spark, "dashboard"))
+    catalog = read_table(spark, data_dir, "skill_catalog")
+    written = refresh_dashboard(Warehouse.read(spark, data_dir), new_folder(spark, "dashboard"), catalog=catalog)
     sizes = row_counts({(name,): written.read(name) for name in written.tables if name != "cards"}, "dataset")
     cards = written.read("cards").withColumn("dataset", F.lit("cards"))
     return sizes.unionByName(

@@ -38,6 +38,12 @@ def cascade_delete(store: TableStore, requests: DataFrame) -> Snapshot:
     return change.commit()
 
 
+def for_known_skills(requests: DataFrame, skills: DataFrame) -> DataFrame:
+    """The requests without the skill ids that ``skills`` lacks, which a later load may give to other skills."""
+    known = skills.select("skill_id", F.col("skill_id").alias("known_id"))
+    return requests.join(known, "skill_id", "left").withColumn("skill_id", F.col("known_id")).drop("known_id")
+
+
 def retag_stored_postings(store: TableStore, dictionaries: Dictionaries) -> DataFrame:
     """Tag all stored descriptions again and add the missing skills and links; no link is removed.
 

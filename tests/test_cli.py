@@ -41,6 +41,10 @@ def test_a_warehouse_from_load_to_export(spark, run, inbox, tmp_path):
     run("remove", warehouse, f"{tables}/removal_requests.parquet")
     assert run("check", warehouse) == ""
     assert "|J1|2|" in run("sql", warehouse, "SELECT posting_id, count(*) FROM posting_model GROUP BY 1")
+    run("sql", warehouse, "SELECT title FROM postings", "--output", tmp_path / "saved")
+    assert spark.read.parquet(str(tmp_path / "saved" / "query_1")).first().title == "Analyst"
+    ranks = run("analyze", "skill_demand_rank", "--warehouse", warehouse, "--by", "location_clean")
+    assert "|Bangalore|SQL|1|1|" in ranks
     assert len(run("export-csv", warehouse, tmp_path / "export").splitlines()) == 5
     database = Database.in_process("cli_test")
     run("publish", warehouse, database.url)

@@ -1,5 +1,7 @@
 """What loads and upkeep leave in the warehouse."""
 
+import csv
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hireloom.operators.integrity import check_integrity
-from hireloom.plans import csv_load_sql, export, history, history_sql, mart, publishing
+from hireloom.plans import csv_load_sql, export, history, history_sql, mart, publishing, saved_queries
 from hireloom.plans.csv_load import full_load, strict_load
 from hireloom.plans.load import load_feed, stored_postings
 from hireloom.plans.upkeep import cascade_delete, retag_stored_postings
@@ -149,6 +151,15 @@ def test_history_merged_in_steps_equals_history_built_at_once(spark, awkward, st
     assert_matches_sql(history.update_history(store, raw), history_sql.POSTING_VERSIONS, awkward)
 
 
+@pytest.mark.parametrize("withheld", ["batch_id = 2", "batch_id = 2 AND ingest_seq % 2 = 0"], ids=["batch", "rows"])
+def test_history_refuses_sightings_that_come_too_late_until_it_is_rebuilt(spark, awkward, store, withheld):
+    raw = read_table(spark, awkward, "raw_postings")
+    history.update_history(store, raw.where(f"NOT ({withheld})"))
+    with pytest.raises(history.LateBatchError, match="Batch 2"):
+        history.update_history(store, raw.where("batch_id = 2"))
+    assert_matches_sql(history.update_history(store, raw, rebuild=True), history_sql.POSTING_VERSIONS, awkward)
+
+
 def test_a_mart_refresh_replaces_the_earlier_mart(spark, store, dictionaries):
     mart.refresh_mart(store, feed(spark, {"posting_id": "Old", "description": "R"}), dictionaries)
     fresh = mart.refresh_mart(store, feed(spark, {"posting_id": "New", "description": "SQL"}, {}, {}), dictionaries)
@@ -163,9 +174,37 @@ def test_csv_export_gives_back_every_table_and_replaces_the_earlier_one(spark, a
     assert contents(Warehouse.of(export.export_warehouse_csv(warehouse, str(tmp_path)))) == contents(warehouse)
 
 
+def test_an_outside_reader_finds_only_the_latest_export_and_nothing_is_deleted(spark, tmp_path):
+    def titles(pattern):
+        files = [file.read_text().splitlines() for file in tmp_path.glob(pattern)]
+        return [row["title"] for lines in files for row in csv.DictReader(lines)]
+
+    for title in ("Old", "New"):
+        export.export_warehouse_csv(market(spark, {"title": title}), str(tmp_path))
+    failing = spark.range(1).select(F.raise_error("disk on fire").cast("int"))
+    with pytest.raises(Exception, match="disk on fire"):
+        export.export_warehouse_csv(replace(market(spark, {"title": "Lost"}), load_log=failing), str(tmp_path))
+    assert (titles("postings/**/*.csv"), titles("_*/*/postings/*.csv")) == (["New"], ["Old"])
+
+
+def test_a_folder_that_no_job_published_is_never_replaced(spark, tmp_path):
+    (tmp_path / "skills").mkdir()
+    with pytest.raises(FileExistsError, match="skills"):
+        export.export_warehouse_csv(market(spark, {}), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["skills"]
+
+
+def test_the_dashboard_keeps_its_paths_and_pivots_on_the_users_catalog(spark, tmp_path):
+    catalog = table(spark, "skill_catalog", [{"skill_name": "Rust"}, {"skill_name": "Go"}])
+    for postings in (9, 5):
+        publishing.refresh_dashboard(market(spark, *[{"skills": ["Go", "Rust"]}] * postings), tmp_path, catalog=catalog)
+    matrix = spark.read.parquet(str(tmp_path / "skill_pair_matrix"))
+    assert [row.asDict() for row in matrix.collect()] == [{"skill_a": "Go", "go": None, "rust": 5}]
+
+
 def test_csv_export_is_standard_csv(spark, tmp_path):
     export.export_warehouse_csv(market(spark, {"title": ' a "b",\\', "source": "", "pay": "5.00"}), str(tmp_path))
-    lines = [line for file in tmp_path.glob("*/postings/*.csv") for line in file.read_text().splitlines()]
+    lines = [line for file in tmp_path.glob("postings/*.csv") for line in file.read_text().splitlines()]
     assert set(lines) == {",".join(WAREHOUSE["postings"].names), 'P0000," a ""b"",\\",,,,,5.00,5.00,"",,'}
 
 
@@ -177,6 +216,32 @@ def test_database_gives_back_every_table_and_replaces_earlier_copies(spark, awkw
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM skills")) == [(warehouse.skills.count(),)]
 
 
+def test_a_failed_publication_leaves_clients_all_the_old_tables(spark):
+    old, database = market(spark, {"skills": ["SQL"]}), Database.in_process("failure_test")
+    export.publish_to_database(old, database)
+    new = market(spark, {"skills": ["R"]}, {})
+    with pytest.raises(Exception, match="unknown_column"):
+        export.publish_to_database(replace(new, load_log=new.load_log.withColumn("unknown_column", F.lit(1))), database)
+    published = export.read_warehouse(spark, database)
+    assert contents(published) == contents(old)
+    assert {name: rows.dtypes for name, rows in published.tables().items()} == {
+        name: rows.dtypes for name, rows in old.tables().items()
+    }
+    assert database.read_query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 5
+
+
+def test_batches_are_added_to_a_database_without_touching_its_rows(spark, dictionaries):
+    database = export.publish_to_database(market(spark, {"skills": ["SQL"]}), Database.in_process("loading_test"))
+    raw = feed(spark, {"posting_id": "P0000", "title": "Edited", "description": "SQL, R"}, {"posting_id": "P0000 "}, {})
+    for _ in range(2):
+        export.load_batches_to_database(raw, dictionaries, database)
+    loaded = export.read_warehouse(spark, database)
+    assert set(tuples(loaded.postings.select("posting_id", "title"))) == {("P0000", "Analyst"), ("P0000 ", "Analyst")}
+    assert in_any_order(loaded.posting_skills) == [("P0000", 0), ("P0000", 1)]
+    assert in_any_order(loaded.load_log.select("load_id", "rows_in_raw")) == [(1, 3), (2, 3)]
+    assert tuples(database.read_table(spark, "quarantined_rows").select("reason")) == [("missing_id",)] * 2
+
+
 def test_rows_that_a_repeated_task_inserted_twice_do_not_stay_in_the_database(spark, monkeypatch):
     database, save, repeats = Database.in_process("retry_test"), DataFrameWriter.save, ["append"]
 
@@ -186,7 +251,7 @@ def test_rows_that_a_repeated_task_inserted_twice_do_not_stay_in_the_database(sp
             save(writer.mode(repeats.pop()))
 
     monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_once)
-    database.write(spark.range(3), "numbers", "id")
+    database.write(spark, {"numbers": spark.range(3)}, replace=True)
     assert not repeats and in_any_order(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
 
 
@@ -194,3 +259,27 @@ def test_views_answer_ad_hoc_sql(spark):
     publishing.register_views(market(spark, {"skills": ["SQL", "R"]}, {}))
     counts = spark.sql("SELECT count(*), count(skill_name), (SELECT count(*) FROM postings) FROM posting_model")
     assert tuples(counts) == [(3, 2, 2)]
+
+
+def test_each_query_of_a_script_is_saved_under_its_own_columns(spark, tmp_path):
+    script = r"""
+    -- it's; a comment
+    SELECT 'a;\'b' AS `c;d`, r'\' AS raw FROM skills;;
+    /* one; /* nested; */ still; */
+    WITH none AS (SELECT * FROM postings WHERE false) SELECT posted_date FROM none -- end
+    ; -- nothing more
+    """
+    saved = saved_queries.save_sql_results(market(spark, {"skills": ["SQL"]}), script, str(tmp_path))
+    first, second = (spark.read.parquet(str(tmp_path / name)) for name in saved.tables)
+    assert first.first().asDict() == {"c;d": "a;'b", "raw": "\\"}
+    assert second.dtypes == [("posted_date", "date")] and second.isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("query", "error"),
+    [("SELECT nope", "UNRESOLVED"), ("SELECT 1 / skill_id FROM skills", "DIVIDE"), ("DROP VIEW skills", "SYNTAX")],
+)
+def test_a_failing_query_is_reported_with_its_place(spark, tmp_path, query, error):
+    with pytest.raises(Exception, match=f"(?s){error}.*query_2"):
+        saved_queries.save_sql_results(market(spark, {"skills": ["SQL"]}), f"SELECT 1; {query}", str(tmp_path))
+    assert not list(tmp_path.glob("query_*"))
