@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from hireloom.dictionaries import Dictionaries
@@ -53,6 +55,13 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dictionary_tables())
 
 
+@pytest.fixture(scope="session")
+def every_data_dir(sample, awkward, empty):
+    """All of the above and, where it is provided, the copy of the samples with nulls and repeated rows."""
+    odd = sample_dir("odd")
+    return [sample, awkward, empty, *([odd] if Path(odd).exists() else [])]
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

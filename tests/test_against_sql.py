@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hireloom.concurrency import run_together
 from hireloom.models import stacks, stacks_sql
@@ -35,6 +36,8 @@ from hireloom.plans import (
     publishing_sql,
     recovery,
     recovery_sql,
+    saved_queries,
+    saved_queries_sql,
     upkeep,
     upkeep_sql,
 )
@@ -143,6 +146,11 @@ SQL = {
     listings.run_stream_removed_still_listed: listings_sql.REMOVED_STILL_LISTED,
     monitors.run_stream_skill_gap: monitors_sql.SKILL_DEMAND,
     monitors.run_stream_daily_quality: monitors_sql.DAILY_QUALITY,
+    export.run_load_batches_to_database: export_sql.DATABASE_POSTINGS_AFTER_LOAD,
+    export.run_refresh_import_folders: export_sql.RECORDS_PER_REFRESH,
+    saved_queries.run_save_sql_results: saved_queries_sql.EMPLOYER_BREAKDOWNS,
+    trends.run_monthly_growth_by_filter: trends_sql.MONTHLY_GROWTH_BY_FILTER,
+    demand.run_skill_rank_by_filter: demand_sql.SKILL_RANK_BY_FILTER,
 }
 
 # The reports whose order is part of the result.
@@ -161,14 +169,26 @@ ORDERED = {
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Print the plan of every table that a job writes, since that is where much of its work is done."""
+    start_writing = DataFrameWriter.__init__
+
+    def explain_first(writer, rows):
+        rows.explain()
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
+
+
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_result_equals_sql(spark, sample, awkward, empty, job, capsys):
+def test_result_equals_sql(spark, every_data_dir, job, explained_writes, capsys):
     def compare(data_dir):
         result = job(spark.newSession(), data_dir)
         assert_matches_sql(result, SQL[job], data_dir, ordered=job in ORDERED)
         result.explain()
 
-    run_together(spark, [partial(compare, data_dir) for data_dir in (sample, awkward, empty)])
+    run_together(spark, [partial(compare, data_dir) for data_dir in every_data_dir])
     plans = capsys.readouterr().out
-    assert plans.count("== Physical Plan ==") == 3
+    assert plans.count("== Physical Plan ==") >= len(every_data_dir)
     assert not [step for step in UNWANTED_STEPS if step in plans]
