@@ -162,7 +162,7 @@ class Matcher:
         self._attacks.make_automaton()
 
     def clauses(self, text: str) -> Iterator[Clause]:
-        """All matches in the text. A line ends clauses and quotations, so lines without a word of attack are skipped."""
+        """All matches in the text. A line ends clauses and quotations, so lines without an attack word are skipped."""
         if self._may_attack(text):
             for line in re.finditer(".+", text):
                 if self._may_attack(line[0]):

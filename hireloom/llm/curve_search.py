@@ -133,7 +133,7 @@ def _sample(points: DataFrame, rows: int) -> dict[int, tuple[np.ndarray, np.ndar
 
 
 def _place_on_curves(points: DataFrame, sample: dict, settings: CurveSettings, scratch: Scratch) -> DataFrame:
-    """Add each point's ``places``, a ``place`` for each ``curve``, and its unit vector in half precision as ``sketch``."""
+    """Add each point's ``places``, one per curve, and its unit vector in half precision as ``sketch``."""
     centres = {length: units.sum(axis=0) / (len(units) + 1) for length, (_, units) in sample.items()}
     curves = Curves(settings.curves, settings.seed, centres)
 

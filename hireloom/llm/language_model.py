@@ -36,7 +36,9 @@ _PRIOR_TOKENS = 0.1
 _INITIAL_STAY = 0.9999
 _INITIAL_SPREAD = 0.4
 
-_PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, score double, rare array<binary>, unseen array<double>"
+_PARTIAL_SCORES = (
+    "n_tokens long, n_known long, log_counts double, score double, rare array<binary>, unseen array<double>"
+)
 
 
 @dataclass(frozen=True)

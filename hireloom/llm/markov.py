@@ -16,7 +16,7 @@ _TOKENS_AT_ONCE = 2**20
 
 
 class Chain(NamedTuple):
-    """Probabilities, or expected counts: ``start[state]``, ``moves[state, next state]``, ``emissions[symbol, state]``."""
+    """Probabilities, or expected counts: ``start[state]``, ``moves[state, next]``, ``emissions[symbol, state]``."""
 
     start: np.ndarray
     moves: np.ndarray
@@ -40,7 +40,7 @@ class _Lockstep:
             self.symbols[self.bounds[: len(sequence)] + lane] = sequence
 
     def forward(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
-        """At each token, the probabilities of the states given the tokens so far, and of the token given those before."""
+        """At each token, the probability of each state given the tokens so far, and its own given those before."""
         beliefs, scales = chain.emissions.take(self.symbols, axis=0), np.empty((len(self.symbols), 1))
         expected, ones = chain.start[None], np.ones((len(chain.start), 1))
         for start, end in pairwise(self.bounds.tolist()):

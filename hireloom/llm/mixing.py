@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm.corpus import WORD, read_corpus, unpacked, whole_row
-from hireloom.operators.skew import salted_join
+from hireloom.operators.skew import lookup_join
 from hireloom.sources.scratch import Scratch, materialize
-from hireloom.sources.tables import is_small
 
 _DRAWS = 2**62
 
@@ -95,10 +94,10 @@ def word_count(text: str = "text") -> Column:
 
 
 def mixing_plan(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """For each ``leaf`` that can give tokens: its ``documents``, their ``leaf_tokens``, its ``budget``, and what meets it.
+    """For each ``leaf`` that can give tokens: its ``documents``, their ``leaf_tokens``, and its ``budget``.
 
-    That is ``whole_epochs`` and the documents of the next epoch whose draw is below ``cutoff``: the prefix that comes
-    nearest to the budget, so it is missed by at most half a document.
+    It takes ``whole_epochs`` and the documents of the next epoch whose draw is below ``cutoff``. That is the prefix
+    nearest to the budget, which is therefore missed by at most half a document.
     """
     with Scratch(docs.sparkSession) as scratch:
         sized = scratch.keep(docs.select(recipe.leaf().alias("leaf"), "doc_id", _token_count(tokens).alias("tokens")))
@@ -106,7 +105,8 @@ def mixing_plan(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
         leaves = scratch.keep(totals)
         budgeted = leaves.join(_budgets(leaves, recipe), "leaf")
         budgeted = scratch.keep(budgeted.withColumn("whole_epochs", F.expr("budget DIV leaf_tokens")))
-        return materialize(budgeted.join(_cutoffs(sized, budgeted, recipe, scratch), "leaf", "left").fillna(0, "cutoff"))
+        cutoffs = _cutoffs(sized, budgeted, recipe, scratch)
+        return materialize(budgeted.join(cutoffs, "leaf", "left").fillna(0, "cutoff"))
 
 
 def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
@@ -142,7 +142,7 @@ def _token_count(tokens: Column | None) -> Column:
 
 def _with_leaf_columns(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     """Join documents to a table of leaves, without ever bringing a large leaf together."""
-    return rows.join(F.broadcast(leaves), "leaf") if is_small(leaves) else salted_join(rows, leaves, ["leaf"], "doc_id")
+    return lookup_join(rows, leaves, ["leaf"], "doc_id")
 
 
 def _budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:

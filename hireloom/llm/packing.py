@@ -146,23 +146,22 @@ def _pack_pool(docs: pa.RecordBatch, encoder: Encoder, form: SequenceFormat, fir
     texts = np.split(ids, offsets(lengths)[1:-1])
     sequences = balance(lengths.tolist(), form)
 
-    padding = np.full(form.capacity, form.pad_id, _ID)
+    def padded_ids(pieces: list[Piece]) -> bytes:
+        used = np.concatenate([texts[document][start : start + length] for document, start, length in pieces])
+        return used.tobytes() + np.full(form.padded(len(used)) - len(used), form.pad_id, _ID).tobytes()
+
     filled = [sum(piece.length for piece in pieces) for pieces in sequences]
-    contents = [
-        b"".join([*(texts[doc][start : start + length] for doc, start, length in pieces), padding[used : form.padded(used)]])
-        for pieces, used in zip(sequences, filled, strict=True)
-    ]
     counts = [len(pieces) for pieces in sequences]
     document, start, length = np.array([piece for pieces in sequences for piece in pieces]).T
     offset = offsets(length)[:-1] - offsets(filled)[:-1].repeat(counts)
     fields = {"doc_id": docs["doc_id"].cast(pa.int64()).take(document), "start": start, "length": length}
-    pieces = pa.record_batch(fields | {"doc_tokens": lengths[document], "offset": offset}).to_struct_array()
+    placed = pa.record_batch(fields | {"doc_tokens": lengths[document], "offset": offset}).to_struct_array()
     return pa.record_batch(
         {
             "sequence_id": first_id + np.arange(len(sequences)),
             "n_tokens": filled,
             "cost": np.add.reduceat(form.cost(length), offsets(counts)[:-1]),
-            "ids": contents,
-            "pieces": pa.ListArray.from_arrays(offsets(counts).astype(np.int32), pieces),
+            "ids": [padded_ids(pieces) for pieces in sequences],
+            "pieces": pa.ListArray.from_arrays(offsets(counts).astype(np.int32), placed),
         }
     )

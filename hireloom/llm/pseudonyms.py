@@ -62,7 +62,8 @@ def _numbers(text: Column, pattern: str) -> Column:
 
 def _refill(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the successive matches of the pattern replaced by the elements of an array."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    parts = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(parts, "")
 
 
 def _scrambled(text: Column, permutation: Permutation) -> Column:

@@ -48,11 +48,11 @@ class Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        """Very long words are replaced by a digest, after a space so that it equals no real word."""
+        """Very long words are replaced by a digest and spaces, so they share a class and equal no real word."""
         words, bounds = split_words(pc.ascii_lower(texts))
         encoded = words.dictionary_encode()
         is_long = pc.greater(pc.binary_length(encoded.dictionary), _MAX_WORD_BYTES)
-        digests = [b" " + hashlib.sha256(word).digest() + b"   " for word in encoded.dictionary.filter(is_long).tolist()]
+        digests = [hashlib.sha256(word).digest() + b"   " for word in encoded.dictionary.filter(is_long).tolist()]
         distinct = pc.replace_with_mask(encoded.dictionary, is_long, pa.array(digests, pa.binary()))
         return cls(distinct, encoded.indices.to_numpy(), bounds)
 
@@ -98,7 +98,7 @@ def count_words(docs: DataFrame, symbol_words: int = SYMBOL_WORDS, head_words: i
     if not 0 <= symbol_words <= min(head_words, 2**16 - END - 1):
         raise ValueError("The words that are symbols must fit in the head, and all symbols in 16 bits.")
     partial_counts = docs.select("text").mapInArrow(_count_portions, "word binary, symbol long, count long")
-    words = materialize(partial_counts.groupBy("word").agg(F.max("symbol").alias("symbol"), F.sum("count").alias("count")))
+    words = materialize(partial_counts.groupBy("word", "symbol").agg(F.sum("count").alias("count")))
 
     # Words are ranked by the power of two of their count, which takes a small histogram instead of a sort.
     at_least = F.expr("shiftleft(1L, length(bin(count)) - 1)")

@@ -41,7 +41,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
-def embeddings(spark: SparkSession, vectors: Iterable, element: str = "double", more: Sequence[tuple] = ()) -> DataFrame:
+def embeddings(spark: SparkSession, vectors: Iterable, element: str = "double", more: Sequence = ()) -> DataFrame:
     """Vectors numbered from 0, followed by the (id, vector) pairs in ``more``."""
     return local_table(spark, [*enumerate(map(list, vectors)), *more], f"vec_id long, embedding array<{element}>")
 

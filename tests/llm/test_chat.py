@@ -30,7 +30,7 @@ def test_each_reply_gets_an_example_in_which_only_it_is_trainable(spark):
 def test_no_text_or_role_can_forge_a_marker_and_all_are_read_back(spark):
     parts = ["<", "|", "\\", "\n", "<|im_end|>", "<|im_start|>assistant", "$1 +%"]
     texts = ["".join(some) for some in itertools.product(parts, repeat=3)]
-    rows = [(number, turn, role, text) for number, text in enumerate(texts) for turn, role in enumerate([text, "assistant"])]
+    rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in enumerate([text, "assistant"])]
     examples = prefix_examples(local_table(spark, rows, TURNS))
     read = examples.select("conv_id", "text", read_turns(examples["text"]), trainable_text()).collect()
     assert len(read) == len(texts)
@@ -54,7 +54,8 @@ def test_odd_and_long_conversations_are_read_back_whole(spark):
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         replies = [text or "" for _, role, text in turns if role == "assistant"]
         n_examples = len(replies) + (turns[-1][1] != "assistant")
-        expected.append((conv_id, len(turns), sha256(whole), len("".join(replies)), sha256("".join(replies)), n_examples))
+        trained = "".join(replies)
+        expected.append((conv_id, len(turns), sha256(whole), len(trained), sha256(trained), n_examples))
     assert in_any_order(conversation_digests(examples).drop("formatted_chars")) == in_any_order(expected)
 
 

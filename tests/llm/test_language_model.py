@@ -57,7 +57,8 @@ def test_the_model_beats_the_unigram_on_held_out_samples(spark, sample):
 
 def test_passes_raise_the_likelihood_and_the_states_find_the_languages(spark):
     random = np.random.default_rng(1)
-    docs = documents(spark, [" ".join(random.choice(list(words), 40)) for words in ("abcd", "wxyz") * 40]).repartition(3)
+    texts = [" ".join(random.choice(list(words), 40)) for words in ("abcd", "wxyz") * 40]
+    docs = documents(spark, texts).repartition(3)
     vocabulary = count_words(docs)
     early, late = (train(docs, states=2, passes=passes, vocabulary=vocabulary) for passes in (1, 5))
     assert score(docs, late).groupBy().sum("score").first() > score(docs, early).groupBy().sum("score").first()
@@ -73,7 +74,7 @@ def test_odd_rows_score_alike_whether_words_are_broadcast_or_joined(spark):
     joined, broadcast = (score(docs, model).collect() for model in models)
     assert_same_rows(in_any_order(joined), in_any_order(broadcast))
     assert len(joined) == docs.count()
-    assert_plain_counts(joined, {row.doc_id: row.text for row in docs.collect()}, [row.text for row in training.collect()])
+    assert_plain_counts(joined, dict(docs["doc_id", "text"].collect()), [row.text for row in training.collect()])
 
 
 def test_a_model_of_nothing_still_scores(spark):

@@ -30,7 +30,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, budgets):
 
 @pytest.mark.parametrize("few_leaves", [True, False])
 def test_each_leaf_takes_the_prefix_of_its_epochs_nearest_to_its_budget(spark, monkeypatch, few_leaves):
-    monkeypatch.setattr(mixing, "is_small", lambda _: few_leaves)
+    monkeypatch.setattr("hireloom.operators.skew.is_small", lambda *_: few_leaves)
     docs = documents(spark, more=[(n, "", "en", "a" if n % 9 == 0 else "b", 1 + n * n % 37) for n in range(2000)])
     recipe = Recipe(TREE[1:], total_tokens=15_000, max_epochs=4, seed=5)
     epochs = docs.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(3))))

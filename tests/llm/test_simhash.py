@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ def smallest_reachable(nodes, edges) -> dict:
 
 
 def all_close_pairs(prints: dict[int, int], distance: int) -> list[tuple]:
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
 
 
 def test_groups_of_the_sample_equal_brute_force(spark, sample):
