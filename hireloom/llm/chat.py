@@ -36,8 +36,9 @@ def prefix_examples(
     reply gives one more example, whole and with nothing trainable. ``is_whole`` marks the examples that hold all turns.
 
     Rows are ordered by turn, nulls first, then by role and text; a repeated row is a repeated turn. A null role or text
-    is empty, and rows without conv_id are one conversation. A conversation must fit in a row, as its last example does.
-    Its examples grow with the square of its length, so those beyond ``examples_per_task`` go to other tasks.
+    is empty, and rows without conv_id are one conversation. Other columns are ignored, and an empty table gives no
+    examples. Nothing is truncated, so a conversation must fit in a row, as its last example does. Its examples grow
+    with the square of its length, so a long one's are built by many tasks, ``examples_per_task`` in each.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns"))

@@ -59,7 +59,7 @@ def nearest_neighbours(
     ``window`` and ``sample_recall`` follow: the places searched on each side, and the share of the sample's true
     neighbours that they hold. Both tables have ``vec_id`` and ``embedding``; ``usable_vectors`` says which rows take
     part and how repeats count, and zero vectors are left out too. Vectors meet only those of their own length. Ties go
-    to the smaller id, and an empty table gives no rows.
+    to the smaller id, other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -91,8 +91,9 @@ def exact_top_k(
     """Each query's ``k`` largest inner products, or all if there are fewer: query_id, rank, vec_id and score.
 
     Both tables have ``vec_id`` and ``embedding``; ``usable_vectors`` says which rows take part and how repeats count.
-    Vectors meet only those of their own length. Ties go to the smaller id, and an empty table gives no rows. Scores are
-    exact longs if both tables hold integers, stopping at the ends of that range, and doubles otherwise.
+    Other columns are ignored. Vectors meet only those of their own length. Ties go to the smaller id, and an empty
+    table gives no rows. Scores are doubles, or exact longs if both tables hold integers; they stop at the ends of that
+    range.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

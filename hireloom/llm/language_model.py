@@ -72,6 +72,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_tokens`` counts its words and the end, so a null or empty text has one token. ``n_known`` of them occur among
     the model's ``train_tokens``. ``base_score`` is the log10 probability by add-one unigram counts, for comparison.
     The model treats all unseen words of a class as one word, as the unigram does with all unseen words.
+
+    Texts of any length are scored whole, repeated rows get equal scores, other columns are ignored, and an empty table
+    gives no rows.
     """
     vocabulary = model.vocabulary
     total = int(vocabulary.symbol_counts.sum())

@@ -114,7 +114,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
     ``tokens`` counts a document's tokens and defaults to its words. A null or negative count is 0. Such documents go
     along with their epoch, but a leaf without any tokens gives nothing. Rows of a leaf that repeat an id are taken or
-    left together. The result does not depend on how the rows are partitioned, and an empty table gives an empty one.
+    left together. Documents are never cut, however long. Other columns pass through, unless they have the names of
+    those added. The result does not depend on how the rows are partitioned, and an empty table gives an empty one.
     """
     plan = mixing_plan(docs, recipe, tokens)
     rows = docs.select(whole_row(), recipe.leaf().alias("leaf"), "doc_id", _token_count(tokens).alias("tokens"))

@@ -102,8 +102,9 @@ def pack(
 
     The ids are little-endian 32-bit integers, padding included; a pool has less than one sequence of padding in all.
     Each piece gives its doc_id, its ``start`` and ``length`` among that document's ``doc_tokens``, and its ``offset``
-    in the sequence. A null or empty text is the end id alone. Every row is packed, also if its id is null or repeated,
-    and an empty table gives no sequences.
+    in the sequence. A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Every
+    row is packed, also if its id is null or repeated; equal lengths are taken in the order of their ids. Other columns
+    are ignored, and an empty table gives no sequences.
     """
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
     pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total_bytes / pool_bytes))).alias("pool")

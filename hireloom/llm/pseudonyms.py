@@ -6,6 +6,7 @@ different, with no table of values and no shuffle. Names and street addresses ar
 """
 
 import hashlib
+import logging
 import string
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -184,8 +185,9 @@ FORMATS = (
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, inverse: bool = False) -> DataFrame:
     """Rewrite ``text``, and add ``pseudonyms``: the ``kind`` and new ``value`` of each replacement, in order.
 
-    Every row is kept, repeated or not. A null text stays null, with no pseudonyms, and so does any other text stay as
-    it is if it holds no valid value. ``n_chars``, if present, follows a text that changed.
+    Every row is kept, repeated or not, so an empty table stays empty. Texts of any length are searched whole; one that
+    is null, empty or without valid values stays as it is and has no pseudonyms. ``n_chars``, if present, follows a text
+    that changed. Other columns pass through, but for one named pseudonyms.
 
     With ``inverse`` the same key restores the values. Leading zeros that a notation does not require are not restored,
     and a date with slashes is read day first whenever it can be. A digest of the key is part of the query plan and
@@ -216,10 +218,14 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key in the session's settings, or the public one if there is none."""
-    return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    """The key in the session's settings or, with a warning, the public one."""
+    key = spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    if key == PUBLIC_KEY:
+        logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms.", KEY_SETTING)
+    return key
 
 
 def run_pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with their personal data replaced, under the session's key."""
-    return pseudonymize(read_corpus(spark, data_dir), session_key(spark))
+    """All documents with their personal data replaced under the session's key, and how many values that were."""
+    rewritten = pseudonymize(read_corpus(spark, data_dir), session_key(spark))
+    return rewritten.withColumn("n_pseudonyms", F.size("pseudonyms"))

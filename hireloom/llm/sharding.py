@@ -58,8 +58,9 @@ def matrix_row(source: int, source_sizes: np.ndarray, target_sizes: np.ndarray,
 def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """Every row with its ``shard``, from 0, and its ``slot`` there, gapless from 0. Shard sizes differ by one at most.
 
-    Null and empty texts are rows like any other. Rows that share an id, or have none, each get a place of their own;
-    they start in one block, ordered by text. With fewer rows than shards the last shards are empty.
+    Null, empty and long texts are rows like any other. Rows that share an id, or have none, each get a place of their
+    own; they start in one block, ordered by text. With fewer rows than shards, or none, the last shards are empty.
+    Other columns pass through, unless they are named shard or slot.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -43,8 +43,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """A row per document: doc_id, ``fingerprint``, ``component_id`` (its group's smallest id) and ``group_size``.
 
-    Null and empty texts share the fingerprint 0 and are linked like any others. Repeated rows stay repeated. A null id
-    joins its group but never names it, so component_id is null only if no member has an id.
+    Null and empty texts share the fingerprint 0 and are linked like any others; long texts are hashed whole. Repeated
+    rows stay repeated. A null id joins its group but never names it, so component_id is null only if no member has an
+    id. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         members = materialize(_members(docs, shingle_words, max_distance, scratch))
@@ -56,7 +57,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one whole row of each group: the one with the smallest id, and only once if that row is repeated."""
+    """Exactly one row of each group, with all its columns: the one with the smallest id, once even if it is repeated.
+
+    Rows that tie on the id are ordered by their contents, so the choice does not depend on the partitions.
+    """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     with Scratch(docs.sparkSession) as scratch:
         members = _members(docs, shingle_words, max_distance, scratch)

@@ -31,7 +31,7 @@ PRIOR_WEIGHTS = {BACKGROUND: -4.5, **CUE_WEIGHTS}
 
 # Each example with an entry counts 1 for it if it is toxic, and this much against it if not.
 _CLEAN_PENALTY = 3
-_MIN_EVIDENCE = 4
+_MIN_EVIDENCE = 3
 _STEM_LENGTHS = range(3, 11)
 
 _PRIOR_VARIANCE = 4.0
@@ -88,7 +88,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add the matched ``clauses`` of each ``text`` and its ``score`` from 0 to 1, which depends on nothing else.
 
-    Every row is kept, repeated or not. Null and empty texts have no clauses and score the background alone.
+    Every row is kept, repeated or not, so an empty table stays empty. Null and empty texts have no clauses and score
+    the background alone; long ones are read to the end. Other columns pass through, unless they have these two names.
     """
     matched = docs.select(whole_row(), model.clauses(F.col("text")).alias("clauses"))
     background = F.exp(F.lit(model.weights[BACKGROUND]))
