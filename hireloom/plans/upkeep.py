@@ -1,23 +1,35 @@
-"""Changes to the warehouse other than loads: removals, re-tagging and compaction."""
+"""Changes to the warehouse other than loads: removals, backfills, re-tagging and compaction."""
 
 from functools import partial, reduce
+from itertools import chain
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.concurrency import run_together
 from hireloom.dictionaries import Dictionaries
+from hireloom.functions.salaries import storable_band
+from hireloom.functions.text import is_blank
+from hireloom.operators.cleaning import clean_dates, clean_salaries
 from hireloom.operators.skill_sets import posting_skill_sets, with_skill_name
 from hireloom.operators.tagging import tag_skills
 from hireloom.plans.load import merge_skills
 from hireloom.sources.scratch import Scratch, materialize
-from hireloom.sources.store import Snapshot, TableStore
+from hireloom.sources.store import Change, Snapshot, TableStore
 from hireloom.sources.tables import broadcast_if_small, read_table, spread
 from hireloom.warehouse import fork_warehouse
 
 # The tables that a removal touches, each with the keys by which its rows go.
 REMOVAL_KEYS = {"postings": ("posting_id",), "skills": ("skill_id",), "posting_skills": ("skill_id", "posting_id")}
 
+# The fields that a backfill may fill, each with the columns that come from one sighting together.
+FILLABLE_FIELDS = {
+    "posted_date": ["posted_date"],
+    "salary": ["salary_min_lpa", "salary_max_lpa"],
+    "description": ["description"],
+}
+
 
 def cascade_delete(store: TableStore, requests: DataFrame) -> Snapshot:
     """Remove the postings and skills that ``requests`` names, and their links, in one change.
@@ -25,6 +37,12 @@ def cascade_delete(store: TableStore, requests: DataFrame) -> Snapshot:
     Null, unknown and repeated ids have no effect.
     """
     change = store.begin()
+    remove_requested(change, requests)
+    return change.commit()
+
+
+def remove_requested(change: Change, requests: DataFrame) -> None:
+    """Make the removals part of an open change."""
 
     def remove_from(table: str) -> None:
         rows = change.read(table)
@@ -32,10 +50,9 @@ def cascade_delete(store: TableStore, requests: DataFrame) -> Snapshot:
             rows = rows.join(named[key], key, "left_anti")
         change.replace(table, rows.select(*change.read(table).columns))
 
-    with Scratch(store.spark) as scratch:
+    with Scratch(requests.sparkSession) as scratch:
         named = {key: scratch.keep(requests.select(key).dropna().distinct()) for key in ("posting_id", "skill_id")}
-        run_together(store.spark, [partial(remove_from, table) for table in REMOVAL_KEYS])
-    return change.commit()
+        run_together(requests.sparkSession, [partial(remove_from, table) for table in REMOVAL_KEYS])
 
 
 def for_known_skills(requests: DataFrame, skills: DataFrame) -> DataFrame:
@@ -72,6 +89,42 @@ def retag_stored_postings(store: TableStore, dictionaries: Dictionaries) -> Data
     return named.select("posting_id", "skill_name", status.alias("status"))
 
 
+def backfill_stored_postings(store: TableStore, raw: DataFrame) -> Snapshot:
+    """Fill the missing date, salary and description of stored postings, each from the first sighting that has it.
+
+    No known value is overwritten and no posting is added, so a second run fills nothing. The table ``backfills`` logs
+    each posting's ``filled_fields``.
+    """
+    change = store.begin()
+    postings, missing = change.read("postings"), _missing_fields()
+    parsed = clean_salaries(clean_dates(raw.where(F.col("posting_id").isNotNull())))
+    sightings = parsed.withColumns({**storable_band(), "posted_date": F.col("posted_date_parsed")})
+    firsts = (
+        F.min_by(F.struct(*columns), F.when(~missing[field], F.col("ingest_seq"))).alias(f"new_{field}")
+        for field, columns in FILLABLE_FIELDS.items()
+    )
+    wanted = {f"new_{field}": F.when(missing[field], F.col(f"new_{field}")) for field in FILLABLE_FIELDS}
+    filled_fields = F.concat_ws("|", *(F.when(F.isnotnull(f"new_{field}"), field) for field in FILLABLE_FIELDS))
+    values = {name: F.coalesce(f"new_{field}.{name}", name) for field in missing for name in FILLABLE_FIELDS[field]}
+    with Scratch(store.spark) as scratch:
+        fills = scratch.keep(
+            postings.where(reduce(or_, missing.values()))
+            .join(sightings.groupBy("posting_id").agg(*firsts), "posting_id")
+            .withColumns(wanted)
+            .select("posting_id", *wanted, filled_fields.alias("filled_fields"))
+            .where(F.col("filled_fields") != "")
+        )
+        change.append("backfills", fills.select("posting_id", "filled_fields"))
+        if not fills.isEmpty():
+            change.replace("postings", postings.join(fills, "posting_id", "left").withColumns(values)[postings.columns])
+    return change.commit()
+
+
+def _missing_fields() -> dict[str, Column]:
+    no_salary = F.isnull("salary_min_lpa") & F.isnull("salary_max_lpa")
+    return {"posted_date": F.isnull("posted_date"), "salary": no_salary, "description": is_blank("description")}
+
+
 def compact(store: TableStore, max_folders: int = 32) -> Snapshot:
     """Rewrite each table that loads have left in more than ``max_folders`` folders. Its rows stay the same."""
     change = store.begin()
@@ -90,3 +143,10 @@ def run_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_retag_stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-tag the stored warehouse with the current dictionaries and return the status of every link."""
     return retag_stored_postings(fork_warehouse(spark, data_dir), Dictionaries.read(spark, data_dir))
+
+
+def run_backfill_stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the stored warehouse from the feed and return each posting's fillable fields, and which were filled."""
+    written = backfill_stored_postings(fork_warehouse(spark, data_dir), read_table(spark, data_dir, "raw_postings"))
+    postings = written.read("postings").select("posting_id", *chain(*FILLABLE_FIELDS.values()))
+    return postings.join(written.added("backfills"), "posting_id", "left").fillna({"filled_fields": ""})

@@ -1,5 +1,7 @@
-"""The outcome of removals and re-tagging in DuckDB's SQL."""
+"""The outcome of removals, re-tagging and backfills in DuckDB's SQL."""
 
+from hireloom.functions.expressions_sql import blank, stored_salary
+from hireloom.operators.cleaning_sql import parsed
 from hireloom.operators.tagging_sql import tagged
 
 KEYS_AFTER_REMOVALS = """
@@ -19,3 +21,24 @@ FROM (SELECT posting_id, unnest(skills_found) AS skill_name, true AS found FROM
 FULL JOIN (SELECT DISTINCT posting_id, skill_name, true AS linked FROM posting_skills JOIN skills USING (skill_id))
 USING (posting_id, skill_name)
 """
+
+BACKFILLED_POSTINGS = f"""
+WITH sightings AS (
+    SELECT posting_id, ingest_seq, posted_date_parsed AS day, if({blank("description")}, NULL, description) AS text,
+           {stored_salary("salary_min_lpa")} AS low, {stored_salary("salary_max_lpa")} AS high
+    FROM {parsed("raw_postings")}
+), firsts AS (
+    SELECT posting_id, arg_min(day, ingest_seq) AS day, arg_min(text, ingest_seq) AS text,
+           arg_min(low, ingest_seq) AS low, arg_min(high, ingest_seq) AS high
+    FROM sightings GROUP BY posting_id
+), compared AS (
+    SELECT *, posted_date IS NULL AND day IS NOT NULL AS dated, {blank("description")} AND text IS NOT NULL AS told,
+           salary_min_lpa IS NULL AND salary_max_lpa IS NULL AND high IS NOT NULL AS paid
+    FROM postings LEFT JOIN firsts USING (posting_id)
+)
+SELECT posting_id, if(dated, day, posted_date) AS posted_date, if(paid, low, salary_min_lpa) AS salary_min_lpa,
+       if(paid, high, salary_max_lpa) AS salary_max_lpa, if(told, text, description) AS description,
+       concat_ws('|', if(dated, 'posted_date', NULL), if(paid, 'salary', NULL), if(told, 'description', NULL))
+       AS filled_fields
+FROM compared
+"""

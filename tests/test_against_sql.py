@@ -38,6 +38,8 @@ from hireloom.plans import (
     recovery_sql,
     saved_queries,
     saved_queries_sql,
+    totals,
+    totals_sql,
     upkeep,
     upkeep_sql,
 )
@@ -146,6 +148,8 @@ SQL = {
     listings.run_stream_removed_still_listed: listings_sql.REMOVED_STILL_LISTED,
     monitors.run_stream_skill_gap: monitors_sql.SKILL_DEMAND,
     monitors.run_stream_daily_quality: monitors_sql.DAILY_QUALITY,
+    totals.run_maintain_skill_totals: totals_sql.TOTALS_AFTER_EACH_CHANGE,
+    upkeep.run_backfill_stored_postings: upkeep_sql.BACKFILLED_POSTINGS,
     export.run_load_batches_to_database: export_sql.DATABASE_POSTINGS_AFTER_LOAD,
     export.run_refresh_import_folders: export_sql.RECORDS_PER_REFRESH,
     saved_queries.run_save_sql_results: saved_queries_sql.EMPLOYER_BREAKDOWNS,

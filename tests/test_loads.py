@@ -2,17 +2,17 @@
 
 import csv
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hireloom.operators.integrity import check_integrity
-from hireloom.plans import csv_load_sql, export, history, history_sql, mart, publishing, saved_queries
+from hireloom.plans import csv_load_sql, export, history, history_sql, mart, publishing, saved_queries, totals
 from hireloom.plans.csv_load import full_load, strict_load
 from hireloom.plans.load import load_feed, stored_postings
-from hireloom.plans.upkeep import cascade_delete, retag_stored_postings
+from hireloom.plans.upkeep import backfill_stored_postings, cascade_delete, retag_stored_postings
 from hireloom.schemas import WAREHOUSE
 from hireloom.sources.csv_feed import unpack_files
 from hireloom.sources.database import Database
@@ -128,6 +128,27 @@ def test_a_second_retagging_adds_nothing(spark, awkward, dictionaries):
     assert breaches(Warehouse.of(store.snapshot())) == []
 
 
+def test_a_backfill_takes_each_missing_field_from_its_first_sighting_once(spark, store, dictionaries):
+    load_feed(store, feed(spark, {"posting_id": "A", "posted_date": "2025-01-01", "description": " "}), dictionaries)
+    later = [{"salary_range": "5000", "posted_date": "2025-02-02"}, {"salary_range": "4-6"}, {"salary_range": "9"}]
+    raw = feed(spark, *({"posting_id": "A"} | row for row in later), {"posting_id": "B", "description": "New"})
+    filled = backfill_stored_postings(store, raw)
+    fields = filled.read("postings").select("posted_date", "salary_min_lpa", "salary_max_lpa", "description")
+    assert tuples(fields) == [(date(2025, 1, 1), 4, 6, " ")]
+    assert tuples(filled.added("backfills")) == [("A", "salary")]
+    assert backfill_stored_postings(store, raw).added("backfills").isEmpty()
+
+
+def test_totals_stay_right_when_another_job_changes_the_warehouse_in_between(spark, store, dictionaries):
+    init_warehouse(store)
+    first = feed(spark, {"posting_id": "A", "description": "R", "salary_range": "4"})
+    totals.load_with_totals(store, first, dictionaries)
+    load_feed(store, feed(spark, {"posting_id": "B", "description": "SQL"}), dictionaries)
+    gained = feed(spark, {"posting_id": "A", "description": "SQL", "salary_range": "99"})
+    current = totals.with_mean_salary(totals.load_with_totals(store, gained, dictionaries).read("skill_totals"))
+    assert in_any_order(current) == [("R", "R", 1, 1, 4.0), ("R", "SQL", 1, 1, 4.0), ("SQL", "SQL", 2, 1, 4.0)]
+
+
 def test_each_kind_of_breach_is_counted(spark):
     sound = market(
         spark, {"skills": ["SQL", "SQL"]}, {"posting_id": "P0000", "title": None, "skills": ["R"]}, {"company_id": 4}
