@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import phrases, words
 from hireloom.models.salary import TRAINING_CUTOFF
 from hireloom.operators.skill_sets import posting_skill_sets, with_skill_name
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
 from hireloom.warehouse import Warehouse
 
 # A cue that was seen in this many postings is trusted by half.
@@ -34,18 +34,18 @@ def infer_skills_from_title(warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF
         described.select("posting_id", F.lower("title").alias("title"), "skill_ids", training.alias("training"))
     )
     others = postings.where("not training")
-    votes = materialize(_votes(postings.where("training")))
     position = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("score"), "skill_name"))
-    suggestions = (
-        _with_cues(others.select("title").distinct())
-        .join(votes, "cue")
-        .groupBy("title", "skill_id")
-        .agg(F.sum("vote").alias("score"))
-        .transform(with_skill_name, warehouse.skills)
-        .select("title", "skill_id", "skill_name", position.alias("position"))
-        .where(F.col("position") <= k)
-    )
-    return others.join(materialize(suggestions), "title").select(
+    with Scratch(warehouse.spark) as scratch:
+        suggestions = materialize(
+            _with_cues(others.select("title").distinct())
+            .join(scratch.keep(_votes(postings.where("training"))), "cue")
+            .groupBy("title", "skill_id")
+            .agg(F.sum("vote").alias("score"))
+            .transform(with_skill_name, warehouse.skills)
+            .select("title", "skill_id", "skill_name", position.alias("position"))
+            .where(F.col("position") <= k)
+        )
+    return others.join(suggestions, "title").select(
         "posting_id",
         F.col("position").cast("long"),
         "skill_name",

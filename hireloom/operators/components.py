@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.operators.ordering import Keep
 from hireloom.sources.scratch import Scratch, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Map each ``node`` of the edges (``a``, ``b``) to the smallest node of its component, its ``root``.
 
     Roots themselves are left out. Each pass hooks every node onto its smallest neighbour, flattens the resulting
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             hooks = _flattened(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), scratch)
             roots = _follow(roots, "root", hooks).unionByName(hooks)
             edges = scratch.keep(_downward(_follow(_follow(edges, "a", hooks), "b", hooks)))
-        return materialize(roots)
+        return keep(roots)
 
 
 def _downward(edges: DataFrame) -> DataFrame:

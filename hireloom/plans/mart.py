@@ -14,11 +14,11 @@ from hireloom.functions.numbers import decimal_means
 from hireloom.functions.text import pipe_joined
 from hireloom.operators.audit import BLANK_FLAGS, audit_kept, with_blank_flags
 from hireloom.operators.cleaning import clean_postings
-from hireloom.operators.ordering import with_position
+from hireloom.operators.ordering import Keep, with_position
 from hireloom.operators.tagging import categorize_skills, mentions
 from hireloom.reports.demand import SHORT_GAP, gap_status
 from hireloom.schemas import FEED_COLUMNS
-from hireloom.sources.scratch import materialize, new_folder
+from hireloom.sources.scratch import Scratch, materialize, new_folder
 from hireloom.sources.store import Snapshot, TableStore
 from hireloom.sources.tables import broadcast_if_small, read_table
 
@@ -44,15 +44,15 @@ class Mart:
     counters: DataFrame
 
     @classmethod
-    def from_feed(cls, raw: DataFrame, dictionaries: Dictionaries, reused: bool = True) -> Self:
+    def from_feed(cls, raw: DataFrame, dictionaries: Dictionaries, keep: Keep | None = materialize) -> Self:
         """The mart of a feed. Rows without a title stay; the row without an id does not.
 
-        A ``reused`` mart is cleaned once, here. Otherwise each read cleans just the fields that it needs.
+        The feed is cleaned once, into ``keep``. Without that, each read cleans just the fields that it needs.
         """
         cleaned = with_blank_flags(clean_postings(raw, dictionaries))
         cleaned = cleaned.withColumn("posted_date", F.col("posted_date_parsed"))
         cleaned = cleaned.select(*FLAT_COLUMNS, "skills_found", "copies", *BLANK_FLAGS)
-        cleaned = materialize(cleaned) if reused else cleaned
+        cleaned = keep(cleaned) if keep else cleaned
         identified = cleaned.where(F.col("posting_id").isNotNull())
         found = mentions(identified, "posting_id", "salary_max_lpa")
         catalog = broadcast_if_small(dictionaries.skill_catalog)
@@ -83,10 +83,10 @@ def write_cleaned_batch(store: TableStore, raw: DataFrame, dictionaries: Diction
 
 def refresh_mart(store: TableStore, raw: DataFrame, dictionaries: Dictionaries) -> Mart:
     """Replace the store's contents by the feed's mart and return it read back."""
-    mart = Mart.from_feed(raw, dictionaries)
-    return Mart.of(
-        store.publish({"flat_postings": mart.postings, "flat_skills": mart.skills, "counters": mart.counters})
-    )
+    with Scratch(store.spark) as scratch:
+        mart = Mart.from_feed(raw, dictionaries, scratch.keep)
+        tables = {"flat_postings": mart.postings, "flat_skills": mart.skills, "counters": mart.counters}
+        return Mart.of(store.publish(tables))
 
 
 def mart_top_skills(mart: Mart, k: int = 10) -> DataFrame:
@@ -113,11 +113,11 @@ def mart_skill_gap(mart: Mart, held: Collection[str] = STARTER_SKILLS, k: int =
 
 
 def market_summary(
-    raw: DataFrame, dictionaries: Dictionaries, held: Collection[str] = STARTER_SKILLS
+    raw: DataFrame, dictionaries: Dictionaries, held: Collection[str] = STARTER_SKILLS, keep: Keep = materialize
 ) -> dict[str, DataFrame]:
     """A feed's four headline reports as numbered ``lines``, and its ``counters``."""
-    mart = Mart.from_feed(raw, dictionaries)
-    steps = [partial(materialize, mart.skill_totals), partial(with_position, mart_location_counts(mart))]
+    mart = Mart.from_feed(raw, dictionaries, keep)
+    steps = [partial(keep, mart.skill_totals), partial(with_position, mart_location_counts(mart), keep=keep)]
     skill_totals, locations = run_together(raw.sparkSession, steps)
     mart = replace(mart, skill_totals=skill_totals)
 
@@ -156,25 +156,26 @@ def run_flat_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headline reports with the batch's counters and return the report lines."""
-    summary = market_summary(*_feed(spark, data_dir))
-    return TableStore(spark, new_folder(spark, "summary")).publish(summary).read("lines")
+    with Scratch(spark) as scratch:
+        summary = market_summary(*_feed(spark, data_dir), keep=scratch.keep)
+        return TableStore(spark, new_folder(spark, "summary")).publish(summary).read("lines")
 
 
 def run_mart_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ten most demanded skills."""
-    return mart_top_skills(Mart.from_feed(*_feed(spark, data_dir), reused=False))
+    return mart_top_skills(Mart.from_feed(*_feed(spark, data_dir), keep=None))
 
 
 def run_mart_top_paying_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ten best-paid skills."""
-    return mart_top_paying_skills(Mart.from_feed(*_feed(spark, data_dir), reused=False))
+    return mart_top_paying_skills(Mart.from_feed(*_feed(spark, data_dir), keep=None))
 
 
 def run_mart_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's postings per location."""
-    return mart_location_counts(Mart.from_feed(*_feed(spark, data_dir), reused=False))
+    return mart_location_counts(Mart.from_feed(*_feed(spark, data_dir), keep=None))
 
 
 def run_mart_skill_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fifteen most demanded skills against the starter profile."""
-    return mart_skill_gap(Mart.from_feed(*_feed(spark, data_dir), reused=False))
+    return mart_skill_gap(Mart.from_feed(*_feed(spark, data_dir), keep=None))

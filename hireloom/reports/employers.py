@@ -8,7 +8,7 @@ from hireloom.operators.components import connected_components
 from hireloom.operators.ordering import with_position
 from hireloom.operators.skew import MIN_HOT_ROWS, hot_groups
 from hireloom.reports.demand import leading_skills
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import Scratch, materialize
 from hireloom.sources.tables import read_table
 from hireloom.warehouse import Warehouse
 
@@ -110,9 +110,10 @@ def company_name_groups(raw: DataFrame, companies: DataFrame) -> DataFrame:
     # Tying each name of a posting to one of them connects them all.
     uses = sighted.dropna().select("posting_id", node.alias("a"))
     extremes = uses.groupBy("posting_id").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    anchors = materialize(extremes.where(F.col("b") != F.col("last")).drop("last"))
-    ties = uses.join(anchors, "posting_id").select("a", "b")
-    members = names.join(connected_components(ties), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    with Scratch(raw.sparkSession) as scratch:
+        anchors = scratch.keep(extremes.where(F.col("b") != F.col("last")).drop("last"))
+        roots = connected_components(uses.join(anchors, "posting_id").select("a", "b"))
+    members = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(
         F.min_by("company_name", F.struct(-F.col("sightings"), "company_name")).alias("group_name"),
         F.count("*").alias("group_size"),
