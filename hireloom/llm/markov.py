@@ -2,6 +2,9 @@
 
 The forward variables are scaled to sum to one at each position. The scales multiply to the sequence's exact
 probability, so nothing underflows however long it is (Rabiner, "A Tutorial on Hidden Markov Models", 1989).
+
+A long sequence is cut into segments, and the product of each segment's matrices tells the others all they need to know
+of it. So the results stay exact, while neither the memory nor the number of steps follows the longest sequence.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,6 +15,8 @@ import numpy as np
 
 from hireloom.llm.batches import offsets
 
+SEGMENT_TOKENS = 4096
+
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -30,45 +35,93 @@ class Chain(NamedTuple):
 
 
 class _Lockstep:
-    """Sequences of descending length, interleaved so that the symbols of each position lie side by side."""
-
-    def __init__(self, sequences: Sequence[np.ndarray]):
-        ended = np.cumsum(np.bincount([len(sequence) for sequence in sequences]))
-        self.bounds = offsets(len(sequences) - ended[:-1])
-        self.symbols = np.empty(self.bounds[-1], np.intp)
-        for lane, sequence in enumerate(sequences):
-            self.symbols[self.bounds[: len(sequence)] + lane] = sequence
-
-    def forward(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
+    """Segments of descending length, one per lane, interleaved so that each position's symbols lie side by side."""
+
+    def __init__(self, segments: Sequence[np.ndarray]):
+        lengths = np.array([len(segment) for segment in segments])
+        widths = len(segments) - np.cumsum(np.bincount(lengths))[:-1]
+        bounds = offsets(widths)
+        self.positions = list(pairwise(bounds.tolist()))
+        self.lanes = np.arange(bounds[-1]) - bounds[:-1].repeat(widths)
+        self.last_tokens = bounds[lengths - 1] + np.arange(len(segments))
+        self.symbols = np.empty(bounds[-1], np.intp)
+        for lane, segment in enumerate(segments):
+            self.symbols[bounds[: len(segment)] + lane] = segment
+
+    def forward(self, chain: Chain, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At each token, the probability of each state given the tokens so far, and its own given those before."""
         beliefs, scales = chain.emissions.take(self.symbols, axis=0), np.empty((len(self.symbols), 1))
-        expected, ones = chain.start[None], np.ones((len(chain.start), 1))
-        for start, end in pairwise(self.bounds.tolist()):
+        expected, ones = entering, np.ones((len(chain.start), 1))
+        for start, end in self.positions:
             belief = beliefs[start:end]
             belief *= expected[: end - start]
             belief /= belief.dot(ones, out=scales[start:end])
             expected = belief.dot(chain.moves)
         return beliefs, scales
 
+    def transfers(self, chain: Chain) -> np.ndarray:
+        """For each lane and first state, the probability of its tokens and of the state after them, up to a factor."""
+        products = np.tile(np.eye(len(chain.start)), (len(self.last_tokens), 1, 1))
+        for start, end in self.positions:
+            emitted = products[: end - start] * chain.emissions[self.symbols[start:end], None]
+            products[: end - start] = emitted @ chain.moves / emitted.sum(axis=(1, 2), keepdims=True)
+        return products
+
+
+class _Segments:
+    """Sequences cut into segments, each with the number of its sequence among the ``owners``.
+
+    ``entering`` holds the probabilities of a segment's first state given all earlier tokens. ``rest`` is proportional
+    to the probability of all later tokens given the state that follows the segment.
+    """
+
+    def __init__(self, chain: Chain, sequences: Sequence[np.ndarray]):
+        cuts = [(owner, at) for owner, own in enumerate(sequences) for at in range(0, len(own), SEGMENT_TOKENS)]
+        self.symbols = [sequences[owner][at : at + SEGMENT_TOKENS] for owner, at in cuts]
+        self.owners = np.array([owner for owner, _ in cuts], np.intp)
+        self.is_first, self.is_last = np.diff(self.owners, prepend=-1) != 0, np.diff(self.owners, append=-1) != 0
+        self.entering = np.tile(chain.start, (len(cuts), 1))
+        self.rest = np.ones_like(self.entering)
+
+        transfers = {}
+        for members, steps in self.in_lockstep(np.flatnonzero(~(self.is_first & self.is_last))):
+            transfers.update(zip(members, steps.transfers(chain), strict=True))
+        for earlier in np.flatnonzero(~self.is_last):
+            reached = self.entering[earlier] @ transfers[earlier]
+            self.entering[earlier + 1] = reached / reached.sum()
+        for later in np.flatnonzero(~self.is_first)[::-1]:
+            ahead = transfers[later] @ self.rest[later]
+            self.rest[later - 1] = ahead / ahead.sum()
+
+    def in_lockstep(self, members: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, _Lockstep]]:
+        """The given segments, or all, in groups of similar length and bounded size, with their numbers."""
+        members = np.arange(len(self.owners)) if members is None else members
+        lengths = np.array([len(self.symbols[member]) for member in members], np.int64)
+        order = np.argsort(-lengths, kind="stable")
+        groups = offsets(lengths[order])[:-1] // _TOKENS_AT_ONCE
+        for group in np.unique(groups):
+            chosen = members[order[groups == group]]
+            yield chosen, _Lockstep([self.symbols[member] for member in chosen])
+
 
 def log10_likelihoods(chain: Chain, sequences: Sequence[np.ndarray]) -> np.ndarray:
-    """The log10 probability of each non-empty sequence of symbols, summed over all paths of states."""
-    result = np.zeros(len(sequences))
-    for members, steps in _by_length(sequences):
-        logs = np.log10(steps.forward(chain)[1])
-        for lane, member in enumerate(members):
-            result[member] = logs[steps.bounds[: len(sequences[member])] + lane].sum()
+    """The log10 probability of each sequence of symbols, summed over all paths of states."""
+    segments, result = _Segments(chain, sequences), np.zeros(len(sequences))
+    for members, steps in segments.in_lockstep():
+        _, scales = steps.forward(chain, segments.entering[members])
+        np.add.at(result, segments.owners[members], np.bincount(steps.lanes, np.log10(scales[:, 0])))
     return result
 
 
 def add_expected_counts(counts: Chain, chain: Chain, sequences: Sequence[np.ndarray]) -> None:
     """Add to ``counts`` how often each start, move and emission is expected in these sequences, under ``chain``."""
-    for members, steps in _by_length(sequences):
-        posteriors, scales = steps.forward(chain)
-        moves, backward = np.zeros_like(chain.moves), chain.moves.T.copy()
-        future = np.ones((len(members), len(chain.start)))
-        evidence = future[:0]
-        for end, start in pairwise(steps.bounds[::-1].tolist()):
+    segments, backward = _Segments(chain, sequences), chain.moves.T.copy()
+    for members, steps in segments.in_lockstep():
+        posteriors, scales = steps.forward(chain, segments.entering[members])
+        at_end, rest, continued = posteriors[steps.last_tokens], segments.rest[members], ~segments.is_last[members]
+        rest /= (at_end * rest.dot(backward)).sum(axis=1, keepdims=True)
+        moves, future, evidence = at_end[continued].T.dot(rest[continued]), rest.dot(backward), rest[:0]
+        for start, end in reversed(steps.positions):
             belief, going_on = posteriors[start:end], len(evidence)
             moves += belief[:going_on].T.dot(evidence)
             evidence.dot(backward, out=future[:going_on])
@@ -76,17 +129,7 @@ def add_expected_counts(counts: Chain, chain: Chain, sequences: Sequence[np.ndar
             evidence = chain.emissions.take(steps.symbols[start:end], axis=0)
             evidence *= future[: end - start]
             evidence /= scales[start:end]
-        counts.start[:] += posteriors[: len(members)].sum(axis=0)
+        counts.start[:] += posteriors[: len(members)][segments.is_first[members]].sum(axis=0)
         counts.moves[:] += moves * chain.moves
         for state, weights in enumerate(posteriors.T):
             counts.emissions[:, state] += np.bincount(steps.symbols, weights, len(counts.emissions))
-
-
-def _by_length(sequences: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, _Lockstep]]:
-    """Groups of sequences of similar length and bounded size, with their numbers."""
-    lengths = np.array([len(sequence) for sequence in sequences], np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    groups = offsets(lengths[order])[:-1] // _TOKENS_AT_ONCE
-    for group in np.unique(groups):
-        members = order[groups == group]
-        yield members, _Lockstep([sequences[member] for member in members])

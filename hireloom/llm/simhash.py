@@ -82,7 +82,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, scratch: Sc
     """Each document with the ``root`` fingerprint of its group. Copies share a fingerprint, which is indexed once."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     hashed = scratch.keep(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint))
-    roots = connected_components(spanning_links(hashed, max_distance, scratch)).toDF("fingerprint", "root")
+    links = spanning_links(hashed, max_distance, scratch)
+    roots = connected_components(links, scratch.keep).toDF("fingerprint", "root")
     linked = salted_join(hashed, roots, ["fingerprint"], "doc_id", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 

@@ -26,7 +26,9 @@ def assert_plain_counts(rows, texts: dict, training: list) -> None:
         assert -math.inf < row.score < 0
 
 
-def test_the_recursions_equal_a_sum_over_all_paths():
+@pytest.mark.parametrize("segment_tokens", [1, 2, 100])
+def test_the_recursions_equal_a_sum_over_all_paths(monkeypatch, segment_tokens):
+    monkeypatch.setattr("hireloom.llm.markov.SEGMENT_TOKENS", segment_tokens)
     random = np.random.default_rng(0)
     chain = Chain(random.dirichlet([1] * 3), random.dirichlet([1] * 3, 3), random.dirichlet([1] * 4, 3).T)
     sequences = [random.integers(4, size=length) for length in (2, 5, 1, 5, 3)]
@@ -62,8 +64,10 @@ def test_passes_raise_the_likelihood_and_the_states_find_the_languages(spark):
     vocabulary = count_words(docs)
     early, late = (train(docs, states=2, passes=passes, vocabulary=vocabulary) for passes in (1, 5))
     assert score(docs, late).groupBy().sum("score").first() > score(docs, early).groupBy().sum("score").first()
-    apart, mixed = score(documents(spark, ["a b c d w x y z", "a w b x c y d z"]), late).orderBy("doc_id").collect()
-    assert apart.base_score == pytest.approx(mixed.base_score) and apart.score > mixed.score + 1
+    # One change of state costs about as much as three foreign words, and these texts have twelve.
+    reordered = documents(spark, ["a b c d " * 3 + "w x y z " * 3, "a w b x c y d z " * 3])
+    apart, mixed = score(reordered, late).orderBy("doc_id").collect()
+    assert apart.base_score == pytest.approx(mixed.base_score) and apart.score > mixed.score + 10
 
 
 def test_odd_rows_score_alike_whether_words_are_broadcast_or_joined(spark):
