@@ -168,6 +168,12 @@ def remove(spark: SparkSession, args: Args) -> None:
     upkeep.cascade_delete(TableStore(spark, args.warehouse), spark.read.parquet(args.requests))
 
 
+def backfill(spark: SparkSession, args: Args) -> None:
+    """Fill missing dates, salaries and descriptions from the sightings in a feed."""
+    filled = upkeep.backfill_stored_postings(TableStore(spark, args.warehouse), spark.read.parquet(args.feed))
+    filled.added("backfills").groupBy("filled_fields").count().show(truncate=False)
+
+
 def retag(spark: SparkSession, args: Args) -> None:
     """Tag the stored descriptions again and add the missing links."""
     links = upkeep.retag_stored_postings(TableStore(spark, args.warehouse), _dictionaries(spark, args))
@@ -195,6 +201,7 @@ COMMANDS = {
     load_database: "feed url --user --dictionaries",
     check: "warehouse",
     remove: "warehouse requests",
+    backfill: "feed warehouse",
     retag: "warehouse --dictionaries",
     compact: "warehouse",
 }

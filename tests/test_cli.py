@@ -57,6 +57,7 @@ def test_a_feed_from_validation_to_dashboard(run, inbox, tmp_path):
     raw = f"{tables}/raw_postings.parquet"
     assert "|7|unmapped_location|false|1|1|1|" in run("validate", raw, tmp_path / "failures")
     run("load", raw, warehouse, "--dictionaries", tables)
+    assert "|filled_fields|count|" in run("backfill", raw, warehouse)
     assert "|added|1|" in run("retag", warehouse)
     assert "|1|loaded|NULL|2|" in run("load-csv", inbox, warehouse, "--mode", "strict")
     assert run("compact", warehouse).strip() == ""
