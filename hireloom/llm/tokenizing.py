@@ -1,12 +1,14 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` package."""
 
 import os
-from itertools import chain
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,7 +18,7 @@ STANDARD_TOKENIZER = "word_bpe_49k.json"
 
 # A worker stops remembering further words when those it knows take this much memory.
 _MEMO_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 200
 
 
 def standard_tokenizer_file() -> str:
@@ -48,14 +50,8 @@ class Encoder:
             return np.concatenate(encoded), offsets([len(ids) for ids in encoded])
 
         words, first_words = split_words(texts)
-        distinct = pa.concat_arrays([memo.words, words]).dictionary_encode()
-        known = len(memo.words)
-        new = range(known, len(distinct.dictionary), _WORDS_PER_CALL)
-        added = (_word_ids(tokenizer, distinct.dictionary.slice(start, _WORDS_PER_CALL)) for start in new)
-        table = pa.concat_arrays(list(chain([memo.ids], added)))
-        if memo.words.nbytes + memo.ids.nbytes < _MEMO_BYTES:
-            memo.words, memo.ids = distinct.dictionary, table
-        ids = table.take(distinct.indices[known:])
+        encoded = words.dictionary_encode()
+        ids = _remembered_ids(tokenizer, memo, encoded.dictionary).take(encoded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
 
@@ -63,7 +59,20 @@ def _strings(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    encoded = tokenizer.encode(_strings(words), is_pretokenized=True, add_special_tokens=False)
-    starts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-    return pa.ListArray.from_arrays(starts.astype(np.int32), np.uint32(encoded.ids))
+def _remembered_ids(tokenizer: Tokenizer, memo: SimpleNamespace, words: pa.Array) -> pa.ListArray:
+    """The ids of distinct words. The memo is the larger side, so it probes a table of the words, not the reverse."""
+    places = pc.index_in(memo.words, words)
+    known = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words)), known)
+    added = [_word_ids(tokenizer, some) for some in batched(_strings(words.take(new)), _WORDS_PER_CALL)]
+    found = pa.concat_arrays([memo.ids.filter(places.is_valid()), *added])
+    if memo.words.nbytes + memo.ids.nbytes < _MEMO_BYTES:
+        memo.words, memo.ids = pa.concat_arrays([memo.words, words.take(new)]), pa.concat_arrays([memo.ids, *added])
+    return found.take(np.argsort(np.concatenate([known, new])))
+
+
+def _word_ids(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
+    encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    first_characters = offsets([len(word) + 1 for word in words])
+    first_tokens = np.searchsorted([start for start, _ in encoded.offsets], first_characters)
+    return pa.ListArray.from_arrays(first_tokens.astype(np.int32), np.uint32(encoded.ids))
