@@ -1,5 +1,6 @@
 """Log-linear models of top salary: what each skill adds, and what undisclosed postings probably pay."""
 
+import math
 from datetime import date
 
 import numpy as np
@@ -19,8 +20,12 @@ from hireloom.warehouse import Warehouse
 # Models learn from postings before this day, so that later ones can show how well they do.
 TRAINING_CUTOFF = date(2024, 7, 1)
 
-# Traits are hashed to this many coefficients each, so that few of them share one.
+# Traits are hashed to this many coefficients each, so that few share one, until the model reaches its full size.
 SLOTS_PER_TRAIT = 16
+MAX_SLOTS = 2**20
+
+EXAMPLES_PER_TASK = 500_000
+FITTING_ROUNDS = 2
 
 # A company's own pay level is shrunk as if it had this many more postings that pay just what their traits suggest.
 COMPANY_PRIOR_POSTINGS = 3
@@ -62,7 +67,7 @@ def estimate_missing_salaries(warehouse: Warehouse, cutoff: date = TRAINING_CUTO
 
     Later postings keep their stored salary beside the estimate, which shows its accuracy. Estimates stay within the
     range of the training salaries, and are null if there are none. Every training posting and every trait takes part;
-    Huber's loss keeps misread salaries from distorting the fit.
+    reweighting by a robust loss keeps misread salaries from distorting the fit.
     """
     salary, lpa = F.col("salary_max_lpa"), F.col("salary_max_lpa").cast("double")
     described = warehouse.postings.join(posting_skill_sets(warehouse.posting_skills), "posting_id", "left").select(
@@ -111,22 +116,43 @@ def _with_log_estimate(
     Companies grow with the data, so their levels are a table that is joined back rather than coefficients.
     """
     distinct_traits = examples.select(F.explode("traits")).distinct().count()
-    encoder = HashingTF(numFeatures=SLOTS_PER_TRAIT * distinct_traits, inputCol="traits", outputCol="has_traits")
+    slots = min(SLOTS_PER_TRAIT * distinct_traits, MAX_SLOTS)
+    encoder = HashingTF(numFeatures=slots, inputCol="traits", outputCol="has_traits")
     assembler = VectorAssembler(inputCols=["has_traits", "years"], outputCol="features")
     trend = _clamped(F.coalesce((F.col("day") - mean_day) / 365, F.lit(0.0)), -TREND_YEARS, TREND_YEARS)
 
     def with_features(rows: DataFrame) -> DataFrame:
         return assembler.transform(encoder.transform(rows.withColumn("years", trend)))
 
-    labelled = with_features(examples).withColumn("label", F.log1p(F.greatest("salary_max_lpa", F.lit(0))))
-    model = LinearRegression(loss="huber", regParam=20 / count, standardization=False, maxIter=40).fit(labelled)
-    residual = _clamped(F.col("label") - F.col("prediction"), -3 * model.scale, 3 * model.scale)
-    level = (F.sum(residual) / (F.count("*") + COMPANY_PRIOR_POSTINGS)).alias("level")
-    companies = scratch.keep(model.transform(labelled).groupBy("company_id").agg(level))
+    # A fixed order keeps the rounding errors of the fit from depending on how the table is stored.
+    tasks = math.ceil(count / EXAMPLES_PER_TASK)
+    ordered = examples.repartition(tasks, "posting_id").sortWithinPartitions("posting_id")
+    labelled = with_features(ordered).withColumn("label", F.log1p(F.greatest("salary_max_lpa", F.lit(0))))
+    ridge = LinearRegression(
+        solver="l-bfgs", maxIter=20, regParam=0.5 / count, standardization=False, weightCol="weight"
+    )
+    weighted = _reweighted(labelled.withColumn("prediction", F.lit(_median(labelled, F.col("label")))))
+    for _ in range(FITTING_ROUNDS):
+        model = ridge.fit(weighted.drop("prediction"))
+        weighted = _reweighted(model.transform(labelled))
+    level = (F.sum(F.col("weight") * F.col("residual")) / (F.sum("weight") + COMPANY_PRIOR_POSTINGS)).alias("level")
+    companies = scratch.keep(weighted.groupBy("company_id").agg(level))
     predicted = lookup_join(model.transform(with_features(postings)), companies, ["company_id"], "posting_id", "left")
     return predicted.withColumn("log_estimate", F.col("prediction") + F.zeroifnull("level"))
 
 
+def _reweighted(predicted: DataFrame) -> DataFrame:
+    """Add each ``residual`` and its ``weight`` under Cauchy's loss, which fades beyond a few typical residuals."""
+    residual = F.col("label") - F.col("prediction")
+    tolerance = max(3.5 * _median(predicted, F.abs(residual)), 0.1)
+    return predicted.withColumns({"residual": residual, "weight": 1 / (1 + (residual / tolerance) ** 2)})
+
+
+def _median(rows: DataFrame, value: Column) -> float:
+    """Rounding bounds the distinct values that an exact median has to count."""
+    return rows.agg(F.median(F.round(value, 3))).first()[0]
+
+
 def run_skill_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored skill adds to pay."""
     return skill_pay_effects(Warehouse.read(spark, data_dir))
