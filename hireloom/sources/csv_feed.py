@@ -62,7 +62,8 @@ def read_feed_csv(
     Values stay untrimmed text. A short record's absent fields are null; a record with more fields than the header
     cannot be trusted and is set aside. ``record_no`` counts the other records of a file from 1.
     """
-    return parse_files(scan_files(lambda: spark.read, folder, whole_file_bytes), keep)
+    scanned = scan_files(lambda: spark.read, folder, whole_file_bytes)
+    return parse_files(scanned.where("NOT is_large"), with_line_numbers(scanned.where("is_large")), keep)
 
 
 def scan_files(
@@ -74,29 +75,33 @@ def scan_files(
 
     def scan(source: str, columns: str, text: str, large: bool) -> DataFrame:
         rows = new_reader().format(source).schema(columns).load(str(folder), recursiveFileLookup=True, lineSep="\n")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
         found = rows.where(is_large == large)
-        return found.select(decoded, "_metadata.file_block_start", F.col(text).cast("string"), F.lit(large))
+        return found.select(path, "_metadata.file_block_start", F.col(text).cast("string"), F.lit(large))
 
     small, large = scan("binaryFile", _BINARY_FILE, "content", False), scan("text", "value string", "value", True)
     return small.union(large).toDF("path", "split", "text", "is_large")
 
 
-def parse_files(scanned: DataFrame, keep: Keep = materialize, used_ids: DataFrame | None = None) -> CsvFeed:
-    """Parse the result of ``scan_files``, with its rows in the order scanned. No id is one of ``used_ids``."""
-    whole, lines = scanned.where("NOT is_large"), scanned.where("is_large")
-    paths, parsed = whole.select("path"), keep(_parse(whole.withColumn("text", F.concat("text", F.lit("\n"))), "path"))
-    if not lines.isEmpty():
-        with Scratch(scanned.sparkSession) as scratch:
-            blocks = scratch.keep(csv_records.blocks_of_lines(lines))
+def with_line_numbers(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no``, which ascends within each split. The rows must come straight from the scan."""
+    return scanned.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def parse_files(whole: DataFrame, lines: DataFrame, keep: Keep, used_ids: DataFrame | None = None) -> CsvFeed:
+    """Parse scanned ``whole`` files and the numbered ``lines`` of large ones. No file gets one of the ``used_ids``."""
+    with Scratch(whole.sparkSession) as scratch:
+        blocks = None if lines.isEmpty() else scratch.keep(csv_records.blocks_of_lines(lines))
+        paths = whole.select("path")
+        if blocks is not None:
             paths = paths.union(keep(blocks.select("path").distinct()))
-            parsed = parsed.unionByName(_parse_pieces(csv_records.pieces(blocks, scratch.keep), keep))
-    with_file_id = _file_numbering(paths, used_ids, keep)
-    parsed = with_file_id(parsed)
+        with_file_id = _file_numbering(paths, used_ids, keep)
+        parsed = keep(_parse(with_file_id(whole).withColumn("text", F.concat("text", F.lit("\n"))), "file_id"))
+        if blocks is not None:
+            parsed = parsed.unionByName(_parse_pieces(with_file_id(csv_records.pieces(blocks, scratch.keep)), keep))
     return CsvFeed(
         files=with_file_id(paths).select("file_id", "path"),
-        records=parsed.where(F.col("record").isNull()).select("file_id", "record_no", *FEED_COLUMNS),
-        overlong=parsed.select("file_id", "record", F.lit("too_many_fields").alias("reason")).dropna(subset="record"),
+        records=parsed.where(F.col("record").isNull()).drop("record"),
+        overlong=parsed.select("file_id", "record", F.lit("too_many_fields").alias("reason")).dropna(),
     )
 
 
@@ -174,10 +179,11 @@ def _parse(texts: DataFrame, *keys: str) -> DataFrame:
 
 def _parse_pieces(pieces: DataFrame, keep: Keep) -> DataFrame:
     """Parse the pieces of large files and number their records on through each file."""
-    parsed = keep(_parse(pieces, "path", "block"))
-    sizes = parsed.groupBy("path", "block").agg(F.count_if(F.col("record").isNull()).alias("size"))
-    before = F.sum("size").over(Window.partitionBy("path").orderBy("block")) - F.col("size")
-    numbered = parsed.join(keep(sizes.select("path", "block", before.alias("before"))), ["path", "block"])
+    piece = ["file_id", "block"]
+    parsed = keep(_parse(pieces, *piece))
+    sizes = parsed.groupBy(*piece).agg(F.count_if(F.col("record").isNull()).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("file_id").orderBy("block")) - F.col("size")
+    numbered = parsed.join(keep(sizes.select(*piece, before.alias("before"))), piece)
     return numbered.withColumn("record_no", F.col("record_no") + F.col("before")).drop("block", "before")
 
 

@@ -39,14 +39,13 @@ def fields(record: Column) -> Column:
 
 
 def blocks_of_lines(lines: DataFrame) -> DataFrame:
-    """The ``text`` of freshly scanned lines (``path``, ``split``) in blocks, each with what it does to an open quote.
+    """The ``text`` of lines (``path``, ``split``, ``line_no``) in blocks, each with what it does to an open quote.
 
     A block cannot tell whether it begins inside a quoted field, so it is examined for both cases.
     """
     block = F.struct("split", F.expr(f"line_no DIV {LINES_PER_BLOCK}").alias("number")).alias("block")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
-    blocks = numbered.groupBy("path", block).agg(F.concat_ws("\n", in_order, F.lit("")).alias("text"))
+    blocks = lines.groupBy("path", block).agg(F.concat_ws("\n", in_order, F.lit("")).alias("text"))
     text, continued = F.col("text"), F.concat(F.lit('"'), "text")
     all_closed, closed_record = rf"\A(?:{_CLOSED_FIELD}[,\n])*+\z", rf"(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\n"
     return blocks.withColumns(

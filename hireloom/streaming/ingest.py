@@ -10,7 +10,7 @@ from hireloom.operators.cleaning import clean_fields
 from hireloom.plans.csv_load import rows_per_file, stage_files
 from hireloom.plans.load import merge_feed
 from hireloom.schemas import COUNTERS
-from hireloom.sources.csv_feed import parse_files, scan_files, unpack_files
+from hireloom.sources.csv_feed import parse_files, scan_files, unpack_files, with_line_numbers
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
 from hireloom.sources.tables import read_table
@@ -48,7 +48,8 @@ def stream_csv_load(
 
     def load(change: Change, files: DataFrame) -> None:
         with Scratch(files.sparkSession) as scratch:
-            feed = parse_files(files, scratch.keep, used_ids=change.read("load_log").select("added_batch"))
+            scanned, used_ids = scratch.keep(with_line_numbers(files)), change.read("load_log").select("added_batch")
+            feed = parse_files(scanned.where("NOT is_large"), scanned.where("is_large"), scratch.keep, used_ids)
             change.append("quarantined_records", feed.overlong)
             batches = feed.files.select(F.col("file_id").alias("batch_id"))
             staged = stage_files(feed, dictionaries, scratch)
