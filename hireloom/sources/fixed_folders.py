@@ -55,7 +55,7 @@ def publish_folders(
     files.make_folder(location)
     present = set(files.names_in(location))
     earlier = {name for name in present if files.exists(f"{location}/{name}/{_MARKER}")}
-    if foreign := sorted(present - earlier & tables.keys()):
+    if foreign := sorted((present - earlier) & tables.keys()):
         raise FileExistsError(f"{location} holds {', '.join(foreign)}, which no earlier run published")
 
     def write(name: str) -> None:
