@@ -78,9 +78,9 @@ def fit_toxicity(
     labelled = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = scatter(texts, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.keep(distinct.withColumn("example", F.xxhash64("text")))
+        examples = scratch.keep(scatter(distinct, "example"))
         lexicon = dict.fromkeys(_unlisted_insults(examples, prior, scratch), INSULT) | dict(prior.lexicon)
         return ToxicityModel(lexicon, _fitted_weights(examples, ToxicityModel(lexicon, prior.weights)))
 
