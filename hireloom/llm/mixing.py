@@ -78,8 +78,8 @@ STANDARD_RECIPE = Recipe(
     [
         Level(
             "source",
-            {"web": 0.5, "reference": 0.3, "news": 0.2},
-            groups={"reference": ["src1", "src2", "src3", "src4"], "news": ["src5", "src6", "src7", "src8", "src9"]},
+            {"web": 0.5, "books": 0.3, "news": 0.2},
+            groups={"books": ["src1", "src2", "src3", "src4"], "news": ["src5", "src6", "src7", "src8", "src9"]},
             other_group="web",
         ),
         Level("lang", {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15}, default_weight=0.05),

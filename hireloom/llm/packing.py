@@ -38,13 +38,15 @@ _SEQUENCES = (
 class SequenceFormat:
     """At most ``capacity`` tokens per sequence, ``end_id`` after each document and ``pad_id`` after the last.
 
-    ``attention_parity`` is the length at which a piece's attention costs as much as its dense layers.
+    ``attention_parity`` is the length at which a piece's attention costs as much as its dense layers. A document that
+    no sequence has room for is ``cut_to_fill`` the gaps, or else starts another sequence at the price of padding.
     """
 
     capacity: int = 2048
     end_id: int = 1
     pad_id: int = 0
     attention_parity: float = 6144.0
+    cut_to_fill: bool = True
 
     def cost(self, length: int) -> float:
         """The work of training on a piece, in units of one token's pass through the dense layers."""
@@ -64,9 +66,9 @@ class Piece(NamedTuple):
 
 
 def balance(lengths: Iterable[int], form: SequenceFormat) -> list[list[Piece]]:
-    """The pieces of each sequence, for documents of these lengths. The sequences are as few as the tokens allow.
+    """The pieces of each sequence, for documents of these lengths.
 
-    A document longer than a sequence first fills whole ones. Any other is cut only if no sequence has room for it.
+    A document longer than a sequence first fills whole ones. The rest go into as few sequences as their tokens need.
     """
     sequences, pending = [], []
     for document, length in enumerate(lengths):
@@ -86,9 +88,12 @@ def balance(lengths: Iterable[int], form: SequenceFormat) -> list[list[Piece]]:
             heapq.heappush(by_cost, (cost, negative_room, sequence))
         if by_cost:
             cost, negative_room, sequence = heapq.heappop(by_cost)
-        else:
+        elif form.cut_to_fill:
             negative_room, cost, sequence = heapq.heappop(by_room)
             heapq.heappush(pending, (negative_length - negative_room, document, start - negative_room))
+        else:
+            negative_room, cost, sequence = -form.capacity, 0.0, len(sequences)
+            sequences.append([])
         length = min(-negative_length, -negative_room)
         sequences[sequence].append(Piece(document, start, length))
         heapq.heappush(by_room, (negative_room + length, cost + form.cost(length), sequence))
@@ -100,7 +105,7 @@ def pack(
 ) -> DataFrame:
     """A row per sequence: a unique ``sequence_id``, ``n_tokens``, ``cost``, ``ids`` and ``pieces``.
 
-    The ids are little-endian 32-bit integers, padding included; a pool has less than one sequence of padding in all.
+    The ids are little-endian 32-bit integers, padding included; by default a pool has less than a sequence of that.
     Each piece gives its doc_id, its ``start`` and ``length`` among that document's ``doc_tokens``, and its ``offset``
     in the sequence. A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Every
     row is packed, also if its id is null or repeated; equal lengths are taken in the order of their ids. Other columns
@@ -112,12 +117,13 @@ def pack(
     return pools.mapInArrow(partial(_pack_pools, encoder, form, pool_bytes), _SEQUENCES)
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """A row per piece, with ``ids_crc32``, the checksum of its ids as they lie in the sequence."""
+def as_pieces(sequences: DataFrame) -> DataFrame:
+    """A row per piece, with its ``ids`` as they lie in the sequence and their checksum ``ids_crc32``."""
     first_byte, size = ((F.col(name) * _ID.itemsize).cast("int") for name in ("offset", "length"))
-    checksum = F.crc32(F.substring("ids", first_byte + 1, size)).alias("ids_crc32")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids", F.substring("ids", first_byte + 1, size)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def standard_encoder(spark: SparkSession) -> Encoder:
@@ -127,7 +133,7 @@ def standard_encoder(spark: SparkSession) -> Encoder:
 
 def run_pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies, in sequences of 2048."""
-    return piece_manifest(pack(read_corpus(spark, data_dir), standard_encoder(spark)))
+    return as_pieces(pack(read_corpus(spark, data_dir), standard_encoder(spark))).drop("ids")
 
 
 def _pack_pools(encoder: Encoder, form: SequenceFormat, pool_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:

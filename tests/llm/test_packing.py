@@ -46,6 +46,14 @@ def test_a_piece_goes_to_the_cheapest_sequence_not_the_shortest():
     assert layout(math.inf) == [[10, 2], [4, 4, 4]]
 
 
+def test_a_document_without_room_is_cut_or_starts_another_sequence():
+    def layout(cut_to_fill):
+        form = SequenceFormat(capacity=16, cut_to_fill=cut_to_fill)
+        return [[piece.length for piece in pieces] for pieces in balance([10, 10, 10], form)]
+
+    assert (layout(True), layout(False)) == ([[10, 6], [10, 4]], [[10], [10], [10]])
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text() | st.text(" \t\n'sdJΣ.1̌ \x1c"), min_size=1, max_size=5))
 def test_remembered_words_give_the_tokenizers_own_ids(encoder, token_ids, texts):
