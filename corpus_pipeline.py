@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, and list where each piece lies."""
-    return packing.piece_manifest(packing.pack(docs, packing.standard_encoder(spark)))
+    """Pack the documents into sequences of 2048 tokens, and give each piece's token ids and place."""
+    return packing.as_pieces(packing.pack(docs, packing.standard_encoder(spark)))
 
 
 STAGES = [
