@@ -10,6 +10,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hireloom.functions.text import pipe_joined
 from hireloom.operators.tagging import MAX_COMPILED_TERMS
 from hireloom.sources.csv_feed import unpack_files
 from hireloom.sources.scratch import Scratch
@@ -52,13 +53,30 @@ def still_listed_job(spark, data_dir, location, _):
     return start, inboxes, lambda written: written.read("still_listed"), listings_sql.REMOVED_STILL_LISTED
 
 
+def cleaning_job(spark, data_dir, location, dictionaries):
+    inbox = inbox_for(read_table(spark, data_dir, "raw_postings"), Scratch(spark).new_path(), pieces=2)
+    stream = read_stream(spark, inbox.folder, "raw_postings")
+
+    def cleaned(written):
+        return written.read("cleaned_postings").withColumn("skills_found", pipe_joined("skills_found"))
+
+    start = partial(ingest.stream_clean_postings, stream, location, dictionaries)
+    return start, [inbox], cleaned, ingest_sql.FIRST_SIGHTINGS_CLEANED
+
+
+def quality_job(spark, data_dir, location, _):
+    inbox, stream = reversed_inbox(spark, data_dir, "raw_postings")
+    start = partial(monitors.stream_daily_quality, stream, location)
+    return start, [inbox], lambda written: written.read("daily_quality"), monitors_sql.DAILY_QUALITY
+
+
 def csv_job(spark, data_dir, location, dictionaries):
     inbox = inbox_for(read_table(spark, data_dir, "feed_files"), Scratch(spark).new_path(), unpack_files, pieces=2)
     start = partial(ingest.stream_csv_load, spark, inbox.folder, location, dictionaries)
     return start, [inbox], ingest.loaded_files, ingest_sql.LOADED_FILES
 
 
-@pytest.mark.parametrize("job", [skill_gap_job, spells_job, still_listed_job, csv_job])
+@pytest.mark.parametrize("job", [skill_gap_job, spells_job, still_listed_job, cleaning_job, quality_job, csv_job])
 def test_crashes_around_a_commit_neither_lose_nor_double(spark, awkward, dictionaries, store, monkeypatch, job):
     start, inboxes, result, sql = job(spark, awkward, store.location, dictionaries)
     start().awaitTermination()
