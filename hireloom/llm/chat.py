@@ -38,7 +38,7 @@ def prefix_examples(
     Rows are ordered by turn, nulls first, then by role and text; a repeated row is a repeated turn. A null role or text
     is empty, and rows without conv_id are one conversation. Other columns are ignored, and an empty table gives no
     examples. Nothing is truncated, so a conversation must fit in a row, as its last example does. Its examples grow
-    with the square of its length, so a long one's are built by many tasks, ``examples_per_task`` in each.
+    with the square of its length, so a long one ``is_spread`` over tasks that build ``examples_per_task`` each.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns"))
@@ -63,7 +63,8 @@ def prefix_examples(
         .withColumn("ends", F.slice("ends", "first", F.lit(examples_per_task)))
         .withColumn("written", F.slice("written", 1, F.array_max("ends")))
     )
-    work = conversations.where(~is_long).unionByName(scatter(shares, "conv_id", "first").drop("first"))
+    in_place = conversations.where(~is_long).withColumn("is_spread", F.lit(False))
+    work = in_place.unionByName(scatter(shares, "conv_id", "first").drop("first").withColumn("is_spread", F.lit(True)))
 
     reply_head = f"{TURN_START}{REPLY_ROLE}\n"
     last = F.element_at("written", F.col("n_turns"))
@@ -73,7 +74,7 @@ def prefix_examples(
     )
     loss_start = (F.length("text") - len(TURN_END) - F.col("loss_length")).alias("loss_start")
     is_whole = (F.col("n_turns") == F.col("all_turns")).alias("is_whole")
-    return examples.select("conv_id", "n_turns", "text", loss_start, "loss_length", is_whole)
+    return examples.select("conv_id", "n_turns", "text", loss_start, "loss_length", is_whole, "is_spread")
 
 
 def read_turns(text: Column) -> Column:
@@ -98,6 +99,11 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     line feed. They are null if the conversation has no whole example. ``loss_chars`` and ``loss_sha256`` cover all
     trainable text, in order, and ``formatted_chars`` all of the ``n_examples`` examples.
     """
+    # The examples of a conversation that was not spread still lie together, so taken apart they need no shuffle.
+    return _digests(examples.where("NOT is_spread")).union(_digests(examples.where("is_spread")))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = examples.withColumn("turns", F.when(F.col("is_whole"), read_turns(F.col("text")))).select(
         "conv_id",

@@ -20,7 +20,7 @@ def test_each_reply_gets_an_example_in_which_only_it_is_trainable(spark):
     first = "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
     second = first + "<|im_start|>user\nAnd?<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
     examples = prefix_examples(turns)
-    assert sorted(tuples(examples)) == [
+    assert sorted(tuples(examples.drop("is_spread"))) == [
         (1, 2, first, first.index("Hello"), 5, False),
         (1, 4, second, second.index("Bye"), 3, False),
     ]
