@@ -61,14 +61,14 @@ def drop_near_duplicates(
 
     Rows that tie on the id are ordered by their contents, so the choice does not depend on the partitions.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    identity = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.col("text_hash")}
     with Scratch(docs.sparkSession) as scratch:
-        members = _members(docs, shingle_words, max_distance, scratch)
-        keepers = materialize(members.groupBy("root").agg(F.min(identity).alias("identity")).drop("root"))
-    rows = docs.select(whole_row(), "doc_id", F.xxhash64("text").alias("text_hash"))
-    kept = rows.select("row", identity.alias("identity")).join(keepers, "identity", "left_semi")
+        members = _members(docs, shingle_words, max_distance, scratch).withColumns(identity)
+        keepers = materialize(members.groupBy("root").agg(F.min(F.struct(*identity)).alias("first")).select("first.*"))
+    rows = docs.select(whole_row(), "doc_id", F.xxhash64("text").alias("text_hash")).withColumns(identity)
+    kept = rows.join(keepers, list(identity), "left_semi")
     other_columns = F.col("row").dropFields("text").cast("string")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(other_columns))
     return unpacked(kept.withColumn("copy", copy).where(F.col("copy") == 1))
 
 
