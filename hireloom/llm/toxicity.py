@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm.abuse_grammar import CUE_WEIGHTS, INSULT, LEXICON, TOKEN, Matcher, folded
@@ -32,6 +32,9 @@ PRIOR_WEIGHTS = {BACKGROUND: -4.5, **CUE_WEIGHTS}
 # Each example with an entry counts 1 for it if it is toxic, and this much against it if not.
 _CLEAN_PENALTY = 3
 _MIN_EVIDENCE = 3
+
+_ENTRIES_PER_EXAMPLE = 3
+_MIN_WITNESSES = 10
 _STEM_LENGTHS = range(3, 11)
 
 _PRIOR_VARIANCE = 4.0
@@ -123,8 +126,9 @@ def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unlisted_insults(examples: DataFrame, model: ToxicityModel, scratch: Scratch) -> list[str]:
     """Words and stems that explain the toxic examples in which the model matches nothing.
 
-    Each such example names its best-attested entry only, so the other words of a much-copied text are not blamed.
-    There are therefore fewer entries than examples.
+    Each such example names a few entries, which bounds their number. Its best-attested one is accepted. Another must be
+    a productive stem, one that no single word accounts for, in many examples; so the ordinary words of a much-copied
+    text are not blamed.
     """
 
     @F.arrow_udf("array<string>")
@@ -135,15 +139,30 @@ def _unlisted_insults(examples: DataFrame, model: ToxicityModel, scratch: Scratc
 
         return pa.array((entries(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
 
-    unmatched = scratch.keep(examples.where(F.size(model.clauses(F.col("text"))) == 0))
+    unexplained = scratch.keep(examples.where("toxic").where(F.size(model.clauses(F.col("text"))) == 0))
     entry = F.explode(possible_entries(F.col("text").cast("binary"))).alias("entry")
-    evidence = F.sum(F.when(F.col("toxic"), 1).otherwise(-_CLEAN_PENALTY)).alias("evidence")
-    telling = unmatched.select("toxic", entry).groupBy("entry").agg(evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
+    telling = (
+        unexplained.union(examples.where("NOT toxic"))
+        .select("toxic", entry)
+        .groupBy("entry")
+        .agg(F.sum(F.when(F.col("toxic"), 1).otherwise(-_CLEAN_PENALTY)).alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+    )
+    is_word = ~F.col("entry").endswith("*")
     # Of entries with equal evidence the narrowest wins.
-    merit = F.struct("evidence", ~F.col("entry").endswith("*"), F.length("entry"), "entry")
-    offered = unmatched.where("toxic").select("example", entry).join(telling, "entry")
-    chosen = offered.groupBy("example").agg(F.max_by("entry", merit).alias("entry"))
-    return sorted(row.entry for row in chosen.select("entry").distinct().collect())
+    best = F.max(F.struct("evidence", is_word, F.length("entry"), "entry")).alias("best")
+    is_productive = F.max("evidence") >= 2 * F.zeroifnull(F.max(F.when(is_word, F.col("evidence"))))
+    named = (
+        unexplained.select("example", entry)
+        .join(telling, "entry")
+        .groupBy("example", F.substring("entry", 1, _STEM_LENGTHS.start))
+        .agg(best, is_productive.alias("productive"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy(F.desc("best"))))
+        .where(F.col("place") <= _ENTRIES_PER_EXAMPLE)
+        .groupBy("best.entry")
+        .agg(((F.min("place") == 1) | (F.count_if("productive") >= _MIN_WITNESSES)).alias("accepted"))
+    )
+    return sorted(row.entry for row in named.where("accepted").collect())
 
 
 def _fitted_weights(examples: DataFrame, model: ToxicityModel) -> dict[str, float]:

@@ -53,11 +53,12 @@ def test_labels_teach_new_stems_and_clear_harmless_entries(spark):
     def filler() -> str:
         return " ".join(f"w{rng.randrange(60)}" for _ in range(20))
 
-    toxic = [f"{filler()} grubn{ending}" for ending in "aeiou" * 4] + [f"bystander w{n} grubna" for n in range(30)]
+    toxic = [f"{filler()} grubn{ending} snark{ending}" for ending in "aeiou" * 4]
+    toxic += [f"bystander w{number} grubna" for number in range(30)]
     clean = [f"{filler()} the loser pays for grub" for _ in range(150)]
     labels = local_table(spark, [(number, int(number < 50)) for number in range(200)], LABELS)
     model = fit_toxicity(documents(spark, toxic + clean), labels)
-    assert model.lexicon.keys() - LEXICON.keys() == {"grubn*"}
+    assert model.lexicon.keys() - LEXICON.keys() == {"grubn*", "snark*"}
     kept = drop_toxic(documents(spark, ["a grubnik", "not a grubnik", "the loser pays", "a bystander"]), model)
     assert [row.doc_id for row in kept.collect()] == [1, 2, 3]
 
