@@ -133,11 +133,12 @@ def _unlisted_insults(examples: DataFrame, model: ToxicityModel, scratch: Scratc
 
     @F.arrow_udf("array<string>")
     def possible_entries(texts: pa.Array) -> pa.Array:
-        def entries(text: bytes) -> list[str]:
+        def entries(text: bytes) -> pa.Array:
             words = set(TOKEN.findall(folded(text.decode(errors="replace"))))
-            return [*words, *{f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if size < len(word)}]
+            stems = {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if size < len(word)}
+            return pa.array([[*words, *stems]], pa.list_(pa.string()))
 
-        return pa.array((entries(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
+        return pa.concat_arrays([entries(text.as_py()) for text in texts])
 
     unexplained = scratch.keep(examples.where("toxic").where(F.size(model.clauses(F.col("text"))) == 0))
     entry = F.explode(possible_entries(F.col("text").cast("binary"))).alias("entry")
