@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hireloom.llm.batches import Batches, offsets, portions, runs, text_sizes
 from hireloom.llm.corpus import read_corpus
 from hireloom.llm.tokenizing import Encoder, standard_tokenizer_file
-from hireloom.sources.tables import scatter
+from hireloom.sources.tables import shuffle_partitions
 
 POOL_BYTES = 4 * 2**20
 
@@ -112,8 +112,10 @@ def pack(
     are ignored, and an empty table gives no sequences.
     """
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total_bytes / pool_bytes))).alias("pool")
-    pools = scatter(docs.select(pool, "doc_id", "text"), "pool").sortWithinPartitions("pool", "doc_id", "text")
+    pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total_bytes / pool_bytes))).cast("int").alias("pool")
+    # Pools are few and large, so they are dealt in turn; hashing would give some tasks several times their share.
+    dealt = docs.select(pool, "doc_id", "text").repartitionById(shuffle_partitions(docs.sparkSession), "pool")
+    pools = dealt.sortWithinPartitions("pool", "doc_id", "text")
     return pools.mapInArrow(partial(_pack_pools, encoder, form, pool_bytes), _SEQUENCES)
 
 
