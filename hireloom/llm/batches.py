@@ -29,7 +29,10 @@ def portions(batches: Batches, limit: int, sizes: Callable[[pa.RecordBatch], np.
         before = bounds[-1]
         return bounds[:-1] // limit
 
-    return (pa.concat_batches(list(parts)) for _, parts in _runs(batches, portion_numbers))
+    for _, parts in _runs(batches, portion_numbers):
+        yield pa.concat_batches(list(parts))
+        # Workers outlive their tasks, and Arrow would otherwise hold on to what the largest portion needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_sizes(batch: pa.RecordBatch) -> np.ndarray:
