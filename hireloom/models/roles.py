@@ -141,8 +141,8 @@ def _longest_contained(cores: DataFrame, roles: DataFrame) -> DataFrame:
 def _nearest_by_skills(titles: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """For each core without a role, the role whose skill counts have the highest cosine with its own.
 
-    Each of a core's skills looks up one row with the roles' weights for it, and the core is scored where those rows
-    meet. So no row per core and role is ever joined or shuffled.
+    Each of a core's skills looks up one row with the roles' weights for it. Those rows are broadcast if their size
+    allows, and a core is then scored inside its own task; otherwise the hot skills are salted.
     """
     links = warehouse.postings.select("posting_id", "title").join(warehouse.posting_skills, "posting_id")
     per_title = links.groupBy("title", "skill_id").count().join(titles, "title")
