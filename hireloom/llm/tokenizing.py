@@ -56,7 +56,7 @@ class Encoder:
 
 
 def _strings(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
 
 
 def _remembered_ids(tokenizer: Tokenizer, memo: SimpleNamespace, words: pa.Array) -> pa.ListArray:
