@@ -66,10 +66,10 @@ def drop_near_duplicates(
         members = _members(docs, shingle_words, max_distance, scratch).withColumns(identity)
         keepers = materialize(members.groupBy("root").agg(F.min(F.struct(*identity)).alias("first")).select("first.*"))
     rows = docs.select(whole_row(), "doc_id", F.xxhash64("text").alias("text_hash")).withColumns(identity)
-    kept = rows.join(keepers, list(identity), "left_semi")
     other_columns = F.col("row").dropFields("text").cast("string")
     copy = F.row_number().over(Window.partitionBy(*identity).orderBy(other_columns))
-    return unpacked(kept.withColumn("copy", copy).where(F.col("copy") == 1))
+    # Spark drops a task's repeats of a row before the window's shuffle, which the join then shares.
+    return unpacked(rows.withColumn("copy", copy).where(F.col("copy") == 1).join(keepers, list(identity)))
 
 
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
