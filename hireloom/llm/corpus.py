@@ -8,11 +8,14 @@ names; a column that an operator adds replaces one of the same name.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.sources.tables import table_path
+from hireloom.operators.skew import hot_groups
+from hireloom.sources.tables import scatter, table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_COPIES_AT_ONCE = 256
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables in ``data_dir``."""
@@ -35,3 +38,22 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     for name, value in added.items():
         row = row.withField(name, value)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def hashed_rows(docs: DataFrame) -> DataFrame:
+    """Each document as a struct ``row``, with a ``hash`` that deals the rows out evenly, whatever their ids.
+
+    It is the hash of doc_id, so counting by it reads no text. If one id, or null, is on more rows than a task should
+    get, those are hashed by their contents and by which copy they are. Copies are counted before they are shuffled, and
+    made again by many tasks. The hashes do not depend on how the input is partitioned.
+    """
+    by_id = whole_row(), F.xxhash64("doc_id").alias("hash")
+    is_hot = hot_groups(docs, "doc_id")
+    if is_hot is None:
+        return docs.select(*by_id)
+    counted = docs.where(is_hot).select(whole_row()).groupBy("row").count()
+    first = F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_AT_ONCE))).alias("first")
+    shares = counted.select("*", F.xxhash64(F.col("row").cast("string")).alias("contents"), first)
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, "count")))
+    copies = scatter(shares, "contents", "first").withColumn("copy", copy)
+    return docs.where(~is_hot).select(*by_id).union(copies.select("row", F.xxhash64("contents", "copy")))

@@ -4,8 +4,8 @@ Attention stays within a document, so a piece of n tokens costs n for the dense
 Sequences of equal length can therefore differ widely in cost, and a training step waits for the dearest. Pieces are
 placed longest first, each in the cheapest sequence that still has room for it.
 
-Documents are dealt by the hash of their id into pools of a few megabytes, which are packed independently. That mixes
-the sources, bounds a task's memory, and gives the same sequences however the input is partitioned.
+Documents are dealt by their hashes into pools of a few megabytes, which are packed independently. That mixes the
+sources, bounds a task's memory, and gives the same sequences however the input is partitioned.
 """
 
 import heapq
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.batches import Batches, offsets, portions, runs, text_sizes
-from hireloom.llm.corpus import read_corpus
+from hireloom.llm.corpus import hashed_rows, read_corpus
 from hireloom.llm.tokenizing import Encoder, standard_tokenizer_file
 from hireloom.sources.tables import shuffle_partitions
 
@@ -112,9 +112,10 @@ def pack(
     are ignored, and an empty table gives no sequences.
     """
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total_bytes / pool_bytes))).cast("int").alias("pool")
+    pool = F.pmod("hash", F.lit(math.ceil(total_bytes / pool_bytes))).cast("int").alias("pool")
+    pooled = hashed_rows(docs.select("doc_id", "text")).select(pool, "row.*")
     # Pools are few and large, so they are dealt in turn; hashing would give some tasks several times their share.
-    dealt = docs.select(pool, "doc_id", "text").repartitionById(shuffle_partitions(docs.sparkSession), "pool")
+    dealt = pooled.repartitionById(shuffle_partitions(docs.sparkSession), "pool")
     pools = dealt.sortWithinPartitions("pool", "doc_id", "text")
     return pools.mapInArrow(partial(_pack_pools, encoder, form, pool_bytes), _SEQUENCES)
 
@@ -139,7 +140,7 @@ def run_pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pack_pools(encoder: Encoder, form: SequenceFormat, pool_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A pool far above its intended size, as one id on very many rows would make it, is packed in portions."""
+    """A pool far above its intended size, as one id on many rows can make it, is packed in portions."""
     for pool, rows in runs(batches, "pool"):
         next_id = pool << 32
         for docs in portions(rows, 2 * pool_bytes, text_sizes):

@@ -6,7 +6,7 @@ target permutes what it receives (Gustedt, "Efficient Sampling of Random Permuta
 
 There are about sqrt(n) blocks of about sqrt(n) rows on either side, and a shard is a run of target blocks, so no task
 holds a shard. The matrix is never stored: each source derives its own row from the seed. Blocks are defined by the
-ids, not by files or partitions, so a retried task and a cluster of another size give the same result.
+rows themselves, not by files or partitions, so a retried task and another layout of the input give the same result.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm.batches import Batches, offsets, runs
-from hireloom.llm.corpus import read_corpus, unpacked, whole_row
+from hireloom.llm.corpus import hashed_rows, read_corpus, unpacked
 
 SHARDS = 24
 
@@ -59,19 +59,20 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0) ->
     """Every row with its ``shard``, from 0, and its ``slot`` there, gapless from 0. Shard sizes differ by one at most.
 
     Null, empty and long texts are rows like any other. Rows that share an id, or have none, each get a place of their
-    own; they start in one block, ordered by text. With fewer rows than shards, or none, the last shards are empty.
+    own, and no task gets them all if they are many. With fewer rows than shards, or none, the last shards are empty.
     Other columns pass through, unless they are named shard or slot.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     blocks = math.isqrt(docs.count()) + 1
-    rows = docs.select(whole_row(), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    rows = hashed_rows(docs).withColumn("block", F.pmod("hash", F.lit(blocks)))
     source_sizes = np.zeros(blocks, np.int64)
     for block, size in rows.groupBy("block").count().collect():
         source_sizes[block] = size
 
     columns = rows.select("row").schema.add("shard", "long").add("first_slot", "long").add("draw", "long")
-    sources = rows.repartition("block").sortWithinPartitions("block", "row.doc_id", "row.text")
+    # Only equal rows may tie: a retried task that swapped two others would send one twice and lose the other.
+    sources = rows.repartition("block").sortWithinPartitions("block", "hash", F.col("row").cast("string"))
     dealt = sources.mapInArrow(partial(_deal, source_sizes, shards, seed % 2**64), columns)
     place = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("draw", "row.doc_id"))
     placed = dealt.withColumn("slot", F.col("first_slot") + place - 1)

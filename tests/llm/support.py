@@ -36,6 +36,12 @@ def documents(spark: SparkSession, texts: Iterable[str | None] = (), more: Seque
     return local_table(spark, [*rows, *more], DOCUMENTS)
 
 
+def crowded_ids(spark: SparkSession, rows: int = 4500) -> DataFrame:
+    """Documents of which a third have ids of their own, a third have none, and a third are copies of one row."""
+    kinds = [[(n, f"text {n}"), (None, f"text {n}"), (-1, "a copy")][n % 3] for n in range(rows)]
+    return documents(spark, more=[(doc_id, text, "en", "web", len(text)) for doc_id, text in kinds])
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that all hold "extra"."""
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))

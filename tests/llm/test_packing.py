@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from hireloom.llm.packing import SequenceFormat, balance, pack, run_pack_sequences, standard_encoder
 from hireloom.llm.tokenizing import Encoder, standard_tokenizer_file
-from tests.llm.support import ODD_ROWS, documents, stored, with_clashing_columns
+from tests.llm.support import ODD_ROWS, crowded_ids, documents, stored, with_clashing_columns
 from tests.support import in_any_order
 
 
@@ -97,3 +97,11 @@ def test_a_tokenizer_that_keeps_white_space_round_trips(spark):
     text = "Two  spaces,\n\ta tab and 日本語"
     sequence = pack(documents(spark, [text]), Encoder(spark, file)).first()
     assert Tokenizer.from_file(file).decode(np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens - 1]) == text
+
+
+def test_a_crowded_id_is_packed_by_all_tasks(spark, encoder):
+    sequences = pack(crowded_ids(spark), encoder, pool_bytes=5000)
+    starts = sequences.selectExpr("spark_partition_id() AS task", "inline(pieces)").where("start = 0").collect()
+    for doc_id in (None, -1):
+        per_task = Counter(row.task for row in starts if row.doc_id == doc_id)
+        assert per_task.total() == 1500 and max(per_task.values()) < 600

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hireloom.llm.sharding import hypergeometric, matrix_row, run_shuffle_into_shards, shuffle_into_shards, write_shards
-from tests.llm.support import ODD_ROWS, documents, stored, with_clashing_columns
+from tests.llm.support import ODD_ROWS, crowded_ids, documents, stored, with_clashing_columns
 from tests.support import in_any_order
 
 
@@ -49,3 +49,16 @@ def test_odd_rows_arrive_unchanged_in_the_written_shards(spark, tmp_path):
     assert in_any_order(written.select(*written.columns[:5], "block")) == in_any_order((*r, "extra") for r in ODD_ROWS)
     assert sorted(written.select("shard", "slot").collect()) == [(shard, 0) for shard in range(len(ODD_ROWS))]
     assert shuffle_into_shards(documents(spark)).isEmpty()
+
+
+def test_crowded_ids_fill_gapless_shards(spark):
+    docs = crowded_ids(spark)
+    rows = shuffle_into_shards(docs, 7).collect()
+    assert in_any_order(row[:5] for row in rows) == in_any_order(docs)
+    assert sorted(row.slot * 7 + row.shard for row in rows) == list(range(len(rows)))
+
+
+def test_rows_that_differ_only_in_other_columns_keep_their_places(spark):
+    rows = [(1, "same", "en", f"source {number}", 4) for number in range(20)]
+    forward, backward = (shuffle_into_shards(documents(spark, more=order), 3) for order in (rows, rows[::-1]))
+    assert in_any_order(forward) == in_any_order(backward)
