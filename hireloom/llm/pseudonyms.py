@@ -44,6 +44,25 @@ _DATE_NOTATIONS = {
     rf"{_MONTH} \d\d?, \d{{4}}": ["MMMM d, yyyy"],
 }
 
+# The European countries whose IBANs have each length. Elsewhere an IBAN ends where its groups of capitals do.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+
+_HEX = "[0-9A-Fa-f]"
+
 
 class Format(NamedTuple):
     """A kind of value, the pattern that finds it, and its pseudonym, which is null for a value that is not valid."""
@@ -67,13 +86,12 @@ def _refill(text: Column, pattern: str, replacements: Column) -> Column:
     return F.array_join(parts, "")
 
 
-def _scrambled(text: Column, permutation: Permutation) -> Column:
-    """Digits permuted into digits and ASCII letters into letters of the same case; all else stays in its place."""
+def _scrambled(text: Column, permutation: Permutation, letters: str = string.ascii_lowercase) -> Column:
+    """Digits permuted into digits and ASCII letters into ``letters`` of the same case; all else stays in its place."""
     symbol = "[A-Za-z0-9]"
 
     def alphabet(character: Column) -> Column:
-        letters = F.when(character <= "Z", string.ascii_uppercase).otherwise(string.ascii_lowercase)
-        return F.when(character <= "9", string.digits).otherwise(letters)
+        return F.when(character <= "9", string.digits).when(character <= "Z", letters.upper()).otherwise(letters)
 
     def replaced(characters: Column) -> Column:
         places = F.transform(characters, lambda character: F.ascii(character) - F.ascii(alphabet(character)))
@@ -83,10 +101,12 @@ def _scrambled(text: Column, permutation: Permutation) -> Column:
     return _refill(text, symbol, let(_find(text, symbol), replaced))
 
 
-def _scrambled_between(value: Column, before: str, after: str, permutation: Permutation) -> Column:
+def _scrambled_between(
+    value: Column, before: str, after: str, permutation: Permutation, letters: str = string.ascii_lowercase
+) -> Column:
     """The value scrambled but for the start and the end that two patterns match."""
     start, middle, end = (F.regexp_extract(value, f"^({before})(.*?)({after})$", group) for group in (1, 2, 3))
-    return F.concat(start, _scrambled(middle, permutation), end)
+    return F.concat(start, _scrambled(middle, permutation, letters), end)
 
 
 def _email(value: Column, permutation: Permutation) -> Column:
@@ -113,6 +133,16 @@ def _card(value: Column, permutation: Permutation) -> Column:
     return F.when(_luhn_remainder(value) == 0, checked)
 
 
+def _iban_pattern() -> str:
+    """A country's length is tried first, so that a following word such as BIC or EUR is not taken for a last group."""
+    known = [
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    other = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(known)}|{other}){_END}"
+
+
 def _iban_remainder(iban: Column) -> Column:
     characters = _find(F.regexp_replace(iban, "^(....)(.*)$", "$2$1"), "[A-Z0-9]")
     values = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
@@ -136,6 +166,19 @@ def _ipv4(value: Column, permutation: Permutation) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(address, "."))
 
 
+def _ipv6(value: Column, permutation: Permutation) -> Column:
+    """The first group, which tells the kind of address, stays. Only addresses that are shortened alike are linked."""
+    groups = F.regexp_count(value, F.lit(f"{_HEX}+"))
+    gaps = F.regexp_count(value, F.lit("::"))
+    valid = (gaps == 0) & (groups == 8) | (gaps == 1) & (groups < 8)
+    return F.when(valid, _scrambled_between(value, "....", "", permutation, "abcdef"))
+
+
+def _mac_address(value: Column, permutation: Permutation) -> Column:
+    """Six pairs of digits without any letter may be a date and time, and are left alone."""
+    return F.when(value.rlike("[A-Fa-f]"), _scrambled(value, permutation, "abcdef"))
+
+
 def _social_security_number(value: Column, permutation: Permutation) -> Column:
     """No part is zero, and the area is below 900 and not 666."""
     parts = _numbers(value, r"\d+")
@@ -169,9 +212,11 @@ def _date(value: Column, permutation: Permutation) -> Column:
 
 FORMATS = (
     Format("email", r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[A-Za-z0-9.-]{1,250}\.[A-Za-z]{2,24}(?![A-Za-z0-9])", _email),
-    Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{3,7}}(?: [A-Z0-9]{{1,3}})?){_END}", _iban),
+    Format("iban", _iban_pattern(), _iban),
     Format("card", rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
     Format("ipv4", rf"\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}", _ipv4),
+    Format("ipv6", rf"[23Ff]{_HEX}{{3}}(?:::?{_HEX}{{1,4}}){{2,7}}{_END}(?!::?{_HEX})", _ipv6),
+    Format("mac", rf"{_HEX}{{2}}(?<!\b{_HEX}{{2}}[:-]..)(?:[:-]{_HEX}{{2}}){{5}}{_END}(?![:-]{_HEX})", _mac_address),
     Format("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security_number),
     Format("date", rf"(?:{'|'.join(_DATE_NOTATIONS)})(?:{_END}|(?=T\d))", _date),
     Format(

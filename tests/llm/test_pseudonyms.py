@@ -1,7 +1,7 @@
 import itertools
 import re
 from datetime import datetime
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ VALUES = [
     ("card", "3782-822463-10005"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("ipv4", "192.0.2.17"),
+    ("ipv6", "2001:db8:85a3::8a2e:370:7334"),
+    ("ipv6", "2001:0DB8:0000:0000:0000:FF00:0042:8329"),
+    ("mac", "00:00:5e:00:53:af"),
+    ("mac", "00-00-5E-00-53-AF"),
     ("ssn", "667-45-6789"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202-555-0143"),
@@ -81,7 +85,14 @@ def test_pseudonyms_pass_their_formats_validation(rewritten):
     assert all(passes_luhn(digits(card)) for card in of_kind(row, "card"))
     iban = of_kind(row, "iban")[0].replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
-    assert IPv4Address(of_kind(row, "ipv4")[0])
+    assert IPv4Address(of_kind(row, "ipv4")[0]) and all(map(IPv6Address, of_kind(row, "ipv6")))
+    assert len({int(re.sub("[:-]", "", address), 16) for address in of_kind(row, "mac")}) == 1
+
+
+def test_neighbouring_words_do_not_hide_a_value(spark):
+    texts = ["BE68 5390 0754 7034 BIC", "ES91 2100 0418 4502 0005 1332 250 EUR", "MAC:00:00:5e:00:53:af up"]
+    rows = pseudonymize(documents(spark, texts), KEY).collect()
+    assert [row.text.replace(row.pseudonyms[0].value, "_") for row in rows] == ["_ BIC", "_ 250 EUR", "MAC:_ up"]
 
 
 def test_equal_values_stay_linked_across_documents_and_notations(rewritten):
@@ -105,6 +116,7 @@ def test_invalid_values_and_odd_rows_stay_as_they_are(spark):
     texts = [
         "4111111111111112 256.1.1.1 1.2.3.4.5 000-12-3456 2021-02-29 1850-01-01 31/31/2020 GB00WEST12345698765432",
         "pi is 3.4111111111111111 in version 2.0 of 1999; write to a@b, or see f4111111111111111e",
+        "2020:12:31 face::add 2001::1::2 20-02-29-10-00-00 de:ad:be:ef:00:11:22:aa",
         "9" * 100_000 + " " + "a." * 50_000 + "@",
     ]
     result = pseudonymize(with_clashing_columns(documents(spark, texts, ODD_ROWS)), KEY)
