@@ -73,7 +73,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, prior: ToxicityModel = ToxicityModel()
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_examples`` labelled ids, chosen by their hash.
+    """Learn from at most ``max_examples`` labelled texts, chosen by the hashes of their ids and then by their own.
 
     ``labels`` has doc_id and ``toxic``, 0 or 1; null labels are ignored. Equal texts are one example, toxic if any of
     their labels says so. With no examples the result is ``prior``.
@@ -84,6 +84,9 @@ def fit_toxicity(
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.keep(scatter(distinct, "example"))
+        # One id may be on any number of texts, so bounding the ids is not enough.
+        last = examples.select("example").orderBy("example").limit(max_examples).agg(F.max("example")).first()[0]
+        examples = examples.where(F.col("example") <= last)
         lexicon = dict.fromkeys(_unlisted_insults(examples, prior, scratch), INSULT) | dict(prior.lexicon)
         return ToxicityModel(lexicon, _fitted_weights(examples, ToxicityModel(lexicon, prior.weights)))
 

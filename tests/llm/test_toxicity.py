@@ -85,3 +85,10 @@ def test_odd_rows_and_labels(spark):
 def test_without_examples_the_grammar_keeps_its_own_weights(spark):
     assert fit_toxicity(documents(spark), local_table(spark, [], LABELS)) == ToxicityModel()
     assert score_toxicity(documents(spark)).isEmpty()
+
+
+def test_an_id_on_many_texts_does_not_exceed_the_bound_on_examples(spark):
+    docs = documents(spark, more=[(1, f"grubnik {number}", "en", "web", 0) for number in range(50)])
+    labels = local_table(spark, [(1, 1)], LABELS)
+    assert "grubnik" in fit_toxicity(docs, labels, max_examples=3).lexicon
+    assert "grubnik" not in fit_toxicity(docs, labels, max_examples=2).lexicon
