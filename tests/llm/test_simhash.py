@@ -9,8 +9,8 @@ from hireloom.llm import gray_index
 from hireloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, run_simhash_groups
 from hireloom.sources.scratch import Scratch
 from hireloom.sources.tables import local_table
-from tests.llm.support import ODD_ROWS, documents, stored, with_clashing_columns
-from tests.support import in_any_order, tuples
+from tests.llm.support import ODD_ROWS, crowded_ids, documents, physical_plan, stored, with_clashing_columns
+from tests.support import in_any_order, spark_settings, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -82,5 +82,11 @@ def test_one_whole_row_of_each_group_stays_however_many_copies_there_are(spark):
     assert in_any_order(kept.select("doc_id")) == in_any_order(zip([0, 2, 900, 903, 904, 905, None, -907, 2**62]))
 
 
+def test_repeats_of_a_row_are_dropped_before_the_texts_are_shuffled(spark):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(crowded_ids(spark, 30)))
+    assert plan.index("Join") < plan.index("Exchange") < plan.index(", Partial")
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark)).isEmpty()
