@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators.skew import hot_groups
+from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import scatter, table_path
 
 # A word is a run of anything but ASCII white space.
@@ -56,4 +57,6 @@ def hashed_rows(docs: DataFrame) -> DataFrame:
     shares = counted.select("*", F.xxhash64(F.col("row").cast("string")).alias("contents"), first)
     copy = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, "count")))
     copies = scatter(shares, "contents", "first").withColumn("copy", copy)
-    return docs.where(~is_hot).select(*by_id).union(copies.select("row", F.xxhash64("contents", "copy")))
+    # Callers read the rows more than once, and Spark 4.1 fails to prune a struct's fields through two explosions.
+    by_contents = materialize(copies.select("row", F.xxhash64("contents", "copy").alias("hash")))
+    return docs.where(~is_hot).select(*by_id).union(by_contents)

@@ -15,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.llm.corpus import WORD, read_corpus, unpacked, whole_row
+from hireloom.llm.corpus import WORD, hashed_rows, read_corpus, unpacked, whole_row
 from hireloom.operators.skew import lookup_join
 from hireloom.sources.scratch import Scratch, materialize
 
@@ -69,9 +69,9 @@ class Recipe:
         """A document's nodes from the top level down."""
         return F.array(*(level.node() for level in self.levels))
 
-    def draw(self, doc_id: str, epoch: str) -> Column:
+    def draw(self, row_hash: Column | str, epoch: str) -> Column:
         """The number that gives a document its place in an epoch."""
-        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), epoch, doc_id), 2)
+        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), epoch, row_hash), 2)
 
 
 STANDARD_RECIPE = Recipe(
@@ -99,14 +99,7 @@ def mixing_plan(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     It takes ``whole_epochs`` and the documents of the next epoch whose draw is below ``cutoff``. That is the prefix
     nearest to the budget, which is therefore missed by at most half a document.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        sized = scratch.keep(docs.select(recipe.leaf().alias("leaf"), "doc_id", _token_count(tokens).alias("tokens")))
-        totals = sized.groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("tokens").alias("leaf_tokens"))
-        leaves = scratch.keep(totals)
-        budgeted = leaves.join(_budgets(leaves, recipe), "leaf")
-        budgeted = scratch.keep(budgeted.withColumn("whole_epochs", F.expr("budget DIV leaf_tokens")))
-        cutoffs = _cutoffs(sized, budgeted, recipe, scratch)
-        return materialize(budgeted.join(cutoffs, "leaf", "left").fillna(0, "cutoff"))
+    return _plan(_measured(docs, recipe, tokens), recipe)
 
 
 def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
@@ -114,14 +107,14 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
     ``tokens`` counts a document's tokens and defaults to its words. A null or negative count is 0. Such documents go
     along with their epoch, but a leaf without any tokens gives nothing. Rows of a leaf that repeat an id are taken or
-    left together. Documents are never cut, however long. Other columns pass through, unless they have the names of
-    those added. The result does not depend on how the rows are partitioned, and an empty table gives an empty one.
+    left together, unless they are so many that ``hashed_rows`` tells them apart. Documents are never cut, however long.
+    Other columns pass through, unless they have the names of those added. The result does not depend on how the rows
+    are partitioned, and an empty table gives an empty one.
     """
-    plan = mixing_plan(docs, recipe, tokens)
-    rows = docs.select(whole_row(), recipe.leaf().alias("leaf"), "doc_id", _token_count(tokens).alias("tokens"))
-    epochs = F.col("whole_epochs") + (recipe.draw("doc_id", "whole_epochs") < F.col("cutoff")).cast("long")
+    rows = _measured(docs, recipe, tokens)
+    epochs = F.col("whole_epochs") + (recipe.draw("hash", "whole_epochs") < F.col("cutoff")).cast("long")
     copies = F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs.cast("int") - 1)))
-    taken = _with_leaf_columns(rows, plan).withColumn("epoch", copies)
+    taken = _with_leaf_columns(rows, _plan(rows, recipe)).withColumn("epoch", copies)
     return unpacked(taken, **{name: F.col(name) for name in ("epoch", "tokens", "leaf")}, leaf_budget=F.col("budget"))
 
 
@@ -137,13 +130,27 @@ def _looked_up(key: Column, values: Mapping, default: str | float) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key), F.lit(default))
 
 
-def _token_count(tokens: Column | None) -> Column:
-    return F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
+def _measured(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    """Each document as a ``row`` with its ``leaf``, ``tokens`` and ``hash``."""
+    count = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
+    rows = docs.select(whole_row(), "doc_id", recipe.leaf().alias("leaf"), count.alias("tokens"))
+    return hashed_rows(rows).select("row.row", "row.leaf", "row.tokens", "hash")
+
+
+def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
+    with Scratch(measured.sparkSession) as scratch:
+        sized = scratch.keep(measured.drop("row"))
+        totals = sized.groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("tokens").alias("leaf_tokens"))
+        leaves = scratch.keep(totals)
+        budgeted = leaves.join(_budgets(leaves, recipe), "leaf")
+        budgeted = scratch.keep(budgeted.withColumn("whole_epochs", F.expr("budget DIV leaf_tokens")))
+        cutoffs = _cutoffs(sized, budgeted, recipe, scratch)
+        return materialize(budgeted.join(cutoffs, "leaf", "left").fillna(0, "cutoff"))
 
 
 def _with_leaf_columns(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     """Join documents to a table of leaves, without ever bringing a large leaf together."""
-    return lookup_join(rows, leaves, ["leaf"], "doc_id")
+    return lookup_join(rows, leaves, ["leaf"], "hash")
 
 
 def _budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -198,7 +205,7 @@ def _cutoffs(sized: DataFrame, leaves: DataFrame, recipe: Recipe, scratch: Scrat
         (F.col("budget") % F.col("leaf_tokens")).alias("wanted"),
         F.expr(f"{_DRAWS} DIV ceil(sqrt(documents))").alias("width"),
     ).where(F.col("wanted") > 0)
-    drawn = _with_leaf_columns(sized, unfinished).withColumn("draw", recipe.draw("doc_id", "whole_epochs"))
+    drawn = _with_leaf_columns(sized, unfinished).withColumn("draw", recipe.draw("hash", "whole_epochs"))
     drawn = drawn.withColumn("slice_end", F.expr("(draw DIV width + 1) * width"))
 
     def before(order: str) -> Column:

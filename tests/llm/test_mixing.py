@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from hireloom.llm import mixing
 from hireloom.llm.mixing import Level, Recipe, mix, mixing_plan, run_mix_sources
-from tests.llm.support import ODD_ROWS, assert_runs_in_the_jvm, documents, physical_plan, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_runs_in_the_jvm,
+    crowded_ids,
+    documents,
+    physical_plan,
+    with_clashing_columns,
+)
 from tests.support import in_any_order
 
 TREE = [Level("lang", {"en": 1, "de": 1, "xx": 0}), Level("source", {"a": 2, "b": 1, "c": 1})]
@@ -35,7 +42,7 @@ def test_each_leaf_takes_the_prefix_of_its_epochs_nearest_to_its_budget(spark, m
     recipe = Recipe(TREE[1:], total_tokens=15_000, max_epochs=4, seed=5)
     epochs = docs.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(3))))
     left, expected = {"a": 10_000, "b": 5_000}, []
-    for row in epochs.orderBy("epoch", recipe.draw("doc_id", "epoch")).collect():
+    for row in epochs.orderBy("epoch", recipe.draw(F.xxhash64("doc_id"), "epoch")).collect():
         if row.n_chars / 2 <= left[row.source]:
             expected.append((row.doc_id, row.epoch))
         left[row.source] -= row.n_chars
@@ -64,6 +71,14 @@ def test_odd_rows_go_along_with_their_epochs(spark):
     assert mix(documents(spark), replace(recipe, total_tokens=5)).isEmpty()
 
 
+def test_crowded_ids_do_not_upset_the_budget(spark):
+    mixed = mix(crowded_ids(spark), Recipe([Level("source")], total_tokens=4500))
+    assert_runs_in_the_jvm(mixed)
+    taken = Counter(row.doc_id for row in mixed.collect())
+    assert taken.total() == 2250
+    assert [taken[None], taken[-1]] == pytest.approx([750, 750], rel=0.1)
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})
