@@ -21,9 +21,9 @@ from pyspark.sql.streaming import DataStreamReader
 from hireloom.functions.text import text_array
 from hireloom.operators.ordering import Keep, with_position
 from hireloom.schemas import FEED_COLUMNS
-from hireloom.session import is_local
 from hireloom.sources import csv_records
 from hireloom.sources.files import Files
+from hireloom.sources.many_files import read_many_files
 from hireloom.sources.scratch import Scratch, materialize, new_folder
 from hireloom.sources.store import TableStore
 from hireloom.sources.tables import read_table
@@ -62,7 +62,7 @@ def read_feed_csv(
     Values stay untrimmed text. A short record's absent fields are null; a record with more fields than the header
     cannot be trusted and is set aside. ``record_no`` counts the other records of a file from 1.
     """
-    scanned = scan_files(lambda: spark.read, folder, whole_file_bytes)
+    scanned = read_many_files(spark, lambda session: scan_files(lambda: session.read, folder, whole_file_bytes))
     return parse_files(scanned.where("NOT is_large"), with_line_numbers(scanned.where("is_large")), keep)
 
 
@@ -108,17 +108,17 @@ def parse_files(whole: DataFrame, lines: DataFrame, keep: Keep, used_ids: DataFr
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write each (``file_id``, ``content``) row to a UTF-8 file of its own under ``folder``, from the executors."""
     target = Files(archive.sparkSession, folder).qualified(folder)
-    if not (is_local(archive.sparkSession) and target.startswith("file:")):
+    if not target.startswith("file:"):
         archive.write.mode("append").partitionBy("file_id").text(target, lineSep="\r\n")
         return
-    # On one machine plain files are far cheaper to write and list than Spark's folder per value.
+    # On a local or mounted disk plain files are far cheaper to write and list than Spark's folder per value.
     local = target.removeprefix("file:")
     os.makedirs(local, exist_ok=True)
 
     def write(file) -> None:
         draft = os.path.join(local, f".draft-{uuid4().hex}")
         with open(draft, "wb") as out:
-            out.write(file.content)
+            out.write(file.content or b"")
         os.replace(draft, os.path.join(local, f"{file.file_id}.csv"))
 
     archive.select("file_id", F.col("content").cast("binary")).foreach(write)

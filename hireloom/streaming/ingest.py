@@ -11,6 +11,7 @@ from hireloom.plans.csv_load import rows_per_file, stage_files
 from hireloom.plans.load import merge_feed
 from hireloom.schemas import COUNTERS
 from hireloom.sources.csv_feed import parse_files, scan_files, unpack_files, with_line_numbers
+from hireloom.sources.many_files import read_many_files
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Change, Snapshot, TableStore
 from hireloom.sources.tables import read_table
@@ -58,7 +59,7 @@ def stream_csv_load(
     store = TableStore(spark, location)
     if store.latest_version() == 0:
         init_warehouse(store)
-    arrivals = scan_files(lambda: file_watcher(spark, max_files), csv_folder)
+    arrivals = read_many_files(spark, lambda session: scan_files(lambda: file_watcher(session, max_files), csv_folder))
     return write_to_store(arrivals, location, "csv_load", load, interval=interval)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from hireloom.operators.ordering import quantile_cuts
 from hireloom.schemas import TABLES
 from hireloom.sources.files import Files
+from hireloom.sources.many_files import read_many_files
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Snapshot, TableStore
 from hireloom.sources.tables import read_table, spread
@@ -29,7 +30,9 @@ def file_watcher(spark: SparkSession, max_files: int | None = None) -> DataStrea
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream with the declared schema of ``table``."""
-    return file_watcher(spark, max_files).schema(TABLES[table]).parquet(str(folder))
+    return read_many_files(
+        spark, lambda session: file_watcher(session, max_files).schema(TABLES[table]).parquet(str(folder))
+    )
 
 
 def _append_parquet(rows: DataFrame, folder: str) -> None:

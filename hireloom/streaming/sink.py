@@ -88,10 +88,8 @@ def newly_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
-    # The file source looks up each new file in a task of its own unless the number of such tasks is limited.
-    settings = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default number of them would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = cores
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
