@@ -1,11 +1,13 @@
 """Loading folders of scraped CSV files into the warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.dictionaries import Dictionaries
 from hireloom.operators.validation import constraints, first_broken
-from hireloom.plans.load import merge_feed, single_batch, stage_feed, stored_postings
+from hireloom.plans.load import StagedFeed, merge_feed, single_batch, stage_feed, stored_postings
 from hireloom.sources.csv_feed import CsvFeed, read_feed_csv, unpacked_feed
 from hireloom.sources.scratch import Scratch, new_folder
 from hireloom.sources.store import Snapshot, TableStore
@@ -27,13 +29,13 @@ def load_csv(store: TableStore, csv_folder: str, dictionaries: Dictionaries, fre
     declare_warehouse(change)
     with Scratch(store.spark) as scratch:
         feed = read_feed_csv(store.spark, csv_folder, scratch.keep)
-        kept = stage_feed(feed.records.withColumnRenamed("record_no", "ingest_seq"), dictionaries, scratch)
+        staged = stage_feed(feed.records.withColumnRenamed("record_no", "ingest_seq"), dictionaries, scratch)
         change.append("quarantined_records", feed.overlong)
-        merge_feed(change, kept, dictionaries, scratch, single_batch(store.spark))
+        merge_feed(change, staged, dictionaries, scratch, single_batch(store.spark))
     return change.commit()
 
 
-def stage_files(feed: CsvFeed, dictionaries: Dictionaries, scratch: Scratch) -> DataFrame:
+def stage_files(feed: CsvFeed, dictionaries: Dictionaries, scratch: Scratch) -> StagedFeed:
     """Stage each file as a batch of its own, whose ``batch_id`` is the ``file_id``."""
     raw = feed.records.withColumns({"batch_id": F.col("file_id"), "ingest_seq": F.col("record_no")})
     return stage_feed(raw, dictionaries, scratch)
@@ -54,13 +56,14 @@ def strict_load(store: TableStore, csv_folder: str, dictionaries: Dictionaries)
     declare_warehouse(change)
     with Scratch(store.spark) as scratch:
         feed = read_feed_csv(store.spark, csv_folder, scratch.keep)
-        kept = stage_files(feed, dictionaries, scratch)
+        staged = stage_files(feed, dictionaries, scratch)
         reason = first_broken({name: F.bool_or(broken) for name, broken in constraints().items()})
-        reasons = kept.groupBy("file_id").agg(reason.alias("reason"))
+        reasons = staged.kept.groupBy("file_id").agg(reason.alias("reason"))
         verdicts = scratch.keep(feed.files.select("file_id").join(reasons, "file_id", "left"))
         accepted = verdicts.where(F.col("reason").isNull()).select(F.col("file_id").alias("batch_id"))
         change.append("quarantined_records", feed.overlong)
-        merge_feed(change, kept.join(accepted, "batch_id", "left_semi"), dictionaries, scratch, accepted)
+        sound = replace(staged, kept=staged.kept.join(accepted, "batch_id", "left_semi"))
+        merge_feed(change, sound, dictionaries, scratch, accepted)
         outcomes = verdicts.join(rows_per_file(change.added("postings"), "postings_added"), "file_id", "left").select(
             "file_id",
             F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"),

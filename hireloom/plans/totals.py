@@ -37,13 +37,13 @@ def load_with_totals(store: TableStore, raw: DataFrame, dictionaries: Dictionari
     change = store.begin()
     stored_links = change.read("posting_skills")
     with Scratch(store.spark) as scratch:
-        kept = stage_feed(raw, dictionaries, scratch)
-        merge_feed(change, kept, dictionaries, scratch)
+        staged = stage_feed(raw, dictionaries, scratch)
+        merge_feed(change, staged, dictionaries, scratch)
         new_links = change.added("posting_skills")
         links = _as_stored(stored_links.join(new_links, "posting_id", "left_semi")).unionByName(new_links)
         gains = _pair_totals(links, change).dropna(subset=["batch_id"])
         steps = scratch.keep(gains.unionByName(change.read("skill_totals"), allowMissingColumns=True))
-        change.append("skill_total_history", _after_each_batch(steps, kept.select("batch_id")))
+        change.append("skill_total_history", _after_each_batch(steps, staged.counters.select("batch_id")))
         return _commit(change, steps)
 
 

@@ -54,7 +54,7 @@ def stream_csv_load(
             change.append("quarantined_records", feed.overlong)
             batches = feed.files.select(F.col("file_id").alias("batch_id"))
             staged = stage_files(feed, dictionaries, scratch)
-            merge_feed(change, staged, dictionaries, scratch, batches, relevant=may_be_among(staged))
+            merge_feed(change, staged, dictionaries, scratch, batches, relevant=may_be_among(staged.kept))
 
     store = TableStore(spark, location)
     if store.latest_version() == 0:

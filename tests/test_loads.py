@@ -1,6 +1,7 @@
 """What loads and upkeep leave in the warehouse."""
 
 import csv
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -16,10 +17,11 @@ from hireloom.plans.upkeep import backfill_stored_postings, cascade_delete, reta
 from hireloom.schemas import WAREHOUSE
 from hireloom.sources.csv_feed import unpack_files
 from hireloom.sources.database import Database
+from hireloom.sources.scratch import materialize
 from hireloom.sources.store import TableStore
 from hireloom.sources.tables import read_table
 from hireloom.warehouse import Warehouse, fork_warehouse, init_warehouse
-from tests.support import assert_matches_sql, feed, in_any_order, market, table, tuples
+from tests.support import assert_matches_sql, feed, in_any_order, market, spark_settings, table, tuples
 
 RUN_TIME = datetime(2025, 3, 9, 2, 30)
 
@@ -58,6 +60,22 @@ def test_one_pass_equals_loading_batch_by_batch(spark, awkward, dictionaries):
     assert breaches(at_once) == []
 
 
+def test_a_load_shuffles_no_description_and_stores_compact_files(spark, sample, dictionaries, monkeypatch, capsys):
+    start_writing = DataFrameWriter.__init__
+
+    def explain_first(writer, rows):
+        rows.explain("formatted")
+        start_writing(writer, rows)
+
+    raw = materialize(read_table(spark, sample, "raw_postings").repartition(4))
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loaded = load_feed(fork_warehouse(spark, sample), raw, dictionaries)
+    shuffled = re.findall(r"\d\) Exchange\n(.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\bdescription#", columns) for columns in shuffled)
+    assert {file.split(".")[-2] for file in loaded.added("postings").inputFiles()} == {"zstd"}
+
+
 def test_a_known_posting_keeps_its_fields_and_gains_skills(spark, store, dictionaries):
     load_feed(store, feed(spark, {"posting_id": "A", "description": "SQL"}), dictionaries, run_time=RUN_TIME)
     later = feed(
