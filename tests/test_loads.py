@@ -255,6 +255,23 @@ def test_database_gives_back_every_table_and_replaces_earlier_copies(spark, awkw
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM skills")) == [(warehouse.skills.count(),)]
 
 
+def test_published_postings_get_their_companies_without_a_join_in_the_database(spark, monkeypatch):
+    warehouse = market(spark, {"company_id": 1, "skills": ["SQL", "R"]}, {"company_id": 1}, {"company_id": 9}, {})
+    companies = [{"company_id": 1, "company_name": "Acme "}, {"company_id": 2, "company_name": "Idle"}]
+    warehouse = replace(warehouse, companies=table(spark, "companies", companies))
+    database = export.publish_to_database(warehouse, Database.in_process("naming_test"))
+    read, sources = Database.read_table, []
+
+    def note_and_read(self, spark, source, split_by=None):
+        sources.append(source)
+        return read(self, spark, source, split_by)
+
+    monkeypatch.setattr(Database, "read_table", note_and_read)
+    named = export.published_postings(spark, database).orderBy("posting_id").select("company_name", "skill_count")
+    assert tuples(named) == [("Acme ", 2), ("Acme ", 0), (None, 0), (None, 0)]
+    assert sources and not [source for source in sources if "postings" in source and "companies" in source]
+
+
 def test_a_failed_publication_leaves_clients_all_the_old_tables(spark):
     old, database = market(spark, {"skills": ["SQL"]}), Database.in_process("failure_test")
     export.publish_to_database(old, database)
