@@ -6,6 +6,8 @@ Every result names the batch that it comes from as ``added_batch``.
 """
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from hireloom.operators.tagging import categorize_skills, mentions
 from hireloom.operators.validation import first_broken, required_fields
 from hireloom.schemas import COUNTERS, FEED_COLUMNS, WAREHOUSE
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import broadcast_if_small
+from hireloom.sources.tables import broadcast_if_small, would_broadcast
 
 # The order in which rows count as having arrived. ``file_id`` is null unless they come from files.
 ARRIVAL = ("batch_id", "file_id", "ingest_seq")
@@ -40,8 +42,9 @@ def loadable(kept: DataFrame) -> DataFrame:
 
 
 def unloadable(kept: DataFrame) -> DataFrame:
-    """The other deduplicated rows, with the ``reason``."""
-    return kept.withColumn("reason", first_broken(required_fields())).dropna(subset=["reason"])
+    """The other deduplicated rows, with the ``reason``. Plain null tests let the scan skip pages of sound rows."""
+    rules = required_fields()
+    return kept.where(reduce(or_, rules.values())).withColumn("reason", first_broken(rules))
 
 
 def _touched(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -82,7 +85,11 @@ def new_postings(
     Which rows win is settled on the keys alone, so the text stays where it lies.
     """
     firsts = dedup_keep_first(rows.select("posting_id", "batch_id", ROW_ID), ["posting_id"], ["batch_id"])
-    winners = firsts.join(_touched(stored.select("posting_id"), rows), "posting_id", "left_anti")
+    known = stored.select("posting_id")
+    # Without a broadcast the stored ids are shuffled anyway, and narrowing them would only read the feed once more.
+    if would_broadcast(rows.select("posting_id")):
+        known = _touched(known, rows)
+    winners = firsts.join(known, "posting_id", "left_anti")
     company_ids = companies.select(F.col("company_name").alias("company"), "company_id")
     stored_columns = {
         **storable_band(),

@@ -45,6 +45,12 @@ def broadcast_if_small(dictionary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
     return F.broadcast(dictionary) if is_small(dictionary, max_rows) else dictionary
 
 
+def would_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer takes a table to be small enough to broadcast of its own accord. Nothing is read."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def row_counts(tables: Mapping[tuple[str, ...], DataFrame], *labels: str) -> DataFrame:
     """The ``row_count`` of each table, 0 if it is empty, in one job. ``labels`` names the parts of the keys."""
     spark = next(iter(tables.values())).sparkSession

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hireloom.dictionaries import Dictionaries
 from hireloom.session import build_session
@@ -37,6 +38,19 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that the test writes."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample():
     """Tables of realistic size and dirt."""

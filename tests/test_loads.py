@@ -21,7 +21,7 @@ from hireloom.sources.scratch import materialize
 from hireloom.sources.store import TableStore
 from hireloom.sources.tables import read_table
 from hireloom.warehouse import Warehouse, fork_warehouse, init_warehouse
-from tests.support import assert_matches_sql, feed, in_any_order, market, spark_settings, table, tuples
+from tests.support import assert_matches_sql, feed, in_any_order, market, spark_settings, table, tuples, write_tables
 
 RUN_TIME = datetime(2025, 3, 9, 2, 30)
 
@@ -76,6 +76,28 @@ def test_a_load_shuffles_no_description_and_stores_compact_files(spark, sample,
     assert {file.split(".")[-2] for file in loaded.added("postings").inputFiles()} == {"zstd"}
 
 
+@pytest.mark.parametrize(("threshold", "feed_scans"), [("-1", 1), ("10m", 2)], ids=["shuffled", "broadcast"])
+def test_a_load_reads_its_ids_twice_only_to_spare_the_stored_postings_a_shuffle(
+    spark, dictionaries, written_plans, tmp_path, threshold, feed_scans
+):
+    stored = [{"posting_id": posting_id, "title": "Old"} for posting_id in ("A", "A", "Z", None)]
+    store = fork_warehouse(spark, write_tables(tmp_path, postings=stored))
+    sightings = [("A", "Known", 1), ("B", "First", 1), ("B", "Copy", 1), ("B", "Later", 2), ("", "Blank", 1)]
+    sightings += [(None, "No id", 1), (None, None, 2), ("C", None, 1), ("C", "Titled", 2)]
+    raw = feed(spark, *(dict(zip(("posting_id", "title", "batch_id"), row, strict=True)) for row in sightings))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.maxMetadataStringLength": "2000"}
+    with spark_settings(spark, settings):
+        loaded = load_feed(store, raw, dictionaries)
+
+    added = loaded.added("postings").select("posting_id", "title")
+    assert in_any_order(added) == [("", "Blank"), ("B", "First"), ("C", "Titled")]
+    quarantined = loaded.read("quarantined_rows").select("ingest_seq", "reason")
+    assert in_any_order(quarantined) == [(5, "missing_id"), (6, "missing_id"), (7, "missing_title")]
+    (winners,) = [plan for plan in written_plans if re.search(r"Join \[posting_id.*LeftAnti", plan)]
+    assert len(re.findall(r"FileScan parquet \[[^]]*title#", winners)) == feed_scans
+    assert any("PushedFilters: [Or(IsNull(posting_id),IsNull(title))" in plan for plan in written_plans)
+
+
 def test_a_known_posting_keeps_its_fields_and_gains_skills(spark, store, dictionaries):
     load_feed(store, feed(spark, {"posting_id": "A", "description": "SQL"}), dictionaries, run_time=RUN_TIME)
     later = feed(
