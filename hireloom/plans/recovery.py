@@ -1,13 +1,16 @@
 """A drill to show, on the storage at hand, that a broken-off load does no harm and a repeated one adds nothing."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireloom.dictionaries import Dictionaries
 from hireloom.plans.load import load_feed
 from hireloom.schemas import WAREHOUSE
-from hireloom.sources.store import TableStore
+from hireloom.sources.store import Snapshot, TableStore
 from hireloom.sources.tables import read_table, row_counts
 from hireloom.warehouse import fork_warehouse
 
@@ -32,8 +35,33 @@ def recovery_drill(spark: SparkSession, location: str, raw: DataFrame, dictionar
     for run in ("restarted", "repeated"):
         load_feed(TableStore(spark, location), raw, dictionaries)
         seen[run] = TableStore(spark, location).snapshot()
-    tables = {(run, name): snapshot.read(name) for run, snapshot in seen.items() for name in WAREHOUSE}
-    return row_counts(tables, "run", "table_name")
+    return rows_seen(seen)
+
+
+def rows_seen(seen: Mapping[str, Snapshot]) -> DataFrame:
+    """The ``row_count`` of each table in the snapshot of each ``run``, whose name must hold no comma.
+
+    Written folders never change, so those that several snapshots list are read once and count for each of them.
+    """
+    parts = {
+        (",".join(runs), name): seen[runs[0]].read_part(name, folders)
+        for name in WAREHOUSE
+        for runs, folders in _folders_by_runs(seen, name).items()
+    }
+    counts = row_counts(parts, "runs", "table_name").withColumn("run", F.explode(F.split("runs", ",")))
+    return counts.groupBy("run", "table_name").agg(F.sum("row_count").alias("row_count"))
+
+
+def _folders_by_runs(seen: Mapping[str, Snapshot], table: str) -> dict[tuple[str, ...], list[str]]:
+    """The table's folders, grouped by the runs that list them. Every run is in some group, if only an empty one."""
+    runs_of = defaultdict(list)
+    for run, snapshot in seen.items():
+        for folder in snapshot.folders(table):
+            runs_of[folder].append(run)
+    groups = {tuple(seen): []}
+    for folder, runs in runs_of.items():
+        groups.setdefault(tuple(runs), []).append(folder)
+    return groups
 
 
 def run_recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,10 @@ class Snapshot:
             raise LookupError(f"{self.store.location} has no table {table!r}")
         return self._scan(table, self.folders(table))
 
+    def read_part(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows that some of the table's folders hold."""
+        return self._scan(table, folders)
+
     def added(self, table: str) -> DataFrame:
         """The rows that this very version wrote to the table."""
         own = f"{self.store.location}/{self.version:010d}-"
