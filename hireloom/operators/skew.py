profile_next_skill: shuffle fewer rows to match profiles with postings

Symptom: Matching job seekers with postings shuffled 90 MB for 3.5 MB of input.
Evidence: With 30,000 profiles, 3,279,007 skill subsets (23 MB) and 1,970,185 partial totals (27 MB) were shuffled, and the join for long profiles shuffled both sides twice because Spark dropped its constant salt.
Fix: Compare the six commonest skills after the lookup instead of listing their subsets, sum a small catalog's skills in one row per profile set, and leave a constant salt out of the partitioning. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 307 -> 230 s, shuffle 0.88 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 370 -> 115 MB; at 6 GB of input CPU 1045 -> 662 s, shuffle 3.64 -> 1.43 GB, spill 0.63 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 1109 -> 218 MB; with hot keys, at 1 GB of input CPU 298 -> 234 s, shuffle 0.88 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 370 -> 115 MB.

@@ -75,8 +75,11 @@ def multiplying_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str],
     Adaptive execution goes by a join's input, so it would neither split a group whose output is large nor leave small
     inputs spread out.
     """
-    keyed = [*keys, "salt"]
-    rows, partners = (scatter(side, *keyed) for side in salted(rows, partners, keys, spread_by))
+    sides = salted(rows, partners, keys, spread_by)
+    # The optimizer drops a constant salt from a join's keys, and would then shuffle both sides a second time.
+    has_one_salt = sides[0].sameSemantics(rows.withColumn("salt", F.lit(0)))
+    keyed = list(keys) if has_one_salt else [*keys, "salt"]
+    rows, partners = (scatter(side, *keyed) for side in sides)
     return rows.join(partners.hint("merge"), keyed).drop("salt")
 
 

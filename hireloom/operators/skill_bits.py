@@ -20,20 +20,25 @@ Mask = Column | str
 
 @dataclass(frozen=True)
 class SkillBits:
-    """The stored ``skills``, each with a ``bit`` from 0 for the rarest.
+    """The stored ``skills``, ``size`` in all, each with a ``bit`` from 0 for the rarest.
 
     A mask is a long or, for a catalog too large for that, an array of ``words`` longs.
     """
 
     skills: DataFrame
-    words: int
+    size: int
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> Self:
         """Number the skills of a warehouse."""
         bit = F.row_number().over(Window.orderBy("links", "skill_id")) - 1
         skills = materialize(links_per_skill(warehouse, "links").select("skill_id", "skill_name", bit.alias("bit")))
-        return cls(broadcast_if_small(skills), skills.count() // _WORD + 1)
+        return cls(broadcast_if_small(skills), skills.count())
+
+    @property
+    def words(self) -> int:
+        """How many longs a mask takes."""
+        return self.size // _WORD + 1
 
     def of_postings(self, links: DataFrame) -> DataFrame:
         """Each linked posting with its ``bits``, rarest first."""

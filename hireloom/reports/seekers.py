@@ -23,6 +23,10 @@ from hireloom.warehouse import Warehouse
 LONG_PROFILE = 12
 SIGNATURE_SKILLS = 3
 
+# So many of the commonest skills are compared after the lookup of subsets instead of being part of its key. Each halves
+# the lookups of a profile that holds it, and at most doubles the sets that one lookup meets.
+COMMON_SKILLS = 6
+
 
 def profile_skill_gaps(profiles: DataFrame, warehouse: Warehouse, k: int = 15) -> DataFrame:
     """Every profile against the ``k`` most demanded skills of its city, or of all postings if the city has no links."""
@@ -47,18 +51,18 @@ def profile_next_skill(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """For every profile: the postings open to it, and the one further skill that would open the most."""
     coding = SkillBits.of(warehouse)
     holders = materialize(coding.of_profiles(profiles).select("profile_id", "bits", coding.mask("bits").alias("held")))
-    held_sets, is_long = holders.select("bits", "held").distinct(), F.size("bits") > LONG_PROFILE
+    is_long = F.size("bits") > LONG_PROFILE
     names = coding.skills.select(coding.single(F.col("bit")).alias("lacking"), "skill_name")
     lacks_one = F.col("skill_name").isNotNull()
     best_first = F.struct(-F.col("postings"), "skill_name")
     with Scratch(warehouse.spark) as scratch:
         counted = coding.of_postings(warehouse.posting_skills).groupBy("bits").agg(F.count("*").alias("postings"))
         asked_sets = scratch.keep(counted.withColumn("asked", coding.mask("bits")))
+        held_sets = scratch.keep(holders.select("bits", "held").distinct())
         advice = materialize(
-            _reached_by_subsets(held_sets.where(~is_long), asked_sets, coding, scratch)
+            _reached_by_subsets(held_sets.where(~is_long), asked_sets, coding)
             .union(_reached_by_signatures(held_sets.where(is_long), asked_sets, coding))
-            .groupBy("held", "lacking")
-            .agg(F.sum("postings").alias("postings"))
+            .transform(_totals_by_lacking, coding)
             .join(names, "lacking", "left")
             .groupBy("held")
             .agg(
@@ -71,21 +75,36 @@ def profile_next_skill(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     return advised.select("profile_id", "open_postings", "next_skill", "extra_postings").fillna(0)
 
 
-def _reached_by_subsets(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits, scratch: Scratch) -> DataFrame:
+def _totals_by_lacking(reached: DataFrame, coding: SkillBits) -> DataFrame:
+    """The sum of ``postings`` per ``held`` set and ``lacking`` skill.
+
+    With few skills each is summed in a column of its own, so a task ships one row per held set and not one per skill.
+    """
+    if coding.words > 1:
+        return reached.groupBy("held", "lacking").agg(F.sum("postings").alias("postings"))
+    masks = [0, *(1 << bit for bit in range(coding.size))]
+    sums = F.array(*(F.expr(f"sum(postings) FILTER (WHERE lacking = {mask})") for mask in masks))
+    totals = reached.groupBy("held").agg(F.map_from_arrays(F.lit(masks).cast("array<long>"), sums).alias("totals"))
+    return totals.select("held", F.explode("totals").alias("lacking", "postings")).dropna(subset=["postings"])
+
+
+def _reached_by_subsets(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits) -> DataFrame:
     """Rows of a ``held`` set, a mask of no or one ``lacking`` skill, and ``postings`` that ask for just that much more.
 
-    The postings are totalled in advance by core, their set less at most one skill. Each subset of a profile then meets
-    at most one row, so the work grows with the profiles and with the postings, not with their product.
+    Each set is filed under its cores: its skills other than the commonest, less at most one. A profile looks up the
+    subsets of its own such skills. The catalog bounds the sets that share a core, so the work grows with the profiles
+    and with the postings, not with their product.
     """
-    lacking = F.array_append(F.transform("bits", coding.single), coding.empty())
-    cores = scratch.keep(
-        asked_sets.withColumn("lacking", F.explode(lacking))
-        .groupBy(coding.without("asked", "lacking").alias("core"))
-        .agg(F.collect_list(F.struct("lacking", "postings")).alias("totals"))
+    rarer = F.filter("bits", lambda bit: bit < coding.size - COMMON_SKILLS)
+    skipped = F.explode(F.array_append(F.transform(rarer, coding.single), coding.empty()))
+    filed = (
+        asked_sets.withColumn("rarer", coding.mask(rarer))
+        .withColumn("skipped", skipped)
+        .select(coding.without("rarer", "skipped").alias("core"), "asked", "skipped", "postings")
     )
-    subsets = scatter(held_sets).select("held", F.explode(coding.all_subsets("bits")).alias("core"))
-    found = lookup_join(subsets, cores, ["core"], "held").select("held", F.inline("totals"))
-    return found.where(coding.shared("held", "lacking") == 0)
+    subsets = scatter(held_sets).select("held", F.explode(coding.all_subsets(rarer)).alias("core"))
+    # Spark takes exploded rows to be as few as their source, so it must be told not to broadcast them unchecked.
+    return _within_reach(lookup_join(subsets.hint("merge"), filed, ["core"], "held"), coding)
 
 
 def _reached_by_signatures(held_sets: DataFrame, asked_sets: DataFrame, coding: SkillBits) -> DataFrame:
@@ -99,12 +118,17 @@ def _reached_by_signatures(held_sets: DataFrame, asked_sets: DataFrame, coding:
     skip = F.explode(F.array_append(F.slice("bits", 1, SIGNATURE_SKILLS), F.lit(None).cast("int")))
     filed = (
         asked_sets.withColumn("skip", skip)
-        .withColumns({"skipped": coding.single(F.col("skip")), "leading": coding.mask(leading), "size": F.size("bits")})
+        .withColumns({"skipped": coding.single(F.col("skip")), "leading": coding.mask(leading)})
         .withColumn("signature", coding.without("leading", "skipped"))
     )
-    # Requiring a skipped skill to be lacking makes each set count under exactly one of its signatures.
-    reachable = (coding.shared("asked", "held") >= F.col("size") - 1) & (coding.shared("skipped", "held") == 0)
-    pairs = multiplying_join(filed.drop("bits"), lookups.drop("bits"), ["signature"], "asked")
+    return _within_reach(multiplying_join(filed.drop("bits"), lookups.drop("bits"), ["signature"], "asked"), coding)
+
+
+def _within_reach(pairs: DataFrame, coding: SkillBits) -> DataFrame:
+    """The pairs of a ``held`` set and a filed ``asked`` one in which at most one skill is ``lacking``."""
+    missing = coding.shared("asked", "asked") - coding.shared("asked", "held")
+    # Requiring a skipped skill to be lacking makes each set count under exactly one of the keys it is filed under.
+    reachable = (missing <= 1) & (coding.shared("skipped", "held") == 0)
     return pairs.where(reachable).select("held", coding.without("asked", "held").alias("lacking"), "postings")
 
 

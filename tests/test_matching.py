@@ -1,11 +1,14 @@
 """The set joins between job seekers and postings, against comparing every profile with every posting."""
 
+import re
 from collections import defaultdict
+from functools import partial
 from random import Random
 
 import pytest
 
 from hireloom.models.matching import run_profile_job_matches
+from hireloom.operators.skew import lookup_join
 from hireloom.reports import seekers, seekers_sql
 from tests.support import assert_matches_sql, sql_rows, tuples, write_tables
 
@@ -62,3 +65,44 @@ def test_next_skill_with_a_wide_catalog(spark, wide_catalog):
     result = seekers.run_profile_next_skill(spark, wide_catalog)
     assert_matches_sql(result, seekers_sql.PROFILE_NEXT_SKILL, wide_catalog)
     assert not result.where("open_postings > 0 AND extra_postings > 0").isEmpty()
+
+
+@pytest.mark.parametrize("size", [3, 63])
+def test_next_skill_without_broadcasts_and_with_odd_rows(spark, tmp_path, monkeypatch, size):
+    random = Random(size)
+    used = sorted({*range(0, size, 4), 1, size - 1})
+
+    def skills(most):
+        return random.choices([*used, None, 999], k=random.randrange(most))
+
+    profiles = [None, *([skill if skill is None else f"S{skill}" for skill in skills(40)] for _ in range(80))]
+    data_dir = write_tables(
+        tmp_path,
+        skills=[{"skill_id": skill, "skill_name": f"S{skill}"} for skill in range(size)],
+        posting_skills=[{"posting_id": key, "skill_id": n} for key in [None, *map(str, range(300))] for n in skills(7)],
+        seeker_profiles=[{"profile_id": n, "held_skills": held} for n, held in enumerate([[], *profiles])],
+    )
+    monkeypatch.setattr(seekers, "lookup_join", partial(lookup_join, max_rows=0))
+    assert_matches_sql(seekers.run_profile_next_skill(spark, data_dir), seekers_sql.PROFILE_NEXT_SKILL, data_dir)
+
+
+def test_next_skill_ships_few_lookups_and_one_row_of_totals_per_set(spark, tmp_path, monkeypatch, written_plans):
+    lookups = []
+
+    def count_and_join(rows, *args):
+        lookups.append(rows.count())
+        return lookup_join(rows, *args, max_rows=0)
+
+    data_dir = write_tables(
+        tmp_path,
+        skills=[{"skill_id": skill, "skill_name": f"S{skill}"} for skill in range(10)],
+        posting_skills=[{"posting_id": f"P{n}", "skill_id": skill} for n in range(10) for skill in range(n + 1)],
+        seeker_profiles=[{"profile_id": 1, "held_skills": [f"S{skill}" for skill in range(9)]}],
+    )
+    monkeypatch.setattr(seekers, "lookup_join", count_and_join)
+    assert tuples(seekers.run_profile_next_skill(spark, data_dir)) == [(1, 9, "S9", 1)]
+    assert lookups[0] == 2**3
+    (advice,) = [plan for plan in written_plans if "next_skill#" in plan]
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (\w+)", advice)
+    assert [key for key, _ in shuffle_keys].count("signature") == 2
+    assert [other for key, other in shuffle_keys if key == "held"] == [spark.conf.get("spark.sql.shuffle.partitions")]
